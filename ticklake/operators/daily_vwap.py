@@ -1,0 +1,51 @@
+"""A daily VWAP table that is kept up to date load by load, so that late ticks correct earlier days."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticklake.functions import ticks
+from ticklake.functions.times import utc_date
+from ticklake.sources.sinks import summed, upsert
+from ticklake.sources.table import Table
+from ticklake.sources.workspace import materialize
+
+_KEY = ("symbol", "trade_date")
+
+
+class DailyVwap:
+    """One row per symbol and trade date. A load is all trades received on one UTC date."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(
+            spark,
+            path,
+            "symbol string, trade_date date, ticks bigint, volume bigint, turnover double, vwap double, "
+            "loads int, last_load date",
+        )
+
+    def merge(self, trades: DataFrame) -> None:
+        """Apply the complete loads in ``trades``, oldest first, skipping those up to the last one applied.
+
+        The trades are read once for all loads, and each load rewrites only the trade dates that it has.
+        """
+        by_load = trades.groupBy(
+            "symbol", utc_date("event_ts").alias("trade_date"), utc_date("received_at").alias("last_load")
+        ).agg(
+            F.count("*").alias("ticks"),
+            F.sum(ticks.traded_volume()).alias("volume"),
+            F.sum(ticks.turnover()).alias("turnover"),
+        )
+        sums = materialize(by_load.withColumns({"vwap": F.try_divide("turnover", "volume"), "loads": F.lit(1)}))
+        for load_date in sorted(day for (day,) in sums.select("last_load").distinct().collect()):
+            self._merge_load(sums.where(F.col("last_load") == load_date), load_date)
+
+    def _merge_load(self, sums: DataFrame, load_date: date) -> None:
+        merge = [
+            *summed("ticks", "volume", "turnover"),
+            F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
+            F.sum("loads").cast("int").alias("loads"),
+            F.max("last_load").alias("last_load"),
+        ]
+        upsert(self.table, sums, _KEY, merge, F.col("trade_date"), load_date.toordinal())

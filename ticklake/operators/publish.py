@@ -1,0 +1,113 @@
+"""Turn stored ticks back into messages, to replay them onto a topic."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticklake.functions.numbers import is_finite
+from ticklake.functions.times import format_instant
+from ticklake.operators.ranking import first_per_group
+from ticklake.schemas import BASELINE_FIELDS, TICK_FIELDS, V2_FIELDS
+from ticklake.sources.topics import Topic
+from ticklake.sources.workspace import materialize
+
+# The wire format: the fields of each version, and how ids, senders and prices are written.
+VERSION_FIELDS = {"v1": BASELINE_FIELDS, "v2": TICK_FIELDS}
+EVENT_ID_FORMAT = "EVT-%08d"
+PRODUCER_ID_FORMAT = "stock-feed-{}"
+PRICE_DECIMALS = 2
+KEY_WITHOUT_SYMBOL = "UNKNOWN"
+MALFORMED_PRICE = "not-a-number"
+
+
+def labelled(events: DataFrame, version: str) -> DataFrame:
+    """Set the version label and the matching sender."""
+    return events.withColumns(
+        {"schema_version": F.lit(version), "producer_id": F.lit(PRODUCER_ID_FORMAT.format(version))}
+    )
+
+
+def _finite(name: str) -> Column:
+    """JSON has no spelling for NaN or infinity, so these go out as null."""
+    return F.when(is_finite(F.col(name)), F.col(name))
+
+
+def shape_v1(ticks: DataFrame) -> DataFrame:
+    """Add the v1 fields that a stored tick lacks: its id as text, its time as text and the labels."""
+    identity = {
+        "event_id": F.format_string(EVENT_ID_FORMAT, "tick_id"),
+        "event_timestamp": format_instant(F.col("event_ts")),
+    }
+    return labelled(ticks.withColumns(identity), "v1")
+
+
+def round_prices(events: DataFrame) -> DataFrame:
+    """Round price, bid and ask to cents, with ties to even."""
+    return events.withColumns({name: F.bround(_finite(name), PRICE_DECIMALS) for name in ("price", "bid", "ask")})
+
+
+def upgrade_to_v2(events: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add each symbol's newest rating. Spark broadcasts these only if their stored size allows it."""
+    dated = ratings.dropna(subset=["symbol", "effective_at"])
+    newest = first_per_group(dated, ["symbol"], [F.desc("effective_at"), F.desc("rating_id")])
+    newest = newest.withColumn("market_cap_billions", _finite("market_cap_billions"))
+    return labelled(events.join(materialize(newest.select("symbol", *V2_FIELDS)), "symbol", "left"), "v2")
+
+
+def _json_bytes(*fields: Column | str) -> Column:
+    """Nulls are written out, as a consumer would take an omitted field for a schema change."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def encode(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``msg_value``, the fields as UTF-8 JSON, and ``msg_key``, the symbol unless it is null or empty."""
+    key = F.nullif("symbol", F.lit("")) if "symbol" in fields else F.lit(KEY_WITHOUT_SYMBOL)
+    return events.withColumns({"msg_key": key.cast("binary"), "msg_value": _json_bytes(*fields)})
+
+
+def inject_malformed(messages: DataFrame, every: int) -> DataFrame:
+    """Replace one message in ``every`` by a keyless stub with a null symbol and a price that is text.
+
+    The tick's id decides, so a retried task or a second run corrupts the same messages.
+    """
+    chosen = F.pmod("tick_id", F.lit(every)) == every - 1
+    stub = _json_bytes(
+        "event_id",
+        F.lit("v1").alias("schema_version"),
+        F.lit(None).cast("string").alias("symbol"),
+        F.lit(MALFORMED_PRICE).alias("price"),
+        "event_timestamp",
+    )
+    return messages.withColumns(
+        {
+            "msg_key": F.when(~chosen, F.col("msg_key")),
+            "msg_value": F.when(chosen, stub).otherwise(F.col("msg_value")),
+        }
+    )
+
+
+def publish(
+    ticks: DataFrame,
+    destination: Topic,
+    version: str = "v1",
+    ratings: DataFrame | None = None,
+    malformed_every: int | None = None,
+    rounded: bool = True,
+) -> int:
+    """Send one message per tick, each symbol's in ``tick_id`` order, and return how many were sent.
+
+    Version 2 takes its two further fields from ``ratings``. ``malformed_every`` turns the replay into a
+    fault drill, and ``rounded`` can be turned off to send prices exactly as they are stored.
+    """
+    if version not in VERSION_FIELDS:
+        raise ValueError(f"unknown schema version {version!r}; choose from {list(VERSION_FIELDS)}")
+    events = shape_v1(round_prices(ticks) if rounded else ticks)
+    if version == "v2":
+        if ratings is None:
+            raise ValueError("version v2 needs ratings")
+        events = upgrade_to_v2(events, ratings)
+    messages = encode(events, VERSION_FIELDS[version])
+    if malformed_every:
+        messages = inject_malformed(messages, malformed_every)
+    return destination.send(messages.select("tick_id", "msg_key", "msg_value"), order="tick_id")

@@ -1,0 +1,83 @@
+"""Ways to fold a load into a table that read and rewrite only the segments it touches."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticklake.sources.table import SEGMENT, Table
+from ticklake.sources.workspace import cached
+
+
+def _segment_names(rows: DataFrame, segment: Column) -> list[str]:
+    """The names of the segments that rows fall into: folder names, whatever the number of rows."""
+    return [name for (name,) in rows.select(segment.cast("string")).distinct().collect()]
+
+
+def upsert(
+    table: Table, changes: DataFrame, key: Sequence[str], merge: Sequence[Column], segment: Column, load: int
+) -> None:
+    """Insert ``changes``, one row per key, and combine those whose key is stored with the ``merge`` aggregates.
+
+    ``segment`` is a non-null function of the key, usually its date.
+    """
+    if table.has_load(load):
+        return
+    if not table.segments():
+        table.write_segments(changes, segment, load)
+        return
+    with cached(changes):
+        stored = table.read(_segment_names(changes, segment))
+        table.write_segments(stored.unionByName(changes).groupBy(*key).agg(*merge), segment, load)
+
+
+def summed(*names: str) -> list[Column]:
+    """``merge`` aggregates for columns that add up."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def append_and_retract(table: Table, rows: DataFrame, retracted: DataFrame, segment: str, load: int) -> None:
+    """In one step, add ``rows`` as a segment and remove stored rows that have turned out to be wrong.
+
+    ``retracted`` names these by their ``SEGMENT`` and by non-null columns that identify them.
+    """
+    touched = _segment_names(retracted, F.col(SEGMENT))
+    if not touched:
+        table.write_segments(rows, segment, load)
+        return
+    kept = table.read(touched, [SEGMENT]).join(retracted, retracted.columns, "left_anti")
+    added = rows.select(*table.schema.names, F.lit(segment).alias(SEGMENT))
+    table.write_segments(kept.unionByName(added), F.col(SEGMENT), load, replaces=touched)
+
+
+class SegmentSpans:
+    """Finds the few segments of a growing table that can hold a given range of an integer column.
+
+    A load's segment has its range in its name. One that a maintenance job wrote is measured once.
+    """
+
+    _NAME = re.compile(r"load\d+_(-?\d+)_(-?\d+)")
+
+    def __init__(self, table: Table, column: str):
+        self.table = table
+        self.column = column
+        self._measured: dict[str, tuple[int, int] | None] = {}
+
+    @staticmethod
+    def name(load: int, low: int, high: int) -> str:
+        """The name for the segment of a load whose values lie from ``low`` to ``high``."""
+        return f"load{load}_{low}_{high}"
+
+    def overlapping(self, low: float, high: float) -> list[str]:
+        """The segments that may have values from ``low`` to ``high``."""
+        spans = {name: self._span(name, folder) for name, folder in self.table.segments().items()}
+        return [name for name, span in spans.items() if span and span[0] <= high and low <= span[1]]
+
+    def _span(self, name: str, folder: str) -> tuple[int, int] | None:
+        if named := self._NAME.fullmatch(name):
+            return int(named[1]), int(named[2])
+        if folder not in self._measured:
+            low, high = self.table.read([name]).agg(F.min(self.column), F.max(self.column)).first()
+            self._measured[folder] = None if low is None else (low, high)
+        return self._measured[folder]
