@@ -4,11 +4,14 @@ Each table changes in one step and its earlier files stay, so an interrupted job
 Running a job again leaves the same rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.operators import evolution, recovery, refine
+from ticklake.session import run_concurrently
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
 from ticklake.sources.workspace import materialize
@@ -18,8 +21,9 @@ ROWS_PER_FILE = 2_000_000
 
 def rebuild_from_bronze(bronze: DataFrame, lake: Lake) -> None:
     """Replace silver and the dead letters by what follows from ``bronze``."""
-    lake.dead_letters.replace(refine.dead_letters_from_bronze(bronze).hint("rebalance"))
-    lake.silver.replace(refine.silver_from_bronze(bronze))
+    silver, dead_letters = refine.silver_from_bronze(bronze), refine.dead_letters_from_bronze(bronze)
+    writes = [partial(lake.silver.replace, silver), partial(lake.dead_letters.replace, dead_letters.hint("rebalance"))]
+    run_concurrently(bronze.sparkSession, writes)
 
 
 def repair_replays(bronze: DataFrame, target: Table) -> DataFrame:
@@ -28,26 +32,21 @@ def repair_replays(bronze: DataFrame, target: Table) -> DataFrame:
     return recovery.replay_report(bronze)
 
 
-def partition_files(table: Table) -> DataFrame:
-    """The ``rows`` and data ``files`` of each ``partition``, a struct of the partition columns."""
-    stored = table.read(extra=[F.col("_metadata.file_path")])
-    return stored.groupBy(F.struct(*table.partition_by).alias("partition")).agg(
-        F.count("*").alias("rows"), F.count_distinct("file_path").alias("files")
-    )
-
-
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each partition into files of about ``rows_per_file``, and never into more than it had.
 
-    A large partition is written by as many tasks as it gets files. Returns ``partition_files`` as before.
+    A large partition is written by as many tasks as it gets files. Returns the ``rows`` and ``files``
+    that each ``partition``, a struct of the partition columns, had before.
     """
     table = table.with_stored_columns()
-    before = materialize(partition_files(table))
-    wanted = F.least("files", F.ceil(F.col("rows") / rows_per_file))
+    stored = table.read(extra=[F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")])
+    partition = F.struct(*table.partition_by)
+    sizes = [F.count("*").alias("rows"), F.count_distinct("_file").alias("files")]
+    before = materialize(stored.groupBy(partition.alias("partition")).agg(*sizes))
     # A row's place in its old file spreads even exact copies, and is the same when a task is retried.
-    stored = table.read(extra=[F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")])
-    dealt = stored.join(before, F.struct(*table.partition_by) == F.col("partition"))
-    table.replace(dealt.repartition("partition", F.pmod("_place", wanted)), arrange=False)
+    new_file = F.pmod(F.xxhash64("_file", "_row"), F.least(before["files"], F.ceil(before["rows"] / rows_per_file)))
+    dealt = stored.join(before, partition == before["partition"]).repartition(partition, new_file)
+    table.replace(dealt.select(stored["*"]), arrange=False)
     return before
 
 

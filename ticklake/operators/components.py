@@ -4,6 +4,9 @@ Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The n
 with the logarithm of a component's size, not with the length of its chains.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, the ends of an undirected link.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
+    edges = links.toDF("high", "low").hint("rebalance")
+    edges = materialize(edges.mapInPandas(_stars_of_partition, edges.schema))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
+def _stars_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Contract what one partition's links connect, which saves most of the passes over all of them."""
+    parents = {}
+
+    def root(node: Hashable) -> Hashable:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in batch.itertuples(index=False):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+    if parents:
+        yield pd.DataFrame({"high": list(parents), "low": [root(node) for node in parents]})
+
+
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     """``lowest`` for each node that has a lower neighbour; an aggregate, so that hubs shrink map-side."""
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))

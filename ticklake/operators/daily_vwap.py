@@ -1,7 +1,5 @@
 """A daily VWAP table that is kept up to date load by load, so that late ticks correct earlier days."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +36,13 @@ class DailyVwap:
             F.sum(ticks.turnover()).alias("turnover"),
         )
         sums = materialize(by_load.withColumns({"vwap": F.try_divide("turnover", "volume"), "loads": F.lit(1)}))
-        for load_date in sorted(day for (day,) in sums.select("last_load").distinct().collect()):
-            self._merge_load(sums.where(F.col("last_load") == load_date), load_date)
-
-    def _merge_load(self, sums: DataFrame, load_date: date) -> None:
         merge = [
-            *summed("ticks", "volume", "turnover"),
+            *summed("ticks", "volume", "turnover", "loads"),
             F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
-            F.sum("loads").cast("int").alias("loads"),
             F.max("last_load").alias("last_load"),
         ]
-        upsert(self.table, sums, _KEY, merge, F.col("trade_date"), load_date.toordinal())
+        trade_date = F.col("trade_date")
+        calendar = sums.groupBy("last_load").agg(F.collect_set(trade_date.cast("string")))
+        for load_date, trade_dates in sorted(calendar.collect()):
+            changes = sums.where(F.col("last_load") == load_date)
+            upsert(self.table, changes, _KEY, merge, trade_date, load_date.toordinal(), touched=trade_dates)

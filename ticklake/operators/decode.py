@@ -1,8 +1,9 @@
 """From message payloads to columns."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,12 +32,12 @@ def parse_payloads(messages: DataFrame, names: Sequence[str] | None = None) -> D
 
 def with_typed_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
     """Add a column for each field of ``schema``; an absent or mistyped field is null."""
-    return parsed.withColumns(
-        {
-            field.name: tokens.as_type(tokens.field(F.col(FIELDS), field.name), field.dataType)
-            for field in schema.fields
-        }
-    )
+    return parsed.withColumns({field.name: _typed_field(field.name, field.dataType) for field in schema.fields})
+
+
+@cache
+def _typed_field(name: str, kind: DataType) -> Column:
+    return tokens.as_type(tokens.field(F.col(FIELDS), name), kind)
 
 
 def tick_fields(*names: str) -> StructType:

@@ -6,39 +6,40 @@ from ticklake.operators import feed_audit, payload_audit, refine, sketches, topi
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.table import store
+from ticklake.sources.topics import raw_topic
 from ticklake.sources.workspace import output_folder
 
 
 def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages by day, producer and real cause, which the single stored reason hides."""
-    return payload_audit.reject_causes(read_dataset(spark, data_dir, "raw_events"))
+    return payload_audit.reject_causes(raw_topic(spark, data_dir).read())
 
 
 def sample_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a repeatable sample of 20 rejects per day and kind of fault, with payloads, for inspection."""
-    sample = payload_audit.sample_rejects(read_dataset(spark, data_dir, "raw_events"))
+    sample = payload_audit.sample_rejects(raw_topic(spark, data_dir).read())
     stored = store(sample, output_folder(spark, output_dir, "reject-sample"))
     return stored.select(*MESSAGE_KEY, "arrival_date", "cause", "population")
 
 
 def gate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the silver filter and the contract agree and disagree, to be read before changing the gate."""
-    return payload_audit.compare_gates(read_dataset(spark, data_dir, "raw_events"))
+    return payload_audit.compare_gates(raw_topic(spark, data_dir).read())
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication per batch gets wrong: retries that it keeps and different ticks that it drops."""
-    return payload_audit.audit_deduplication(read_dataset(spark, data_dir, "raw_events"))
+    return payload_audit.audit_deduplication(raw_topic(spark, data_dir).read())
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's real schema: each field with the JSON types that it takes, which shows type drift."""
-    return payload_audit.profile_fields(read_dataset(spark, data_dir, "raw_events"))
+    return payload_audit.profile_fields(raw_topic(spark, data_dir).read())
 
 
 def schema_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's move from v1 to v2 by day, with the messages whose label is wrong."""
-    return payload_audit.version_adoption(read_dataset(spark, data_dir, "raw_events"))
+    return payload_audit.version_adoption(raw_topic(spark, data_dir).read())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

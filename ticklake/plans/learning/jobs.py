@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.functions.ticks import is_trade
 from ticklake.models import anomalies, liquidity, load_forecast, price_direction
 from ticklake.sources.datasets import read_dataset
+from ticklake.sources.topics import raw_topic
 
 
 def learn_symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +30,4 @@ def learn_price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the minutes in which a producer's rate, rejects, delay or payload shape depart from its norm."""
-    return anomalies.score_minutes(read_dataset(spark, data_dir, "raw_events"))
+    return anomalies.score_minutes(raw_topic(spark, data_dir).read())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.sources.datasets import read_dataset, stream_dataset
-from ticklake.sources.topics import FileTopic
+from ticklake.sources.topics import FileTopic, raw_topic
 from ticklake.sources.workspace import output_folder
 from ticklake.streaming.alerts import PriceJumpAlerts
 from ticklake.streaming.dedup import TickDeduplication
@@ -21,7 +21,7 @@ def stream_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | No
     """Register each payload field once, when it first appears, and count how often it is lacking later."""
     root = output_folder(spark, output_dir, "schema-drift")
     job = SchemaDrift(spark, f"{root}/registry")
-    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
     return job.report()
 
 
@@ -30,7 +30,7 @@ def stream_validated_relay(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_folder(spark, output_dir, "relay")
     validated = FileTopic(spark, f"{root}/validated")
     job = ValidatedRelay(validated, f"{root}/quarantine")
-    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
     as_text = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("msg_key", "msg_value")}
     return validated.read().withColumns(as_text)
 
@@ -39,7 +39,7 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str, output_dir:
     """Keep each valid tick once, without losing those whose ids recur after a producer restart."""
     root = output_folder(spark, output_dir, "dedup")
     job = TickDeduplication(spark, f"{root}/ticks")
-    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
     return job.ticks.read()
 
 
@@ -47,7 +47,7 @@ def stream_error_rate(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep the message count and the dead-letter rate, per minute and in total."""
     root = output_folder(spark, output_dir, "error-rate")
     job = ErrorRate(spark, f"{root}/minutes")
-    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
     return job.report()
 
 
@@ -55,7 +55,7 @@ def stream_producer_sessions(spark: SparkSession, data_dir: str, output_dir: str
     """Track when each producer is sending, so that outages of over a minute show as gaps."""
     root = output_folder(spark, output_dir, "sessions")
     job = ProducerSessions(spark, f"{root}/sessions")
-    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
     return job.sessions.read()
 
 

@@ -1,5 +1,7 @@
 """The monitor's figures and previews."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from ticklake.functions.rules import passes_filter
 from ticklake.operators import evolution, monitor, refine
 from ticklake.operators.decode import decode, tick_fields
 from ticklake.schemas import ARRIVAL
+from ticklake.session import run_concurrently
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import store
+from ticklake.sources.topics import raw_topic
 from ticklake.sources.workspace import output_folder
 
 _WANTED_COLUMNS = (
@@ -39,19 +43,18 @@ def monitor_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     root = output_folder(spark, output_dir, "monitor")
     lake, bronze = Lake(spark, root), read_dataset(spark, data_dir, "bronze_ticks")
-    lake.bronze.replace(bronze)
-    maintenance.rebuild_from_bronze(bronze, lake)
+    fills = [partial(lake.bronze.replace, bronze), partial(maintenance.rebuild_from_bronze, bronze, lake)]
+    run_concurrently(spark, fills)
     panels = dashboard.refresh(lake, read_dataset(spark, data_dir, "schema_evolution_log"))
     figures = panels.pop("figures")
-    for name, preview in panels.items():
-        store(preview, f"{root}/{name}")
+    run_concurrently(spark, [partial(store, preview, f"{root}/{name}") for name, preview in panels.items()])
     return figures
 
 
 def latest_price_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest valid price and quote, straight from the raw messages."""
     quote = ["price", "bid", "ask", "event_timestamp"]
-    decoded = decode(read_dataset(spark, data_dir, "raw_events"), tick_fields("event_id", "symbol", *quote))
+    decoded = decode(raw_topic(spark, data_dir).read(), tick_fields("event_id", "symbol", *quote))
     kept = refine.deduplicate(decoded.where(passes_filter()))
     latest = monitor.latest_by_symbol(kept, [*quote, "kafka_timestamp"], ARRIVAL)
     enriched = refine.enrich(latest, F.current_timestamp())

@@ -9,12 +9,13 @@ from ticklake.operators.validation import validate
 from ticklake.registry import SchemaRegistry
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.datasets import read_dataset
+from ticklake.sources.topics import raw_topic
 from ticklake.sources.workspace import output_folder
 
 
 def registry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every message against the tick contract and list all of its errors."""
-    return validate(read_dataset(spark, data_dir, "raw_events")).select(
+    return validate(raw_topic(spark, data_dir).read()).select(
         *MESSAGE_KEY,
         "is_valid",
         F.size("errors").alias("error_count"),
@@ -26,7 +27,7 @@ def registry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_track_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a registry over the feed and return the version that each change of shape registered."""
     registry = SchemaRegistry.open(spark, output_folder(spark, output_dir, "registry"))
-    return registry.track_changes(read_dataset(spark, data_dir, "raw_events")).select(
+    return registry.track_changes(raw_topic(spark, data_dir).read()).select(
         F.col("id").alias("version_id"),
         "version",
         *MESSAGE_KEY,
@@ -56,4 +57,4 @@ def drift_against_current_schema(spark: SparkSession, data_dir: str, output_dir:
     registry = SchemaRegistry(spark, output_folder(spark, output_dir, "registry"))
     if not registry.versions.segments():
         registry.versions.append(read_dataset(spark, data_dir, "schema_versions"))
-    return registry.log_drift(read_dataset(spark, data_dir, "raw_events")).drop("kafka_timestamp")
+    return registry.log_drift(raw_topic(spark, data_dir).read()).drop("kafka_timestamp")

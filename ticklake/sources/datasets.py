@@ -60,7 +60,7 @@ def stream_parquet(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * TRIGGER_BYTES_PER_CORE)
-    if Folder(spark, path).is_file():
+    if Folder(spark, path).file_size() is not None:
         # The file source takes a folder or a pattern, so a single file is spelt as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)

@@ -1,9 +1,22 @@
 """Folder operations on any file system that the session can reach."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# No side files: a rename marks success here, and Parquet pages carry checksums of their own.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
 
 class Folder:
     """A path on a Hadoop file system. It need not exist."""
@@ -11,8 +24,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def _location(self) -> JavaObject:
+        return _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -21,17 +40,19 @@ class Folder:
         """Whether anything lies at the path."""
         return self._system.exists(self._location)
 
-    def is_file(self) -> bool:
-        """Whether the path is a single file."""
-        return self.exists() and self._system.getFileStatus(self._location).isFile()
+    def file_size(self) -> int | None:
+        """The length in bytes if the path is a single file, else None."""
+        status = self._system.getFileStatus(self._location) if self.exists() else None
+        return status.getLen() if status and status.isFile() else None
 
     def names(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with ``prefix``, without it; none if the folder is missing."""
         if not self.exists():
             return []
         # Joined in the JVM, because fetching entry by entry costs several round trips for each.
-        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
-        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        entries = self._system.listStatus(self._location)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = [path.rpartition("/")[2] for path in listing.split("\n") if path]
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
@@ -56,7 +77,7 @@ class ScratchFolder(Folder):
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
-        self.path, self._location = target.path, target._location
+        self.path = target.path
 
     def discard(self) -> None:
         """Remove the folder with all that it holds."""

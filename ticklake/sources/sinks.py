@@ -1,7 +1,7 @@
 """Ways to fold a load into a table that read and rewrite only the segments it touches."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,26 @@ def _segment_names(rows: DataFrame, segment: Column) -> list[str]:
 
 
 def upsert(
-    table: Table, changes: DataFrame, key: Sequence[str], merge: Sequence[Column], segment: Column, load: int
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    merge: Sequence[Column],
+    segment: Column,
+    load: int,
+    touched: Collection[str] | None = None,
 ) -> None:
     """Insert ``changes``, one row per key, and combine those whose key is stored with the ``merge`` aggregates.
 
-    ``segment`` is a non-null function of the key, usually its date.
+    ``segment`` is a non-null function of the key, usually its date. A caller that knows which segments are
+    ``touched`` saves the pass that finds them.
     """
-    if table.has_load(load):
-        return
     if not table.segments():
         table.write_segments(changes, segment, load)
-        return
-    with cached(changes):
-        stored = table.read(_segment_names(changes, segment))
-        table.write_segments(stored.unionByName(changes).groupBy(*key).agg(*merge), segment, load)
+    elif touched is None:
+        with cached(changes):
+            upsert(table, changes, key, merge, segment, load, _segment_names(changes, segment))
+    else:
+        table.write_segments(table.read(touched).unionByName(changes).groupBy(*key).agg(*merge), segment, load)
 
 
 def summed(*names: str) -> list[Column]:

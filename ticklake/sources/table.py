@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from ticklake.schemas import record
-from ticklake.sources.files import Folder, ScratchFolder
+from ticklake.sources.files import WRITE_OPTIONS, Folder, ScratchFolder
 
 SEGMENT = "segment"
 
@@ -200,12 +200,13 @@ class Table:
             columns[name] = F.when(unfit, _OTHER_VALUES).otherwise(F.col(name)).alias(name)
             columns[spare] = F.when(unfit, F.col(name)).alias(spare)
         if isinstance(segment, Column):
-            writer = rows.select(*columns.values(), segment.cast("string").alias(SEGMENT)).write
+            writer = rows.select(*columns.values(), segment.cast("string").alias(SEGMENT)).write.options(**WRITE_OPTIONS)
             writer.mode("append").partitionBy(SEGMENT, *self.partition_by).parquet(target.path)
             return bool(target.names(f"{SEGMENT}="))
         # One segment is written straight into its folder, which spares a sort on the constant name.
         folder = target / f"{SEGMENT}={segment}"
-        rows.select(*columns.values()).write.partitionBy(*self.partition_by).parquet(folder.path)
+        writer = rows.select(*columns.values()).write.options(**WRITE_OPTIONS)
+        writer.partitionBy(*self.partition_by).parquet(folder.path)
         if self.partition_by:
             return bool(folder.names(f"{self.partition_by[0]}="))
         return not self.spark.read.schema(self.schema).parquet(folder.path).isEmpty()

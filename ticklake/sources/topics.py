@@ -24,6 +24,9 @@ KAFKA_WRITE_OPTIONS = {
 }
 _KAFKA_EARLIEST = -2
 
+_MIB = 1024 * 1024
+_MIN_SPLIT_BYTES = 4 * _MIB
+
 
 class FileTopic:
     """A topic archived as Parquet. Offsets, not files, carry the order of its messages."""
@@ -44,16 +47,16 @@ class FileTopic:
         """All messages that the topic holds now."""
         if not self.table.folder.exists():
             return self.table.read()
-        return self.spark.read.schema(MESSAGE).parquet(self.table.folder.path, recursiveFileLookup=True)
+        return self._spread(self.spark.read.schema(MESSAGE).parquet(self.table.folder.path, recursiveFileLookup=True))
 
     def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream; a partition without a start offset is read from its beginning."""
         messages = stream_parquet(self.spark, self.table.folder.path, MESSAGE, self.max_files_per_trigger)
-        if not start_offsets:
-            return messages
-        partition, offset = F.col("kafka_partition"), F.col("kafka_offset")
-        unread = [(partition == number) & (offset >= start) for number, start in start_offsets.items()]
-        return messages.where(_any_of(unread) | ~partition.isin(list(start_offsets)))
+        if start_offsets:
+            partition, offset = F.col("kafka_partition"), F.col("kafka_offset")
+            unread = [(partition == number) & (offset >= start) for number, start in start_offsets.items()]
+            messages = messages.where(_any_of(unread) | ~partition.isin(list(start_offsets)))
+        return self._spread(messages)
 
     def send(self, messages: DataFrame, order: str) -> int:
         """Append ``msg_key`` and ``msg_value`` with offsets that rise along ``order``; return how many.
@@ -76,6 +79,12 @@ class FileTopic:
         """Append another topic's messages under their own coordinates, exactly once per load."""
         self.table.append(messages, load)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal out a single file that is too small for Spark to split, as parsing costs far more than reading."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = self.table.folder.file_size() or 0
+        return messages.repartition(cores, "kafka_offset") if _MIB < size < cores * _MIN_SPLIT_BYTES else messages
+
 
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced OR, which stays shallow for thousands of partitions and still reaches the scan."""

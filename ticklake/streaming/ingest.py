@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ticklake.operators import refine
 from ticklake.operators.decode import payload_shapes
 from ticklake.operators.refine import GATES, SILVER_KEY, Gate
 from ticklake.schemas import ARRIVAL
+from ticklake.session import run_concurrently
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import SEGMENT, Table
 from ticklake.sources.topics import Topic
@@ -77,18 +79,28 @@ class Ingest(StreamJob):
             if not messages:
                 return
             now = F.lit(self.clock())
-            if "bronze" in self.layers:
-                self.lake.bronze.append(refine.bronze_rows(batch, now, self.job_tag), load)
-            if "dead_letters" in self.layers:
-                self.lake.dead_letters.append(refine.dead_letter_rows(batch, now).hint("rebalance"), load)
-            if "silver" in self.layers and not self.lake.silver.has_load(load):
-                self._write_silver(batch, load, low, high, now)
+            writers = {
+                "bronze": partial(self._write_bronze, batch, load, now),
+                "silver": partial(self._write_silver, batch, load, now, low, high),
+                "dead_letters": partial(self._write_dead_letters, batch, load, now),
+            }
+            actions = [writers[layer] for layer in self.layers]
             if self.drift:
-                self.drift.process(payload_shapes(batch), load)
+                actions.append(partial(self.drift.process, payload_shapes(batch), load))
+            run_concurrently(batch.sparkSession, actions)
         log.info("load %d: stored %d messages of batches %d to %d", load, messages, low, high)
 
-    def _write_silver(self, batch: DataFrame, load: int, low: int, high: int, now: Column) -> None:
+    def _write_bronze(self, batch: DataFrame, load: int, now: Column) -> None:
+        self.lake.bronze.append(refine.bronze_rows(batch, now, self.job_tag), load)
+
+    def _write_dead_letters(self, batch: DataFrame, load: int, now: Column) -> None:
+        self.lake.dead_letters.append(refine.dead_letter_rows(batch, now).hint("rebalance"), load)
+
+    def _write_silver(self, batch: DataFrame, load: int, now: Column, low: int, high: int) -> None:
+        """Write the batches from ``low`` to ``high``, after their counts, which depend on silver as it was."""
         silver, segment = self.lake.silver, SegmentSpans.name(load, low, high)
+        if silver.has_load(load):
+            return
         valid = refine.accepted(batch)
         overlap = self._silver_spans.overlapping(low, high)
         if not overlap:

@@ -1,10 +1,8 @@
 """A consumer whose progress is a table of offsets instead of a Spark checkpoint."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +12,7 @@ from ticklake.functions.names import name_array
 from ticklake.functions.rules import passes_filter
 from ticklake.operators.decode import decode
 from ticklake.schemas import DECODED, record
+from ticklake.session import run_concurrently
 from ticklake.sources.datasets import SCHEMAS
 from ticklake.sources.table import Table
 from ticklake.sources.topics import FileTopic, Topic
@@ -21,7 +20,6 @@ from ticklake.sources.workspace import shared_folder
 from ticklake.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER, StreamJob
 
 _CONSUMED = record(DECODED, msg_value=BinaryType(), is_valid=BooleanType())
-_CONCURRENT_CONSUMERS = 4
 
 
 def resume_positions(offsets: DataFrame) -> DataFrame:
@@ -97,8 +95,7 @@ def resume_consumers(topic: FileTopic, offsets: DataFrame, root: str) -> DataFra
         consumer.resume(topic, AVAILABLE_NOW).awaitTermination()
         return consumer.output.read().select(F.lit(name), "kafka_partition", "kafka_offset", "is_valid")
 
-    with ThreadPoolExecutor(_CONCURRENT_CONSUMERS) as pool:
-        outputs = list(pool.map(inheritable_thread_target(spark)(catch_up), names))
+    outputs = run_concurrently(spark, [partial(catch_up, name) for name in names])
     nothing = offsets.select("consumer", "kafka_partition", "next_offset", F.lit(True)).limit(0)
     key = ["consumer", "kafka_partition"]
     consumed = reduce(DataFrame.union, outputs, nothing).toDF(*key, "kafka_offset", "is_valid")
