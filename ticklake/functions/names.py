@@ -15,7 +15,7 @@ def name_array(names: Iterable[str]) -> Column:
 
 def parse_names(json_text: Column) -> Column:
     """The distinct names in a JSON array of strings; null if the text is anything else."""
-    elements = tokens.body(tokens.parse(json_text, tokens.ELEMENTS))
+    elements = tokens.body(tokens.parse(tokens.document(json_text), tokens.ELEMENTS))
     all_strings = F.forall(elements, tokens.is_string)
     return F.when(all_strings, F.array_distinct(F.transform(elements, tokens.unmark)))
 

@@ -41,11 +41,11 @@ def named_fields(names: Sequence[str]) -> StructType:
     return record(**{_MARK + name: StringType() for name in names})
 
 
-def parse(payload: Column, shape: DataType) -> Column:
-    """Parse JSON bytes or text into tokens of the given shape. ``body`` unwraps the result.
+def document(payload: Column) -> Column:
+    """JSON bytes or text with its strings marked, ready for ``parse``; null if it is not UTF-8.
 
-    Spark stops reading at the end of the first value. The payload is therefore parsed inside a
-    wrapper, whose end is only reached if nothing trails that value.
+    Spark stops reading at the end of the first value. The payload is therefore put inside a wrapper,
+    whose end is only reached if nothing trails that value.
     """
     text = payload.cast("string")
     outside_strings = F.regexp_replace(text, f'"{_STRING_BODY}"?', "")
@@ -56,11 +56,13 @@ def parse(payload: Column, shape: DataType) -> Column:
         # Without escapes every quote opens or closes a string, and a space after a closing one is harmless.
         .otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
     )
-    return F.from_json(
-        F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}')),
-        record(values=ArrayType(shape), closed=BooleanType(), corrupt=StringType()),
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
-    )
+    return F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}'))
+
+
+def parse(marked_document: Column, shape: DataType) -> Column:
+    """Parse a ``document`` into tokens of the given shape. ``body`` unwraps the result."""
+    wrapper = record(values=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
+    return F.from_json(marked_document, wrapper, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"})
 
 
 def body(parsed: Column) -> Column:

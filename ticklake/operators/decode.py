@@ -25,9 +25,13 @@ def parse_payloads(messages: DataFrame, names: Sequence[str] | None = None) -> D
     later filter, and so parse each payload several times.
     """
     shape = tokens.ALL_FIELDS if names is None else tokens.named_fields(names)
-    parsed = messages.withColumn(FIELDS, F.explode(F.array(tokens.parse(F.col("msg_value"), shape))))
-    parsed = parsed.withColumn(FIELDS, tokens.body(F.col(FIELDS)))
-    return parsed.withColumn(FIELDS, tokens.keep_last_values(F.col(FIELDS))) if names is None else parsed
+    parsed = (
+        messages.withColumn("_document", _document())
+        .withColumn(FIELDS, F.explode(F.array(tokens.parse(F.col("_document"), shape))))
+        .withColumn(FIELDS, tokens.body(F.col(FIELDS)))
+        .drop("_document")
+    )
+    return parsed.withColumn(FIELDS, _last_values()) if names is None else parsed
 
 
 def with_typed_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -35,11 +39,6 @@ def with_typed_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumns({field.name: _typed_field(field.name, field.dataType) for field in schema.fields})
 
 
-@cache
-def _typed_field(name: str, kind: DataType) -> Column:
-    return tokens.as_type(tokens.field(F.col(FIELDS), name), kind)
-
-
 def tick_fields(*names: str) -> StructType:
     """Part of the tick schema, for jobs that need not convert the rest."""
     return StructType([TICK[name] for name in names])
@@ -61,3 +60,19 @@ def payload_shapes(messages: DataFrame) -> DataFrame:
     return with_typed_fields(objects, tick_fields("event_id")).select(
         *ARRIVAL, "event_id", tokens.field_names(F.col(FIELDS)).alias("names")
     )
+
+
+# Each of these takes hundreds of calls into the JVM to build, so it is built once.
+@cache
+def _document() -> Column:
+    return tokens.document(F.col("msg_value"))
+
+
+@cache
+def _last_values() -> Column:
+    return tokens.keep_last_values(F.col(FIELDS))
+
+
+@cache
+def _typed_field(name: str, kind: DataType) -> Column:
+    return tokens.as_type(tokens.field(F.col(FIELDS), name), kind)

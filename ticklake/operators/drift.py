@@ -59,3 +59,14 @@ def version_history(versions: DataFrame) -> DataFrame:
     before = F.coalesce("before.names", no_names)
     differences = {"added": F.array_except("names", before), "removed": F.array_except(before, "names")}
     return linked.withColumns(differences).drop("before")
+
+
+def version_usage(shapes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each set of ``names`` that messages carry, with the newest version that has exactly these, if any."""
+    in_use = shapes.groupBy(F.sort_array("names").alias("names")).agg(
+        F.count("*").alias("messages"),
+        F.min("kafka_timestamp").alias("first_at"),
+        F.max("kafka_timestamp").alias("last_at"),
+    )
+    named = versions.withColumn("names", F.sort_array(parse_names(F.col("fields"))))
+    return in_use.join(named.groupBy("names").agg(F.max_by("version", "id").alias("version")), "names", "left")

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 from ticklake.functions import tokens
 from ticklake.functions.names import name_array
 from ticklake.functions.times import parse_instant
-from ticklake.operators.as_of import as_of_join
+from ticklake.functions.wire import version_labels
 from ticklake.operators.decode import FIELDS, parse_payloads, with_typed_fields
-from ticklake.operators.publish import labelled
-from ticklake.operators.ranking import first_per_group
+from ticklake.operators.ratings import with_rating_as_of
 from ticklake.schemas import TICK_FIELDS, V2_FIELDS
 
 
@@ -29,14 +28,9 @@ def union_evolved(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def migrate_to_v2(ticks_v1: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Relabel v1 ticks and fill the v2 fields from the rating that was in force at each tick's time.
-
-    Of ratings with the same time, the one entered last is a correction and wins.
-    """
-    corrected = first_per_group(ratings, ["symbol", "effective_at"], [F.desc("rating_id")])
-    timed = ticks_v1.withColumn("effective_at", parse_instant(F.col("event_timestamp")))
-    rated = as_of_join(timed, corrected.select("symbol", "effective_at", *V2_FIELDS), ["symbol"], "effective_at")
-    return labelled(rated, "v2").select(*TICK_FIELDS)
+    """Relabel v1 ticks and fill the v2 fields from the rating that was in force at each tick's time."""
+    rated = with_rating_as_of(ticks_v1, ratings, parse_instant(F.col("event_timestamp")))
+    return rated.withColumns(version_labels("v2")).select(*TICK_FIELDS)
 
 
 def promote_fields(rows: DataFrame, fields: StructType) -> DataFrame:

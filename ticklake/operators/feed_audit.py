@@ -19,6 +19,7 @@ from ticklake.functions.times import (
 )
 from ticklake.operators.drift import NEW_FIELD, REMOVED_FIELD
 from ticklake.operators.ordered import BEFORE, collapse_runs, highest, lowest, previous, scan, total
+from ticklake.operators.ranking import first_per_group
 from ticklake.schemas import STORED_ARRIVAL
 from ticklake.sources.workspace import materialize
 
@@ -102,6 +103,29 @@ def error_incidents(bronze: DataFrame, percent: int = 10, min_rejected: int = 2)
     return incidents.select("started_at", "ended_at", rows, rejected, error_rate, "peak_rate")
 
 
+def clock_skew(bronze: DataFrame) -> DataFrame:
+    """Per day and producer, the ticks stamped later than the topic got them, which only a fast clock explains."""
+    lead = seconds_between("kafka_timestamp", parse_instant(F.col("event_timestamp")))
+    timed = bronze.select(utc_date("kafka_timestamp").alias("arrival_date"), "producer_id", lead.alias("lead"))
+    ahead = F.when(F.col("lead") > 0, F.col("lead"))
+    return timed.groupBy("arrival_date", "producer_id").agg(
+        F.count("lead").alias("timed_ticks"),
+        F.count(ahead).alias("ahead_ticks"),
+        F.avg(ahead).alias("mean_lead_seconds"),
+        F.max(ahead).alias("max_lead_seconds"),
+    )
+
+
+def stalled_batches(bronze: DataFrame, max_wait_seconds: int = MINUTE) -> DataFrame:
+    """The batches whose oldest message had waited too long when they were first written, and their backlog."""
+    writes = bronze.groupBy("batch_id", "ingested_at").agg(
+        F.count("*").alias("backlog_rows"), F.min("kafka_timestamp").alias("waiting_since")
+    )
+    waited = seconds_between("waiting_since", "ingested_at")
+    first_writes = first_per_group(writes, ["batch_id"], ["ingested_at"])
+    return first_writes.where(waited > max_wait_seconds).withColumn("waited_seconds", waited)
+
+
 def symbol_freshness(bronze: DataFrame, listings: DataFrame, stale_seconds: int = HOUR) -> DataFrame:
     """Whether each symbol is live, stale, silent or unlisted, as of the feed's newest valid tick."""
     valid = bronze.where(passes_filter())

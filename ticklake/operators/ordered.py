@@ -4,7 +4,7 @@ Each operator cuts its groups into slices, summarises every slice with a map-sid
 hands each slice the summary of all earlier ones as an extra first row. An ordinary window over the
 slice then gives exactly what a window over the whole group would. The rows are shuffled once.
 
-The input is read three times (sample, summaries, rows), so materialize one that is costly to compute.
+The input is read several times (cuts, summaries, rows), so materialize one that is costly to compute.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.operators.slices import SLICE, with_slices
+from ticklake.operators.slices import SLICE, Slicing, with_slices
 from ticklake.sources.workspace import materialize
 
 BEFORE = "value_before"
@@ -89,28 +89,29 @@ def from_end(fold: Fold) -> Fold:
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add each fold's running value within the groups of ``by``; no ``by`` makes one group of all rows.
 
-    ``order`` must tell apart all rows of a group whose order matters; see ``with_slices``.
+    ``order`` must tell apart all rows of a group whose order matters; see ``Slicing``.
     """
-    return _scan_slices(with_slices(rows, by, order), by, order, folds).drop(SLICE)
+    return _scan_slices(rows, by, order, folds).drop(SLICE)
 
 
-def _scan_slices(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
-) -> DataFrame:
-    inputs = sliced.withColumns({name: fold.value for name, fold in folds.items()})
-    summaries = inputs.groupBy(*by, SLICE).agg(*_aggregates(folds, order))
+def _scan_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+    slicing = Slicing(rows, by, order)
+    inputs = slicing.apply(rows).withColumns({name: fold.value for name, fold in folds.items()})
     across, within = Window.partitionBy(*by), Window.partitionBy(*by, SLICE)
+
+    def running(*first: Column) -> dict[str, Column]:
+        return {name: fold.over(name, within.orderBy(*first, *fold.along(order))) for name, fold in folds.items()}
+
+    if not slicing.cuts:
+        return inputs.withColumns(running())
+    summaries = inputs.groupBy(*by, SLICE).agg(*_aggregates(folds, order))
     carried = summaries.withColumns(
         {
             name: replace(fold, exclusive=True).over(name, across.orderBy(*fold.along([SLICE])))
             for name, fold in folds.items()
         }
     )
-    running = {
-        name: fold.over(name, within.orderBy(F.desc(_CARRIED), *fold.along(order)))
-        for name, fold in folds.items()
-    }
-    return _behind(carried, inputs).withColumns(running).where(~F.col(_CARRIED)).drop(_CARRIED)
+    return _behind(carried, inputs).withColumns(running(F.desc(_CARRIED))).where(~F.col(_CARRIED)).drop(_CARRIED)
 
 
 def _aggregates(folds: dict[str, Fold], order: Sequence[str]) -> list[Column]:
@@ -155,7 +156,7 @@ def collapse_runs(
     slices first, and only those pieces are numbered and put together.
     """
     before = Fold(F.col(watch), exclusive=True)
-    linked = _scan_slices(with_slices(rows, by, order), by, order, {BEFORE: before})
+    linked = _scan_slices(rows, by, order, {BEFORE: before})
     so_far = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     values = {name: fold.value for name, fold in measures.items()}
     pieces = (

@@ -116,3 +116,17 @@ def version_adoption(messages: DataFrame) -> DataFrame:
         F.min(F.when(is_v2, F.col("kafka_timestamp"))).alias("first_v2_at"),
         F.max(F.when(is_v1, F.col("kafka_timestamp"))).alias("last_v1_at"),
     )
+
+
+def requirement_impact(messages: DataFrame, contract: Contract = Contract()) -> DataFrame:
+    """Per producer and optional tick field, how many passing messages would fail if the contract required it."""
+    fields, optional = F.col(FIELDS), [name for name in TICK_FIELDS if name not in contract.required]
+    decoded = decode(messages, tick_fields("producer_id"), also_parse=[*contract.names, *optional])
+    passing = decoded.where(F.size(contract.errors(fields)) == 0).groupBy("producer_id")
+    lacking = [F.count_if(tokens.field(fields, name).isNull()).alias(f"no_{name}") for name in optional]
+    by_field = F.create_map(*[part for name in optional for part in (F.lit(name), F.col(f"no_{name}"))])
+    return (
+        passing.agg(F.count("*").alias("passing"), *lacking)
+        .select("producer_id", "passing", F.explode(by_field).alias("field_name", "would_fail"))
+        .select("producer_id", "field_name", "passing", "would_fail")
+    )

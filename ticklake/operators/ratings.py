@@ -1,17 +1,33 @@
-"""Turn the analyst rating that every v2 tick repeats into a history of periods."""
+"""The two v2 fields, analyst rating and market value: look them up for ticks, or derive their history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import parse_instant
+from ticklake.operators.as_of import as_of_join
 from ticklake.operators.ordered import BEFORE, collapse_runs, latest, lowest, total
-from ticklake.schemas import MESSAGE_KEY
+from ticklake.operators.ranking import first_per_group
+from ticklake.schemas import MESSAGE_KEY, V2_FIELDS
 from ticklake.sources.workspace import materialize
 
 # The ratings that analysts give.
 RATINGS = ("BUY", "HOLD", "SELL")
 
 
+def with_current_rating(ticks: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the v2 fields of each symbol's newest rating. Spark broadcasts these only if their size allows it."""
+    dated = ratings.dropna(subset=["symbol", "effective_at"])
+    newest = first_per_group(dated, ["symbol"], [F.desc("effective_at"), F.desc("rating_id")])
+    return ticks.join(newest.select("symbol", *V2_FIELDS), "symbol", "left")
+
+
+def with_rating_as_of(ticks: DataFrame, ratings: DataFrame, time: Column) -> DataFrame:
+    """Add the v2 fields that were in force at ``time``. Of ratings with one time, the one entered last wins."""
+    corrected = first_per_group(ratings, ["symbol", "effective_at"], [F.desc("rating_id")])
+    versions = corrected.select("symbol", "effective_at", *V2_FIELDS)
+    return as_of_join(ticks.withColumn("effective_at", time), versions, ["symbol"], "effective_at").drop("effective_at")
+
+
 def rating_periods(bronze: DataFrame) -> DataFrame:
     """One row per symbol and stretch of event time with the same rating; the last has no ``valid_to``."""
     rating = F.col("analyst_rating")

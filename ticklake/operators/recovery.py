@@ -1,4 +1,4 @@
-"""Undo what went wrong on the way into the layers."""
+"""Find and undo what went wrong on the way into the layers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from ticklake.functions import tokens
 from ticklake.functions.numbers import is_positive
 from ticklake.operators.decode import FIELDS, parse_payloads
+from ticklake.operators.evolution import union_evolved
 from ticklake.operators.ranking import first_per_group
 from ticklake.operators.refine import SILVER_KEY, deduplicate
-from ticklake.schemas import ARRIVAL
+from ticklake.schemas import ARRIVAL, MESSAGE_KEY
 from ticklake.sources.workspace import materialize
 
 
+def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """How many rows each message has in each layer. Any but one in bronze means a lost or doubled message."""
+    layers = {"bronze_rows": bronze, "silver_rows": silver, "dlq_rows": dead_letters}
+    sightings = union_evolved({name: rows.select(*MESSAGE_KEY) for name, rows in {"sent": messages, **layers}.items()})
+    return sightings.groupBy(*MESSAGE_KEY).agg(*[F.count_if(F.col("origin") == name).alias(name) for name in layers])
+
+
 def drop_replays(bronze: DataFrame) -> DataFrame:
     """One row per message: the one that was ingested first."""
     return first_per_group(bronze, ARRIVAL, ["ingested_at"])

@@ -16,23 +16,41 @@ from pyspark.sql.types import BooleanType, IntegralType, TimestampType
 SLICE = "slice_no"
 
 SLICE_ROWS_SETTING = "spark.ticklake.sliceRows"
-DEFAULT_SLICE_ROWS = 65_536
+DEFAULT_SLICE_ROWS = 32_768
 # Bounds the list of cuts that every task receives, to a few megabytes. Beyond it slices grow instead.
 MAX_SLICES = 131_072
 _SAMPLES_PER_SLICE = 8
+_SLICES_PER_TASK = 16
 
 
-def with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` within a group of ``by``.
+class Slicing:
+    """Cuts for the groups ``by`` of some rows along ``order``. Finding them reads these columns twice.
 
     The ``order`` columns must be non-null integers, booleans or timestamps. Rows that agree in all of
     them share a slice. A row's slice depends on its values alone, so a retried task repeats it.
     """
-    group = [F.xxhash64(*by)] if by else []
-    position = F.array(*group, *[_as_long(rows, name) for name in order])
-    cuts = _sample_cuts(rows.select(position.alias("position")))
-    placed = rows.withColumn("_position", position)
-    return placed.withColumn(SLICE, _cuts_at_or_below(F.col("_position"), cuts)).drop("_position")
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self._by = by
+        group = [F.xxhash64(*by)] if by else []
+        self._position = F.array(*group, *[_as_long(rows, name) for name in order])
+        self.cuts = _sample_cuts(rows.select(self._position))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, a number that never falls along the order within a group."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        return rows.withColumn(SLICE, self._position).withColumn(SLICE, _cuts_at_or_below(F.col(SLICE), self.cuts))
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE`` and deal the slices out, for work that costs more than its bytes let Spark expect."""
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(self.cuts) // _SLICES_PER_TASK)
+        return self.apply(rows).repartition(tasks, *self._by, SLICE) if self.cuts else self.apply(rows)
+
+
+def with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with the ``SLICE`` of their own ``Slicing``."""
+    return Slicing(rows, by, order).apply(rows)
 
 
 def _as_long(rows: DataFrame, name: str) -> Column:
@@ -45,19 +63,21 @@ def _as_long(rows: DataFrame, name: str) -> Column:
 
 
 def _sample_cuts(positions: DataFrame) -> list[list[int]]:
-    """At most ``MAX_SLICES`` ascending positions with about equally many rows between them."""
+    """Ascending positions with about equally many rows between them; none if one slice holds all rows."""
     slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    row_count = positions.count()
+    if row_count <= slice_rows:
+        return []
+    slice_rows = max(slice_rows, row_count // MAX_SLICES)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = positions.sample(stride / slice_rows, seed=0)
-    bounded = sample.orderBy(F.xxhash64("position")).limit(MAX_SLICES * stride)
-    cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
-    return json.loads(bounded.agg(F.to_json(cuts)).first()[0])
+    sample = positions.sample(stride / slice_rows, seed=0).collect()
+    return sorted(position for (position,) in sample)[stride - 1 :: stride]
 
 
 def _cuts_at_or_below(position: Column, cuts: list[list[int]]) -> Column:
     """Binary search in a constant array, in steps of falling powers of two."""
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.array(*[F.lit(2**power) for power in reversed(range(max(1, len(cuts).bit_length())))])
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)

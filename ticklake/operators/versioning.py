@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from ticklake.functions.names import name_array
 from ticklake.operators.drift import compare_names
-from ticklake.operators.slices import SLICE, with_slices
+from ticklake.operators.slices import SLICE, Slicing
 from ticklake.schemas import ARRIVAL, BASELINE_FIELDS, MESSAGE_KEY, record
 from ticklake.sources.workspace import materialize
 
@@ -45,18 +45,18 @@ def registering_messages(shapes: DataFrame, known: Collection[str] = BASELINE_FI
         F.col("removed_fields").alias("lacking"),
         F.to_json(F.array(F.sort_array("new_fields"), "removed_fields")).alias("shape"),
     )
-    sliced = with_slices(materialize(compact), [], ARRIVAL)
+    compact = materialize(compact)
+    sliced = Slicing(compact, [], ARRIVAL).distribute(compact)
     initial = frozenset(known) - frozenset(BASELINE_FIELDS)
     starts = (
-        sliced.select(SLICE, *ARRIVAL, "shape")
-        .groupBy(SLICE)
+        sliced.groupBy(SLICE)
         .applyInArrow(_summarise_slice, f"{SLICE} int, rules string")
         .groupBy()
         .applyInArrow(lambda summaries: _chain(summaries, initial), f"{SLICE} int, known array<string>")
     )
     replayed = record(sliced.schema, known=ArrayType(StringType()), no_in_slice=LongType())
     slices_with_starts = sliced.groupBy(SLICE).cogroup(starts.groupBy(SLICE))
-    changes = materialize(slices_with_starts.applyInArrow(_replay_slice, replayed))
+    changes = materialize(slices_with_starts.applyInArrow(_replay_slice, replayed).drop("shape"))
     earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     one_row_per_slice = changes.groupBy(SLICE).count().select(SLICE, earlier.alias("earlier"))
     return changes.join(F.broadcast(one_row_per_slice), SLICE).select(

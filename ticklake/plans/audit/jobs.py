@@ -27,6 +27,11 @@ def gate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_audit.compare_gates(raw_topic(spark, data_dir).read())
 
 
+def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each producer's messages would newly fail if an optional field became required."""
+    return payload_audit.requirement_impact(raw_topic(spark, data_dir).read())
+
+
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication per batch gets wrong: retries that it keeps and different ticks that it drops."""
     return payload_audit.audit_deduplication(raw_topic(spark, data_dir).read())
@@ -68,6 +73,16 @@ def producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.producer_runs(read_dataset(spark, data_dir, "bronze_ticks"))
 
 
+def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers stamp ticks in the future, how often and by how much, per day."""
+    return feed_audit.clock_skew(read_dataset(spark, data_dir, "bronze_ticks"))
+
+
+def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches in which the ingest caught up after leaving messages waiting for over a minute."""
+    return feed_audit.stalled_batches(read_dataset(spark, data_dir, "bronze_ticks"))
+
+
 def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late ticks come, per hour, as a basis for choosing a lateness limit."""
     return feed_audit.lateness_by_hour(read_dataset(spark, data_dir, "tick_history"))

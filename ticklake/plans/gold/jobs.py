@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.ticks import is_trade
 from ticklake.functions.times import utc_date
-from ticklake.operators import averages, bars, comovement, outliers, quotes, ratings
-from ticklake.operators.daily_vwap import DailyVwap
+from ticklake.operators import averages, bars, comovement, market, outliers, quotes, ratings
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.table import store
 from ticklake.sources.workspace import output_folder
+from ticklake.streaming.daily_vwap import DailyVwap
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,16 @@ def gold_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.top_movers(_trades(spark, data_dir))
 
 
+def gold_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily buying and selling volume, and the imbalance between them."""
+    return market.order_flow(_trades(spark, data_dir))
+
+
+def gold_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily index of all symbols, weighted by the market value that was known at the time."""
+    return market.market_index(_trades(spark, data_dir), read_dataset(spark, data_dir, "symbol_ratings"))
+
+
 def gold_rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each symbol's analyst ratings as periods of validity."""
     periods = ratings.rating_periods(read_dataset(spark, data_dir, "bronze_ticks"))

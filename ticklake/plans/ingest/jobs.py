@@ -3,7 +3,9 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticklake.operators.refine import GATES
 from ticklake.schemas import COORDINATES, TICK_FIELDS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake
@@ -14,10 +16,12 @@ from ticklake.streaming.job import AVAILABLE_NOW
 from ticklake.streaming.resume import resume_consumers
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, layers: Collection[str]) -> Lake:
+def _ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None, layers: Collection[str], gate: str = "filter"
+) -> Lake:
     root = output_folder(spark, output_dir, "ingest")
-    lake = Lake(spark, root)
-    start_ingest(raw_topic(spark, data_dir), lake, f"{root}/checkpoint", AVAILABLE_NOW, layers).awaitTermination()
+    topic, lake = raw_topic(spark, data_dir), Lake(spark, root)
+    start_ingest(topic, lake, f"{root}/checkpoint", AVAILABLE_NOW, layers, GATES[gate]).awaitTermination()
     return lake
 
 
@@ -43,6 +47,13 @@ def ingest_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | No
     return dead_letters.select(*COORDINATES.names, *TICK_FIELDS, "reason", "rejected_at")
 
 
+def ingest_under_contract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Admit to silver only what also meets the contract, and count the dead letters by reason and error."""
+    lake = _ingest(spark, data_dir, output_dir, ["silver", "dead_letters"], gate="both")
+    errors = lake.dead_letters.read().select("reason", F.explode("errors").alias("error"))
+    return errors.groupBy("reason", "error").agg(F.count("*").alias("messages"))
+
+
 def ingest_from_stored_offsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resume every consumer after its last finished batch, and report what it read from each partition."""
     root = output_folder(spark, output_dir, "consumers")

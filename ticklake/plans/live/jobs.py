@@ -11,7 +11,7 @@ from ticklake.sources.topics import FileTopic, raw_topic
 from ticklake.sources.workspace import output_folder
 from ticklake.streaming.alerts import PriceJumpAlerts
 from ticklake.streaming.dedup import TickDeduplication
-from ticklake.streaming.feed_health import ErrorRate, ProducerSessions
+from ticklake.streaming.feed_health import ErrorRate, ProducerSessions, Throughput
 from ticklake.streaming.market import LatestQuotes, SlidingAverages, VwapWindows
 from ticklake.streaming.relay import ValidatedRelay
 from ticklake.streaming.schema_drift import SchemaDrift
@@ -43,6 +43,14 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str, output_dir:
     return job.ticks.read()
 
 
+def stream_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the messages and bytes that each partition delivers per minute."""
+    root = output_folder(spark, output_dir, "throughput")
+    job = Throughput(spark, f"{root}/minutes")
+    job.catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    return job.minutes.read()
+
+
 def stream_error_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the message count and the dead-letter rate, per minute and in total."""
     root = output_folder(spark, output_dir, "error-rate")

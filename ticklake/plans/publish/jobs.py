@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import tokens
 from ticklake.functions.rules import passes_filter
+from ticklake.functions.wire import MALFORMED_PRICE
 from ticklake.operators.decode import FIELDS, parse_payloads, with_typed_fields
-from ticklake.operators.publish import MALFORMED_PRICE, publish
+from ticklake.producer import publish
 from ticklake.schemas import BASELINE_FIELDS, TICK, TICK_FIELDS
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.lake import Lake

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.names import join_names
-from ticklake.operators.drift import version_history
+from ticklake.operators.decode import payload_shapes
+from ticklake.operators.drift import version_history, version_usage
 from ticklake.operators.validation import validate
 from ticklake.registry import SchemaRegistry
 from ticklake.schemas import MESSAGE_KEY
@@ -52,9 +53,16 @@ def registry_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def registry_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages of each field set and name its registered version; none means that it is unknown."""
+    shapes = payload_shapes(raw_topic(spark, data_dir).read())
+    usage = version_usage(shapes, read_dataset(spark, data_dir, "schema_versions"))
+    return usage.select(join_names("names").alias("fields"), "version", "messages", "first_at", "last_at")
+
+
 def drift_against_current_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each field that a message has beyond the newest registered version, or lacks from it."""
     registry = SchemaRegistry(spark, output_folder(spark, output_dir, "registry"))
-    if not registry.versions.segments():
+    if not registry.versions.loads():
         registry.versions.append(read_dataset(spark, data_dir, "schema_versions"))
     return registry.log_drift(raw_topic(spark, data_dir).read()).drop("kafka_timestamp")

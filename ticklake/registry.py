@@ -1,5 +1,9 @@
 """The schema registry: a table of versions and a log of field changes."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from ticklake.operators.decode import payload_shapes
 from ticklake.operators.ranking import newest
 from ticklake.operators.versioning import registering_messages
 from ticklake.schemas import ARRIVAL, BASELINE_FIELDS, SCHEMA_CHANGE, SCHEMA_VERSION
+from ticklake.session import run_concurrently
 from ticklake.sources.table import Table
 
 BASELINE_VERSION = "v1"
@@ -17,6 +22,13 @@ BASELINE_VERSION = "v1"
 LOG_ORDER = ("detected_at", *ARRIVAL, "change_type", "field_name")
 
 
+class _State(NamedTuple):
+    versions: int = 0
+    last_id: int = 0
+    has_baseline: bool = False
+    names: Sequence[str] = BASELINE_FIELDS
+
+
 class SchemaRegistry:
     """Tracks which top-level field *names* a feed carries. The version with the highest id is current.
 
@@ -33,10 +45,10 @@ class SchemaRegistry:
         """Create the tables where they are missing, and add the baseline unless some row is labelled v1."""
         registry = cls(spark, path)
         registry.changes.folder.create()
-        _, last_id, baselines = registry._version_counts()
-        if not baselines:
+        state = registry._state()
+        if not state.has_baseline:
             names, now = name_array(BASELINE_FIELDS), F.current_timestamp()
-            entry = drift.version_entry(F.lit(last_id + 1), F.lit(1), names, now)
+            entry = drift.version_entry(F.lit(state.last_id + 1), F.lit(1), names, now)
             registry.versions.append(spark.range(1, numPartitions=1).select(*entry))
         return registry
 
@@ -46,8 +58,7 @@ class SchemaRegistry:
 
     def current_fields(self) -> list[str]:
         """The current version's names, or the baseline's if there is no readable one."""
-        row = self.current().first()
-        return list(BASELINE_FIELDS) if row is None or row.names is None else row.names
+        return list(self._state().names)
 
     def history(self) -> DataFrame:
         """All versions, numbered from the oldest, with what each changed."""
@@ -69,22 +80,26 @@ class SchemaRegistry:
         feed's shape. ``SchemaDrift`` keeps a schema that only grows instead. Returns the registering
         messages with their changes and their version's row.
         """
-        count, last_id, _ = self._version_counts()
-        changed = registering_messages(payload_shapes(messages), self.current_fields())
+        state = self._state()
+        changed = registering_messages(payload_shapes(messages), state.names)
         names = F.concat(name_array(BASELINE_FIELDS), "new_fields")
         number = F.col("change_no")
-        entry = drift.version_entry(number + last_id, number + count, names, F.current_timestamp())
+        entry = drift.version_entry(number + state.last_id, number + state.versions, names, F.current_timestamp())
         registered = changed.select("*", names.alias("names"), *entry)
-        self._log(changed)
-        self.versions.append(registered)
+        run_concurrently(self.spark, [partial(self._log, changed), partial(self.versions.append, registered)])
         return registered
 
     def _log(self, compared: DataFrame) -> str:
         return self.changes.append(drift.log_entries(drift.explode_changes(compared), F.current_timestamp()))
 
-    def _version_counts(self) -> tuple[int, int, int]:
-        """The number of versions, the highest id and the number of baseline rows."""
-        if not self.versions.segments():
-            return 0, 0, 0
-        baselines = F.count_if(F.col("version") == BASELINE_VERSION)
-        return tuple(self.versions.read().agg(F.count("*"), F.zeroifnull(F.max("id")), baselines).first())
+    def _state(self) -> _State:
+        if not self.versions.loads():
+            return _State()
+        summary = self.versions.read().agg(
+            F.count("*").alias("versions"),
+            F.zeroifnull(F.max("id")).alias("last_id"),
+            (F.count_if(F.col("version") == BASELINE_VERSION) > 0).alias("has_baseline"),
+            F.max_by("fields", "id").alias("names"),
+        )
+        names = F.coalesce(parse_names(F.col("names")), name_array(BASELINE_FIELDS))
+        return _State(*summary.withColumn("names", names).first())

@@ -19,6 +19,11 @@ def record(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema, or its DDL text, with every column nullable as in a Parquet file."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+
+
 # The fields of a tick on the wire: ten in version 1, two more in version 2.
 TICK_V1 = record(
     event_id=StringType(),

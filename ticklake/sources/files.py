@@ -1,13 +1,14 @@
 """Folder operations on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No side files: a rename marks success here, and Parquet pages carry checksums of their own.
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -72,13 +73,19 @@ class ScratchFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{name}-{uuid.uuid4().hex}")
         self.create()
 
+    def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write rows into the folder."""
+        rows.write.options(**_WRITE_OPTIONS).parquet(self.path, mode="append", partitionBy=list(partition_by))
+
     def publish_as(self, target: Folder) -> None:
         """Give the folder its final name in one rename, so that readers see all of it or none."""
-        self._system.mkdirs(target._location.getParent())
-        if target.exists() or not self._system.rename(self._location, target._location):
-            raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
+        self._rename(self, target)
         self.path = target.path
 
+    def publish_part(self, name: str, parent: Folder) -> None:
+        """Move the subfolder ``name`` into ``parent`` in one rename."""
+        self._rename(self / name, parent / name)
+
     def discard(self) -> None:
         """Remove the folder with all that it holds."""
         self._system.delete(self._location, True)
@@ -86,3 +93,8 @@ class ScratchFolder(Folder):
     def discard_on_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._system.deleteOnExit(self._location)
+
+    def _rename(self, source: Folder, target: Folder) -> None:
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(source._location, target._location):
+            raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")

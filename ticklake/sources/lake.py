@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, SILVER
-from ticklake.sources.table import Table
+from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, MESSAGE_KEY, SILVER
+from ticklake.sources.table import CorrectableTable, Table
 
 BRONZE_PARTITIONS = ("exchange", "schema_version")
 SILVER_PARTITIONS = ("symbol",)
@@ -27,6 +27,6 @@ class Lake:
         dead_letters: str | None = None,
     ):
         self.bronze = Table(spark, bronze or f"{root}/bronze", BRONZE, BRONZE_PARTITIONS)
-        self.silver = Table(spark, silver or f"{root}/silver", SILVER, SILVER_PARTITIONS)
+        self.silver = CorrectableTable(spark, silver or f"{root}/silver", SILVER, MESSAGE_KEY, SILVER_PARTITIONS)
         self.dead_letters = Table(spark, dead_letters or f"{root}/dead_letters", DEAD_LETTER)
         self.batch_counts = Table(spark, f"{root}/batch_counts", BATCH_COUNTS)

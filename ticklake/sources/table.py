@@ -1,40 +1,37 @@
-"""Parquet tables whose writes are all-or-nothing and can be repeated safely.
+"""Parquet tables with one folder per write::
 
-Spark writes each change into a hidden folder, which one rename then publishes::
+    <table>/version=<v>/load=<n>/<partition columns>/part-*.parquet
 
-    <table>/generation=<g>/commit=<n>_<load>/segment=<name>/<partition columns>/part-*.parquet
-
-* A *load* is the number of a micro-batch or daily delivery. Loads come in rising order and one that
-  is already in the table is skipped, so a retry writes nothing twice.
-* A *segment* is a group of rows that is replaced as a whole, such as one day of an upserted table.
-  The newest commit that has the segment counts. An append adds a segment with a new name.
-* A *generation* starts when the whole table is replaced, and only the newest one is read.
+A *load* is a micro-batch or a daily delivery. Spark writes it into a hidden folder that one rename then
+publishes, and a load that is already there is skipped, so a retry writes nothing twice. Replacing a table
+starts a new *version* and leaves the old files alone. The newest version is an ordinary partitioned dataset.
 
 A table has one writer at a time, and its file system must rename folders atomically.
 """
 
+from collections import deque
 from collections.abc import Collection, Sequence
+from copy import copy
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from ticklake.schemas import record
-from ticklake.sources.files import WRITE_OPTIONS, Folder, ScratchFolder
+from ticklake.schemas import as_schema, record
+from ticklake.sources.files import Folder, ScratchFolder
+
+LOAD = "load"
 
-SEGMENT = "segment"
+# A running job removes its own outdated output only after this many further writes, as readers may be on it.
+KEPT_WRITES = 60
 
-_NO_LOAD = -1
-_LAYOUT_COLUMNS = ("generation", "commit", SEGMENT)
 _SCAN_COLUMNS = record(
-    segment=StringType(),
+    load=StringType(),
     _metadata=record(file_path=StringType(), file_modification_time=TimestampType(), row_index=LongType()),
 )
-# How many further commits a superseded one outlives, for the sake of readers that are still on it.
-_GRACE_COMMITS = 60
 
 # Partition values come from payloads. One that is unfit for a folder name would stop the writer, so
 # such rows share one folder and carry the real value in a spare column.
@@ -42,183 +39,200 @@ _FOLDER_SAFE = r"\A[A-Za-z0-9 ./:^=+-][\w ./:^=+-]{0,63}\z"
 _OTHER_VALUES = "__other__"
 
 
-class _Commit(NamedTuple):
-    number: int
-    load: int
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Match rows to a schema by name: further columns are left out and lacking ones are null."""
+    present = set(rows.columns)
+    return rows.select(*[name if name in present else F.lit(None).alias(name) for name in schema.names]).to(schema)
+
 
-    @property
-    def name(self) -> str:
-        return f"commit={self.number}_{self.load}"
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return conform(spark.range(0).select().limit(0), schema)
 
 
 class Table:
     """A table with a declared schema at ``path``. One that does not exist yet reads as empty.
 
-    Rows are matched to the schema by name: further columns are left out and lacking ones are null.
     Empty text in a partition column is stored as null, as always in Spark.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.schema = as_schema(schema)
         self.partition_by = tuple(partition_by)
         self._spare_columns = {
             name: f"_real_{name}" for name in partition_by if self.schema[name].dataType == StringType()
         }
-        self._segment_names: dict[str, list[str]] = {}
-        self._own_commits: dict[ScratchFolder, int] = {}
+        self._own_versions: deque[ScratchFolder] = deque()
+
+    def version(self) -> int:
+        """How often the table has been replaced."""
+        return max(map(int, self.folder.names("version=")), default=0)
+
+    def location(self) -> Folder:
+        """The folder with the table's present rows."""
+        return self.folder / f"version={self.version()}"
+
+    def loads(self) -> list[str]:
+        """The names of the loads: their numbers, or words for those that were written without one."""
+        return self.location().names(f"{LOAD}=")
+
+    def last_load(self) -> int:
+        """The highest load number written so far, -1 if none. Loads come in rising order."""
+        return max((int(name) for name in self.loads() if name.isdigit()), default=-1)
 
     def has_load(self, load: int) -> bool:
         """Whether this load, or a later one, has been written."""
-        return load <= self._last_commit(self._generation()).load
-
-    def segments(self) -> dict[str, str]:
-        """The folder that holds each segment now."""
-        generation = self._generation()
-        folders = {}
-        for commit in self._commits(generation):
-            path = f"{generation.path}/{commit.name}"
-            if path not in self._segment_names:
-                self._segment_names[path] = Folder(self.spark, path).names(f"{SEGMENT}=")
-            folders.update({name: f"{path}/{SEGMENT}={name}" for name in self._segment_names[path]})
-        return folders
-
-    def read(self, segments: Collection[str] | None = None, extra: Sequence[Column | str] = ()) -> DataFrame:
-        """The rows of the named segments or of all; later writes do not change the result.
-
-        ``extra`` adds columns that only the scan knows: ``SEGMENT`` and those of ``_metadata``.
+        return load <= self.last_load()
+
+    def read(self, loads: Collection[str] | None = None, extra: Sequence[Column | str] = ()) -> DataFrame:
+        """The rows of the named loads or of all; later writes do not change the result.
+
+        ``extra`` adds columns that only the scan knows: ``LOAD`` and those of ``_metadata``.
         """
-        folders = [path for name, path in self.segments().items() if segments is None or name in segments]
-        return self.read_paths(folders, extra)
+        return self.read_paths(self._load_paths(loads), extra)
 
     def read_paths(self, paths: Sequence[str], extra: Sequence[Column | str] = ()) -> DataFrame:
         """The rows in some of the table's files or folders, partition columns included."""
+        columns = [*self.schema.names, *extra]
         if not paths:
-            fields = record(self.schema, _SCAN_COLUMNS).fields
-            blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(0).select(*blank).select(*self.schema.names, *extra)
-        on_disk = dict.fromkeys([*self._spare_columns.values(), *_LAYOUT_COLUMNS], StringType())
-        reader = self.spark.read.schema(record(self.schema, **on_disk)).option("basePath", self.folder.path)
-        stored = reader.parquet(*paths)
+            return no_rows(self.spark, record(self.schema, _SCAN_COLUMNS)).select(*columns)
+        on_disk = record(self.schema, **dict.fromkeys([*self._spare_columns.values(), LOAD], StringType()))
+        version_path = paths[0].rpartition(f"/{LOAD}=")[0]
+        stored = self.spark.read.schema(on_disk).option("basePath", version_path).parquet(*paths)
         if not self._spare_columns:
-            return stored.select(*self.schema.names, *extra)
+            return stored.select(*columns)
         # Two branches instead of one coalesce, so that filters on partition columns still prune folders.
         is_other = reduce(or_, [F.col(name).eqNullSafe(_OTHER_VALUES) for name in self._spare_columns])
         real_values = {name: F.coalesce(spare, name) for name, spare in self._spare_columns.items()}
-        others = stored.where(is_other).withColumns(real_values).select(*self.schema.names, *extra)
-        return stored.where(~is_other).select(*self.schema.names, *extra).unionByName(others)
+        others = stored.where(is_other).withColumns(real_values).select(*columns)
+        return stored.where(~is_other).select(*columns).union(others)
 
     def files(self) -> DataFrame:
         """The ``path``, ``modificationTime`` and ``length`` of each data file, from the listing alone."""
-        folders = list(self.segments().values())
-        if not folders:
-            return self.spark.createDataFrame([], "path string, modificationTime timestamp, length bigint")
+        paths = self._load_paths()
+        if not paths:
+            return no_rows(self.spark, as_schema("path string, modificationTime timestamp, length bigint"))
         listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return listing.load(folders).drop("content")
+        return listing.load(paths).drop("content")
+
+    def with_columns(self, columns: StructType) -> Self:
+        """This table with further columns, which are null in rows that were written without them."""
+        taken = {*self.schema.names, *self._spare_columns.values()}
+        wider = copy(self)
+        wider.schema = record(self.schema, as_schema(StructType([new for new in columns if new.name not in taken])))
+        return wider
 
-    def with_stored_columns(self) -> "Table":
+    def with_stored_columns(self) -> Self:
         """This table with every further column that its files have, for rewrites that must lose none."""
-        folders = list(self.segments().values())
-        if not folders:
+        if self.files().isEmpty():
             return self
-        found = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders).schema
-        spare = self._spare_columns.values()
-        return self.with_columns(StructType([field for field in found.fields if field.name not in spare]))
-
-    def with_columns(self, columns: StructType) -> "Table":
-        """This table with further columns, which are null in rows that were written without them."""
-        added = StructType([field for field in columns.fields if field.name not in self.schema.names])
-        return Table(self.spark, self.folder.path, record(self.schema, added), self.partition_by)
+        stored = self.spark.read.parquet(*self._load_paths(), mergeSchema=True, recursiveFileLookup=True)
+        return self.with_columns(stored.schema)
 
     def append(self, rows: DataFrame, load: int | None = None) -> str:
-        """Add rows as a new segment and return its name. No rows leave no trace."""
-        segment = f"append{self._last_commit(self._generation()).number + 1}"
-        self.write_segments(rows, segment, load)
-        return segment
-
-    def write_segments(
-        self, rows: DataFrame, segment: Column | str, load: int | None = None, replaces: Collection[str] = ()
-    ) -> None:
-        """Replace segments in one step; ``segment`` is one name for all rows or a column of names.
-
-        The segments in ``replaces`` end up empty if no row falls into them.
-        """
-        generation = self._generation()
-        last = self._last_commit(generation)
-        if load is not None and load <= last.load:
-            return
-        staged = self.folder.scratch("_staged")
-        if not self._write_files(self._arrange(rows), segment, staged) and not replaces:
+        """Add rows, unless their ``load`` is there already, and return its name. No rows leave no trace."""
+        name = f"added{len(self.loads())}" if load is None else str(load)
+        if load is None or not self.has_load(load):
+            staged = self._write(self._arrange(rows), name)
+            if staged.names(f"{LOAD}="):
+                staged.publish_part(f"{LOAD}={name}", self.location())
             staged.discard()
-            return
-        for name in replaces:
-            (staged / f"{SEGMENT}={name}").create()
-        staged.publish_as(generation / _Commit(last.number + 1, last.load if load is None else load).name)
-        self._own_commits[staged] = 0
-        self._discard_superseded_commits()
+        return name
 
-    def replace(self, rows: DataFrame, arrange: bool = True) -> None:
-        """Make ``rows`` the whole table. They may derive from it, as the old generation stays in place.
+    def replace(self, rows: DataFrame, load: int | None = None, arrange: bool = True) -> None:
+        """Make ``rows`` the whole table, unless their ``load`` is there already. They may derive from it.
 
         With ``arrange`` off, the caller's partitioning of ``rows`` decides which files are written.
         """
-        commit = _Commit(0, self._last_commit(self._generation()).load)
-        staged = self.folder.scratch("_staged")
-        content = staged.scratch("_content")
-        if self._write_files(self._arrange(rows) if arrange else rows, "base", content):
-            content.publish_as(staged / commit.name)
-        else:
-            content.discard()
-            (staged / commit.name).create()
-        staged.publish_as(self._generation(ahead=1))
-
-    def _generation(self, ahead: int = 0) -> Folder:
-        newest = max(map(int, self.folder.names("generation=")), default=0)
-        return self.folder / f"generation={newest + ahead}"
-
-    @staticmethod
-    def _commits(generation: Folder) -> list[_Commit]:
-        return sorted(_Commit(*map(int, name.split("_"))) for name in generation.names("commit="))
-
-    def _last_commit(self, generation: Folder) -> _Commit:
-        return max(self._commits(generation), default=_Commit(-1, _NO_LOAD))
+        last = self.last_load()
+        if load is not None and load <= last:
+            return
+        reached = last if load is None else load
+        name = str(reached) if reached >= 0 else "base"
+        staged = self._write(self._arrange(rows) if arrange else rows, name)
+        (staged / f"{LOAD}={name}").create()
+        staged.publish_as(self.folder / f"version={self.version() + 1}")
+        self._own_versions.append(staged)
+        if len(self._own_versions) > KEPT_WRITES:
+            self._own_versions.popleft().discard()
+
+    def _load_paths(self, loads: Collection[str] | None = None) -> list[str]:
+        location = self.location()
+        names = [name for name in location.names(f"{LOAD}=") if loads is None or name in loads]
+        return [f"{location.path}/{LOAD}={name}" for name in names]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits a hot one over several tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _write_files(self, rows: DataFrame, segment: Column | str, target: Folder) -> bool:
-        """Write the segments' folders into ``target`` and tell whether there was any row."""
-        lacking = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        rows = rows.withColumns(lacking) if lacking else rows
-        columns = {field.name: F.col(field.name).cast(field.dataType) for field in self.schema.fields}
+    def _write(self, rows: DataFrame, load_name: str) -> ScratchFolder:
+        """A new hidden folder that holds the load's folder, if there is any row."""
+        layout = {LOAD: F.lit(load_name)}
         for name, spare in self._spare_columns.items():
             unfit = (F.col(name) != "") & ~F.col(name).rlike(_FOLDER_SAFE)
-            columns[name] = F.when(unfit, _OTHER_VALUES).otherwise(F.col(name)).alias(name)
-            columns[spare] = F.when(unfit, F.col(name)).alias(spare)
-        if isinstance(segment, Column):
-            writer = rows.select(*columns.values(), segment.cast("string").alias(SEGMENT)).write.options(**WRITE_OPTIONS)
-            writer.mode("append").partitionBy(SEGMENT, *self.partition_by).parquet(target.path)
-            return bool(target.names(f"{SEGMENT}="))
-        # One segment is written straight into its folder, which spares a sort on the constant name.
-        folder = target / f"{SEGMENT}={segment}"
-        writer = rows.select(*columns.values()).write.options(**WRITE_OPTIONS)
-        writer.partitionBy(*self.partition_by).parquet(folder.path)
-        if self.partition_by:
-            return bool(folder.names(f"{self.partition_by[0]}="))
-        return not self.spark.read.schema(self.schema).parquet(folder.path).isEmpty()
-
-    def _discard_superseded_commits(self) -> None:
-        """Keep a long-running upsert from piling up copies. Commits of earlier runs are never touched."""
-        live = {path.rpartition("/")[0] for path in self.segments().values()}
-        for commit in [commit for commit in self._own_commits if commit.path not in live]:
-            self._own_commits[commit] += 1
-            if self._own_commits[commit] > _GRACE_COMMITS:
-                commit.discard()
-                del self._own_commits[commit], self._segment_names[commit.path]
+            layout |= {name: F.when(unfit, _OTHER_VALUES).otherwise(F.col(name)), spare: F.when(unfit, F.col(name))}
+        staged = self.folder.scratch("_staged")
+        staged.write_parquet(conform(rows, self.schema).withColumns(layout), [LOAD, *self.partition_by])
+        return staged
+
+
+class CorrectableTable(Table):
+    """A table whose rows can be taken back by their ``key``, which is unique and never null.
+
+    A stream that is delivered out of order can disprove a row that it wrote earlier. Listing its key costs
+    far less than rewriting its load. Reading leaves listed rows out, and the next replacement drops them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.key = list(key)
+
+    def retract(self, keys: DataFrame, load: int) -> None:
+        """Take back the rows with these keys, for good."""
+        self._retractions().append(keys, load)
+
+    def read_paths(self, paths: Sequence[str], extra: Sequence[Column | str] = ()) -> DataFrame:
+        rows, retractions = super().read_paths(paths, extra), self._retractions()
+        if not retractions.loads():
+            return rows
+        return rows.join(retractions.read(), self.key, "left_anti").select(*rows.columns)
+
+    def _retractions(self) -> Table:
+        schema = StructType([self.schema[name] for name in self.key])
+        return Table(self.spark, f"{self.folder.path}/retracted_from_{self.version()}", schema)
+
+
+class LoadRanges:
+    """Finds the few loads of a growing table that can hold a given range of an integer column.
+
+    A job notes the range of each load that it writes. Those that it finds on starting are measured once.
+    """
+
+    def __init__(self, table: Table, column: str):
+        self.table = table
+        self.column = column
+        self._ranges: dict[str, tuple[int, int] | None] = {}
+
+    def note(self, load: int, low: int, high: int) -> None:
+        """Remember that the values of a load lie from ``low`` to ``high``."""
+        self._ranges[str(load)] = low, high
+
+    def overlapping(self, low: float, high: float, except_load: int) -> list[str]:
+        """The loads that may have values from ``low`` to ``high``, but for the one that is being written."""
+        names = [name for name in self.table.loads() if name != str(except_load)]
+        if unknown := set(names) - self._ranges.keys():
+            per_load = self.table.read(unknown, [LOAD]).groupBy(LOAD).agg(F.min(self.column), F.max(self.column))
+            self._ranges |= dict.fromkeys(unknown) | {name: (first, last) for name, first, last in per_load.collect()}
+        return [name for name in names if (ends := self._ranges[name]) and ends[0] <= high and low <= ends[1]]
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -58,22 +58,24 @@ class FileTopic:
             messages = messages.where(_any_of(unread) | ~partition.isin(list(start_offsets)))
         return self._spread(messages)
 
-    def send(self, messages: DataFrame, order: str) -> int:
-        """Append ``msg_key`` and ``msg_value`` with offsets that rise along ``order``; return how many.
+    def send(self, rows: DataFrame, key: Column, value: Column, order: str) -> int:
+        """Append a message for each row, with offsets that rise along ``order``, and return how many.
 
         A key always maps to the same partition, and messages without one are spread over all of them.
+        The value is computed after the shuffle, as it is far larger than the row that it comes from.
         """
         route = F.when(F.col("msg_key").isNull(), F.xxhash64(order)).otherwise(F.xxhash64("msg_key"))
-        routed = messages.withColumn("kafka_partition", F.pmod(route, F.lit(self.partitions)))
-        numbered = scan(routed, ["kafka_partition"], [order], number=total(F.lit(1)))
-        ends = self.read().groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
-        stamped = numbered.join(F.broadcast(ends), "kafka_partition", "left").withColumns(
+        routed = rows.withColumn("msg_key", key).withColumn("kafka_partition", F.pmod(route, F.lit(self.partitions)))
+        numbered = scan(routed, ["kafka_partition"], [order], _number=total(F.lit(1)))
+        one_row_per_partition = self.read().groupBy("kafka_partition").agg(F.max("kafka_offset").alias("_last"))
+        messages = numbered.join(F.broadcast(one_row_per_partition), "kafka_partition", "left").withColumns(
             {
-                "kafka_offset": F.coalesce("last_offset", F.lit(-1)) + F.col("number"),
+                "kafka_offset": F.coalesce("_last", F.lit(-1)) + F.col("_number"),
                 "kafka_timestamp": F.current_timestamp(),
+                "msg_value": value,
             }
         )
-        return self.table.read([self.table.append(stamped)]).count()
+        return self.table.read([self.table.append(messages)]).count()
 
     def forward(self, messages: DataFrame, load: int) -> None:
         """Append another topic's messages under their own coordinates, exactly once per load."""
@@ -124,17 +126,17 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start_offsets))
         return from_kafka_records(reader.load())
 
-    def send(self, messages: DataFrame, order: str) -> int:
-        """Send ``msg_key`` and ``msg_value``, each key's messages along ``order``; return how many."""
-        self._write(messages, [order])
-        return messages.count()
+    def send(self, rows: DataFrame, key: Column, value: Column, order: str) -> int:
+        """Send a message for each row, those of one key along ``order``, and return how many."""
+        self._write(to_kafka_records(rows, key, value, [order]))
+        return rows.count()
 
     def forward(self, messages: DataFrame, load: int) -> None:
-        """Send another topic's messages, at least once: Kafka cannot tell that a load is a retry."""
-        self._write(messages, ["kafka_partition", "kafka_offset"])
+        """Send another topic's messages as they come, at least once: Kafka cannot tell that a load is a retry."""
+        self._write(messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")))
 
-    def _write(self, messages: DataFrame, order: Sequence[str]) -> None:
-        to_kafka_records(messages, order).write.format("kafka").options(**self.write_options()).save()
+    def _write(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self.write_options()).save()
 
 
 Topic = FileTopic | KafkaTopic
@@ -151,11 +153,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Messages as the connector's columns. A broker only keeps a key's order if one task sends it."""
-    spread_keyless = F.when(F.col("msg_key").isNull(), F.xxhash64(*order))
-    ordered = messages.repartition("msg_key", spread_keyless).sortWithinPartitions(*order)
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka_records(rows: DataFrame, key: Column, value: Column, order: Sequence[str]) -> DataFrame:
+    """Rows as the connector's columns. A broker only keeps a key's order if one task sends it."""
+    spread_keyless = F.when(key.isNull(), F.xxhash64(*order))
+    ordered = rows.repartition(key, spread_keyless).sortWithinPartitions(*order)
+    return ordered.select(key.alias("key"), value.alias("value"))
 
 
 def raw_topic(spark: SparkSession, data_dir: str) -> FileTopic:

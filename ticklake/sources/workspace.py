@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.sources.files import WRITE_OPTIONS, Folder
+from ticklake.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,8 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = shared_folder(rows.sparkSession).scratch("intermediate")
     folder.discard_on_exit()
-    rows.write.options(**WRITE_OPTIONS).parquet(f"{folder.path}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    folder.write_parquet(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import ticks
 from ticklake.operators.ordered import previous, scan
-from ticklake.sources.table import SEGMENT, Table
+from ticklake.sources.table import CorrectableTable, Table
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
-from ticklake.sources.sinks import append_and_retract
 
 _RECEIPT_ORDER = ("received_at", "tick_id")
 _TICK = (*_RECEIPT_ORDER, "price")
+_PAIR = ["tick_id", "previous_tick_id"]
 
 
 class PriceJumpAlerts(StreamJob):
@@ -31,11 +31,12 @@ class PriceJumpAlerts(StreamJob):
         history: Callable[[], DataFrame],
         band: tuple[float, float] = (0.95, 1.05),
     ):
-        self.alerts = Table(
+        self.alerts = CorrectableTable(
             spark,
             f"{path}/alerts",
             "tick_id bigint, symbol string, received_at timestamp, price double, previous_tick_id bigint, "
             "previous_price double, price_ratio double",
+            key=_PAIR,
         )
         self.last_ticks = Table(
             spark, f"{path}/last_ticks", "symbol string, received_at timestamp, tick_id bigint, price double"
@@ -61,7 +62,7 @@ class PriceJumpAlerts(StreamJob):
                 self.alerts.append(self._jumps(linked), load)
             else:
                 self._revise(linked, disordered, load)
-            self.last_ticks.write_segments(symbols.select("symbol", "last.*"), "all", load)
+            self.last_ticks.replace(symbols.select("symbol", "last.*"), load)
 
     def _jumps(self, trades: DataFrame) -> DataFrame:
         linked = scan(trades, ["symbol"], _RECEIPT_ORDER, before=previous("tick_id", "price"))
@@ -78,11 +79,10 @@ class PriceJumpAlerts(StreamJob):
         """Add the alerts that are missing and retract those that a tick in between has disproved."""
         replayed = self.prepare(self.history()).join(disordered, "symbol")
         replayed = replayed.where(F.struct(*_TICK) <= F.col("last")).select(*linked.columns)
-        pair = ["tick_id", "previous_tick_id"]
         with cached(self._jumps(linked.join(disordered, "symbol", "left_anti").unionByName(replayed))) as due:
-            stored = self.alerts.read(extra=[SEGMENT]).join(disordered, "symbol", "left_semi")
-            disproved = stored.join(due, pair, "left_anti").select(SEGMENT, "tick_id")
-            append_and_retract(self.alerts, due.join(stored, pair, "left_anti"), disproved, f"load{load}", load)
+            stored = self.alerts.read().join(disordered, "symbol", "left_semi")
+            self.alerts.append(due.join(stored, _PAIR, "left_anti"), load)
+            self.alerts.retract(stored.join(due, _PAIR, "left_anti"), load)
 
 
 def _advance(remembered: DataFrame, batch: DataFrame) -> DataFrame:

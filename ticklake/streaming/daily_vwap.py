@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import ticks
 from ticklake.functions.times import utc_date
-from ticklake.sources.sinks import summed, upsert
-from ticklake.sources.table import Table
+from ticklake.sources.upserts import DailyTable, summed
 from ticklake.sources.workspace import materialize
 
 _KEY = ("symbol", "trade_date")
@@ -16,11 +15,12 @@ class DailyVwap:
     """One row per symbol and trade date. A load is all trades received on one UTC date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(
+        self.table = DailyTable(
             spark,
             path,
             "symbol string, trade_date date, ticks bigint, volume bigint, turnover double, vwap double, "
             "loads int, last_load date",
+            F.col("trade_date"),
         )
 
     def merge(self, trades: DataFrame) -> None:
@@ -41,8 +41,7 @@ class DailyVwap:
             F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
             F.max("last_load").alias("last_load"),
         ]
-        trade_date = F.col("trade_date")
-        calendar = sums.groupBy("last_load").agg(F.collect_set(trade_date.cast("string")))
+        calendar = sums.groupBy("last_load").agg(F.collect_set(F.col("trade_date").cast("string")))
         for load_date, trade_dates in sorted(calendar.collect()):
             changes = sums.where(F.col("last_load") == load_date)
-            upsert(self.table, changes, _KEY, merge, trade_date, load_date.toordinal(), touched=trade_dates)
+            self.table.upsert(changes, _KEY, merge, load_date.toordinal(), trade_dates)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ticklake.functions.rules import passes_filter
 from ticklake.operators.decode import decode, tick_fields
 from ticklake.schemas import ARRIVAL, COORDINATES, MESSAGE_KEY, record
-from ticklake.sources.table import SEGMENT, Table
+from ticklake.sources.table import CorrectableTable, Table
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
-from ticklake.sources.sinks import append_and_retract
 
 # An id alone recurs after a producer restart; with the producer and its time it names one tick.
 _IDENTITY = ("producer_id", "event_id", "event_timestamp")
@@ -33,7 +32,7 @@ class TickDeduplication(StreamJob):
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ticks = Table(spark, path, record(COORDINATES, tick_fields(*_IDENTITY, *_VALUES)))
+        self.ticks = CorrectableTable(spark, path, record(COORDINATES, tick_fields(*_IDENTITY, *_VALUES)), MESSAGE_KEY)
 
     @property
     def tables(self) -> list[Table]:
@@ -56,10 +55,10 @@ class TickDeduplication(StreamJob):
             # A tick that was seen before and yet has a new first arrival was delivered out of order.
             # The count also runs every partition, which a retry needs to do to save its state.
             corrected = batch.where("seen_before")
-            if not corrected.count():
-                self.ticks.append(batch, load)
-                return
-            identity = F.struct(*_IDENTITY).alias("identity")
-            stored = self.ticks.read(extra=[SEGMENT]).select(identity, SEGMENT, *MESSAGE_KEY)
-            overtaken = stored.join(corrected.select(identity), "identity", "left_semi").drop("identity")
-            append_and_retract(self.ticks, batch, overtaken, f"load{load}", load)
+            corrections = corrected.count()
+            self.ticks.append(batch, load)
+            if corrections:
+                identity, arrival = F.struct(*_IDENTITY).alias("identity"), F.struct(*ARRIVAL)
+                firsts = corrected.select(identity, arrival.alias("first"))
+                copies = self.ticks.read().select(identity, *ARRIVAL).join(firsts, "identity")
+                self.ticks.retract(copies.where(arrival > F.col("first")), load)

@@ -1,19 +1,18 @@
-"""Live figures about the feed itself: its error rate and when each producer is sending."""
+"""Live figures about the feed itself: its throughput, its error rate and when each producer is sending."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import rounded_percent
+from ticklake.functions.numbers import rounded_percent, sum_or_zero
 from ticklake.functions.rules import passes_filter
 from ticklake.functions.times import MINUTE, period_number, period_start, seconds_between, utc_date
 from ticklake.operators.decode import decode, tick_fields
 from ticklake.operators.ordered import scan, total
-from ticklake.sources.table import Table
+from ticklake.sources.upserts import DailyTable, summed
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
-from ticklake.sources.sinks import summed, upsert
 
 
 def _verdicts(messages: DataFrame, *fields: str) -> DataFrame:
@@ -21,14 +20,50 @@ def _verdicts(messages: DataFrame, *fields: str) -> DataFrame:
     return decoded.select("kafka_timestamp", *fields, (~passes_filter()).alias("rejected"))
 
 
+class Throughput(StreamJob):
+    """Counts messages and payload bytes per partition and minute, without parsing a payload.
+
+    The counts are a streaming aggregate, and the table shows a minute while it is still filling. A minute
+    leaves the state, and takes no more messages, once the topic's clock is ``max_delay`` past it.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, max_delay: str = "7 days"):
+        columns = "minute_start timestamp, kafka_partition bigint, messages bigint, payload_bytes bigint"
+        self.minutes = DailyTable(spark, path, columns, utc_date("minute_start"))
+        self.max_delay = max_delay
+
+    @property
+    def tables(self) -> list[DailyTable]:
+        return [self.minutes]
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.withWatermark("kafka_timestamp", self.max_delay)
+            .groupBy(F.window("kafka_timestamp", "1 minute"), "kafka_partition")
+            .agg(F.count("*").alias("messages"), sum_or_zero(F.octet_length("msg_value")).alias("payload_bytes"))
+            .select(F.col("window.start").alias("minute_start"), "kafka_partition", "messages", "payload_bytes")
+        )
+
+    def process(self, batch: DataFrame, load: int) -> None:
+        # The state hands over whole counts, which only grow.
+        newer = [F.max(name).alias(name) for name in ("messages", "payload_bytes")]
+        with cached(batch):
+            # Counting runs every partition, which a retry needs to do to save its state.
+            if batch.count():
+                self.minutes.upsert(batch, ["minute_start", "kafka_partition"], newer, load)
+
+
 class ErrorRate(StreamJob):
     """Counts messages and rejects per minute, so that the monitor need not scan the layers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.minutes = Table(spark, path, "minute_start timestamp, messages bigint, rejected bigint")
+        columns = "minute_start timestamp, messages bigint, rejected bigint"
+        self.minutes = DailyTable(spark, path, columns, utc_date("minute_start"))
 
     @property
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[DailyTable]:
         return [self.minutes]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -38,8 +73,7 @@ class ErrorRate(StreamJob):
         counts = batch.groupBy(period_start("kafka_timestamp", MINUTE).alias("minute_start")).agg(
             F.count("*").alias("messages"), F.count_if("rejected").alias("rejected")
         )
-        merge = summed("messages", "rejected")
-        upsert(self.minutes, counts, ["minute_start"], merge, utc_date("minute_start"), load)
+        self.minutes.upsert(counts, ["minute_start"], summed("messages", "rejected"), load)
 
     def report(self) -> DataFrame:
         """The minutes with running totals, derived on reading because a late message shifts them all."""
@@ -62,11 +96,11 @@ class ProducerSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = MINUTE):
         columns = "producer_id string, started_at timestamp, ended_at timestamp, messages bigint, rejected bigint"
-        self.sessions = Table(spark, path, columns)
+        self.sessions = DailyTable(spark, path, columns, utc_date("ended_at"))
         self.gap_seconds = gap_seconds
 
     @property
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[DailyTable]:
         return [self.sessions]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,13 +117,13 @@ class ProducerSessions(StreamJob):
         with cached(spans.select(*self.sessions.schema.names)) as spans:
             reachable = self._days_in_reach(spans)
             merged = self._merge(self.sessions.read(reachable).unionByName(spans))
-            self.sessions.write_segments(merged, utc_date("ended_at"), load, replaces=reachable)
+            self.sessions.rewrite(merged, load, reachable)
 
     def _days_in_reach(self, spans: DataFrame) -> list[str]:
         """The stored days on which a session can have ended that one of the spans touches."""
         reach = F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - self.gap_seconds)
         (first_day,) = spans.agg(utc_date(reach)).first()
-        return [day for day in self.sessions.segments() if first_day and date.fromisoformat(day) >= first_day]
+        return [day for day in self.sessions.days() if first_day and date.fromisoformat(day) >= first_day]
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """Join overlapping and close spans. A producer has at most two per period, however much it sends."""

@@ -15,12 +15,12 @@ from ticklake.operators.refine import GATES, SILVER_KEY, Gate
 from ticklake.schemas import ARRIVAL
 from ticklake.session import run_concurrently
 from ticklake.sources.lake import Lake
-from ticklake.sources.table import SEGMENT, Table
+from ticklake.sources.table import LoadRanges, Table
 from ticklake.sources.topics import Topic
+from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import DEFAULT_TRIGGER, StreamJob
 from ticklake.streaming.schema_drift import SchemaDrift
-from ticklake.sources.sinks import SegmentSpans, append_and_retract, summed
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,13 @@ class Ingest(StreamJob):
     """Parses each message once and writes it to the chosen ``layers`` of a lake.
 
     Silver keeps the first arrival per 10-second batch and event id even if a batch spans several
-    triggers, or if the first arrival is delivered last. Row counts are recorded along with silver.
+    triggers, or if the first arrival is delivered last. Row counts are recorded if all layers are.
     ``drift`` also registers new payload fields as they appear.
     """
 
+    # A micro-batch is cached for seconds, which does not repay compressing it.
+    settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
     def __init__(
         self,
         lake: Lake,
@@ -58,7 +61,7 @@ class Ingest(StreamJob):
         self.drift = drift
         self.job_tag = job_tag
         self.clock = clock
-        self._silver_spans = SegmentSpans(lake.silver, "batch_id")
+        self._silver_batches = LoadRanges(lake.silver, "batch_id")
 
     @property
     def tables(self) -> list[Table]:
@@ -66,28 +69,27 @@ class Ingest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = refine.decode_and_judge(stream, self.gate)
-        if "bronze" in self.layers:
+        if "bronze" in self.layers or self.drift:
             return judged
-        # Without bronze, only the payloads of rejects are stored, so no others need to be cached.
-        rejected = F.col("reason").isNotNull()
-        needed = judged if "silver" in self.layers or self.drift else judged.where(rejected)
-        return needed if self.drift else needed.withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+        # Only the payloads of rejects are needed, so no others are cached.
+        return judged.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
     def process(self, batch: DataFrame, load: int) -> None:
+        now = F.lit(self.clock())
+        writers = {"bronze": self._write_bronze, "dead_letters": self._write_dead_letters}
+        writes = [partial(write, batch, load, now) for layer, write in writers.items() if layer in self.layers]
+        if self.drift:
+            writes.append(partial(self.drift.process, payload_shapes(batch), load))
+        if len(writes) == 1 and "silver" not in self.layers:
+            writes[0]()
+            return
         with cached(batch):
             messages, low, high = batch.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
             if not messages:
                 return
-            now = F.lit(self.clock())
-            writers = {
-                "bronze": partial(self._write_bronze, batch, load, now),
-                "silver": partial(self._write_silver, batch, load, now, low, high),
-                "dead_letters": partial(self._write_dead_letters, batch, load, now),
-            }
-            actions = [writers[layer] for layer in self.layers]
-            if self.drift:
-                actions.append(partial(self.drift.process, payload_shapes(batch), load))
-            run_concurrently(batch.sparkSession, actions)
+            if "silver" in self.layers:
+                writes.append(partial(self._write_silver, batch, load, now, low, high))
+            run_concurrently(batch.sparkSession, writes)
         log.info("load %d: stored %d messages of batches %d to %d", load, messages, low, high)
 
     def _write_bronze(self, batch: DataFrame, load: int, now: Column) -> None:
@@ -97,24 +99,26 @@ class Ingest(StreamJob):
         self.lake.dead_letters.append(refine.dead_letter_rows(batch, now).hint("rebalance"), load)
 
     def _write_silver(self, batch: DataFrame, load: int, now: Column, low: int, high: int) -> None:
-        """Write the batches from ``low`` to ``high``, after their counts, which depend on silver as it was."""
-        silver, segment = self.lake.silver, SegmentSpans.name(load, low, high)
-        if silver.has_load(load):
+        """Write the batches from ``low`` to ``high`` and their counts, given what earlier loads hold of them."""
+        silver, valid = self.lake.silver, refine.accepted(batch)
+        firsts = refine.deduplicate(valid)
+        self._silver_batches.note(load, low, high)
+        earlier = self._silver_batches.overlapping(low, high, except_load=load)
+        if not earlier:
+            count = partial(self._record_counts, batch, valid.select(*SILVER_KEY).distinct(), load)
+            run_concurrently(batch.sparkSession, [partial(silver.append, refine.enrich(firsts, now), load), count])
             return
-        valid = refine.accepted(batch)
-        overlap = self._silver_spans.overlapping(low, high)
-        if not overlap:
-            self._record_counts(batch, valid.select(*SILVER_KEY).distinct(), load)
-            silver.write_segments(refine.enrich(refine.deduplicate(valid), now), segment, load)
-            return
-        stored = silver.read(overlap, [SEGMENT]).where(F.col("batch_id").between(low, high))
-        with cached(_ahead_of_stored(refine.deduplicate(valid), stored)) as winners:
+        stored = silver.read(earlier).where(F.col("batch_id").between(low, high))
+        with cached(_ahead_of_stored(firsts, stored)) as winners:
             self._record_counts(batch, winners.where(F.col("displaced").isNull()), load)
-            displaced = winners.where(F.col("displaced").isNotNull()).select(SEGMENT, "displaced.*")
-            append_and_retract(silver, refine.enrich(winners, now), displaced, segment, load)
+            silver.append(refine.enrich(winners, now), load)
+            # Last, because it changes what a retry would find stored.
+            silver.retract(winners.where(F.col("displaced").isNotNull()).select("displaced.*"), load)
 
     def _record_counts(self, batch: DataFrame, added_to_silver: DataFrame, load: int) -> None:
         """Append what this load adds to each batch. The sum over all loads is the batch's total."""
+        if set(self.layers) != set(LAYERS):
+            return
         one, zero, rejected = F.lit(1), F.lit(0), F.col("reason").isNotNull().cast("int")
         marks = batch.select("batch_id", one, zero, rejected)
         marks = marks.union(added_to_silver.select("batch_id", zero, one, zero)).toDF("batch_id", *_COUNTS)
@@ -124,7 +128,7 @@ class Ingest(StreamJob):
 def _ahead_of_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose key silver lacks or holds from a later arrival, which they name as ``displaced``."""
     key, arrival = F.struct(*SILVER_KEY), F.struct(*ARRIVAL)
-    holders = stored.select(key.alias("key"), arrival.alias("displaced"), SEGMENT)
+    holders = stored.select(key.alias("key"), arrival.alias("displaced"))
     contested = arrivals.withColumn("key", key).join(holders, "key", "left")
     return contested.where(F.col("displaced").isNull() | (arrival < F.col("displaced"))).drop("key")
 

@@ -1,7 +1,7 @@
 """The life cycle that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.session import temporary_settings
 from ticklake.sources.files import Folder
 from ticklake.sources.table import Table
+from ticklake.sources.upserts import DailyTable
 
 DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: process what the source holds now, then stop.
@@ -27,7 +28,7 @@ class StreamJob(ABC):
 
     @property
     @abstractmethod
-    def tables(self) -> list[Table]:
+    def tables(self) -> Sequence[Table | DailyTable]:
         """The tables whose loads are numbered by this job's checkpoint."""
 
     @abstractmethod

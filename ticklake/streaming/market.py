@@ -11,16 +11,14 @@ from ticklake.functions import ticks
 from ticklake.functions.times import MINUTE, period_start, seconds_between, utc_date
 from ticklake.sources.datasets import SCHEMAS
 from ticklake.sources.table import Table
+from ticklake.sources.upserts import DailyTable, summed
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
-from ticklake.sources.sinks import summed, upsert
 
 
 class LatestQuotes(StreamJob):
     """Keeps the newest tick of each symbol and exchange by event time, so late ticks never set it back."""
 
-    output_mode = "update"
-
     _KEY = ("symbol", "exchange")
     _QUOTE = (*ticks.TICK_ORDER, "price", "volume", "bid", "ask")
 
@@ -37,14 +35,12 @@ class LatestQuotes(StreamJob):
         return [self.quotes]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trades = stream.where(ticks.is_trade()).groupBy(*self._KEY)
-        newest = trades.agg(F.max(F.struct(*self._QUOTE)).alias("quote"), F.count("*").alias("ticks"))
-        return newest.select(*self._KEY, "quote.*", "ticks")
+        return stream.where(ticks.is_trade()).select(*self._KEY, *self._QUOTE, F.lit(1).alias("ticks"))
 
     def process(self, batch: DataFrame, load: int) -> None:
-        # The state store hands over whole rows, and the row that has seen more ticks is the newer one.
-        newer = [F.max_by(name, "ticks").alias(name) for name in (*self._QUOTE, "ticks")]
-        upsert(self.quotes, batch, self._KEY, newer, F.lit("all"), load)
+        quotes = self.quotes.read().unionByName(batch).groupBy(*self._KEY)
+        newest = quotes.agg(F.max(F.struct(*self._QUOTE)).alias("quote"), *summed("ticks"))
+        self.quotes.replace(newest.select(*self._KEY, "quote.*", "ticks"), load)
 
 
 class VwapWindows(StreamJob):
@@ -57,18 +53,19 @@ class VwapWindows(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, window_seconds: int = 5 * MINUTE, grace_seconds: int = 10 * MINUTE
     ):
-        self.windows = Table(
+        self.windows = DailyTable(
             spark,
             f"{path}/windows",
             "symbol string, window_start timestamp, ticks bigint, late_ticks bigint, volume bigint, "
             "turnover double, vwap double",
+            utc_date("window_start"),
         )
         self.late_ticks = Table(spark, f"{path}/late_ticks", SCHEMAS["tick_history"])
         self.window_seconds = window_seconds
         self.grace_seconds = grace_seconds
 
     @property
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[Table | DailyTable]:
         return [self.windows, self.late_ticks]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ class VwapWindows(StreamJob):
         merge = [*summed("ticks", "late_ticks", "volume", "turnover"), vwap]
         with cached(batch):
             self.late_ticks.append(batch.where(is_late).hint("rebalance"), load)
-            upsert(self.windows, shares.groupBy(*key).agg(*merge), key, merge, utc_date("window_start"), load)
+            self.windows.upsert(shares.groupBy(*key).agg(*merge), key, merge, load)
 
 
 class SlidingAverages(StreamJob):
@@ -97,17 +94,18 @@ class SlidingAverages(StreamJob):
     ):
         if window_seconds % slide_seconds:
             raise ValueError("the window must be a whole number of slides")
-        self.windows = Table(
+        self.windows = DailyTable(
             spark,
             path,
             "symbol string, window_start timestamp, window_end timestamp, ticks bigint, avg_price double, "
             "low_price double, high_price double, price_sum double",
+            utc_date("window_start"),
         )
         self.window_seconds = window_seconds
         self.slide_seconds = slide_seconds
 
     @property
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[DailyTable]:
         return [self.windows]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -132,4 +130,4 @@ class SlidingAverages(StreamJob):
             F.min("low_price").alias("low_price"),
             F.max("high_price").alias("high_price"),
         ]
-        upsert(self.windows, placed.groupBy(*key).agg(*merge), key, merge, utc_date("window_start"), load)
+        self.windows.upsert(placed.groupBy(*key).agg(*merge), key, merge, load)

@@ -3,7 +3,7 @@
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, BooleanType
@@ -32,52 +32,58 @@ def resume_positions(offsets: DataFrame) -> DataFrame:
 
 
 class OffsetConsumer(StreamJob):
-    """Takes over from any consumer that left its offsets in a table, and keeps that table going.
+    """Takes over from a consumer that left its ``stored_offsets`` in a table, and records further ones itself.
 
-    A batch counts once its offsets are stored. One that was cut short is read again under the same
-    number, and its rows replace those of the first attempt. The topic must deliver each partition's
-    messages in offset order from one trigger to the next.
+    Each batch is appended to the output first and its offsets after that. If the job dies in between, the
+    next start takes the offsets from the output. The topic must deliver each partition's messages in offset
+    order from one trigger to the next.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, name: str, stored_offsets: DataFrame, path: str):
         self.name = name
-        self.output = Table(spark, f"{path}/messages", _CONSUMED)
-        self.offsets = Table(spark, f"{path}/offsets", SCHEMAS["checkpoint_offsets"])
-        self._first_batch = 0
+        self.inherited = stored_offsets.where(F.col("consumer") == name)
+        self.output = Table(stored_offsets.sparkSession, f"{path}/messages", _CONSUMED)
+        self.offsets = Table(stored_offsets.sparkSession, f"{path}/offsets", SCHEMAS["checkpoint_offsets"])
+        self._next_load = 0
+        self._next_batch = 0
 
     @property
     def tables(self) -> list[Table]:
         return []
 
-    def adopt(self, stored_offsets: DataFrame) -> None:
-        """Start from this consumer's rows of ``stored_offsets``, unless it has offsets of its own."""
-        if not self.offsets.segments():
-            self.offsets.append(stored_offsets.where(F.col("consumer") == self.name))
+    def positions(self) -> DataFrame:
+        """Where the consumer would go on in each partition."""
+        return resume_positions(self.inherited.unionByName(self.offsets.read()))
 
     def resume(self, topic: Topic, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Read on from the stored positions, passing over offsets that the topic has lost."""
-        positions = resume_positions(self.offsets.read()).collect()
-        self._first_batch = max((row.last_batch for row in positions), default=-1) + 1
+        one_row_per_partition = self.positions().collect()
+        self._next_load = self.offsets.last_load() + 1
+        self._next_batch = max((row.last_batch for row in one_row_per_partition), default=-1) + 1
+        if self.output.has_load(self._next_load):
+            self._commit()
+            return self.resume(topic, trigger)
         checkpoint = shared_folder(topic.spark).scratch("offset-consumer")
         checkpoint.discard_on_exit()
-        stream = topic.stream({row.kafka_partition: row.start_offset for row in positions})
+        stream = topic.stream({row.kafka_partition: row.start_offset for row in one_row_per_partition})
         return self.start(stream, checkpoint.path, trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode(stream).withColumn("is_valid", passes_filter()).select(*_CONSUMED.names)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        number = self._first_batch + load
-        segment = f"batch{number}"
-        self.output.write_segments(batch, segment)
+        self.output.append(batch, self._next_load)
+        if self.output.has_load(self._next_load):
+            self._commit()
+
+    def _commit(self) -> None:
+        """Store how far the newest load of the output has read."""
         read_to = (F.max("kafka_offset") + 1).alias("next_offset")
-        positions = self.output.read([segment]).groupBy("kafka_partition").agg(read_to)
-        commit = {
-            "consumer": F.lit(self.name),
-            "batch_id": F.lit(number).cast("long"),
-            "committed_at": F.current_timestamp(),
-        }
-        self.offsets.append(positions.withColumns(commit))
+        positions = self.output.read([str(self._next_load)]).groupBy("kafka_partition").agg(read_to)
+        commit = {"consumer": F.lit(self.name), "batch_id": F.lit(self._next_batch), "committed_at": F.now()}
+        self.offsets.append(positions.withColumns(commit), self._next_load)
+        self._next_load += 1
+        self._next_batch += 1
 
 
 def resume_consumers(topic: FileTopic, offsets: DataFrame, root: str) -> DataFrame:
@@ -90,8 +96,7 @@ def resume_consumers(topic: FileTopic, offsets: DataFrame, root: str) -> DataFra
     names = sorted(name for (name,) in offsets.select("consumer").distinct().collect())
 
     def catch_up(name: str) -> DataFrame:
-        consumer = OffsetConsumer(spark, name, f"{root}/consumer-{quote(name, safe='')}")
-        consumer.adopt(offsets)
+        consumer = OffsetConsumer(name, offsets, f"{root}/consumer-{quote(name, safe='')}")
         consumer.resume(topic, AVAILABLE_NOW).awaitTermination()
         return consumer.output.read().select(F.lit(name), "kafka_partition", "kafka_offset", "is_valid")
 

@@ -1,6 +1,7 @@
 """Grow a schema from the fields that appear on a running stream."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,19 +11,16 @@ from ticklake.functions.times import period_number
 from ticklake.operators import drift
 from ticklake.operators.decode import BATCH_SECONDS, payload_shapes
 from ticklake.operators.ordered import from_end, scan, total
-from ticklake.registry import SchemaRegistry
+from ticklake.registry import BASELINE_VERSION, SchemaRegistry
 from ticklake.schemas import ARRIVAL, BASELINE_FIELDS
-from ticklake.sources.table import Table
+from ticklake.session import run_concurrently
+from ticklake.sources.table import LoadRanges, Table
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
-from ticklake.sources.sinks import SegmentSpans
 
 _ARRIVAL_COLUMNS = "kafka_timestamp timestamp, kafka_partition bigint, kafka_offset bigint"
 # ``first`` is null for the baseline's fields. ``since`` counts the messages from ``first`` on.
-_FIELD_STATE = (
-    f"field_name string, first struct<{_ARRIVAL_COLUMNS}, event_id string>, present bigint, since bigint"
-)
-_WHOLE = "all"
+_FIELD_STATE = f"field_name string, first struct<{_ARRIVAL_COLUMNS}, event_id string>, present bigint, since bigint"
 
 
 class SchemaDrift(StreamJob):
@@ -33,10 +31,13 @@ class SchemaDrift(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, registry_path: str):
+        versions = SchemaRegistry(spark, registry_path).versions
+        if versions.loads() and not versions.has_load(0) and versions.read().count() > 1:
+            raise ValueError(f"{registry_path} holds versions of another job; this one needs a registry of its own")
         self.registry = SchemaRegistry.open(spark, registry_path)
         self.fields = Table(spark, f"{registry_path}/fields", _FIELD_STATE)
         self.arrivals = Table(spark, f"{registry_path}/arrivals", f"{_ARRIVAL_COLUMNS}, batch_id bigint")
-        self._arrival_spans = SegmentSpans(self.arrivals, "batch_id")
+        self._arrival_batches = LoadRanges(self.arrivals, "batch_id")
 
     @property
     def tables(self) -> list[Table]:
@@ -50,9 +51,9 @@ class SchemaDrift(StreamJob):
             messages, low, high = shapes.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
             if not messages:
                 return
-            if not self.fields.has_load(load):
-                self._update_fields(shapes, messages, load)
-            self.arrivals.write_segments(shapes, SegmentSpans.name(load, low, high), load)
+            self._arrival_batches.note(load, low, high)
+            writes = [partial(self.arrivals.append, shapes, load), partial(self._update_fields, shapes, messages, load)]
+            run_concurrently(batch.sparkSession, writes)
 
     def report(self) -> DataFrame:
         """Per field, the version and message that added it and how often it was present or lacking."""
@@ -70,7 +71,7 @@ class SchemaDrift(StreamJob):
         )
 
     def _known_fields(self) -> DataFrame:
-        if self.fields.segments():
+        if self.fields.loads():
             return self.fields.read()
         baseline = self.fields.spark.range(1, numPartitions=1).select(
             F.explode(name_array(BASELINE_FIELDS)), F.lit(None), F.lit(0), F.lit(0)
@@ -78,27 +79,30 @@ class SchemaDrift(StreamJob):
         return self.fields.read().union(baseline)
 
     def _update_fields(self, shapes: DataFrame, messages: int, load: int) -> None:
+        if self.fields.has_load(load):
+            return
         with cached(_merge_sightings(self._known_fields(), shapes)) as fields:
             moved_batch = F.when(F.col("moved"), period_number("first.kafka_timestamp", BATCH_SECONDS))
             (moved_from,) = fields.agg(F.min(moved_batch)).first()
             recount = []
             if moved_from is not None:
-                recount = self._arrival_spans.overlapping(moved_from, math.inf)
+                recount = self._arrival_batches.overlapping(moved_from, math.inf, except_load=load)
                 self._register(fields, load)
             counted = _count_since(fields, shapes, self.arrivals.read(recount), messages)
-            self.fields.write_segments(counted.hint("rebalance"), _WHOLE, load)
+            self.fields.replace(counted.hint("rebalance"), load)
 
     def _register(self, fields: DataFrame, load: int) -> None:
         """Rewrite the log and the versions, which are as small as the schema is wide."""
         added = _with_version_ids(fields).where(F.col("first").isNotNull())
         added = added.select("version_id", "field_name", "first.*")
         changes = added.withColumn("change_type", F.lit(drift.NEW_FIELD))
-        self.registry.changes.write_segments(drift.log_entries(changes, F.col("kafka_timestamp")), _WHOLE, load)
+        self.registry.changes.replace(drift.log_entries(changes, F.col("kafka_timestamp")), load)
         so_far = F.collect_list("field_name").over(Window.orderBy("version_id"))
         versions = added.withColumn("names", F.concat(name_array(BASELINE_FIELDS), so_far))
         number = F.col("version_id")
         entry = drift.version_entry(number, number, F.col("names"), F.col("kafka_timestamp"))
-        self.registry.versions.write_segments(versions.select(*entry).distinct(), _WHOLE, load)
+        baseline = self.registry.versions.read().where(F.col("version") == BASELINE_VERSION)
+        self.registry.versions.replace(baseline.union(versions.select(*entry).distinct()), load)
 
 
 def _with_version_ids(fields: DataFrame) -> DataFrame:
