@@ -52,8 +52,8 @@ def document(payload: Column) -> Column:
     foreign = (text.contains("INF") | text.contains("+Inf")) & outside_strings.rlike(_FOREIGN_INFINITY)
     marked = (
         F.when(~F.is_valid_utf8(text) | foreign, None)
-        .when(text.contains("\\"), F.regexp_replace(text, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2'))
-        # Without escapes every quote opens or closes a string, and a space after a closing one is harmless.
+        .when(text.contains('\\"'), F.regexp_replace(text, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2'))
+        # With none escaped, every quote opens or closes a string, and a space after a closing one is harmless.
         .otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
     )
     return F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}'))

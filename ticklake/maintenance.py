@@ -6,7 +6,7 @@ Running a job again leaves the same rows.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,19 +35,23 @@ def repair_replays(bronze: DataFrame, target: Table) -> DataFrame:
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each partition into files of about ``rows_per_file``, and never into more than it had.
 
-    A large partition is written by as many tasks as it gets files. Returns the ``rows`` and ``files``
-    that each ``partition``, a struct of the partition columns, had before.
+    Every new file has a task of its own. Returns each partition with the ``rows`` and ``files`` it had before.
     """
     table = table.with_stored_columns()
     stored = table.read(extra=[F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")])
-    partition = F.struct(*table.partition_by)
-    sizes = [F.count("*").alias("rows"), F.count_distinct("_file").alias("files")]
-    before = materialize(stored.groupBy(partition.alias("partition")).agg(*sizes))
-    # A row's place in its old file spreads even exact copies, and is the same when a task is retried.
-    new_file = F.pmod(F.xxhash64("_file", "_row"), F.least(before["files"], F.ceil(before["rows"] / rows_per_file)))
-    dealt = stored.join(before, partition == before["partition"]).repartition(partition, new_file)
-    table.replace(dealt.select(stored["*"]), arrange=False)
-    return before
+    sizes = stored.groupBy(*table.partition_by).agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
+    # One value that also matches null partitions, and that is constant if the table has no partitions.
+    partition = F.struct(F.lit(0), *table.partition_by)
+    tasks = F.least("files", F.ceil(F.col("rows") / rows_per_file))
+    first_task = F.sum(tasks).over(Window.orderBy(partition)) - tasks
+    one_row_per_folder = materialize(sizes.withColumns({"_partition": partition, "_tasks": tasks, "_first": first_task}))
+    (all_tasks,) = one_row_per_folder.agg(F.sum("_tasks")).first()
+    if all_tasks:
+        # A row's place in its old file spreads even exact copies, and is the same when a task is retried.
+        task = F.col("_first") + F.pmod(F.xxhash64("_file", "_row"), F.col("_tasks"))
+        placed = stored.withColumn("_partition", partition).join(one_row_per_folder.drop(*sizes.columns), "_partition")
+        table.replace(placed.repartitionById(all_tasks, task.cast("int")), arrange=False)
+    return one_row_per_folder.select(*sizes.columns)
 
 
 def backfill_fields(bronze: Table, fields: StructType) -> Table:

@@ -18,15 +18,16 @@ FIELDS = "payload_fields"
 BATCH_SECONDS = 10
 
 
-def parse_payloads(messages: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Add ``FIELDS`` with the named top-level fields of ``msg_value``, or with all of them.
+def parse_payloads(messages: DataFrame, names: Sequence[str] | None = None, payload: Column | None = None) -> DataFrame:
+    """Add ``FIELDS`` with the named top-level fields of the payload, or with all of them.
 
-    The parse sits in a one-element ``explode``. In a plain projection Spark would copy it into every
-    later filter, and so parse each payload several times.
+    The ``payload`` is ``msg_value`` by default. The parse sits in a one-element ``explode``. In a plain
+    projection Spark would copy it into every later filter, and so parse each payload several times.
     """
     shape = tokens.ALL_FIELDS if names is None else tokens.named_fields(names)
     parsed = (
-        messages.withColumn("_document", _document())
+        messages.withColumn("_document", F.col("msg_value") if payload is None else payload)
+        .withColumn("_document", _document())
         .withColumn(FIELDS, F.explode(F.array(tokens.parse(F.col("_document"), shape))))
         .withColumn(FIELDS, tokens.body(F.col(FIELDS)))
         .drop("_document")
@@ -65,7 +66,7 @@ def payload_shapes(messages: DataFrame) -> DataFrame:
 # Each of these takes hundreds of calls into the JVM to build, so it is built once.
 @cache
 def _document() -> Column:
-    return tokens.document(F.col("msg_value"))
+    return tokens.document(F.col("_document"))
 
 
 @cache

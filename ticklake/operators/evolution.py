@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,13 @@ def migrate_to_v2(ticks_v1: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def promote_fields(rows: DataFrame, fields: StructType) -> DataFrame:
-    """Fill a column for each of ``fields`` from the payload that the rows kept."""
-    return with_typed_fields(parse_payloads(rows, fields.names), fields).drop(FIELDS)
+    """Fill a column for each of ``fields`` from the payload that the rows kept.
+
+    New fields are rare in old messages, so only payloads that spell a name or have an escape are parsed.
+    """
+    text = F.col("msg_value").cast("string")
+    candidate = F.when(reduce(or_, [text.contains(part) for part in (*fields.names, "\\")]), text)
+    return with_typed_fields(parse_payloads(rows, fields.names, candidate), fields).drop(FIELDS)
 
 
 def with_unknown_fields(rows: DataFrame, known: Sequence[str]) -> DataFrame:

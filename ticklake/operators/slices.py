@@ -37,10 +37,16 @@ class Slicing:
         self.cuts = _sample_cuts(rows.select(self._position))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, a number that never falls along the order within a group."""
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        return rows.withColumn(SLICE, self._position).withColumn(SLICE, _cuts_at_or_below(F.col(SLICE), self.cuts))
+        """Add ``SLICE``, the number of cuts at or below each row, which never falls along a group's order.
+
+        This is a binary search with one projection per step. Each finds one more bit of the number.
+        """
+        placed = rows.withColumns({"_position": self._position, SLICE: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            pivots = F.from_json(F.lit(json.dumps(self.cuts[2**power - 1 :: 2 ** (power + 1)])), "array<array<bigint>>")
+            passed = F.when(F.get(pivots, SLICE) <= F.col("_position"), 1).otherwise(0)
+            placed = placed.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+        return placed.drop("_position")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` and deal the slices out, for work that costs more than its bytes let Spark expect."""
@@ -72,14 +78,3 @@ def _sample_cuts(positions: DataFrame) -> list[list[int]]:
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = positions.sample(stride / slice_rows, seed=0).collect()
     return sorted(position for (position,) in sample)[stride - 1 :: stride]
-
-
-def _cuts_at_or_below(position: Column, cuts: list[list[int]]) -> Column:
-    """Binary search in a constant array, in steps of falling powers of two."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))

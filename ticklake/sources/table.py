@@ -35,7 +35,7 @@ _SCAN_COLUMNS = record(
 
 # Partition values come from payloads. One that is unfit for a folder name would stop the writer, so
 # such rows share one folder and carry the real value in a spare column.
-_FOLDER_SAFE = r"\A[A-Za-z0-9 ./:^=+-][\w ./:^=+-]{0,63}\z"
+_FOLDER_SAFE = r"\A(?!_)[\w ./:^=+-]{1,64}(?<!_)\z"
 _OTHER_VALUES = "__other__"
 
 
@@ -135,7 +135,7 @@ class Table:
         """Add rows, unless their ``load`` is there already, and return its name. No rows leave no trace."""
         name = f"added{len(self.loads())}" if load is None else str(load)
         if load is None or not self.has_load(load):
-            staged = self._write(self._arrange(rows), name)
+            staged = self._write(rows, name)
             if staged.names(f"{LOAD}="):
                 staged.publish_part(f"{LOAD}={name}", self.location())
             staged.discard()
@@ -151,7 +151,7 @@ class Table:
             return
         reached = last if load is None else load
         name = str(reached) if reached >= 0 else "base"
-        staged = self._write(self._arrange(rows) if arrange else rows, name)
+        staged = self._write(rows, name, arrange)
         (staged / f"{LOAD}={name}").create()
         staged.publish_as(self.folder / f"version={self.version() + 1}")
         self._own_versions.append(staged)
@@ -163,18 +163,18 @@ class Table:
         names = [name for name in location.names(f"{LOAD}=") if loads is None or name in loads]
         return [f"{location.path}/{LOAD}={name}" for name in names]
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; Spark splits a hot one over several tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _write(self, rows: DataFrame, load_name: str) -> ScratchFolder:
+    def _write(self, rows: DataFrame, load_name: str, arrange: bool = True) -> ScratchFolder:
         """A new hidden folder that holds the load's folder, if there is any row."""
+        rows = conform(rows, self.schema)
+        if arrange and self.partition_by:
+            # Brings each partition's rows together, yet splits a hot one over several tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         layout = {LOAD: F.lit(load_name)}
         for name, spare in self._spare_columns.items():
             unfit = (F.col(name) != "") & ~F.col(name).rlike(_FOLDER_SAFE)
             layout |= {name: F.when(unfit, _OTHER_VALUES).otherwise(F.col(name)), spare: F.when(unfit, F.col(name))}
         staged = self.folder.scratch("_staged")
-        staged.write_parquet(conform(rows, self.schema).withColumns(layout), [LOAD, *self.partition_by])
+        staged.write_parquet(rows.withColumns(layout), [LOAD, *self.partition_by])
         return staged
 
 

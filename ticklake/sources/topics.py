@@ -25,7 +25,8 @@ KAFKA_WRITE_OPTIONS = {
 _KAFKA_EARLIEST = -2
 
 _MIB = 1024 * 1024
-_MIN_SPLIT_BYTES = 4 * _MIB
+# Spark's splits have at least 4 MiB, so a file with less than this for each core leaves most of them idle.
+_SMALL_BYTES_PER_CORE = 2 * _MIB
 
 
 class FileTopic:
@@ -85,7 +86,8 @@ class FileTopic:
         """Deal out a single file that is too small for Spark to split, as parsing costs far more than reading."""
         cores = self.spark.sparkContext.defaultParallelism
         size = self.table.folder.file_size() or 0
-        return messages.repartition(cores, "kafka_offset") if _MIB < size < cores * _MIN_SPLIT_BYTES else messages
+        is_small = _MIB < size < cores * _SMALL_BYTES_PER_CORE
+        return messages.repartition(cores, "kafka_offset") if is_small else messages
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:
@@ -156,7 +158,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(rows: DataFrame, key: Column, value: Column, order: Sequence[str]) -> DataFrame:
     """Rows as the connector's columns. A broker only keeps a key's order if one task sends it."""
     spread_keyless = F.when(key.isNull(), F.xxhash64(*order))
-    ordered = rows.repartition(key, spread_keyless).sortWithinPartitions(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ordered = rows.repartition(cores, key, spread_keyless).sortWithinPartitions(*order)
     return ordered.select(key.alias("key"), value.alias("value"))
 
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,9 @@ DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: process what the source holds now, then stop.
 AVAILABLE_NOW = "available-now"
 
+# A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that writes its micro-batches into tables.
@@ -49,7 +53,7 @@ class StreamJob(ABC):
             )
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        with temporary_settings(spark, self.settings):
+        with _STARTING, temporary_settings(spark, self.settings):
             return writer.trigger(**timing).option("checkpointLocation", str(checkpoint)).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:

@@ -52,8 +52,8 @@ class SchemaDrift(StreamJob):
             if not messages:
                 return
             self._arrival_batches.note(load, low, high)
-            writes = [partial(self.arrivals.append, shapes, load), partial(self._update_fields, shapes, messages, load)]
-            run_concurrently(batch.sparkSession, writes)
+            update = partial(self._update_fields, shapes, messages, low, load)
+            run_concurrently(batch.sparkSession, [update, partial(self.arrivals.append, shapes, load)])
 
     def report(self) -> DataFrame:
         """Per field, the version and message that added it and how often it was present or lacking."""
@@ -78,17 +78,20 @@ class SchemaDrift(StreamJob):
         )
         return self.fields.read().union(baseline)
 
-    def _update_fields(self, shapes: DataFrame, messages: int, load: int) -> None:
+    def _update_fields(self, shapes: DataFrame, messages: int, first_batch: int, load: int) -> None:
         if self.fields.has_load(load):
             return
         with cached(_merge_sightings(self._known_fields(), shapes)) as fields:
-            moved_batch = F.when(F.col("moved"), period_number("first.kafka_timestamp", BATCH_SECONDS))
-            (moved_from,) = fields.agg(F.min(moved_batch)).first()
+            added_in = period_number("first.kafka_timestamp", BATCH_SECONDS)
+            moved_from, last_added_in = fields.agg(F.min(F.when(F.col("moved"), added_in)), F.max(added_in)).first()
             recount = []
             if moved_from is not None:
                 recount = self._arrival_batches.overlapping(moved_from, math.inf, except_load=load)
                 self._register(fields, load)
-            counted = _count_since(fields, shapes, self.arrivals.read(recount), messages)
+            if last_added_in is None or last_added_in < first_batch:
+                counted = fields.withColumn("since", F.col("since") + messages)
+            else:
+                counted = _count_since(fields, shapes, self.arrivals.read(recount), messages)
             self.fields.replace(counted.hint("rebalance"), load)
 
     def _register(self, fields: DataFrame, load: int) -> None:
@@ -111,10 +114,13 @@ def _with_version_ids(fields: DataFrame) -> DataFrame:
 
 def _merge_sightings(known: DataFrame, shapes: DataFrame) -> DataFrame:
     """The fields after a batch; ``moved`` marks those that are new or have an earlier first message now."""
+    # Messages come in few shapes, so only those are split into their fields.
     sightings = (
-        shapes.select(F.explode("names").alias("field_name"), F.struct(*ARRIVAL, "event_id").alias("message"))
+        shapes.groupBy("names")
+        .agg(F.min(F.struct(*ARRIVAL, "event_id")).alias("earliest"), F.count("*").alias("sightings"))
+        .withColumn("field_name", F.explode("names"))
         .groupBy("field_name")
-        .agg(F.min("message").alias("earliest"), F.count("*").alias("sightings"))
+        .agg(F.min("earliest").alias("earliest"), F.sum("sightings").alias("sightings"))
     )
     moved = F.col("present").isNull() | F.coalesce(F.col("earliest") < F.col("first"), F.lit(False))
     return known.join(sightings, "field_name", "full").select(
