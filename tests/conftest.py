@@ -1,12 +1,15 @@
-"""One local Spark session for all tests, and the folders with the sample datasets."""
+"""One local Spark session for all tests, and the folders with their datasets."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from tests.builders import deliver
+from tests.odd_data import odd_datasets
 from ticklake.operators.slices import SLICE_ROWS_SETTING
 from ticklake.session import build_session, temporary_settings
+from ticklake.sources.datasets import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +18,14 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            # Thousands of tiny queries run sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             # An awkward zone, so that any result that depends on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            # Small slices, so that the sample datasets are cut like large ones.
-            SLICE_ROWS_SETTING: "300",
+            # Small slices, so that the datasets are cut like large ones.
+            SLICE_ROWS_SETTING: "150",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,5 +45,27 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_datasets().items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each of the three sets of datasets in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
