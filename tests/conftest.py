@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import deliver
 from tests.odd_data import odd_datasets
-from ticklake.operators.slices import SLICE_ROWS_SETTING
+from ticklake.operators.slices import SLICE_ROWS_SETTING, UNSLICED_ROWS_SETTING
 from ticklake.session import build_session, temporary_settings
 from ticklake.sources.datasets import SCHEMAS
 
@@ -26,6 +26,7 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Small slices, so that the datasets are cut like large ones.
             SLICE_ROWS_SETTING: "150",
+            UNSLICED_ROWS_SETTING: "0",
         },
     )
     session.sparkContext.setLogLevel("OFF")

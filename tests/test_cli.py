@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.builders import deliver, event, message
 from ticklake import cli
 from ticklake.plans.catalog import all_jobs
 from ticklake.sources.lake import Lake
@@ -44,6 +45,14 @@ def test_a_feed_that_moves_to_v2_is_ingested_monitored_and_maintained(spark, run
     assert "1800.0" in shown and "NEW_FIELD" in shown and "market_cap_billions" in shown
 
 
+def test_layers_can_be_exported_in_another_format(spark, run, tmp_path):
+    deliver(tmp_path, "raw_events", [message(event(1), 0), message(event(2, price=None), 1)])
+    run("ingest", tmp_path / "raw_events.parquet", tmp_path / "lake", "--trigger", "available-now")
+    run("export", tmp_path / "lake", tmp_path / "copy", "--format", "orc")
+    sizes = {"bronze/exchange=EAST/schema_version=v1": 2, "silver/symbol=ACME": 1, "dead_letters": 1}
+    assert {folder: spark.read.orc(str(tmp_path / "copy" / folder)).count() for folder in sizes} == sizes
+
+
 def test_a_kafka_address_names_servers_topic_and_options(spark):
     topic = cli.open_topic(spark, "kafka://a.example:9092,b.example:9092/ticks?minPartitions=64")
     assert topic == KafkaTopic(spark, "a.example:9092,b.example:9092", "ticks", options={"minPartitions": "64"})

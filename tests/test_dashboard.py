@@ -46,4 +46,5 @@ def test_a_preview_opens_only_the_most_recently_modified_files(spark, tmp_path):
         if is_old:
             path.write_bytes(b"made unreadable for the test")
         os.utime(path, (at(0 if is_old else 60).timestamp(),) * 2)
-    assert_rows(dashboard.preview(table, ["id"], files=2, limit=2), [(1, 3, "C/D", at(60), 3), (2, 2, "C/D", at(60), 3)])
+    shown = dashboard.preview(table, ["id"], files=2, limit=2)
+    assert_rows(shown, [(1, 3, "C/D", at(60), 3), (2, 2, "C/D", at(60), 3)])

@@ -19,7 +19,8 @@ def with_exact_rows(job, spark, data_dir, *key):
 
 
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
-    for row, exact in with_exact_rows(jobs.approx_distinct_events, spark, data_dir, "scope", "arrival_date", "exchange"):
+    key = ["scope", "arrival_date", "exchange"]
+    for row, exact in with_exact_rows(jobs.approx_distinct_events, spark, data_dir, *key):
         assert abs(row["distinct_ids"] - exact["distinct_ids"]) <= max(2, 0.05 * exact["distinct_ids"])
 
 

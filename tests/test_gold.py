@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 from statistics import fmean, pstdev
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tick
@@ -59,9 +58,8 @@ def clipped_by_python(data_dir):
 def test_clipping_equals_a_loop_over_each_day(spark, data_dir, tmp_path):
     summaries, removed = clipped_by_python(data_dir)
     assert_rows(jobs.clip_bad_prices(spark, data_dir, str(tmp_path)), summaries)
-    columns = ["tick_id", "price", "removed_in_round"]
     quarantine = spark.read.schema("tick_id bigint, price double, removed_in_round int").parquet(str(tmp_path))
-    assert_rows(quarantine.select(*columns), removed)
+    assert_rows(quarantine, removed)
 
 
 def test_days_with_too_many_prices_for_one_task_are_clipped_alike(spark, odd_dir):
@@ -87,7 +85,8 @@ def test_correlations_with_more_symbols_than_fit_into_a_block(spark, sample_dir)
 def test_constant_returns_have_no_correlation(spark):
     rows = [(symbol, n, value) for n in range(7) for symbol, value in [("A", 0.1), ("B", n / 9), ("C", -n / 3)]]
     returns = spark.createDataFrame(rows, "symbol string, window bigint, log_return double")
-    assert_rows(comovement.return_correlations(returns), [("A", "B", 7, None), ("A", "C", 7, None), ("B", "C", 7, -1.0)])
+    expected = [("A", "B", 7, None), ("A", "C", 7, None), ("B", "C", 7, -1.0)]
+    assert_rows(comovement.return_correlations(returns), expected)
 
 
 def test_long_chains_that_span_partitions_become_one_component(spark):

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze_row, data_files, deliver, event, frame, message
+from tests.builders import bronze_row, data_files, deliver, event, frame, message, messages
 from tests.compare import assert_rows, tuples
 from ticklake import maintenance
 from ticklake.functions.rules import passes_filter
+from ticklake.operators.evolution import propose_columns
 from ticklake.plans.maintenance.jobs import migrate_v1_to_v2
 from ticklake.schemas import BRONZE, as_schema
 from ticklake.sources.datasets import read_dataset
@@ -74,7 +75,7 @@ def test_compaction_splits_a_large_partition_even_if_all_rows_are_copies(spark,
     table = Table(spark, str(tmp_path), "value int")
     table.append(spark.range(0, 4_000, numPartitions=20).select(F.lit(1).alias("value")))
     maintenance.compact(table, rows_per_file=1_000)
-    sizes = [size for (size,) in tuples(table.read(extra=["_metadata.file_path"]).groupBy("file_path").count(), "count")]
+    sizes = [size for _, size in tuples(table.read(extra=["_metadata.file_path"]).groupBy("file_path").count())]
     assert sum(sizes) == 4_000 and len(sizes) == 4 and max(sizes) < 1_200
 
 
@@ -84,7 +85,8 @@ def assert_reprocessed(lake):
 
 
 def test_quoted_prices_are_recovered_once(filled_lake, tmp_path):
-    statuses = [status for _, status in tuples(maintenance.reprocess_dead_letters(filled_lake), "kafka_offset", "status")]
+    letters = maintenance.reprocess_dead_letters(filled_lake)
+    statuses = [status for _, status in tuples(letters, "kafka_offset", "status")]
     assert statuses == ["duplicate", "recovered", "duplicate", "dead", "dead"]
     assert_reprocessed(filled_lake)
     files = data_files(tmp_path)
@@ -108,6 +110,23 @@ def test_a_backfill_adds_columns_and_keeps_the_rest(filled_lake):
     assert tuples(bronze.dropna(subset="route"), "kafka_offset", "route", "depth") == [(1, "R1", None), (2, "7", None)]
 
 
+def test_proposed_columns_can_be_backfilled_unless_they_clash(spark, filled_lake):
+    payloads = [event(Price=1.5, lot=n, halted=False, tags=["a"], route=7 if n else "R1", void=None) for n in range(20)]
+    proposed = propose_columns(messages(spark, [*payloads, event(lot=0.5, route="R2")]))
+    expected = [
+        ("Price", 20, "double", 0, True),
+        ("lot", 21, "bigint", 1, False),
+        ("halted", 20, "boolean", 0, False),
+        ("tags", 20, "array<string>", 0, False),
+        ("route", 21, "string", 0, False),
+    ]
+    assert_rows(proposed, expected)
+    columns = [f"{name} {kind}" for name, _, kind, _, _ in expected]
+    with pytest.raises(ValueError, match="Price"):
+        maintenance.backfill_fields(filled_lake.bronze, as_schema(", ".join(columns)))
+    assert "tags" in maintenance.backfill_fields(filled_lake.bronze, as_schema(", ".join(columns[1:]))).read().columns
+
+
 def test_a_second_migration_gives_the_same_table(spark, odd_dir, tmp_path):
     first = tuples(migrate_v1_to_v2(spark, odd_dir, str(tmp_path)))
     assert_rows(migrate_v1_to_v2(spark, odd_dir, str(tmp_path)), first)

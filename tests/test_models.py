@@ -92,8 +92,8 @@ def test_the_forecast_is_at_least_as_good_as_the_plain_mean(spark, any_scale):
 
 def test_the_forecast_does_not_see_its_day(history):
     last_day = history.where(utc_date("event_ts") == history.agg(utc_date(F.max("event_ts"))).first()[0])
-    plain, doubled = (load_forecast.forecast_last_day(rows).drop("actual") for rows in (history, history.union(last_day)))
-    assert_rows(doubled, tuples(plain))
+    plain, doubled = map(load_forecast.forecast_last_day, (history, history.union(last_day)))
+    assert_rows(doubled.drop("actual"), tuples(plain.drop("actual")))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

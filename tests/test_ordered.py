@@ -84,7 +84,7 @@ def test_a_hot_group_is_split_even_within_one_timestamp(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 501)
     skewed = spark.range(40_000).select(key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("time"), "id")
     with temporary_settings(spark, {slices.SLICE_ROWS_SETTING: "500"}):
-        sliced = slices.with_slices(skewed, ["key"], ["time", "id"])
+        sliced = slices.Slicing(skewed, ["key"], ["time", "id"]).apply(skewed)
     assert sliced.groupBy("key", slices.SLICE).count().agg(F.max("count")).first()[0] < 2_000
 
 
@@ -95,4 +95,4 @@ def test_the_number_of_cuts_is_bounded_however_many_rows_there_are(spark, tiny_s
 
 def test_text_cannot_give_the_order(spark):
     with pytest.raises(TypeError, match="cannot slice"):
-        slices.with_slices(spark.createDataFrame([], "name string"), [], ["name"])
+        slices.Slicing(spark.createDataFrame([], "name string"), [], ["name"])

@@ -13,6 +13,7 @@ WITH_ONE_PARSE = [
     "dead_letter_causes",
     "gate_comparison",
     "latest_price_by_symbol",
+    "propose_new_columns",
     "registry_validate",
     "registry_version_usage",
     "schema_adoption",
@@ -22,11 +23,13 @@ WITH_ORDERED_ROWS = [
     "evolution_log_summary",
     "gold_best_quote",
     "gold_daily_risk",
+    "gold_execution_quality",
     "gold_exponential_average",
     "gold_moving_averages",
     "gold_order_flow",
     "gold_running_vwap",
     "gold_time_weighted_spread",
+    "gold_volume_bars",
     "offset_gaps",
     "out_of_order_ticks",
 ]
@@ -69,7 +72,8 @@ def test_previews_take_the_top_rows_without_a_full_sort(plan, name):
 
 
 def test_duplicates_are_dropped_before_the_shuffle(plan):
-    assert re.search(r"Exchange hashpartitioning\(batch_id.*\n.*WindowGroupLimit.*Partial", plan("recent_silver_events"))
+    text = plan("recent_silver_events")
+    assert re.search(r"Exchange hashpartitioning\(batch_id.*\n.*WindowGroupLimit.*Partial", text)
 
 
 def test_correlations_need_no_join(plan):

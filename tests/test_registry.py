@@ -67,7 +67,8 @@ def test_tracking_equals_one_message_at_a_time(spark, data_dir, tmp_path):
         if new or removed:
             known, number = {*BASELINE_FIELDS, *new}, len(expected) + 2
             lists = [",".join(sorted(part)) for part in (new, removed, known)]
-            expected.append((number, f"v{number}", row["kafka_partition"], row["kafka_offset"], row["event_id"], *lists))
+            origin = row["kafka_partition"], row["kafka_offset"], row["event_id"]
+            expected.append((number, f"v{number}", *origin, *lists))
             log_entries += len(new) + len(removed)
     assert_rows(registry_track_changes(spark, data_dir, str(tmp_path)), expected)
     registry = SchemaRegistry(spark, str(tmp_path))

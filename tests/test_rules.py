@@ -92,4 +92,5 @@ def test_a_contract_can_describe_another_feed(spark):
 def test_the_reason_names_the_rule_that_rejected_a_message(spark):
     judged = decode_and_judge(messages(spark, [event(price=-1), event(volume="many")]), GATES["both"])
     assert in_order(judged, "reason") == [FILTER_REASON, CONTRACT_REASON]
-    assert in_order(judged, "errors") == [["Field 'price' must be a number above 0"], ["Field 'volume' must be integer"]]
+    errors = [["Field 'price' must be a number above 0"], ["Field 'volume' must be integer"]]
+    assert in_order(judged, "errors") == errors

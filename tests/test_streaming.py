@@ -14,6 +14,7 @@ from ticklake.sources.datasets import stream_dataset
 from ticklake.sources.topics import FileTopic
 from ticklake.streaming.alerts import PriceJumpAlerts
 from ticklake.streaming.daily_vwap import DailyVwap
+from ticklake.streaming.dedup import RetryFilter
 from ticklake.streaming.feed_health import Throughput
 from ticklake.streaming.market import SlidingAverages, VwapWindows
 from ticklake.streaming.relay import ValidatedRelay
@@ -24,6 +25,7 @@ INPUTS = {
     jobs.stream_schema_drift: "raw_events",
     jobs.stream_validated_relay: "raw_events",
     jobs.stream_dedup_across_batches: "raw_events",
+    jobs.stream_retry_filter: "raw_events",
     jobs.stream_throughput: "raw_events",
     jobs.stream_error_rate: "raw_events",
     jobs.stream_producer_sessions: "raw_events",
@@ -95,6 +97,22 @@ def test_throughput_closes_a_minute_once_the_watermark_has_passed_it(spark, tmp_
     assert_rows(job.minutes.read(), [(at(0), 0, 1, 2), (at(DAY), 0, 2, 2)])
 
 
+def test_the_retry_filter_forgets_a_message_after_its_horizon(spark, tmp_path, feed):
+    job = RetryFilter(FileTopic(spark, str(tmp_path / "filtered")), horizon="1 hour")
+    feed(job, "raw_events", [message(event(1), 0, second=0)])
+    feed(job, "raw_events", [message(event(1), 1, second=60), message(event(2), 2, second=DAY)])
+    feed(job, "raw_events", [message(event(1), 3, second=DAY)])
+    assert tuples(job.destination.read(), "kafka_offset") == [(0,), (2,), (3,)]
+
+
+def test_a_steady_stream_goes_on_counting_the_messages_that_lack_a_field(spark, tmp_path, feed):
+    job = SchemaDrift(spark, str(tmp_path / "registry"))
+    for number, payload in enumerate([event(), event(a=1), event(), event(a=1)]):
+        feed(job, "raw_events", [message(payload, number, second=60 * number)])
+    counts = job.report().where("field_name IN ('a', 'bid')").select("field_name", "version_id", "present", "removals")
+    assert_rows(counts, [("a", 2, 2, 1), ("bid", 1, 4, 0)])
+
+
 def test_each_new_field_is_registered_and_logged_once(spark, tmp_path, feed):
     path = str(tmp_path / "registry")
     feed(SchemaDrift(spark, path), "raw_events", [message(event(1, a=1, b=None), 0), message(event(2, a=1), 1)])

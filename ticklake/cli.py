@@ -92,11 +92,17 @@ def _reprocess(args: argparse.Namespace) -> None:
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite a lake's tables into few large files. Stop the ingest first."""
     lake = Lake(build_session(), args.lake)
-    for table in (lake.bronze, lake.silver, lake.dead_letters, lake.batch_counts):
+    for table in (*lake.layers.values(), lake.batch_counts):
         maintenance.compact(table)
         print(f"{table.location().path} is current; earlier versions can go once nothing reads them")
 
 
+def _export(args: argparse.Namespace) -> None:
+    """Copy a lake's layers, with their partitions, into another format."""
+    for name, table in Lake(build_session(), args.lake).layers.items():
+        table.read().write.format(args.format).partitionBy(*table.partition_by).save(f"{args.target}/{name}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. Each sets ``action``, a function of the parsed arguments."""
     parser = argparse.ArgumentParser(prog="ticklake", description="Ingest, monitor and analyse a tick feed.")
@@ -131,6 +137,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("reprocess", _reprocess, lake=_LAKE_HELP)
     command("compact", _compact, lake=_LAKE_HELP)
+
+    export = command("export", _export, lake=_LAKE_HELP, target="a new folder for the copies")
+    export.add_argument("--format", default="parquet", help="any that the session can write, such as delta or orc")
     return parser
 
 

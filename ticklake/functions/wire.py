@@ -56,6 +56,11 @@ def message_value(fields: Mapping[str, Column]) -> Column:
     return F.to_json(event, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def payload_digest() -> Column:
+    """The SHA-256 of ``msg_value``, which stands for the payload in a shuffle or in a stream's state."""
+    return F.unhex(F.sha2("msg_value", 256))
+
+
 def _identity() -> dict[str, Column]:
     return {
         "event_id": F.format_string(EVENT_ID_FORMAT, "tick_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.operators import evolution, recovery, refine
+from ticklake.schemas import BRONZE
 from ticklake.session import run_concurrently
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
@@ -39,12 +40,13 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """
     table = table.with_stored_columns()
     stored = table.read(extra=[F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")])
-    sizes = stored.groupBy(*table.partition_by).agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
+    folders = stored.groupBy(*table.partition_by)
+    sizes = folders.agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
     # One value that also matches null partitions, and that is constant if the table has no partitions.
     partition = F.struct(F.lit(0), *table.partition_by)
     tasks = F.least("files", F.ceil(F.col("rows") / rows_per_file))
-    first_task = F.sum(tasks).over(Window.orderBy(partition)) - tasks
-    one_row_per_folder = materialize(sizes.withColumns({"_partition": partition, "_tasks": tasks, "_first": first_task}))
+    first = F.sum(tasks).over(Window.orderBy(partition)) - tasks
+    one_row_per_folder = materialize(sizes.withColumns({"_partition": partition, "_tasks": tasks, "_first": first}))
     (all_tasks,) = one_row_per_folder.agg(F.sum("_tasks")).first()
     if all_tasks:
         # A row's place in its old file spreads even exact copies, and is the same when a task is retried.
@@ -56,7 +58,12 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
 
 def backfill_fields(bronze: Table, fields: StructType) -> Table:
     """Give payload fields columns of their own, filled for all stored messages. Returns the wider table."""
-    widened = bronze.with_stored_columns().with_columns(fields)
+    stored = bronze.with_stored_columns()
+    # Spark ignores the case of column names, so a field such as Price would overwrite price.
+    others = {name.lower() for name in stored.schema.names if name in BRONZE.names or name not in fields.names}
+    if clashing := [name for name in fields.names if name.lower() in others]:
+        raise ValueError(f"the fields {clashing} would overwrite other columns")
+    widened = stored.with_columns(fields)
     widened.replace(evolution.promote_fields(widened.read(), fields), arrange=False)
     return widened
 

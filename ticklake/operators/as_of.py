@@ -40,16 +40,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, by: Sequence[str], on: str)
     """Add the other columns of the latest version whose ``on`` is at or before the row's; else nulls.
 
     ``versions`` holds at most one row per key and position. While every key has few of them, they are
-    joined as validity intervals, and Spark leaves ``rows`` unshuffled if their measured size lets it
-    broadcast them. Longer histories take one ordered pass instead.
+    joined as validity intervals. These are stored first, so that Spark can broadcast them if they are small
+    and split a hot key if not. Longer histories take one ordered pass instead.
     """
-    versions = materialize(versions.dropna(subset=[*by, on]))
+    versions = versions.dropna(subset=[*by, on])
     values = [name for name in versions.columns if name not in (*by, on)]
     if not versions.groupBy(*by).count().where(F.col("count") > MAX_VERSIONS_TO_COMPARE).isEmpty():
-        found = fold_as_of(rows, versions, by, on, None, _version=latest(F.struct(*values)))
+        found = fold_as_of(rows, materialize(versions), by, on, None, _version=latest(F.struct(*values)))
         return rows.join(materialize(found), [*by, on], "left").select(*rows.columns, "_version.*")
-    until = F.lead(on).over(Window.partitionBy(*by).orderBy(on))
-    intervals = versions.withColumn("_until", until)
+    intervals = materialize(versions.withColumn("_until", F.lead(on).over(Window.partitionBy(*by).orderBy(on))))
     same_key = [rows[name] == intervals[name] for name in by]
     in_force = (rows[on] >= intervals[on]) & (F.col("_until").isNull() | (rows[on] < F.col("_until")))
     return rows.join(intervals, [*same_key, in_force], "left").select(rows["*"], *values)

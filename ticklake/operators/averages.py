@@ -11,7 +11,7 @@ from ticklake.functions import ticks
 from ticklake.functions.ticks import TICK_ORDER
 from ticklake.functions.times import MICROS_PER_SECOND, MINUTE, period_number, utc_date
 from ticklake.operators.ordered import from_end, scan, total, trailing_mean
-from ticklake.operators.slices import SLICE, with_slices
+from ticklake.operators.slices import SLICE, Slicing
 from ticklake.schemas import record
 
 _TRADE = ("tick_id", "symbol", "event_ts", "price")
@@ -71,7 +71,7 @@ def exponential_average(trades: DataFrame, span: int = 20) -> DataFrame:
     alpha = 2 / (span + 1)
     key = ["symbol", SLICE]
     in_micros = trades.select(*_TRADE).withColumn("event_ts", F.unix_micros("event_ts"))
-    sliced = with_slices(in_micros, ["symbol"], TICK_ORDER)
+    sliced = Slicing(in_micros, ["symbol"], TICK_ORDER).distribute(in_micros)
     age = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, TICK_ORDER))) - 1
     aged = sliced.withColumn("age", age)
     effects = aged.groupBy(*key).agg(

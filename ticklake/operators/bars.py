@@ -1,7 +1,7 @@
 """Gold tables that condense ticks into minutes, windows and days.
 
-All take ``trades``, ticks that pass ``is_trade``. They aggregate first, so any window that follows
-runs over rows whose number the calendar bounds, however many ticks a symbol has.
+All take ``trades``, ticks that pass ``is_trade``. Running values over single ticks use ``scan``. All
+other windows follow an aggregate, so the calendar bounds their rows however many ticks a symbol has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from ticklake.functions import ticks
 from ticklake.functions.numbers import sum_or_zero
 from ticklake.functions.ticks import TICK_ORDER
 from ticklake.functions.times import MINUTE, period_number, period_start, utc_date
-from ticklake.operators.ordered import highest, scan
+from ticklake.operators.ordered import highest, scan, total
 from ticklake.operators.ranking import first_per_group
 
 
@@ -23,9 +23,8 @@ def _dated(trades: DataFrame) -> DataFrame:
     return trades.withColumn("trade_date", utc_date("event_ts"))
 
 
-def minute_bars(trades: DataFrame) -> DataFrame:
-    """Open, high, low, close, volume and volume-weighted price of each symbol's minutes."""
-    return trades.groupBy("symbol", period_start("event_ts", MINUTE).alias("minute_start")).agg(
+def _bar() -> list[Column]:
+    return [
         F.min_by("price", F.struct(*TICK_ORDER)).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -33,7 +32,24 @@ def minute_bars(trades: DataFrame) -> DataFrame:
         F.count("*").alias("ticks"),
         F.sum(ticks.traded_volume()).alias("volume"),
         F.try_divide(F.sum(ticks.turnover()), F.sum(ticks.traded_volume())).alias("vwap"),
-    )
+    ]
+
+
+def minute_bars(trades: DataFrame) -> DataFrame:
+    """Open, high, low, close, volume and volume-weighted price of each symbol's minutes."""
+    return trades.groupBy("symbol", period_start("event_ts", MINUTE).alias("minute_start")).agg(*_bar())
+
+
+def volume_bars(trades: DataFrame, shares: int = 100_000) -> DataFrame:
+    """Bars that each cover about ``shares`` of a symbol's day, so that busy times get more of them.
+
+    A trade belongs whole to the bar in which it starts; a very large one makes ``bar_no`` skip.
+    """
+    day = ["symbol", "trade_date"]
+    running = scan(_dated(trades), day, TICK_ORDER, so_far=total(ticks.traded_volume()))
+    bar_no = F.call_function("div", F.col("so_far") - ticks.traded_volume(), F.lit(shares)) + 1
+    times = [F.min("event_ts").alias("started_at"), F.max("event_ts").alias("ended_at")]
+    return running.groupBy(*day, bar_no.alias("bar_no")).agg(*times, *_bar())
 
 
 def filled_prices(trades: DataFrame, step_seconds: int = 5 * MINUTE) -> DataFrame:

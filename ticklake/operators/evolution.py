@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from ticklake.functions import tokens
 from ticklake.functions.names import name_array
@@ -14,7 +14,10 @@ from ticklake.functions.times import parse_instant
 from ticklake.functions.wire import version_labels
 from ticklake.operators.decode import FIELDS, parse_payloads, with_typed_fields
 from ticklake.operators.ratings import with_rating_as_of
-from ticklake.schemas import TICK_FIELDS, V2_FIELDS
+from ticklake.schemas import TICK_FIELDS
+
+# The types that a payload field can get, narrowest first. Text holds any value.
+_COLUMN_TYPES = (BooleanType(), LongType(), DoubleType(), tokens.ELEMENTS, StringType())
 
 
 def select_existing(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
@@ -34,6 +37,24 @@ def migrate_to_v2(ticks_v1: DataFrame, ratings: DataFrame) -> DataFrame:
     return rated.withColumns(version_labels("v2")).select(*TICK_FIELDS)
 
 
+def propose_columns(messages: DataFrame, known: Sequence[str] = TICK_FIELDS, min_percent: int = 95) -> DataFrame:
+    """For each field that has values but no column, the narrowest type that holds ``min_percent`` of them.
+
+    ``lost_values`` would be null in such a column. A name that ``clashes`` differs from a known one only in case.
+    """
+    name, token = F.col("field_name"), F.col("token")
+    entries = parse_payloads(messages).select(F.explode(FIELDS).alias("name", "token"))
+    unknown = entries.withColumn("field_name", tokens.unmark(F.col("name"))).where(~name.isin(*known)).dropna()
+    values, choices = F.count("*"), []
+    for kind in _COLUMN_TYPES:
+        kept = F.count(tokens.as_type(token, kind))
+        choice = F.struct(F.lit(kind.simpleString()).alias("column_type"), (values - kept).alias("lost_values"))
+        choices.append(F.when(kept * 100 >= values * min_percent, choice))
+    fields = unknown.groupBy(name).agg(values.alias("field_values"), F.coalesce(*choices).alias("choice"))
+    clashes = F.lower(name).isin([column.lower() for column in known])
+    return fields.select(name, "field_values", "choice.*", clashes.alias("clashes"))
+
+
 def promote_fields(rows: DataFrame, fields: StructType) -> DataFrame:
     """Fill a column for each of ``fields`` from the payload that the rows kept.
 

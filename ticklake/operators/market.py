@@ -1,22 +1,29 @@
-"""Gold tables about the market as a whole and about who drives it. Both take ticks that pass ``is_trade``."""
+"""Gold tables about the market as a whole and about who drives it. All take ticks that pass ``is_trade``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions import ticks
 from ticklake.functions.numbers import is_positive, sum_or_zero
 from ticklake.functions.ticks import TICK_ORDER
-from ticklake.functions.times import utc_date
+from ticklake.functions.times import MICROS_PER_SECOND, MINUTE, utc_date
 from ticklake.operators.ordered import latest, previous, scan
 from ticklake.operators.ratings import with_rating_as_of
 from ticklake.sources.workspace import materialize
 
 INDEX_BASE = 100.0
+BASIS_POINTS = 10_000
 
 # A price this close to the middle of its quote, relative to itself, is at the middle but for rounding.
 _AT_THE_MIDDLE = 1e-12
 
 
+def _side_by_quote() -> Column:
+    """1 for a trade above the middle of its quote and -1 for one below it; else null."""
+    off_middle = F.col("price") - ticks.midpoint()
+    return F.when(ticks.has_quote() & (F.abs(off_middle) > F.col("price") * _AT_THE_MIDDLE), F.signum(off_middle))
+
+
 def order_flow(trades: DataFrame) -> DataFrame:
     """Each symbol's daily volume by whether a buyer or a seller started the trade (Lee and Ready, 1991).
 
@@ -24,15 +31,13 @@ def order_flow(trades: DataFrame) -> DataFrame:
     price move, and is unsigned before the first. ``imbalance`` runs from -1, all sold, to 1, all bought.
     """
     day, price = ["symbol", "trade_date"], F.col("price")
-    off_middle = price - ticks.midpoint()
-    by_quote = F.when(ticks.has_quote() & (F.abs(off_middle) > price * _AT_THE_MIDDLE), F.signum(off_middle))
     quoted = trades.select(
         "symbol",
         utc_date("event_ts").alias("trade_date"),
         *TICK_ORDER,
         price,
         ticks.traded_volume().alias("volume"),
-        by_quote.alias("by_quote"),
+        _side_by_quote().alias("by_quote"),
     )
     linked = materialize(scan(quoted, day, TICK_ORDER, before=previous(price)))
     move = F.nullif(F.signum(price - F.col("before.price")), F.lit(0.0))
@@ -47,6 +52,33 @@ def order_flow(trades: DataFrame) -> DataFrame:
     )
 
 
+def execution_quality(trades: DataFrame, horizon_seconds: int = MINUTE) -> DataFrame:
+    """What trading cost on each exchange and day, as volume-weighted spreads in basis points of the mid price.
+
+    The *effective* spread is twice a trade's distance from its mid price. The *realised* one measures against
+    the symbol's last mid price as of the horizon, so the rest, the *impact*, is how far the market followed.
+    """
+    micros, mid, side, volume = F.unix_micros("event_ts"), F.col("mid"), F.col("side"), F.col("volume")
+    quoted = trades.where(ticks.has_quote()).withColumn("mid", ticks.midpoint())
+    marks = quoted.select("symbol", micros.alias("at"), F.lit(False).alias("asks"), "tick_id", mid.alias("later_mid"))
+    questions = quoted.where(F.col("exchange").isNotNull() & (volume > 0)).withColumns(
+        {"at": micros + horizon_seconds * MICROS_PER_SECOND, "asks": F.lit(True), "side": _side_by_quote()}
+    )
+    timeline = marks.unionByName(questions.where(side.isNotNull()), allowMissingColumns=True)
+    answered = scan(timeline, ["symbol"], ["at", "asks", "tick_id"], later_mid=latest(F.col("later_mid")))
+
+    def twice_the_gap(price: str, mark: str) -> Column:
+        return 2 * BASIS_POINTS * F.sum(volume * side * (F.col(price) - F.col(mark)) / mid) / F.sum(volume)
+
+    days = answered.where("asks").groupBy("exchange", utc_date("event_ts").alias("trade_date"))
+    return days.agg(
+        F.count("*").alias("trades"),
+        twice_the_gap("price", "mid").alias("effective_bps"),
+        twice_the_gap("price", "later_mid").alias("realised_bps"),
+        twice_the_gap("later_mid", "mid").alias("impact_bps"),
+    )
+
+
 def market_index(trades: DataFrame, ratings: DataFrame) -> DataFrame:
     """A daily index of all symbols, weighted by market value and chained from ``INDEX_BASE``.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklake.operators.slices import SLICE, Slicing, with_slices
+from ticklake.operators.slices import SLICE, Slicing
 from ticklake.sources.workspace import materialize
 
 BEFORE = "value_before"
@@ -129,8 +129,11 @@ def trailing_mean(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, length: int, name: str
 ) -> DataFrame:
     """Add ``name``, the mean of ``value`` over each row and the ``length`` - 1 rows before it."""
-    sliced = with_slices(rows, by, order)
-    within = Window.partitionBy(*by, SLICE)
+    slicing = Slicing(rows, by, order)
+    sliced, within = slicing.apply(rows), Window.partitionBy(*by, SLICE)
+    mean = F.avg(value).over(within.orderBy(*order).rowsBetween(1 - length, 0))
+    if not slicing.cuts:
+        return sliced.withColumn(name, mean).drop(SLICE)
     tails = (
         sliced.withColumn("_from_end", F.row_number().over(within.orderBy(*map(F.desc, order))))
         .where(F.col("_from_end") <= length)
@@ -141,9 +144,7 @@ def trailing_mean(
     earlier = F.collect_list("tail").over(Window.partitionBy(*by).orderBy(SLICE).rowsBetween(-length, -1))
     lead_ins = tails.withColumn("lead_in", F.slice(F.sort_array(F.flatten(earlier), asc=False), 1, length))
     carried = lead_ins.select(*by, SLICE, F.inline("lead_in"))
-    frame = within.orderBy(*order).rowsBetween(1 - length, 0)
-    averaged = _behind(carried, sliced).withColumn(name, F.avg(value).over(frame))
-    return averaged.where(~F.col(_CARRIED)).drop(_CARRIED, SLICE)
+    return _behind(carried, sliced).withColumn(name, mean).where(~F.col(_CARRIED)).drop(_CARRIED, SLICE)
 
 
 def collapse_runs(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions import tokens
 from ticklake.functions.rules import Contract, passes_filter, reject_cause
 from ticklake.functions.times import utc_date
+from ticklake.functions.wire import payload_digest
 from ticklake.operators.decode import FIELDS, decode, parse_payloads, tick_fields, with_typed_fields
 from ticklake.operators.ranking import first_per_group
 from ticklake.operators.refine import SILVER_KEY, deduplicate
@@ -65,7 +66,7 @@ def audit_deduplication(messages: DataFrame) -> DataFrame:
     Payloads are compared by their SHA-256, so that none of them is shuffled.
     """
     decoded = decode(messages, tick_fields("event_id", "symbol", "price")).where(passes_filter())
-    valid = materialize(decoded.select(*ARRIVAL, *SILVER_KEY, F.unhex(F.sha2("msg_value", 256)).alias("digest")))
+    valid = materialize(decoded.select(*ARRIVAL, *SILVER_KEY, payload_digest().alias("digest")))
     kept = deduplicate(valid).select(*ARRIVAL, F.lit(True).alias("kept"))
     new = first_per_group(valid, ["digest"], ARRIVAL).select(*ARRIVAL, F.lit(True).alias("new"))
     is_kept, is_new = F.col("kept").isNotNull(), F.col("new").isNotNull()

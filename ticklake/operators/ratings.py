@@ -15,10 +15,13 @@ RATINGS = ("BUY", "HOLD", "SELL")
 
 
 def with_current_rating(ticks: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the v2 fields of each symbol's newest rating. Spark broadcasts these only if their size allows it."""
+    """Add the v2 fields of each symbol's newest rating.
+
+    These are stored first, so that Spark can broadcast them if they are small and split a hot symbol if not.
+    """
     dated = ratings.dropna(subset=["symbol", "effective_at"])
     newest = first_per_group(dated, ["symbol"], [F.desc("effective_at"), F.desc("rating_id")])
-    return ticks.join(newest.select("symbol", *V2_FIELDS), "symbol", "left")
+    return ticks.join(materialize(newest.select("symbol", *V2_FIELDS)), "symbol", "left")
 
 
 def with_rating_as_of(ticks: DataFrame, ratings: DataFrame, time: Column) -> DataFrame:

@@ -17,6 +17,9 @@ SLICE = "slice_no"
 
 SLICE_ROWS_SETTING = "spark.ticklake.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
+# An input of up to this many rows stays whole: one task sorts it sooner than Spark plans a second pass.
+UNSLICED_ROWS_SETTING = "spark.ticklake.unslicedRows"
+DEFAULT_UNSLICED_ROWS = 8 * DEFAULT_SLICE_ROWS
 # Bounds the list of cuts that every task receives, to a few megabytes. Beyond it slices grow instead.
 MAX_SLICES = 131_072
 _SAMPLES_PER_SLICE = 8
@@ -30,11 +33,11 @@ class Slicing:
     them share a slice. A row's slice depends on its values alone, so a retried task repeats it.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], even_if_small: bool = False):
         self._by = by
         group = [F.xxhash64(*by)] if by else []
         self._position = F.array(*group, *[_as_long(rows, name) for name in order])
-        self.cuts = _sample_cuts(rows.select(self._position))
+        self.cuts = _sample_cuts(rows.select(self._position), even_if_small)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts at or below each row, which never falls along a group's order.
@@ -51,12 +54,7 @@ class Slicing:
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` and deal the slices out, for work that costs more than its bytes let Spark expect."""
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(self.cuts) // _SLICES_PER_TASK)
-        return self.apply(rows).repartition(tasks, *self._by, SLICE) if self.cuts else self.apply(rows)
-
-
-def with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows with the ``SLICE`` of their own ``Slicing``."""
-    return Slicing(rows, by, order).apply(rows)
+        return self.apply(rows).repartition(tasks, *self._by, SLICE)
 
 
 def _as_long(rows: DataFrame, name: str) -> Column:
@@ -68,13 +66,13 @@ def _as_long(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot slice along {name} of type {kind.simpleString()}")
 
 
-def _sample_cuts(positions: DataFrame) -> list[list[int]]:
-    """Ascending positions with about equally many rows between them; none if one slice holds all rows."""
-    slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    row_count = positions.count()
-    if row_count <= slice_rows:
+def _sample_cuts(positions: DataFrame, even_if_small: bool) -> list[list[int]]:
+    """Ascending positions with about equally many rows between them; none for a small input."""
+    settings, row_count = positions.sparkSession.conf, positions.count()
+    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // MAX_SLICES)
+    unsliced_rows = 0 if even_if_small else int(settings.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
+    if row_count <= max(slice_rows, unsliced_rows):
         return []
-    slice_rows = max(slice_rows, row_count // MAX_SLICES)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = positions.sample(stride / slice_rows, seed=0).collect()
     return sorted(position for (position,) in sample)[stride - 1 :: stride]

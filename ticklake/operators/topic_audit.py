@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import sum_or_zero
-from ticklake.functions.times import seconds_between, utc_date
+from ticklake.functions.times import HOUR, MINUTE, seconds_between, utc_date
+from ticklake.functions.wire import payload_digest
 from ticklake.operators.as_of import fold_as_of
 from ticklake.operators.ordered import from_end, highest, latest, previous, scan
 from ticklake.schemas import ARRIVAL
 
+RETRY_DELAY_LIMITS = {"over_10s": 10, "over_1m": MINUTE, "over_1h": HOUR}
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each range of offsets that is absent between two messages of a partition, with their times."""
@@ -44,6 +47,26 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def retry_delays(messages: DataFrame) -> DataFrame:
+    """Per day, the keyed payloads that came again, and how long after the first copy the last one did.
+
+    This is how long a filter for retries has to remember a payload.
+    """
+    keyed = messages.dropna(subset=["msg_key", "msg_value"])
+    payloads = keyed.groupBy(payload_digest()).agg(
+        (F.count("*") - 1).alias("retries"),
+        utc_date(F.min("kafka_timestamp")).alias("arrival_date"),
+        seconds_between(F.min("kafka_timestamp"), F.max("kafka_timestamp")).alias("delay"),
+    )
+    days = payloads.where(F.col("retries") > 0).groupBy("arrival_date")
+    return days.agg(
+        F.count("*").alias("repeated_payloads"),
+        F.sum("retries").alias("retries"),
+        *[F.count_if(F.col("delay") > limit).alias(name) for name, limit in RETRY_DELAY_LIMITS.items()],
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
 def key_skew(messages: DataFrame) -> DataFrame:
     """Per day and partition, its load against the day's mean and the key that contributes most."""
     keys = messages.groupBy(utc_date("kafka_timestamp").alias("arrival_date"), "kafka_partition", "msg_key").agg(

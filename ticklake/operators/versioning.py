@@ -46,7 +46,7 @@ def registering_messages(shapes: DataFrame, known: Collection[str] = BASELINE_FI
         F.to_json(F.array(F.sort_array("new_fields"), "removed_fields")).alias("shape"),
     )
     compact = materialize(compact)
-    sliced = Slicing(compact, [], ARRIVAL).distribute(compact)
+    sliced = Slicing(compact, [], ARRIVAL, even_if_small=True).distribute(compact)
     initial = frozenset(known) - frozenset(BASELINE_FIELDS)
     starts = (
         sliced.groupBy(SLICE)

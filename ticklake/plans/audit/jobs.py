@@ -37,6 +37,11 @@ def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_audit.audit_deduplication(raw_topic(spark, data_dir).read())
 
 
+def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a message its exact copies come, as a basis for choosing a deduplication horizon."""
+    return topic_audit.retry_delays(read_dataset(spark, data_dir, "raw_events"))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's real schema: each field with the JSON types that it takes, which shows type drift."""
     return payload_audit.profile_fields(raw_topic(spark, data_dir).read())

@@ -21,6 +21,11 @@ def gold_minute_bars(spark: SparkSession, data_dir: str, output_dir: str | None
     return store(dated, output_folder(spark, output_dir, "minute-bars"), ["trade_date"]).drop("trade_date")
 
 
+def gold_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price bars of about 100,000 shares each, which follow trading activity instead of the clock."""
+    return bars.volume_bars(_trades(spark, data_dir))
+
+
 def gold_daily_vwap_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each day's arrivals into a daily VWAP table, so that late ticks correct earlier days."""
     daily = DailyVwap(spark, output_folder(spark, output_dir, "daily-vwap"))
@@ -79,6 +84,11 @@ def gold_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.order_flow(_trades(spark, data_dir))
 
 
+def gold_execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange's daily effective spread, and how much of it the next minute's price move explains."""
+    return market.execution_quality(_trades(spark, data_dir))
+
+
 def gold_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily index of all symbols, weighted by the market value that was known at the time."""
     return market.market_index(_trades(spark, data_dir), read_dataset(spark, data_dir, "symbol_ratings"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ticklake.operators.refine import GATES
 from ticklake.schemas import COORDINATES, TICK_FIELDS
 from ticklake.sources.datasets import read_dataset
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import LAYERS, Lake
 from ticklake.sources.topics import raw_topic
 from ticklake.sources.workspace import output_folder
-from ticklake.streaming.ingest import LAYERS, batch_report, start_ingest
+from ticklake.streaming.ingest import batch_report, start_ingest
 from ticklake.streaming.job import AVAILABLE_NOW
 from ticklake.streaming.resume import resume_consumers
 

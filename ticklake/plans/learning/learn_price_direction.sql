@@ -6,7 +6,8 @@ WITH labelled AS (
                 ELSE 'other' END AS side
     FROM trades
 )
-SELECT tick_id, symbol, rose, coalesce(avg(rose::INTEGER) FILTER (NOT tested) OVER (PARTITION BY side), 0.5) AS side_rate
+SELECT tick_id, symbol, rose,
+       coalesce(avg(rose::INTEGER) FILTER (NOT tested) OVER (PARTITION BY side), 0.5) AS side_rate
 FROM labelled
 WHERE rose IS NOT NULL
 QUALIFY tested

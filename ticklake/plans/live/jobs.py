@@ -3,20 +3,25 @@
 With the same ``output_dir``, a later call continues from the checkpoint and reads only new files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import sum_or_zero
 from ticklake.sources.datasets import read_dataset, stream_dataset
 from ticklake.sources.topics import FileTopic, raw_topic
 from ticklake.sources.workspace import output_folder
 from ticklake.streaming.alerts import PriceJumpAlerts
-from ticklake.streaming.dedup import TickDeduplication
+from ticklake.streaming.dedup import RetryFilter, TickDeduplication
 from ticklake.streaming.feed_health import ErrorRate, ProducerSessions, Throughput
 from ticklake.streaming.market import LatestQuotes, SlidingAverages, VwapWindows
 from ticklake.streaming.relay import ValidatedRelay
 from ticklake.streaming.schema_drift import SchemaDrift
 
 
+def _as_text(name: str) -> Column:
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def stream_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register each payload field once, when it first appears, and count how often it is lacking later."""
     root = output_folder(spark, output_dir, "schema-drift")
@@ -31,8 +36,7 @@ def stream_validated_relay(spark: SparkSession, data_dir: str, output_dir: str |
     validated = FileTopic(spark, f"{root}/validated")
     job = ValidatedRelay(validated, f"{root}/quarantine")
     job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
-    as_text = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("msg_key", "msg_value")}
-    return validated.read().withColumns(as_text)
+    return validated.read().withColumns({name: _as_text(name) for name in ("msg_key", "msg_value")})
 
 
 def stream_dedup_across_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +44,16 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str, output_dir:
     root = output_folder(spark, output_dir, "dedup")
     job = TickDeduplication(spark, f"{root}/ticks")
     job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
-    return job.ticks.read()
+    return job.ticks.read().drop("batch_id")
+
+
+def stream_retry_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forward the topic without its exact copies, in bounded state, and report what remains of each key."""
+    root = output_folder(spark, output_dir, "retry-filter")
+    filtered = FileTopic(spark, f"{root}/filtered")
+    RetryFilter(filtered).catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
+    keys = filtered.read().groupBy(_as_text("msg_key"))
+    return keys.agg(F.count("*").alias("messages"), sum_or_zero(F.octet_length("msg_value")).alias("payload_bytes"))
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

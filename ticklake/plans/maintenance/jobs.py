@@ -51,6 +51,11 @@ def dead_letter_reprocess(spark: SparkSession, data_dir: str, output_dir: str |
     return letters.select(*MESSAGE_KEY, "batch_id", "event_id", "symbol", "status", price)
 
 
+def propose_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a column type for each payload field that the tick schema drops, to plan a backfill."""
+    return evolution.propose_columns(raw_topic(spark, data_dir).read())
+
+
 def backfill_new_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the topic, then promote two payload fields to bronze columns and list those still without one."""
     lake = _ingested_lake(spark, data_dir, output_folder(spark, output_dir, "backfill"), ["bronze"])

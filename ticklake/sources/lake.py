@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, MESSAGE_KEY, SILVER
 from ticklake.sources.table import CorrectableTable, Table
 
+LAYERS = ("bronze", "silver", "dead_letters")
 BRONZE_PARTITIONS = ("exchange", "schema_version")
 SILVER_PARTITIONS = ("symbol",)
 
@@ -30,3 +31,8 @@ class Lake:
         self.silver = CorrectableTable(spark, silver or f"{root}/silver", SILVER, MESSAGE_KEY, SILVER_PARTITIONS)
         self.dead_letters = Table(spark, dead_letters or f"{root}/dead_letters", DEAD_LETTER)
         self.batch_counts = Table(spark, f"{root}/batch_counts", BATCH_COUNTS)
+
+    @property
+    def layers(self) -> dict[str, Table]:
+        """The three tables of messages by name."""
+        return dict(zip(LAYERS, [self.bronze, self.silver, self.dead_letters]))

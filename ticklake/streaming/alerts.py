@@ -21,7 +21,7 @@ class PriceJumpAlerts(StreamJob):
 
     The state is each symbol's last tick. It lives in a table, because a stateful function would get all
     of a hot symbol's ticks in one task. Should a micro-batch bring a tick that was received *before* that
-    last tick, the symbol's alerts are worked out again from ``history``, which reads all ticks as a batch.
+    last tick, the alerts from there on are worked out again from ``history``, which reads all ticks as a batch.
     """
 
     def __init__(
@@ -77,20 +77,25 @@ class PriceJumpAlerts(StreamJob):
 
     def _revise(self, linked: DataFrame, disordered: DataFrame, load: int) -> None:
         """Add the alerts that are missing and retract those that a tick in between has disproved."""
-        replayed = self.prepare(self.history()).join(disordered, "symbol")
-        replayed = replayed.where(F.struct(*_TICK) <= F.col("last")).select(*linked.columns)
+        tick = F.struct(*_TICK)
+        history = self.prepare(self.history()).join(disordered, "symbol")
+        affected = history.where(tick.between(F.col("earliest"), F.col("last"))).select(*linked.columns)
+        lead_in = history.where(tick < F.col("earliest")).groupBy("symbol").agg(F.max(tick).alias("tick"))
+        replayed = affected.unionByName(lead_in.select("symbol", "tick.*"))
         with cached(self._jumps(linked.join(disordered, "symbol", "left_anti").unionByName(replayed))) as due:
-            stored = self.alerts.read().join(disordered, "symbol", "left_semi")
+            stored = self.alerts.read().join(disordered, "symbol").where(tick >= F.col("earliest")).select(*_PAIR)
             self.alerts.append(due.join(stored, _PAIR, "left_anti"), load)
             self.alerts.retract(stored.join(due, _PAIR, "left_anti"), load)
 
 
 def _advance(remembered: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each symbol's ``last`` tick after the batch, and whether the batch reaches back before the old one."""
+    """Each symbol's ``last`` tick after the batch, and whether its ``earliest`` new one precedes the old last."""
     tick = F.struct(*_TICK)
     both = remembered.select("symbol", tick.alias("old")).unionByName(
         batch.select("symbol", tick.alias("new")), allowMissingColumns=True
     )
     return both.groupBy("symbol").agg(
-        F.max(F.coalesce("old", "new")).alias("last"), (F.min("new") < F.max("old")).alias("disordered")
+        F.max(F.coalesce("old", "new")).alias("last"),
+        F.min("new").alias("earliest"),
+        (F.min("new") < F.max("old")).alias("disordered"),
     )

@@ -1,12 +1,17 @@
-"""Drop producer retries however far apart they arrive."""
+"""Drop producer retries on a stream: exactly and for ever, or within a horizon that bounds the state."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ticklake.functions.rules import passes_filter
+from ticklake.functions.wire import payload_digest
 from ticklake.operators.decode import decode, tick_fields
 from ticklake.schemas import ARRIVAL, COORDINATES, MESSAGE_KEY, record
-from ticklake.sources.table import CorrectableTable, Table
+from ticklake.sources.table import CorrectableTable, LoadRanges, Table
+from ticklake.sources.topics import FileTopic
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
 
@@ -14,25 +19,30 @@ from ticklake.streaming.job import StreamJob
 _IDENTITY = ("producer_id", "event_id", "event_timestamp")
 _VALUES = ("symbol", "price", "volume")
 
+# Both jobs remember far more than a heap holds.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class TickDeduplication(StreamJob):
     """Keeps the first arrival of every valid tick. A message without an id is a tick of its own.
 
     ``dropDuplicates`` would keep whichever copy it meets first, so the state is a streaming minimum
-    over the arrival order instead. No copy is too late, which is why the state lives on disk.
+    over the arrival order instead. No copy is too late, so the state grows with the feed.
     """
 
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ticks = CorrectableTable(spark, path, record(COORDINATES, tick_fields(*_IDENTITY, *_VALUES)), MESSAGE_KEY)
+        schema = record(COORDINATES, tick_fields(*_IDENTITY, *_VALUES), batch_id=LongType())
+        self.ticks = CorrectableTable(spark, path, schema, MESSAGE_KEY)
+        self._stored_batches = LoadRanges(self.ticks, "batch_id")
 
     @property
     def tables(self) -> list[Table]:
@@ -45,7 +55,7 @@ class TickDeduplication(StreamJob):
         own_key = [F.when(F.col("event_id").isNull(), F.col(name)).alias(f"own_{name}") for name in MESSAGE_KEY]
         seen = valid.withColumn("seen_at", trigger_time).groupBy(*_IDENTITY, *own_key)
         firsts = seen.agg(
-            F.min(F.struct(*ARRIVAL, *_VALUES, "seen_at")).alias("first"),
+            F.min(F.struct(*ARRIVAL, *_VALUES, "batch_id", "seen_at")).alias("first"),
             (F.min("seen_at") != F.max("seen_at")).alias("seen_before"),
         )
         return firsts.where(F.col("first.seen_at") == trigger_time).select(*_IDENTITY, "first.*", "seen_before")
@@ -53,12 +63,47 @@ class TickDeduplication(StreamJob):
     def process(self, batch: DataFrame, load: int) -> None:
         with cached(batch):
             # A tick that was seen before and yet has a new first arrival was delivered out of order.
-            # The count also runs every partition, which a retry needs to do to save its state.
-            corrected = batch.where("seen_before")
-            corrections = corrected.count()
-            self.ticks.append(batch, load)
-            if corrections:
-                identity, arrival = F.struct(*_IDENTITY).alias("identity"), F.struct(*ARRIVAL)
-                firsts = corrected.select(identity, arrival.alias("first"))
-                copies = self.ticks.read().select(identity, *ARRIVAL).join(firsts, "identity")
-                self.ticks.retract(copies.where(arrival > F.col("first")), load)
+            # The aggregate also runs every partition, which a retry needs to do to save its state.
+            corrected = F.when(F.col("seen_before"), F.col("batch_id"))
+            low, high, corrected_from = batch.agg(F.min("batch_id"), F.max("batch_id"), F.min(corrected)).first()
+            if low is not None:
+                self._stored_batches.note(load, low, high)
+                self.ticks.append(batch, load)
+            if corrected_from is not None:
+                self._retract_overtaken(batch.where("seen_before"), corrected_from, load)
+
+    def _retract_overtaken(self, corrected: DataFrame, first_batch: int, load: int) -> None:
+        """Take back the stored copies of these ticks, which can only lie in loads with later arrivals."""
+        identity = F.struct(*_IDENTITY).alias("identity")
+        later = self.ticks.read(self._stored_batches.overlapping(first_batch, math.inf, except_load=load))
+        overtaken = later.select(identity, *MESSAGE_KEY).join(corrected.select(identity), "identity", "left_semi")
+        self.ticks.retract(overtaken, load)
+
+
+class RetryFilter(StreamJob):
+    """Forwards one of the messages that have the same key and payload, without parsing any of them.
+
+    A message is remembered until the topic's clock is twice the ``horizon`` past it, so the state stays
+    bounded. One that is delivered more than a ``horizon`` behind the newest is dropped as late.
+    """
+
+    settings = _STATE_ON_DISK
+
+    def __init__(self, destination: FileTopic, horizon: str = "7 days"):
+        self.destination = destination
+        self.horizon = horizon
+
+    @property
+    def tables(self) -> list[Table]:
+        return [self.destination.table]
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        marked = stream.withColumn("digest", payload_digest()).withWatermark("kafka_timestamp", self.horizon)
+        return marked.dropDuplicatesWithinWatermark(["msg_key", "digest"])
+
+    def process(self, batch: DataFrame, load: int) -> None:
+        if self.destination.table.has_load(load):
+            # A retry has nothing to write, but must run every partition to save its state.
+            batch.count()
+        else:
+            self.destination.forward(batch, load)

@@ -14,7 +14,7 @@ from ticklake.operators.decode import payload_shapes
 from ticklake.operators.refine import GATES, SILVER_KEY, Gate
 from ticklake.schemas import ARRIVAL
 from ticklake.session import run_concurrently
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import LAYERS, Lake
 from ticklake.sources.table import LoadRanges, Table
 from ticklake.sources.topics import Topic
 from ticklake.sources.upserts import summed
@@ -24,8 +24,6 @@ from ticklake.streaming.schema_drift import SchemaDrift
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "dead_letters")
-
 _COUNTS = ("bronze_rows", "silver_rows", "dlq_rows")
 
 
@@ -65,7 +63,7 @@ class Ingest(StreamJob):
 
     @property
     def tables(self) -> list[Table]:
-        return [getattr(self.lake, layer) for layer in self.layers] + (self.drift.tables if self.drift else [])
+        return [self.lake.layers[layer] for layer in self.layers] + (self.drift.tables if self.drift else [])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = refine.decode_and_judge(stream, self.gate)
