@@ -115,22 +115,24 @@ def test_no_later_tick_affects_a_probability(history):
 
 
 def test_planted_incidents_are_flagged_and_nothing_else(spark):
-    incidents = {7: "flood", 15: "silence", 23: "rejects", 31: "delay", 45: "new field"}
+    incidents = {7: "flood", 15: "silence", 23: "rejects", 27: "stubs", 31: "delay", 45: "new field"}
     draw, rows = random.Random(2), []
     for minute in range(60):
-        for producer, rate in [("steady", 8), ("troubled", 40)]:
+        for first_id, (producer, rate) in enumerate([("quiet", 3), ("steady", 8), ("troubled", 40)]):
             incident = incidents.get(minute) if producer == "troubled" else None
             for _ in range({"flood": 400, "silence": 0}.get(incident, rate + draw.randrange(-3, 4))):
                 second = minute * 60 + draw.random() * 59
+                is_late = incident == "delay" or draw.random() < 0.02
                 fields = event(
+                    first_id * 1_000_000 + len(rows),
                     producer_id=producer,
                     price=-1.0 if draw.random() < (0.8 if incident == "rejects" else 0.05) else 42.5,
-                    event_timestamp=at(second - (300 if incident == "delay" else draw.random())).isoformat(),
-                    **({"debug": True} if incident == "new field" else {}),
+                    event_timestamp=at(second - (300 if is_late else draw.random())).isoformat(),
                 )
-                rows.append(message(fields, len(rows), second))
+                changes = {"new field": {"debug": True}, "stubs": {"producer_id": None, "symbol": None}}
+                rows.append(message(fields | changes.get(incident, {}), len(rows), second))
     scored = anomalies.score_minutes(frame(spark, "raw_events", rows))
-    expected = zip(incidents, ["rate", "rate", "reject", "delay", "shape"])
+    expected = zip(incidents, ["rate", "rate", "reject", "reject", "delay", "shape"])
     flagged = scored.where("anomalous").select("producer_id", "minute_start", "reasons")
     assert_rows(flagged, [("troubled", at(minute * 60), reason) for minute, reason in expected])
 

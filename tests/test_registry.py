@@ -25,6 +25,7 @@ def test_a_new_registry_holds_the_baseline_once(spark, tmp_path, registry):
     SchemaRegistry.open(spark, str(tmp_path))
     assert tuples(registry.history(), "id", "version", "names") == [(1, "v1", sorted(BASELINE_FIELDS))]
     assert registry.recent_changes().isEmpty()
+    assert "change_type" in spark.read.parquet(registry.changes.location().path).columns
 
 
 def test_a_missing_baseline_is_added_after_the_stored_versions(spark, tmp_path):

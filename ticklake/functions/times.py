@@ -44,21 +44,24 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date or date and time, as UTC unless it names an offset; null for other text.
 
-    A plain cast would also accept a bare year or a time of day, and would apply the session's zone.
+    A plain cast would also accept a bare year or a time of day, would apply the session's zone, and knows
+    no offset beyond 18 hours.
     """
-    length = F.length(text)
-    sign = F.substring(text, -_OFFSET_LENGTH, 1)
-    has_offset = (length > _DATE_LENGTH) & sign.isin("+", "-")
-    wall_clock = (
-        F.when(length == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00")))
-        .when(has_offset, F.left(text, length - _OFFSET_LENGTH))
-        .otherwise(F.rtrim(text, F.lit("Z")))
+    suffix = F.substring(text, -_OFFSET_LENGTH, _OFFSET_LENGTH)
+    sign = F.when(suffix.startswith("+"), 1).when(suffix.startswith("-"), -1)
+    hours, minutes = (F.substring(suffix, start, 2).try_cast("long") for start in (2, 5))
+    wall_clock = F.unix_micros(_in_utc(F.left(text, F.length(text) - _OFFSET_LENGTH), "Z"))
+    return (
+        F.when(~text.rlike(_INSTANT), None)
+        .when(text.endswith("Z"), _in_utc(text, ""))
+        .when(F.octet_length(text) == _DATE_LENGTH, _in_utc(text, "T00:00:00Z"))
+        .when(sign.isNull(), _in_utc(text, "Z"))
+        .otherwise(F.timestamp_micros(wall_clock - sign * (hours * HOUR + minutes * MINUTE) * MICROS_PER_SECOND))
     )
-    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
-    offset = F.when(has_offset, (hours * HOUR + minutes * MINUTE) * F.when(sign == "-", -1).otherwise(1))
-    as_if_utc = F.unix_micros(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp"))
-    instant = F.timestamp_micros(as_if_utc - offset.otherwise(0) * MICROS_PER_SECOND)
-    return F.when(text.rlike(_INSTANT), instant)
+
+
+def _in_utc(text: Column, missing_end: str) -> Column:
+    return F.concat(text, F.lit(missing_end)).try_cast("timestamp")
 
 
 def format_instant(time: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The key and the JSON value under which a stored tick goes onto a topic."""
+"""How a tick looks on a topic: its key, its JSON value and its id."""
 
 from collections.abc import Mapping
 
@@ -17,6 +17,8 @@ PRICE_DECIMALS = 2
 KEY_WITHOUT_SYMBOL = "UNKNOWN"
 MALFORMED_PRICE = "not-a-number"
 
+_NUMBERED_EVENT_ID = r"\AEVT-(\d{1,18})\z"
+
 
 def version_labels(version: str) -> dict[str, Column]:
     """The version label and the matching sender."""
@@ -56,6 +58,11 @@ def message_value(fields: Mapping[str, Column]) -> Column:
     return F.to_json(event, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def event_number() -> Column:
+    """The producer's counter in ``event_id``; null if the id has another form."""
+    return F.regexp_extract("event_id", _NUMBERED_EVENT_ID, 1).try_cast("long")
+
+
 def payload_digest() -> Column:
     """The SHA-256 of ``msg_value``, which stands for the payload in a shuffle or in a stream's state."""
     return F.unhex(F.sha2("msg_value", 256))

@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import sum_or_zero
 from ticklake.functions.rules import passes_filter
 from ticklake.functions.times import DAY, HOUR, MINUTE, parse_instant, period_number, seconds_between
+from ticklake.functions.wire import event_number
 from ticklake.operators.decode import FIELDS, parse_payloads, tick_fields, with_typed_fields
 from ticklake.sources.workspace import materialize
 
 SIGNALS = ("rate", "reject", "delay", "shape")
 
-# A set of field names is unusual for a producer if it turns up in less than this share of its minutes.
-UNUSUAL_SHAPE_SHARE = 0.05
+# A set of field names or a magnitude of delay is unusual if it has less than this share of an average minute.
+UNUSUAL_SHARE = 0.05
+# Producers count their ids up, so this many neighbouring ids normally come from one of them.
+IDS_PER_BLOCK = 64
+
+# The counts that the three share signals are about.
+_HITS = {"reject": "rejected", "delay": "unusual_delays", "shape": "unusual_shapes"}
 # The distance between the 10% and the 90% quantile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
 
@@ -22,88 +29,113 @@ def score_minutes(messages: DataFrame, threshold: float = 5.0) -> DataFrame:
     Scores count standard deviations from the producer's norm, and ``reasons`` names those beyond
     ``threshold``. Norms come from quantiles and from means in which each minute has one vote, so the
     incidents themselves hardly move them. Silent minutes within a producer's day are scored too.
-    Messages that name no producer are judged together under a null one.
     """
-    minutes = _with_silent_minutes(_minute_profiles(messages))
-    producer = ["producer_id"]
-    hour_of_day = F.floor(F.pmod("minute", F.lit(DAY // MINUTE)) / (HOUR // MINUTE))
-    scored = minutes.withColumns(
-        {
-            # Twice the root of a count has a deviation of 1 if messages arrive at random.
-            "rate_score": _level_score(2 * F.sqrt("messages"), [*producer, hour_of_day], min_deviation=1.0),
-            "reject_score": _share_score(F.col("rejected"), producer),
-            "delay_score": _level_score(F.col("delay_seconds"), producer, min_deviation=1.0),
-            "shape_score": _share_score(F.col("unusual_shapes"), producer),
-        }
-    )
+    minutes = _with_silent_minutes(_minute_profiles(_with_likely_producers(_cells(messages))))
+    same_hour_of_day = ["producer_id", F.pmod(_period(HOUR), F.lit(DAY // HOUR))]
+    # Twice the root of a count has a deviation of 1 if messages arrive at random.
+    scored = _standardised(minutes, same_hour_of_day, {"rate_score": 2 * F.sqrt("messages")})
+    residuals = {f"{signal}_score": _share_residual(hits, f"usual_{hits}") for signal, hits in _HITS.items()}
+    usual_shares = {f"usual_{hits}": _usual_share(hits) for hits in _HITS.values()}
+    scored = _standardised(scored.withColumns(usual_shares), ["producer_id"], residuals)
     reasons = F.concat_ws(",", *[F.when(F.abs(f"{signal}_score") > threshold, signal) for signal in SIGNALS])
     return scored.select(
         "producer_id",
         F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_start"),
         "messages",
-        "rejected",
-        "delay_seconds",
-        "unusual_shapes",
+        *_HITS.values(),
         *[f"{signal}_score" for signal in SIGNALS],
         (reasons != "").alias("anomalous"),
         reasons.alias("reasons"),
     )
 
 
-def _minute_profiles(messages: DataFrame) -> DataFrame:
-    """Counts per producer and minute. The delay is the minute's lowest, which stragglers do not raise."""
-    typed = with_typed_fields(
-        parse_payloads(messages), tick_fields("producer_id", "symbol", "price", "event_timestamp")
-    )
-    shape = F.xxhash64(F.sort_array(F.map_keys(FIELDS))).alias("shape")
-    cells = typed.groupBy("producer_id", period_number("kafka_timestamp", MINUTE).alias("minute"), shape).agg(
-        F.count("*").alias("messages"),
-        F.count_if(~passes_filter()).alias("rejected"),
-        F.min(seconds_between(parse_instant(F.col("event_timestamp")), "kafka_timestamp")).alias("delay"),
-    )
-    cells = materialize(cells).withColumn("producer", F.struct("producer_id"))
-    active = cells.groupBy("producer").agg(F.count_distinct("minute").alias("active_minutes"))
-    shape_minutes = F.count("*").over(Window.partitionBy("producer", "shape"))
-    judged = cells.join(active, "producer").withColumn(
-        "unusual", shape_minutes < F.col("active_minutes") * UNUSUAL_SHAPE_SHARE
-    )
-    return judged.groupBy("producer_id", "minute").agg(
-        F.sum("messages").alias("messages"),
-        F.sum("rejected").alias("rejected"),
-        F.min("delay").alias("delay_seconds"),
-        F.sum(F.when(F.col("unusual"), F.col("messages")).otherwise(0)).alias("unusual_shapes"),
+def _period(seconds: int) -> Column:
+    """The number of the hour or day that holds ``minute``."""
+    return F.floor(F.col("minute") / (seconds // MINUTE))
+
+
+def _cells(messages: DataFrame) -> DataFrame:
+    """Count the messages by all that the model tells apart. This is the only pass over them."""
+    fields = tick_fields("producer_id", "event_id", "symbol", "price", "event_timestamp")
+    delay = seconds_between(parse_instant(F.col("event_timestamp")), "kafka_timestamp")
+    timed = with_typed_fields(parse_payloads(messages), fields).withColumn("seconds", delay)
+    cells = timed.groupBy(
+        "producer_id",
+        F.floor(event_number() / IDS_PER_BLOCK).alias("block"),
+        period_number("kafka_timestamp", MINUTE).alias("minute"),
+        F.xxhash64(F.sort_array(F.map_keys(FIELDS))).alias("shape"),
+        (F.signum("seconds") * F.log10(F.abs("seconds") + 1)).cast("int").alias("delay"),
     )
+    return materialize(cells.agg(F.count("*").alias("messages"), F.count_if(~passes_filter()).alias("rejected")))
+
+
+def _with_likely_producers(cells: DataFrame) -> DataFrame:
+    """Malformed messages often name no producer. Give them to the only one that used such ids that hour.
+
+    Those that fit none, or several, are judged together under a null producer.
+    """
+    dated, producer = cells.withColumn("hour", _period(HOUR)), F.col("producer_id")
+    only_producer = F.when(F.min(producer) == F.max(producer), F.min(producer))
+    owners = dated.groupBy("hour", "block").agg(only_producer.alias("producer_id"))
+    unnamed = dated.where(producer.isNull()).drop("producer_id").join(owners, ["hour", "block"], "left")
+    merged = dated.where(producer.isNotNull()).unionByName(unnamed).groupBy(producer, "minute", "shape", "delay")
+    return merged.agg(F.sum("messages").alias("messages"), F.sum("rejected").alias("rejected"))
+
+
+def _minute_profiles(cells: DataFrame) -> DataFrame:
+    """Per producer and minute, its messages and those of them that were rejected or unusual."""
+    messages = F.col("messages")
+
+    def summed_over(value: Column | str, *group: str) -> Column:
+        return F.sum(value).over(Window.partitionBy("producer_id", *group))
+
+    voted = cells.withColumn("votes", messages / summed_over(messages, "minute"))
+    unusual = {
+        _HITS[trait]: F.when(summed_over("votes", trait) < summed_over("votes") * UNUSUAL_SHARE, messages)
+        for trait in ("delay", "shape")
+    }
+    counts = [sum_or_zero(name).alias(name) for name in ("messages", *_HITS.values())]
+    return voted.withColumns(unusual).groupBy("producer_id", "minute").agg(*counts)
 
 
 def _with_silent_minutes(minutes: DataFrame) -> DataFrame:
     """Add a row of zeros for each minute without messages between a producer's first and last of a day."""
-    same_day = Window.partitionBy("producer_id", F.floor(F.col("minute") / (DAY // MINUTE))).orderBy("minute")
+    same_day = Window.partitionBy("producer_id", _period(DAY)).orderBy("minute")
     spans = minutes.withColumn("until", F.coalesce(F.lead("minute").over(same_day) - 1, "minute"))
     active = F.col("filled") == F.col("minute")
-    counts = ("messages", "rejected", "unusual_shapes")
     return spans.withColumn("filled", F.explode(F.sequence("minute", "until"))).select(
         "producer_id",
         F.col("filled").alias("minute"),
-        F.when(active, F.col("delay_seconds")).alias("delay_seconds"),
-        *[F.when(active, F.col(name)).otherwise(0).alias(name) for name in counts],
+        *[F.when(active, F.col(name)).otherwise(0).alias(name) for name in ("messages", *_HITS.values())],
     )
 
 
-def _level_score(value: Column, peers: list[Column | str], min_deviation: float) -> Column:
-    """The distance from the peers' median, in a deviation that is estimated from their deciles."""
-    quantiles = F.percentile(value, [0.1, 0.5, 0.9]).over(Window.partitionBy(*peers))
-    deviation = F.greatest((quantiles[2] - quantiles[0]) / _DECILE_RANGE, F.lit(min_deviation))
-    return F.coalesce((value - quantiles[1]) / deviation, F.lit(0.0))
+def _standardised(rows: DataFrame, peers: list[Column | str], values: dict[str, Column]) -> DataFrame:
+    """Add each value's distance from its peers' median, in the deviation that their deciles suggest or else in 1."""
+    quantiles, scores = {}, {}
+    for name in values:
+        quantiles[f"{name}_quantiles"] = F.percentile(name, [0.1, 0.5, 0.9]).over(Window.partitionBy(*peers))
+        low, median, high = (F.col(f"{name}_quantiles")[place] for place in range(3))
+        deviation = F.greatest((high - low) / _DECILE_RANGE, F.lit(1.0))
+        scores[name] = F.coalesce((F.col(name) - median) / deviation, F.lit(0.0))
+    return rows.withColumns(values).withColumns(quantiles).withColumns(scores).drop(*quantiles)
+
+
+def _usual_share(hits: str) -> Column:
+    """The producer's mean share of hits per minute, kept off 0 and 1."""
+    share, of_producer = F.try_divide(hits, "messages"), Window.partitionBy("producer_id")
+    return (F.sum(share).over(of_producer) + 0.5) / (F.count(share).over(of_producer) + 1)
 
 
-def _share_score(hits: Column, peers: list[str]) -> Column:
-    """How unlikely so many hits are at the peers' usual share: the root of the binomial deviance.
+def _share_residual(hits: str, usual_share: str) -> Column:
+    """How unlikely so many hits are at the usual share: the signed root of the binomial deviance.
 
     Unlike a plain z-score, this does not raise an alarm for one hit in a minute of one message.
     """
-    messages, of_peers = F.col("messages"), Window.partitionBy(*peers)
-    share = F.try_divide(hits, messages)
-    usual = (F.sum(share).over(of_peers) + 0.5) / (F.count(share).over(of_peers) + 1)
-    misses = F.when(hits < messages, (messages - hits) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
-    deviance = 2 * (hits * F.log(share / usual) + misses)
-    return F.when(share > usual, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
+    share, usual = F.try_divide(hits, "messages"), F.col(usual_share)
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    deviance = 2 * F.col("messages") * (surprise(share, usual) + surprise(1 - share, 1 - usual))
+    return F.signum(share - usual) * F.sqrt(F.greatest(deviance, F.lit(0.0)))

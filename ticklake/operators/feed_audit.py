@@ -17,6 +17,7 @@ from ticklake.functions.times import (
     seconds_between,
     utc_date,
 )
+from ticklake.functions.wire import event_number
 from ticklake.operators.drift import NEW_FIELD, REMOVED_FIELD
 from ticklake.operators.ordered import BEFORE, collapse_runs, highest, lowest, previous, scan, total
 from ticklake.operators.ranking import first_per_group
@@ -25,8 +26,6 @@ from ticklake.sources.workspace import materialize
 
 LATENESS_LIMITS = {"out_of_order": 0, "over_10s": 10, "over_1m": MINUTE, "over_10m": 10 * MINUTE, "over_1h": HOUR}
 
-_NUMBERED_EVENT_ID = r"\AEVT-(\d{1,18})\z"
-
 
 def quality_profile(silver: DataFrame) -> DataFrame:
     """Per day and exchange, count the faults that the silver filter does not look for."""
@@ -49,7 +48,7 @@ def producer_runs(bronze: DataFrame) -> DataFrame:
     numbered = bronze.select(
         "producer_id",
         parse_instant(F.col("event_timestamp")).alias("instant"),
-        F.regexp_extract("event_id", _NUMBERED_EVENT_ID, 1).try_cast("long").alias("number"),
+        event_number().alias("number"),
     )
     instant, number = F.col("instant"), F.col("number")
     runs = collapse_runs(

@@ -17,11 +17,12 @@ SLICE = "slice_no"
 
 SLICE_ROWS_SETTING = "spark.ticklake.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
-# An input of up to this many rows stays whole: one task sorts it sooner than Spark plans a second pass.
+# The groups of an input with up to this many rows stay whole, as sorting them costs less than a second pass.
 UNSLICED_ROWS_SETTING = "spark.ticklake.unslicedRows"
 DEFAULT_UNSLICED_ROWS = 8 * DEFAULT_SLICE_ROWS
 # Bounds the list of cuts that every task receives, to a few megabytes. Beyond it slices grow instead.
 MAX_SLICES = 131_072
+_MIN_ROWS_PER_CORE = 4_096
 _SAMPLES_PER_SLICE = 8
 _SLICES_PER_TASK = 16
 
@@ -33,11 +34,11 @@ class Slicing:
     them share a slice. A row's slice depends on its values alone, so a retried task repeats it.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], even_if_small: bool = False):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by = by
         group = [F.xxhash64(*by)] if by else []
         self._position = F.array(*group, *[_as_long(rows, name) for name in order])
-        self.cuts = _sample_cuts(rows.select(self._position), even_if_small)
+        self.cuts = _sample_cuts(rows.select(self._position), even_if_small=not by)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts at or below each row, which never falls along a group's order.
@@ -68,9 +69,11 @@ def _as_long(rows: DataFrame, name: str) -> Column:
 
 def _sample_cuts(positions: DataFrame, even_if_small: bool) -> list[list[int]]:
     """Ascending positions with about equally many rows between them; none for a small input."""
-    settings, row_count = positions.sparkSession.conf, positions.count()
-    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // MAX_SLICES)
-    unsliced_rows = 0 if even_if_small else int(settings.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
+    spark, row_count = positions.sparkSession, positions.count()
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = min(slice_rows, max(_MIN_ROWS_PER_CORE, row_count // spark.sparkContext.defaultParallelism))
+    slice_rows = max(slice_rows, row_count // MAX_SLICES)
+    unsliced_rows = 0 if even_if_small else int(spark.conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
     if row_count <= max(slice_rows, unsliced_rows):
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -44,7 +44,7 @@ class SchemaRegistry:
     def open(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
         """Create the tables where they are missing, and add the baseline unless some row is labelled v1."""
         registry = cls(spark, path)
-        registry.changes.folder.create()
+        registry.changes.create()
         state = registry._state()
         if not state.has_baseline:
             names, now = name_array(BASELINE_FIELDS), F.current_timestamp()

@@ -131,6 +131,13 @@ class Table:
         stored = self.spark.read.parquet(*self._load_paths(), mergeSchema=True, recursiveFileLookup=True)
         return self.with_columns(stored.schema)
 
+    def create(self) -> None:
+        """Unless the table has been written, store a file without rows, from which other tools learn its columns."""
+        if not self.loads():
+            staged = self.folder.scratch("_staged")
+            staged.write_parquet(no_rows(self.spark, self.schema), self.partition_by)
+            staged.publish_as(self.location() / f"{LOAD}=base")
+
     def append(self, rows: DataFrame, load: int | None = None) -> str:
         """Add rows, unless their ``load`` is there already, and return its name. No rows leave no trace."""
         name = f"added{len(self.loads())}" if load is None else str(load)

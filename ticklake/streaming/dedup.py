@@ -18,6 +18,7 @@ from ticklake.streaming.job import StreamJob
 # An id alone recurs after a producer restart; with the producer and its time it names one tick.
 _IDENTITY = ("producer_id", "event_id", "event_timestamp")
 _VALUES = ("symbol", "price", "volume")
+_SALTS = 65_536
 
 # Both jobs remember far more than a heap holds.
 _STATE_ON_DISK = {
@@ -99,7 +100,9 @@ class RetryFilter(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         marked = stream.withColumn("digest", payload_digest()).withWatermark("kafka_timestamp", self.horizon)
-        return marked.dropDuplicatesWithinWatermark(["msg_key", "digest"])
+        # Streams are not deduplicated before their shuffle, so a salted pass thins out a flood of copies first.
+        content, salted = ["msg_key", "digest"], marked.withColumn("salt", F.xxhash64(*MESSAGE_KEY) % _SALTS)
+        return salted.dropDuplicatesWithinWatermark([*content, "salt"]).dropDuplicatesWithinWatermark(content)
 
     def process(self, batch: DataFrame, load: int) -> None:
         if self.destination.table.has_load(load):
