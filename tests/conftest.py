@@ -21,7 +21,8 @@ def spark():
             "spark.driver.memory": "2g",
             # Thousands of tiny queries run sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            # Lets all streams share generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # An awkward zone, so that any result that depends on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Small slices, so that the datasets are cut like large ones.

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch of the ingest uses more than the default 100 generated classes, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down the building of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -91,8 +91,8 @@ class PriceJumpAlerts(StreamJob):
 def _advance(remembered: DataFrame, batch: DataFrame) -> DataFrame:
     """Each symbol's ``last`` tick after the batch, and whether its ``earliest`` new one precedes the old last."""
     tick = F.struct(*_TICK)
-    both = remembered.select("symbol", tick.alias("old")).unionByName(
-        batch.select("symbol", tick.alias("new")), allowMissingColumns=True
+    both = batch.select("symbol", tick.alias("new")).unionByName(
+        remembered.select("symbol", tick.alias("old")), allowMissingColumns=True
     )
     return both.groupBy("symbol").agg(
         F.max(F.coalesce("old", "new")).alias("last"),

@@ -39,9 +39,6 @@ class Ingest(StreamJob):
     ``drift`` also registers new payload fields as they appear.
     """
 
-    # A micro-batch is cached for seconds, which does not repay compressing it.
-    settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-
     def __init__(
         self,
         lake: Lake,
@@ -79,6 +76,7 @@ class Ingest(StreamJob):
         if self.drift:
             writes.append(partial(self.drift.process, payload_shapes(batch), load))
         if len(writes) == 1 and "silver" not in self.layers:
+            # Read once, the batch needs no cache.
             writes[0]()
             return
         with cached(batch):

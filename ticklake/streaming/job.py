@@ -16,6 +16,11 @@ DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: process what the source holds now, then stop.
 AVAILABLE_NOW = "available-now"
 
+# Rows are cached for one micro-batch, which repays neither compressing them nor keeping empty partitions.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 # A query copies the session's settings as it starts, so jobs with settings of their own start one at a time.
 _STARTING = Lock()
 
@@ -53,7 +58,7 @@ class StreamJob(ABC):
             )
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        with _STARTING, temporary_settings(spark, self.settings):
+        with _STARTING, temporary_settings(spark, {**_CACHE_SETTINGS, **self.settings}):
             return writer.trigger(**timing).option("checkpointLocation", str(checkpoint)).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:

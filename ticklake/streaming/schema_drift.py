@@ -123,7 +123,7 @@ def _merge_sightings(known: DataFrame, shapes: DataFrame) -> DataFrame:
         .agg(F.min("earliest").alias("earliest"), F.sum("sightings").alias("sightings"))
     )
     moved = F.col("present").isNull() | F.coalesce(F.col("earliest") < F.col("first"), F.lit(False))
-    return known.join(sightings, "field_name", "full").select(
+    return sightings.join(known, "field_name", "full").select(
         "field_name",
         moved.alias("moved"),
         F.when(moved, F.col("earliest")).otherwise(F.col("first")).alias("first"),
