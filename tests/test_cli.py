@@ -1,5 +1,7 @@
 """The commands, from publishing to monitoring."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import deliver, event, message
@@ -25,6 +27,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
+
+
 def test_a_result_can_be_shown_or_saved(spark, run, odd_dir, tmp_path):
     assert "null or invalid symbol/price" in run("run", "recent_rejects", odd_dir)
     run("run", "recent_rejects", odd_dir, "--save", tmp_path / "result")

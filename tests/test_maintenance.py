@@ -8,6 +8,7 @@ from tests.compare import assert_rows, tuples
 from ticklake import maintenance
 from ticklake.functions.rules import passes_filter
 from ticklake.operators.evolution import propose_columns
+from ticklake.operators.refine import GATES
 from ticklake.plans.maintenance.jobs import migrate_v1_to_v2
 from ticklake.schemas import BRONZE, as_schema
 from ticklake.sources.datasets import read_dataset
@@ -94,6 +95,14 @@ def test_quoted_prices_are_recovered_once(filled_lake, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_message_that_also_broke_the_contract_stays_dead(spark, tmp_path, lake):
+    payloads = [event(1, price="41"), event(2, price="42", volume="many")]
+    deliver(tmp_path, "raw_events", [message(payload, offset) for offset, payload in enumerate(payloads)])
+    Ingest(lake, gate=GATES["both"]).catch_up(raw_topic(spark, str(tmp_path)).stream(), str(tmp_path / "checkpoint"))
+    letters = maintenance.reprocess_dead_letters(lake)
+    assert tuples(letters, "kafka_offset", "status") == [(0, "recovered"), (1, "dead")]
+
+
 def test_an_interrupted_recovery_is_finished_by_the_next_run(filled_lake, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(filled_lake.dead_letters, "replace", lambda _: 1 / 0)

@@ -17,6 +17,10 @@ from ticklake.functions.numbers import is_finite, is_positive
 FILTER_REASON = "null or invalid symbol/price"
 CONTRACT_REASON = "contract violation"
 
+# The silver filter's error messages.
+NULL_SYMBOL = "Field 'symbol' must not be null"
+UNUSABLE_PRICE = "Field 'price' must be a number above 0"
+
 # The contract's error messages.
 MISSING_FIELD = "Missing required field: '{}'"
 NOT_NUMERIC = "Field '{}' must be numeric"
@@ -37,8 +41,8 @@ def filter_errors(allow_non_finite: bool = False) -> Column:
     """One message for each rule of the silver filter that a typed tick breaks."""
     return F.array_compact(
         F.array(
-            F.when(F.col("symbol").isNull(), "Field 'symbol' must not be null"),
-            F.when(~_has_usable_price(allow_non_finite), "Field 'price' must be a number above 0"),
+            F.when(F.col("symbol").isNull(), NULL_SYMBOL),
+            F.when(~_has_usable_price(allow_non_finite), UNUSABLE_PRICE),
         )
     )
 

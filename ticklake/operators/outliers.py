@@ -1,7 +1,7 @@
 """Sigma clipping: remove the prices far from their day's mean, again and again until none is left.
 
 What remains of a symbol's day is always a price interval. The work therefore only finds the nested
-intervals, one per round, and the ticks are labelled afterwards with a single join.
+intervals, one per pass, and the ticks are labelled afterwards with a single join.
 """
 
 from collections.abc import Iterator
@@ -57,7 +57,7 @@ def clip_prices(
 
 
 def _clip_histogram(day: pa.Table, deviations: float) -> pa.Table:
-    """The interval before the first round and after each one, from a day's tick count per price."""
+    """The interval before the first pass and after each one, from a day's tick count per price."""
     day = day.sort_by("price")
     prices, ticks, intervals = day["price"].to_numpy(), day["ticks"].to_numpy(), []
     while True:
@@ -73,7 +73,7 @@ def _clip_histogram(day: pa.Table, deviations: float) -> pa.Table:
 
 
 def _clip_distributed(prices: DataFrame, deviations: float) -> Iterator[DataFrame]:
-    """The same intervals with one aggregate per round, over the days that still had an outlier."""
+    """The same intervals with one aggregate per pass, over the days that still had an outlier."""
     price, mean, low, high = map(F.col, ["price", "mean_price", "low_price", "high_price"])
     remaining = prices
     for rounds in count():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import tokens
 from ticklake.functions.numbers import is_positive
+from ticklake.functions.rules import UNUSABLE_PRICE
 from ticklake.operators.decode import FIELDS, parse_payloads
 from ticklake.operators.evolution import union_evolved
 from ticklake.operators.ranking import first_per_group
@@ -45,7 +46,7 @@ def triage(dead_letters: DataFrame, silver: DataFrame) -> DataFrame:
     """
     token = tokens.field(F.col(FIELDS), "price")
     price = tokens.decimal_value(token)
-    recoverable = F.col("symbol").isNotNull() & tokens.is_string(token) & is_positive(price)
+    recoverable = (F.col("errors") == F.lit([UNUSABLE_PRICE])) & tokens.is_string(token) & is_positive(price)
     parsed = parse_payloads(dead_letters, ["price"]).withColumn("quoted_price", F.when(recoverable, price))
     letters = materialize(parsed.drop(FIELDS))
 

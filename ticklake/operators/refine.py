@@ -13,6 +13,7 @@ from ticklake.operators.decode import FIELDS, decode
 from ticklake.operators.ranking import first_per_group
 from ticklake.schemas import ARRIVAL, STORED_ARRIVAL
 
+# The lineage tag that bronze rows get by default.
 JOB_TAG = "spark-streaming-v1"
 
 # Producers restart their ids, so an id only marks a duplicate within one batch.

@@ -50,7 +50,7 @@ class Folder:
         """The names in the folder that start with ``prefix``, without it; none if the folder is missing."""
         if not self.exists():
             return []
-        # Joined in the JVM, because fetching entry by entry costs several round trips for each.
+        # Joined in the JVM, because fetching entry by entry costs several calls for each.
         entries = self._system.listStatus(self._location)
         paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")

@@ -6,6 +6,8 @@ from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, MESSAGE_KEY, SIL
 from ticklake.sources.table import CorrectableTable, Table
 
 LAYERS = ("bronze", "silver", "dead_letters")
+
+# The partition columns of the layers. Dead letters have none.
 BRONZE_PARTITIONS = ("exchange", "schema_version")
 SILVER_PARTITIONS = ("symbol",)
 

@@ -12,6 +12,7 @@ from ticklake.schemas import MESSAGE
 from ticklake.sources.datasets import dataset_path, stream_parquet
 from ticklake.sources.table import Table
 
+# How many partitions a topic has unless it is told otherwise.
 DEFAULT_PARTITIONS = 3
 
 # A consumer starts at the newest messages and passes over offsets that the broker has lost.

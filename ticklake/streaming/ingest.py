@@ -36,7 +36,7 @@ class Ingest(StreamJob):
 
     Silver keeps the first arrival per 10-second batch and event id even if a batch spans several
     triggers, or if the first arrival is delivered last. Row counts are recorded if all layers are.
-    ``drift`` also registers new payload fields as they appear.
+    ``drift`` also registers new payload fields as they appear, which takes a second parse.
     """
 
     def __init__(
