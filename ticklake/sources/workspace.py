@@ -1,12 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.sources.files import Folder
+from ticklake.sources.files import Folder, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,8 +36,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = shared_folder(rows.sparkSession).scratch("intermediate")
     folder.discard_on_exit()
+    return _store(folder, rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for streams that never end: its tables go when the ``with`` block does.
+
+    They are read back in ``spark``, whichever session the rows came from.
+    """
+    folder = shared_folder(spark).scratch("intermediate")
+    try:
+        yield lambda rows: _store(folder.scratch("rows"), rows)
+    finally:
+        folder.discard()
+
+
+def _store(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     folder.write_parquet(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

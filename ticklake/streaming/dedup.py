@@ -13,22 +13,13 @@ from ticklake.schemas import ARRIVAL, COORDINATES, MESSAGE_KEY, record
 from ticklake.sources.table import CorrectableTable, LoadRanges, Table
 from ticklake.sources.topics import FileTopic
 from ticklake.sources.workspace import cached
-from ticklake.streaming.job import StreamJob
+from ticklake.streaming.job import STATE_ON_DISK, StreamJob
 
 # An id alone recurs after a producer restart; with the producer and its time it names one tick.
 _IDENTITY = ("producer_id", "event_id", "event_timestamp")
 _VALUES = ("symbol", "price", "volume")
 _SALTS = 65_536
 
-# Both jobs remember far more than a heap holds.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class TickDeduplication(StreamJob):
     """Keeps the first arrival of every valid tick. A message without an id is a tick of its own.
@@ -38,7 +29,7 @@ class TickDeduplication(StreamJob):
     """
 
     output_mode = "update"
-    settings = _STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(COORDINATES, tick_fields(*_IDENTITY, *_VALUES), batch_id=LongType())
@@ -88,7 +79,7 @@ class RetryFilter(StreamJob):
     bounded. One that is delivered more than a ``horizon`` behind the newest is dropped as late.
     """
 
-    settings = _STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(self, destination: FileTopic, horizon: str = "7 days"):
         self.destination = destination

@@ -16,6 +16,17 @@ DEFAULT_TRIGGER = "10 seconds"
 # In place of an interval: process what the source holds now, then stop.
 AVAILABLE_NOW = "available-now"
 
+# For jobs that remember far more than a heap holds. An executor's stores share one budget of native memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 # Rows are cached for one micro-batch, which repays neither compressing them nor keeping empty partitions.
 _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
