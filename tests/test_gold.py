@@ -62,13 +62,12 @@ def test_clipping_equals_a_loop_over_each_day(spark, data_dir, tmp_path):
     assert_rows(quarantine.select("tick_id", "price", "removed_in_round"), removed)
 
 
-def test_days_with_too_many_prices_for_one_task_are_clipped_alike(spark, odd_dir):
-    trades = read_dataset(spark, odd_dir, "tick_history").where(is_trade())
-    summary, quarantine = outliers.clip_prices(trades, max_prices_in_task=5)
-    summaries, removed = clipped_by_python(odd_dir)
-    assert max(passes for *_, passes in removed) > 1
-    assert_rows(summary, summaries)
-    assert_rows(quarantine.select("tick_id", "price", "removed_in_round"), removed)
+def test_huge_prices_do_not_blur_the_passes_after_them(spark):
+    prices = [10.0, 10.01] * 100 + [10.1, 1e17, 1e17, 3e17]
+    trades = frame(spark, "tick_history", [tick(n, price=price) for n, price in enumerate(prices)])
+    summary, removed = outliers.clip_prices(trades)
+    assert_rows(summary.drop("symbol", "trade_date"), [(204, 4, 2, 10.005, 10.0, 10.01)])
+    assert tuples(removed, "tick_id", "removed_in_round") == [(200, 2), (201, 1), (202, 1), (203, 1)]
 
 
 def test_best_quotes_with_more_exchanges_than_lanes(spark, odd_dir):

@@ -69,9 +69,7 @@ def test_runs_are_joined_across_slices(rows, groups):
     assert_rows(ordered.collapse_runs(rows, ["key"], ["place"], "value", breaks, **measures), expected)
 
 
-@pytest.mark.parametrize("max_versions", [2, 256], ids=["ordered pass", "interval join"])
-def test_as_of_join_takes_the_version_in_force(spark, tiny_slices, monkeypatch, max_versions):
-    monkeypatch.setattr(as_of, "MAX_VERSIONS_TO_COMPARE", max_versions)
+def test_as_of_join_takes_the_version_in_force(spark, tiny_slices):
     versions = [("a", 10, "first"), ("a", 20, None), ("a", 30, "third"), ("a", None, "never"), (None, 0, "never")]
     expected = [("a", 9, None), ("a", 10, "first"), ("a", 10, "first"), ("a", 25, None), ("a", 99, "third")]
     expected += [("a", None, None), ("b", 15, None), (None, 15, None)]

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ticklake.operators.slices import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 from ticklake.plans.catalog import all_jobs
+from ticklake.session import temporary_settings
 
 # These need a recurrence or matrix arithmetic and run it on Arrow batches.
 WITH_PYTHON_STAGES = {"gold_exponential_average", "gold_return_correlation"}
@@ -35,10 +37,14 @@ WITH_ORDERED_ROWS = [
 ]
 
 
-@pytest.fixture
-def plan(spark, sample_dir, capsys):
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def plan(request, spark, data_root, capsys):
+    """A job's plan on a small input with small slices, and on a larger one with the default settings."""
+    settings = {SLICE_ROWS_SETTING: str(DEFAULT_SLICE_ROWS)} if request.param == "sf0.1" else {}
+
     def explain(name, mode="simple"):
-        all_jobs()[name](spark, sample_dir).explain(mode)
+        with temporary_settings(spark, settings):
+            all_jobs()[name](spark, str(data_root / request.param)).explain(mode)
         text = capsys.readouterr().out
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", text)
         assert name in WITH_PYTHON_STAGES or not re.search("InArrow|InPandas", text)

@@ -2,15 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.operators.ordered import Fold, latest, scan
 from ticklake.sources.workspace import materialize
 
-# Up to this many versions of one key, a row may be compared with each of them.
-MAX_VERSIONS_TO_COMPARE = 256
-
 
 def fold_as_of(
     rows: DataFrame, history: DataFrame, by: Sequence[str], on: str, tie_break: str | None, **folds: Fold
@@ -39,16 +36,10 @@ def fold_as_of(
 def as_of_join(rows: DataFrame, versions: DataFrame, by: Sequence[str], on: str) -> DataFrame:
     """Add the other columns of the latest version whose ``on`` is at or before the row's; else nulls.
 
-    ``versions`` holds at most one row per key and position. While every key has few of them, they are
-    joined as validity intervals. These are stored first, so that Spark can broadcast them if they are small
-    and split a hot key if not. Longer histories take one ordered pass instead.
+    ``versions`` holds at most one row per key and position. Only distinct keys and positions take part in the
+    ordered pass. Its answers are stored, so that Spark can split a hot one when it joins them to the rows.
     """
-    versions = versions.dropna(subset=[*by, on])
     values = [name for name in versions.columns if name not in (*by, on)]
-    if not versions.groupBy(*by).count().where(F.col("count") > MAX_VERSIONS_TO_COMPARE).isEmpty():
-        found = fold_as_of(rows, materialize(versions), by, on, None, _version=latest(F.struct(*values)))
-        return rows.join(materialize(found), [*by, on], "left").select(*rows.columns, "_version.*")
-    intervals = materialize(versions.withColumn("_until", F.lead(on).over(Window.partitionBy(*by).orderBy(on))))
-    same_key = [rows[name] == intervals[name] for name in by]
-    in_force = (rows[on] >= intervals[on]) & (F.col("_until").isNull() | (rows[on] < F.col("_until")))
-    return rows.join(intervals, [*same_key, in_force], "left").select(rows["*"], *values)
+    questions = materialize(rows.select(*by, on).distinct())
+    found = fold_as_of(questions, materialize(versions), by, on, None, _version=latest(F.struct(*values)))
+    return rows.join(materialize(found), [*by, on], "left").select(*rows.columns, "_version.*")

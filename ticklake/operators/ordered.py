@@ -98,12 +98,6 @@ def _scan_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], folds
     slicing = Slicing(rows, by, order)
     inputs = slicing.apply(rows).withColumns({name: fold.value for name, fold in folds.items()})
     across, within = Window.partitionBy(*by), Window.partitionBy(*by, SLICE)
-
-    def running(*first: Column) -> dict[str, Column]:
-        return {name: fold.over(name, within.orderBy(*first, *fold.along(order))) for name, fold in folds.items()}
-
-    if not slicing.cuts:
-        return inputs.withColumns(running())
     summaries = inputs.groupBy(*by, SLICE).agg(*_aggregates(folds, order))
     carried = summaries.withColumns(
         {
@@ -111,7 +105,10 @@ def _scan_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], folds
             for name, fold in folds.items()
         }
     )
-    return _behind(carried, inputs).withColumns(running(F.desc(_CARRIED))).where(~F.col(_CARRIED)).drop(_CARRIED)
+    running = {
+        name: fold.over(name, within.orderBy(F.desc(_CARRIED), *fold.along(order))) for name, fold in folds.items()
+    }
+    return _behind(carried, inputs).withColumns(running).where(~F.col(_CARRIED)).drop(_CARRIED)
 
 
 def _aggregates(folds: dict[str, Fold], order: Sequence[str]) -> list[Column]:
@@ -132,8 +129,6 @@ def trailing_mean(
     slicing = Slicing(rows, by, order)
     sliced, within = slicing.apply(rows), Window.partitionBy(*by, SLICE)
     mean = F.avg(value).over(within.orderBy(*order).rowsBetween(1 - length, 0))
-    if not slicing.cuts:
-        return sliced.withColumn(name, mean).drop(SLICE)
     tails = (
         sliced.withColumn("_from_end", F.row_number().over(within.orderBy(*map(F.desc, order))))
         .where(F.col("_from_end") <= length)

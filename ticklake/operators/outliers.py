@@ -8,38 +8,19 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.times import utc_date
 from ticklake.sources.workspace import materialize
 
-# A day with up to this many different prices is clipped inside one task, a wider one by Spark aggregates.
-MAX_PRICES_IN_TASK = 500_000
-
 _DAY = ["symbol", "trade_date"]
-_INTERVALS = (
-    "symbol string, trade_date date, rounds int, ticks bigint, mean_price double, low_price double, "
-    "high_price double"
-)
 
 
-def clip_prices(
-    trades: DataFrame, deviations: float = 3.5, max_prices_in_task: int = MAX_PRICES_IN_TASK
-) -> tuple[DataFrame, DataFrame]:
+def clip_prices(trades: DataFrame, deviations: float = 3.5) -> tuple[DataFrame, DataFrame]:
     """A summary of what remains of each symbol's day, and the removed ticks with ``removed_in_round``."""
     trades = trades.withColumn("trade_date", utc_date("event_ts"))
-    histogram = materialize(trades.groupBy(*_DAY, "price").agg(F.count("*").alias("ticks")))
-    wide_days = materialize(histogram.groupBy(*_DAY).count().where(F.col("count") > max_prices_in_task))
-    narrow = histogram.join(wide_days, _DAY, "left_anti").groupBy(*_DAY)
-    intervals = [narrow.applyInArrow(lambda day: _clip_histogram(day, deviations), _INTERVALS)]
-    if not wide_days.isEmpty():
-        wide = trades.join(wide_days, _DAY, "left_semi").select(*_DAY, "price")
-        intervals.extend(_clip_distributed(materialize(wide), deviations))
-
-    days = reduce(DataFrame.unionByName, intervals).groupBy(*_DAY)
+    days = reduce(DataFrame.unionByName, _intervals(_histogram(trades), deviations)).groupBy(*_DAY)
     summary = days.agg(
         F.max("ticks").alias("ticks"),
         (F.max("ticks") - F.min("ticks")).alias("removed"),
@@ -56,34 +37,25 @@ def clip_prices(
     return summary.drop("intervals"), removed.select(*trades.columns, F.size(survived).alias("removed_in_round"))
 
 
-def _clip_histogram(day: pa.Table, deviations: float) -> pa.Table:
-    """The interval before the first pass and after each one, from a day's tick count per price."""
-    day = day.sort_by("price")
-    prices, ticks, intervals = day["price"].to_numpy(), day["ticks"].to_numpy(), []
-    while True:
-        mean = np.average(prices, weights=ticks)
-        intervals.append((np.int32(len(intervals)), ticks.sum(), mean, prices[0], prices[-1]))
-        outlying = np.abs(prices - mean) > deviations * np.sqrt(np.average((prices - mean) ** 2, weights=ticks))
-        if len(prices) == 1 or not outlying.any():
-            break
-        prices, ticks = prices[~outlying], ticks[~outlying]
-    key = [day[name][: len(intervals)] for name in _DAY]
-    names = [*_DAY, "rounds", "ticks", "mean_price", "low_price", "high_price"]
-    return pa.table([*key, *map(np.array, zip(*intervals))], names=names)
+def _histogram(trades: DataFrame) -> DataFrame:
+    """Each day's ``weight`` of every price, and a ``pivot`` near its median, about which sums of squares stay exact."""
+    pivots = trades.groupBy(*_DAY).agg(F.percentile_approx("price", 0.5, 100).alias("pivot"))
+    return materialize(trades.groupBy(*_DAY, "price").agg(F.count("*").alias("weight")).join(materialize(pivots), _DAY))
 
 
-def _clip_distributed(prices: DataFrame, deviations: float) -> Iterator[DataFrame]:
-    """The same intervals with one aggregate per pass, over the days that still had an outlier."""
+def _intervals(histogram: DataFrame, deviations: float) -> Iterator[DataFrame]:
+    """The interval before the first pass and after each one. A pass covers the days that still had an outlier."""
     price, mean, low, high = map(F.col, ["price", "mean_price", "low_price", "high_price"])
-    remaining = prices
+    first, second = (F.sum(F.pow(price - F.col("pivot"), n) * F.col("weight")) / F.sum("weight") for n in (1, 2))
+    remaining = histogram
     for rounds in count():
         interval = remaining.groupBy(*_DAY).agg(
             F.lit(rounds).alias("rounds"),
-            F.count("*").alias("ticks"),
-            F.avg(price).alias("mean_price"),
+            F.sum("weight").alias("ticks"),
+            (F.min("pivot") + first).alias("mean_price"),
             F.min(price).alias("low_price"),
             F.max(price).alias("high_price"),
-            (F.stddev_pop(price) * deviations).alias("reach"),
+            (F.sqrt(F.abs(second - first * first)) * deviations).alias("reach"),
         )
         interval = materialize(interval)
         yield interval.drop("reach")
@@ -91,4 +63,4 @@ def _clip_distributed(prices: DataFrame, deviations: float) -> Iterator[DataFram
         if unsettled.isEmpty():
             return
         stays = price.between(low, high) & (F.abs(price - mean) <= F.col("reach"))
-        remaining = prices.join(unsettled, _DAY).where(stays).select(*prices.columns)
+        remaining = histogram.join(unsettled, _DAY).where(stays).select(*histogram.columns)

@@ -17,9 +17,6 @@ SLICE = "slice_no"
 
 SLICE_ROWS_SETTING = "spark.ticklake.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
-# The groups of an input with up to this many rows stay whole, as sorting them costs less than a second pass.
-UNSLICED_ROWS_SETTING = "spark.ticklake.unslicedRows"
-DEFAULT_UNSLICED_ROWS = 8 * DEFAULT_SLICE_ROWS
 # Bounds the list of cuts that every task receives, to a few megabytes. Beyond it slices grow instead.
 MAX_SLICES = 131_072
 _MIN_ROWS_PER_CORE = 4_096
@@ -38,7 +35,7 @@ class Slicing:
         self._by = by
         group = [F.xxhash64(*by)] if by else []
         self._position = F.array(*group, *[_as_long(rows, name) for name in order])
-        self.cuts = _sample_cuts(rows.select(self._position), even_if_small=not by)
+        self.cuts = _sample_cuts(rows.select(self._position))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts at or below each row, which never falls along a group's order.
@@ -67,15 +64,12 @@ def _as_long(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot slice along {name} of type {kind.simpleString()}")
 
 
-def _sample_cuts(positions: DataFrame, even_if_small: bool) -> list[list[int]]:
-    """Ascending positions with about equally many rows between them; none for a small input."""
+def _sample_cuts(positions: DataFrame) -> list[list[int]]:
+    """Ascending positions with about equally many rows between them."""
     spark, row_count = positions.sparkSession, positions.count()
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = min(slice_rows, max(_MIN_ROWS_PER_CORE, row_count // spark.sparkContext.defaultParallelism))
     slice_rows = max(slice_rows, row_count // MAX_SLICES)
-    unsliced_rows = 0 if even_if_small else int(spark.conf.get(UNSLICED_ROWS_SETTING, str(DEFAULT_UNSLICED_ROWS)))
-    if row_count <= max(slice_rows, unsliced_rows):
-        return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = positions.sample(stride / slice_rows, seed=0).collect()
     return sorted(position for (position,) in sample)[stride - 1 :: stride]

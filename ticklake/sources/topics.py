@@ -25,10 +25,6 @@ KAFKA_WRITE_OPTIONS = {
 }
 _KAFKA_EARLIEST = -2
 
-_MIB = 1024 * 1024
-# Spark's splits have at least 4 MiB, so a file with less than this for each core leaves most of them idle.
-_SMALL_BYTES_PER_CORE = 2 * _MIB
-
 
 class FileTopic:
     """A topic archived as Parquet. Offsets, not files, carry the order of its messages."""
@@ -49,7 +45,7 @@ class FileTopic:
         """All messages that the topic holds now."""
         if not self.table.folder.exists():
             return self.table.read()
-        return self._spread(self.spark.read.schema(MESSAGE).parquet(self.table.folder.path, recursiveFileLookup=True))
+        return self.spark.read.schema(MESSAGE).parquet(self.table.folder.path, recursiveFileLookup=True)
 
     def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream; a partition without a start offset is read from its beginning."""
@@ -58,7 +54,7 @@ class FileTopic:
             partition, offset = F.col("kafka_partition"), F.col("kafka_offset")
             unread = [(partition == number) & (offset >= start) for number, start in start_offsets.items()]
             messages = messages.where(_any_of(unread) | ~partition.isin(list(start_offsets)))
-        return self._spread(messages)
+        return messages
 
     def send(self, rows: DataFrame, key: Column, value: Column, order: str) -> int:
         """Append a message for each row, with offsets that rise along ``order``, and return how many.
@@ -83,13 +79,6 @@ class FileTopic:
         """Append another topic's messages under their own coordinates, exactly once per load."""
         self.table.append(messages, load)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out a single file that is too small for Spark to split, as parsing costs far more than reading."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self.table.folder.file_size() or 0
-        is_small = _MIB < size < cores * _SMALL_BYTES_PER_CORE
-        return messages.repartition(cores, "kafka_offset") if is_small else messages
-
 
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced OR, which stays shallow for thousands of partitions and still reaches the scan."""
