@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,6 @@ LEXICON_WORDS = 262_144
 _LEXICON_WORD_BYTES = 48
 _ENDING_BYTES = 3
 _ENDINGS = 4_093
-# Counts are summed over this many chunks of text before they leave Python.
-_CHUNKS_PER_SUM = 4
 
 
 @dataclass(frozen=True)
@@ -87,7 +84,8 @@ class ClassModel:
         """For each pair of classes, the log10 probability of a step to an unseen word of the second.
 
         Transitions are interpolated with the classes' frequencies (Witten-Bell). Emissions add one to each word of
-        a class and to one more that stands for the unseen, so a word's step is this one times its count plus one.
+        a class and to one more that stands for the unseen, so a token's step is this one times its count plus one.
+        The end token has its class to itself.
         """
         bigrams = self.clustering.bigrams
         sizes = bigrams.sum(axis=0)
@@ -178,13 +176,8 @@ def _endings(words: pa.BinaryArray) -> np.ndarray:
     return ending % _ENDINGS
 
 
-def _gathered(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    while some := list(islice(chunks, _CHUNKS_PER_SUM)):
-        yield pa.concat_arrays(some)
-
-
 def _count_words(chunks: Iterator[pa.Array]) -> Iterator[list]:
-    for words in map(Words.of, _gathered(chunks)):
+    for words in map(Words.of, chunks):
         yield [words.distinct, _endings(words.distinct), np.bincount(words.codes)]
 
 
@@ -196,10 +189,14 @@ def _with_ends(units: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _count_unit_bigrams(lexicon: Lexicon, chunks: Iterator[pa.Array]) -> Iterator[list]:
-    for texts in _gathered(chunks):
+    solo_words = Lexicon(lexicon.words[: lexicon.solo], lexicon.counts[: lexicon.solo], lexicon.solo)
+
+    def sequence(texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        units, _ = lexicon.look_up(words.distinct)
-        yield count_bigrams(_with_ends(units[words.codes], words.owners, len(texts)), lexicon.units)
+        units, _ = solo_words.look_up(words.distinct)
+        return _with_ends(units[words.codes], words.owners, len(texts))
+
+    return count_bigrams(map(sequence, chunks), lexicon.units)
 
 
 def _score_chunk(lexicon: Lexicon, clustering: Clustering, log_steps: np.ndarray, texts: pa.Array) -> list[pa.Array]:

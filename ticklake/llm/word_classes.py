@@ -6,7 +6,7 @@ a share of the units against the same class counts. The moves are kept if the li
 tries fewer at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +21,12 @@ from ticklake.sources.workspace import materialize
 # The unit that ends one text and precedes the next. It keeps the class of the same number to itself.
 BOUNDARY = 0
 BIGRAM_LANES = "lane long, cells array<int>, counts array<long>"
+# A pair of units must fit into 32 bits.
+MAX_UNITS = 65_536
 
 # Bigrams are summed in this many groups of units, each in a dense array of its own.
 _LANES = 256
+_BIGRAMS_PER_SUM = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -39,20 +42,37 @@ class Clustering:
         return float(_n_log_n(self.bigrams).sum() - 2 * _n_log_n(self.bigrams.sum(axis=1)).sum())
 
 
-def count_bigrams(sequence: np.ndarray, units: int) -> list[pa.Array]:
-    """The columns of ``BIGRAM_LANES`` for a sequence of units that ends with a ``BOUNDARY``.
+def count_bigrams(sequences: Iterable[np.ndarray], units: int) -> Iterator[list[pa.Array]]:
+    """The columns of ``BIGRAM_LANES`` for sequences of units that each end with a ``BOUNDARY``.
 
     A unit has a *slot* for each successor and then one for each predecessor. A cell is a slot of one unit in a lane.
     """
-    before, after = np.roll(sequence, 1).astype(np.int64), sequence.astype(np.int64)
-    owners, slots = np.concatenate([before, after]), np.concatenate([after, before + units])
-    keys, counts = np.unique((owners % _LANES << 32) + owners // _LANES * 2 * units + slots, return_counts=True)
-    lanes, lengths = np.unique(keys >> 32, return_counts=True)
-    return [pa.array(lanes), as_lists(keys.astype(np.int32), lengths), as_lists(counts, lengths)]
+    for pairs, counts in _counted_pairs(sequences, units):
+        before, after = np.divmod(pairs, units)
+        for owners, slots in [(before, after), (after, before + units)]:
+            lanes = (owners % _LANES).astype(np.uint16)
+            order, lengths = np.argsort(lanes, kind="stable"), np.bincount(lanes)
+            cells, used = (owners // _LANES * 2 * units + slots).astype(np.int32), np.flatnonzero(lengths)
+            yield [pa.array(used), as_lists(cells[order], lengths[used]), as_lists(counts[order], lengths[used])]
+
+
+def _counted_pairs(sequences: Iterable[np.ndarray], units: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct bigrams as numbers, with their counts, for about ``_BIGRAMS_PER_SUM`` at a time."""
+    waiting = []
+    for sequence in sequences:
+        sequence = sequence.astype(np.uint32)
+        waiting.append(np.roll(sequence, 1) * units + sequence)
+        if sum(map(len, waiting)) >= _BIGRAMS_PER_SUM:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting = []
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
 
 
 def cluster(bigram_lanes: DataFrame, units: int, class_count: int, steps: int) -> Clustering:
     """Cluster units, which should be numbered from the most frequent down, into ``class_count`` classes."""
+    if units > MAX_UNITS or class_count < 2:
+        raise ValueError(f"cannot cluster more than {MAX_UNITS} units, or into fewer than 2 classes")
 
     def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _contexts_of_lane(batches, units)
