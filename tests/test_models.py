@@ -52,9 +52,9 @@ def test_the_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, any_scal
     assert distances[np.arange(len(points)), labels].sum() <= 1.1 * min(costs)
 
 
-def test_clustering_covers_rows_beyond_the_seed_sample(spark):
+def test_clusters_are_numbered_by_their_centres_and_a_constant_column_is_ignored(spark):
     points = spark.range(600).select("id", (F.col("id") % 3 * 10 + F.col("id") / 600).alias("x"), F.lit(1.0).alias("y"))
-    clustered = kmeans.cluster(points, ["x", "y"], k=3, seed_sample=30)
+    clustered = kmeans.cluster(points, ["x", "y"], k=3)
     assert tuples(clustered.select(F.col("id") % 3, "cluster_id").distinct()) == [(0, 0), (1, 1), (2, 2)]
 
 

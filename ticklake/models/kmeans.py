@@ -1,41 +1,34 @@
-"""k-means on standardised columns, started from the best of many trials.
-
-A single start, as in Spark ML, often ends in a poor local optimum, and every further one would cost
-its own series of jobs. So many starts are tried on a bounded sample, and only the winner is refined
-by Lloyd's algorithm over all rows.
-"""
+"""k-means on standardised columns. One start often ends in a poor local optimum, so the best of several is kept."""
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 10_000
-_TRIALS = 40
+from ticklake.session import run_concurrently
+
 _MAX_STEPS = 100
-# Centres that move less than this many standard deviations have converged.
-_TOLERANCE = 1e-4
 # A column whose deviation is below this varies only by rounding.
 _MIN_DEVIATION = 1e-12
 
 
-def cluster(rows: DataFrame, features: Sequence[str], k: int, seed_sample: int = SEED_SAMPLE) -> DataFrame:
-    """Add ``cluster_id``, from 0 to ``k`` - 1. ``rows`` is read once per step, so it should be stored."""
-    point = _standardised(rows, features)
-    distinct = rows.groupBy(F.array(*point).alias("point")).count()
-    sample = distinct.orderBy(F.xxhash64("point")).limit(seed_sample).collect()
-    if not sample:
+def cluster(rows: DataFrame, features: Sequence[str], k: int, starts: int = 12) -> DataFrame:
+    """Add ``cluster_id``, from 0 to ``k`` - 1 in the order of the centres. Each start reads all ``rows``."""
+    if rows.isEmpty():
         return rows.withColumn("cluster_id", F.lit(0))
-    centres = _best_start(*map(np.array, zip(*sample)), min(k, len(sample)))
-    for _ in range(_MAX_STEPS):
-        moved = centres.copy()
-        for cluster_id, *mean in rows.groupBy(_nearest(point, centres)).agg(*map(F.avg, point)).collect():
-            moved[cluster_id] = mean
-        if np.abs(moved - centres).max() < _TOLERANCE:
-            break
-        centres = moved
-    return rows.withColumn("cluster_id", _nearest(point, centres))
+    points = rows.withColumn("_point", array_to_vector(F.array(*_standardised(rows, features))))
+    trials = [
+        KMeans(featuresCol="_point", predictionCol="cluster_id", k=k, maxIter=_MAX_STEPS, seed=seed)
+        for seed in range(starts)
+    ]
+    models = run_concurrently(rows.sparkSession, [partial(trial.fit, points) for trial in trials])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("cluster_id", numbers[F.col("cluster_id")]).drop("_point")
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
@@ -44,41 +37,3 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
         (F.col(name) - mean) / deviation if (deviation or 0) > _MIN_DEVIATION else F.lit(0.0)
         for name, (mean, deviation) in zip(features, moments)
     ]
-
-
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    squares = [sum(F.pow(x - c, 2) for x, c in zip(point, centre)) for centre in centres.tolist()]
-    choices = [F.struct(square.alias("square"), F.lit(n).alias("id")) for n, square in enumerate(squares)]
-    return F.array_min(F.array(*choices))["id"]
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best trial on distinct weighted points, in an order that is the same each time."""
-    random = np.random.default_rng(0)
-    trials = [_converge(points, weights, _spread_centres(points, weights, k, random)) for _ in range(_TRIALS)]
-    best = min(trials, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw each centre in proportion to the squared distance from those drawn before."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        nearest, moved = _squared_distances(points, centres).argmin(axis=1), centres.copy()
-        for cluster_id in np.unique(nearest):
-            moved[cluster_id] = np.average(points, axis=0, weights=weights * (nearest == cluster_id))
-        if np.abs(moved - centres).max() < _TOLERANCE:
-            return moved
-        centres = moved
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
