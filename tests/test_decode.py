@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -44,7 +45,7 @@ def test_text_is_kept_exactly_and_other_values_become_compact_json(spark):
         '""': "",
         r'"a\"b\\ é😀"': 'a"b\\ é😀',
         '"INFY"': "INFY",
-        "7": "7",
+        **{number: number for number in ["7", "1.5", "12345678.9", "-20000000.0", "0.0001", "0.00012345678901234567"]},
         "true": "true",
         "NaN": "NaN",
         r'{"z": [1, " a\" "], "a": null}': r'{"z":[1," a\" "],"a":null}',
@@ -77,6 +78,24 @@ def test_anything_but_one_json_object_has_no_fields(spark):
     assert payload_shapes(rows).isEmpty()
 
 
+def test_no_punctuation_gets_broken_json_past_the_parser(spark):
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    whole, draw = '{"symbol": "A", "price": 1}', random.Random(0)
+    pieces = [*'[]{},:"\\ ', '"x"', "{}", '],"x":[', '{"end":"end"}', '"values":[', "]}", '\\"']
+    payloads = [whole + ending for ending in ['],"x":[', '],"x":[{}', ',{"end":"end"}]}', ',{}],"x":[{}', "]}"]]
+    for _ in range(5_000):
+        place = draw.choice([0, len(whole) - 1, len(whole), len(whole)])
+        payloads.append(whole[:place] + "".join(draw.choices(pieces, k=draw.randint(0, 4))) + whole[place:])
+    rows, expected = messages(spark, payloads), [(n,) for n, payload in enumerate(payloads) if is_object(payload)]
+    assert_rows(decode(rows).where("symbol IS NOT NULL").select("kafka_offset"), expected)
+    assert_rows(payload_shapes(rows).select("kafka_offset"), expected)
+
+
 def test_batches_are_ten_seconds_of_message_time(spark):
     rows = frame(spark, "raw_events", [message(event(), n, second) for n, second in enumerate([0, 9.999999, 10])])
     first = int(START.timestamp()) // 10

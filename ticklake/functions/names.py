@@ -17,11 +17,11 @@ def parse_names(json_text: Column) -> Column:
     """The distinct names in a JSON array of strings; null if the text is anything else."""
 
     def names(parsed: Column) -> Column:
-        elements = tokens.body(parsed)
+        elements = tokens.body(parsed, tokens.ELEMENTS)
         return F.when(F.forall(elements, tokens.is_string), F.array_distinct(F.transform(elements, tokens.unmark)))
 
     # As the argument of a function, the text is parsed once instead of wherever the result is used.
-    return F.transform(F.array(tokens.parse(tokens.document(json_text), tokens.ELEMENTS)), names)[0]
+    return F.transform(F.array(tokens.parse(tokens.document(json_text, tokens.ELEMENTS), tokens.ELEMENTS)), names)[0]
 
 
 def join_names(names: Column | str) -> Column:

@@ -25,10 +25,13 @@ from pyspark.sql.types import (
 from ticklake.schemas import record
 
 _MARK = " "
+_END = "end"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _DECIMAL_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 _INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
+# Spark's parser gives these sizes an exponent, although JSON writers spell them out.
+_NEEDLESS_EXPONENT = r"\A-?\d\.\d+E(-4|[7-9]|1[0-5])\z"
 # Spellings of infinity that Spark's parser accepts although no JSON writer produces them.
 _FOREIGN_INFINITY = r"INF|\+Inf"
 
@@ -38,14 +41,15 @@ ELEMENTS = ArrayType(StringType())
 
 def named_fields(names: Sequence[str]) -> StructType:
     """The shape that keeps only the given top-level fields, which is cheaper than ``ALL_FIELDS``."""
-    return record(**{_MARK + name: StringType() for name in names})
+    return record(**{_MARK + name: StringType() for name in names}, **{_END: StringType()})
 
 
-def document(payload: Column) -> Column:
+def document(payload: Column, shape: DataType = ALL_FIELDS) -> Column:
     """JSON bytes or text with its strings marked, ready for ``parse``; null if it is not UTF-8.
 
-    Spark stops reading at the end of the first value. The payload is therefore put inside a wrapper,
-    whose end is only reached if nothing trails that value.
+    Spark stops reading at the end of the first value. The payload therefore goes into an array, ahead of a
+    sentinel. That is the array's second element only if the payload is exactly one value, and no payload can
+    forge it, because its string is not marked.
     """
     text = payload.cast("string")
     outside_strings = F.regexp_replace(text, f'"{_STRING_BODY}"?', "")
@@ -56,19 +60,21 @@ def document(payload: Column) -> Column:
         # With none escaped, every quote opens or closes a string, and a space after a closing one is harmless.
         .otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
     )
-    return F.concat(F.lit('{"values":['), marked, F.lit('],"closed":true}'))
+    sentinel = f'["{_END}"]' if shape == ELEMENTS else f'{{"{_END}":"{_END}"}}'
+    return F.concat(F.lit('{"values":['), marked, F.lit(f",{sentinel}]}}"))
 
 
 def parse(marked_document: Column, shape: DataType) -> Column:
     """Parse a ``document`` into tokens of the given shape. ``body`` unwraps the result."""
-    wrapper = record(values=ArrayType(shape), closed=BooleanType(), corrupt=StringType())
+    wrapper = record(values=ArrayType(shape), corrupt=StringType())
     return F.from_json(marked_document, wrapper, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"})
 
 
-def body(parsed: Column) -> Column:
+def body(parsed: Column, shape: DataType = ALL_FIELDS) -> Column:
     """The tokens of a parsed payload; null unless it was exactly one value of the wanted shape."""
-    whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-    return F.when(whole, F.get(parsed["values"], 0))
+    sentinel = F.get(parsed["values"], 1)
+    end = F.get(sentinel, 0) if shape == ELEMENTS else sentinel[_END]
+    return F.when(parsed["corrupt"].isNull() & (end == _END), F.get(parsed["values"], 0))
 
 
 def keep_last_values(fields: Column) -> Column:
@@ -125,10 +131,11 @@ def json_type(token: Column) -> Column:
 
 
 def as_text(token: Column) -> Column:
-    """A string's content, or the compact JSON text of any other value."""
+    """A string's content, or the compact JSON text of any other value. A fraction gets its shortest digits."""
     # Spark puts quotes around a bare NaN or infinity; unlike real strings these carry no mark.
     restored = F.regexp_replace(token, f'("){_MARK}{_STRING_BODY}"|"([^"]*)"', "$1$2$3$1")
-    return F.when(is_string(token), unmark(token)).otherwise(restored)
+    spelt_out = F.regexp_replace(token.cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+\z", "$1")
+    return F.when(is_string(token), unmark(token)).when(token.rlike(_NEEDLESS_EXPONENT), spelt_out).otherwise(restored)
 
 
 def as_double(token: Column) -> Column:
