@@ -77,7 +77,7 @@ class TestKafka:
     """No broker is involved, so these cover the options and columns that the connector is given."""
 
     def test_reading_starts_at_the_newest_or_at_stored_offsets(self, spark):
-        topic = KafkaTopic(spark, "broker.example:9092", "ticks", options={"minPartitions": "64"})
+        topic = KafkaTopic(spark, "broker.example:9092", "ticks", 3, options={"minPartitions": "64"})
         assert topic.read_options() == {
             "kafka.bootstrap.servers": "broker.example:9092",
             "subscribe": "ticks",
@@ -87,6 +87,11 @@ class TestKafka:
         }
         assert json.loads(topic.read_options({1: 40})["startingOffsets"]) == {"ticks": {"0": -2, "1": 40, "2": -2}}
 
+    def test_the_number_of_partitions_is_never_guessed(self, spark):
+        assert KafkaTopic(spark, "broker.example:9092", "ticks", 5).partition_numbers().count() == 5
+        with pytest.raises(ValueError, match="how many partitions"):
+            KafkaTopic(spark, "broker.example:9092", "ticks").read_options({1: 40})
+
     def test_writing_waits_for_all_replicas_and_keeps_order(self, spark):
         options = KafkaTopic(spark, "broker.example:9092", "ticks").write_options()
         assert (options["topic"], options["kafka.acks"]) == ("ticks", "all")

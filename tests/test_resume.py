@@ -56,3 +56,20 @@ def test_a_crash_before_the_offsets_are_stored_doubles_nothing(new_consumer, top
     new_consumer().resume(topic, AVAILABLE_NOW).awaitTermination()
     assert_has_read(new_consumer(), UNREAD)
     assert_rows(new_consumer().positions(), [("ours", 0, 7, 8), ("ours", 1, 1, 8)])
+
+
+def test_files_in_reverse_order_with_a_crash_between_them_are_each_stored_once(spark, new_consumer, tmp_path):
+    for offsets in (range(10, 15), range(5, 10), range(5)):
+        deliver(tmp_path, "raw_events", [message(event(), offset) for offset in offsets])
+    topic = raw_topic(spark, str(tmp_path))
+    topic.max_files_per_trigger = 1
+
+    failing = new_consumer()
+    append = failing.output.append
+    failing.output.append = lambda rows, load: 1 / 0 if load else append(rows, load)
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        failing.resume(topic, AVAILABLE_NOW).awaitTermination()
+    for _ in range(2):
+        new_consumer().resume(topic, AVAILABLE_NOW).awaitTermination()
+        assert_has_read(new_consumer(), [(0, offset) for offset in range(2, 15)])
+        assert_rows(new_consumer().offsets.read().select("batch_id", "next_offset"), [(8, 15), (9, 15), (10, 15)])

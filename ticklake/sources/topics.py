@@ -12,7 +12,7 @@ from ticklake.schemas import MESSAGE
 from ticklake.sources.datasets import dataset_path, stream_parquet
 from ticklake.sources.table import Table
 
-# How many partitions a topic has unless it is told otherwise.
+# How many partitions a file topic has unless it is told otherwise.
 DEFAULT_PARTITIONS = 3
 
 # A consumer starts at the newest messages and passes over offsets that the broker has lost.
@@ -47,6 +47,10 @@ class FileTopic:
             return self.table.read()
         return self.spark.read.schema(MESSAGE).parquet(self.table.folder.path, recursiveFileLookup=True)
 
+    def partition_numbers(self) -> DataFrame:
+        """Each ``kafka_partition`` that holds a message."""
+        return self.read().select("kafka_partition").distinct()
+
     def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream; a partition without a start offset is read from its beginning."""
         messages = stream_parquet(self.spark, self.table.folder.path, MESSAGE, self.max_files_per_trigger)
@@ -91,12 +95,13 @@ class KafkaTopic:
     """A topic on a Kafka cluster. The session needs Spark's Kafka connector on its class path.
 
     ``options`` go to the connector, such as ``minPartitions``, ``maxOffsetsPerTrigger`` or ``kafka.*``.
+    Starting from given offsets needs the number of ``partitions``, as the connector wants a start for each.
     """
 
     spark: SparkSession
     servers: str
     name: str
-    partitions: int = DEFAULT_PARTITIONS
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, start_offsets: Mapping[int, int] | None = None) -> dict[str, str]:
@@ -104,7 +109,7 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
         options |= {**KAFKA_READ_OPTIONS, **self.options}
         if start_offsets is not None:
-            starts = {**dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST), **start_offsets}
+            starts = {**dict.fromkeys(range(self._partition_count()), _KAFKA_EARLIEST), **start_offsets}
             options["startingOffsets"] = json.dumps({self.name: starts})
         return options
 
@@ -113,6 +118,10 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return options | {**KAFKA_WRITE_OPTIONS, **self.options}
 
+    def partition_numbers(self) -> DataFrame:
+        """Each ``kafka_partition``."""
+        return self.spark.range(self._partition_count()).toDF("kafka_partition")
+
     def stream(self, start_offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream, from ``start_offsets`` if given and else from the newest."""
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start_offsets))
@@ -127,6 +136,11 @@ class KafkaTopic:
         """Send another topic's messages as they come, at least once: Kafka cannot tell that a load is a retry."""
         self._write(messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")))
 
+    def _partition_count(self) -> int:
+        if self.partitions is None:
+            raise ValueError(f"say how many partitions the topic {self.name} has")
+        return self.partitions
+
     def _write(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self.write_options()).save()
 

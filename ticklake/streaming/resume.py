@@ -1,8 +1,9 @@
-"""A consumer whose progress is a table of offsets instead of a Spark checkpoint."""
+"""A consumer that takes over from a table of offsets, and keeps such a table for others to read."""
 
 from functools import partial, reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,7 @@ from ticklake.schemas import DECODED, record
 from ticklake.session import run_concurrently
 from ticklake.sources.datasets import SCHEMAS
 from ticklake.sources.table import Table
-from ticklake.sources.topics import FileTopic, Topic
-from ticklake.sources.workspace import shared_folder
+from ticklake.sources.topics import Topic
 from ticklake.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER, StreamJob
 
 _CONSUMED = record(DECODED, msg_value=BinaryType(), is_valid=BooleanType())
@@ -34,9 +34,8 @@ def resume_positions(offsets: DataFrame) -> DataFrame:
 class OffsetConsumer(StreamJob):
     """Takes over from a consumer that left its ``stored_offsets`` in a table, and records further ones itself.
 
-    Each batch is appended to the output first and its offsets after that. If the job dies in between, the
-    next start takes the offsets from the output. The topic must deliver each partition's messages in offset
-    order from one trigger to the next.
+    The stored offsets say where it begins. From there on a checkpoint below ``path`` says what it has read,
+    because no offset can: the files of a topic may come in any order. A recorded position never goes back.
     """
 
     def __init__(self, name: str, stored_offsets: DataFrame, path: str):
@@ -44,49 +43,41 @@ class OffsetConsumer(StreamJob):
         self.inherited = stored_offsets.where(F.col("consumer") == name)
         self.output = Table(stored_offsets.sparkSession, f"{path}/messages", _CONSUMED)
         self.offsets = Table(stored_offsets.sparkSession, f"{path}/offsets", SCHEMAS["checkpoint_offsets"])
-        self._next_load = 0
-        self._next_batch = 0
+        self.checkpoint = f"{path}/checkpoint"
+        self._first_batch = 0
+        self._reached: dict[int, int] = {}
 
     @property
     def tables(self) -> list[Table]:
-        return []
+        return [self.output, self.offsets]
 
     def positions(self) -> DataFrame:
-        """Where the consumer would go on in each partition."""
+        """How far the consumer has come in each partition."""
         return resume_positions(self.inherited.unionByName(self.offsets.read()))
 
     def resume(self, topic: Topic, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Read on from the stored positions, passing over offsets that the topic has lost."""
-        one_row_per_partition = self.positions().collect()
-        self._next_load = self.offsets.last_load() + 1
-        self._next_batch = max((row.last_batch for row in one_row_per_partition), default=-1) + 1
-        if self.output.has_load(self._next_load):
-            self._commit()
-            return self.resume(topic, trigger)
-        checkpoint = shared_folder(topic.spark).scratch("offset-consumer")
-        checkpoint.discard_on_exit()
+        """Read what neither the earlier consumer nor this one has, passing over offsets that the topic has lost."""
+        one_row_per_partition = resume_positions(self.inherited).collect()
+        self._first_batch = max((row.last_batch for row in one_row_per_partition), default=-1) + 1
+        self._reached = dict(self.offsets.read().groupBy("kafka_partition").agg(F.max("next_offset")).collect())
         stream = topic.stream({row.kafka_partition: row.start_offset for row in one_row_per_partition})
-        return self.start(stream, checkpoint.path, trigger)
+        return self.start(stream, self.checkpoint, trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode(stream).withColumn("is_valid", passes_filter()).select(*_CONSUMED.names)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.output.append(batch, self._next_load)
-        if self.output.has_load(self._next_load):
-            self._commit()
+        stored = self.output.read([self.output.append(batch, load)])
+        read_to = stored.groupBy("kafka_partition").agg(F.max("kafka_offset") + 1).collect()
+        if reached := {number: max(offset, self._reached.get(number, offset)) for number, offset in read_to}:
+            positions = pa.table({"kafka_partition": list(reached), "next_offset": list(reached.values())})
+            batch_id = F.lit(self._first_batch + load)
+            commit = {"consumer": F.lit(self.name), "batch_id": batch_id, "committed_at": F.now()}
+            self.offsets.append(stored.sparkSession.createDataFrame(positions).withColumns(commit).coalesce(1), load)
+            self._reached |= reached
 
-    def _commit(self) -> None:
-        """Store how far the newest load of the output has read."""
-        read_to = (F.max("kafka_offset") + 1).alias("next_offset")
-        positions = self.output.read([str(self._next_load)]).groupBy("kafka_partition").agg(read_to)
-        commit = {"consumer": F.lit(self.name), "batch_id": F.lit(self._next_batch), "committed_at": F.now()}
-        self.offsets.append(positions.withColumns(commit), self._next_load)
-        self._next_load += 1
-        self._next_batch += 1
 
-
-def resume_consumers(topic: FileTopic, offsets: DataFrame, root: str) -> DataFrame:
+def resume_consumers(topic: Topic, offsets: DataFrame, root: str) -> DataFrame:
     """Let each consumer in ``offsets`` catch up as a query of its own, with its tables below ``root``.
 
     Returns a row for each consumer and partition of the topic: where it started, what it has read since,
@@ -110,9 +101,9 @@ def resume_consumers(topic: FileTopic, offsets: DataFrame, root: str) -> DataFra
         F.count_if(~F.col("is_valid")).alias("rejected_messages"),
         (F.max("kafka_offset") + 1).alias("next_offset"),
     )
-    partitions = topic.read().select("kafka_partition").distinct()
     return (
-        partitions.withColumn("consumer", F.explode(name_array(names)))
+        topic.partition_numbers()
+        .withColumn("consumer", F.explode(name_array(names)))
         .join(resume_positions(offsets).drop("last_batch"), key, "left")
         .join(progress, key, "left")
         .fillna(0, ["messages", "valid_messages", "rejected_messages"])
