@@ -75,9 +75,9 @@ def test_best_quotes_with_more_exchanges_than_lanes(spark, odd_dir):
     assert_matches_sql(best, jobs.gold_best_quote, odd_dir)
 
 
-def test_correlations_with_more_symbols_than_fit_into_a_block(spark, sample_dir):
+def test_correlations_with_more_symbols_and_windows_than_fit_into_a_tile(spark, sample_dir):
     returns = comovement.window_returns(read_dataset(spark, sample_dir, "tick_history"))
-    correlations = comovement.return_correlations(returns, symbols_per_block=16)
+    correlations = comovement.return_correlations(returns, symbols_per_block=64, windows_per_tile=100)
     assert_matches_sql(correlations, jobs.gold_return_correlation, sample_dir)
 
 
@@ -86,6 +86,7 @@ def test_constant_returns_have_no_correlation(spark):
     returns = spark.createDataFrame(rows, "symbol string, window bigint, log_return double")
     expected = [("A", "B", 7, None), ("A", "C", 7, None), ("B", "C", 7, -1.0)]
     assert_rows(comovement.return_correlations(returns), expected)
+    assert_rows(comovement.return_correlations(returns, windows_per_tile=3), expected)
 
 
 def test_long_chains_that_span_partitions_become_one_component(spark):

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions import ticks
@@ -13,8 +13,10 @@ from ticklake.operators.components import connected_components
 from ticklake.sources.workspace import materialize
 
 SYMBOLS_PER_BLOCK = 256
+WINDOWS_PER_TILE = 4_096
 
-_CORRELATIONS = "symbol_a string, symbol_b string, windows bigint, correlation double"
+# For a pair's shared windows: the two means, and the sums of the products of deviations from them.
+_MOMENTS = "symbol_a string, symbol_b string, windows bigint, a double, b double, aa double, bb double, ab double"
 
 
 def window_returns(history: DataFrame, seconds: int = 30 * MINUTE) -> DataFrame:
@@ -30,14 +32,16 @@ def return_correlations(
     min_windows: int = 5,
     min_correlation: float | None = None,
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
+    windows_per_tile: int = WINDOWS_PER_TILE,
 ) -> DataFrame:
     """Pearson's correlation for the pairs of symbols that have returns in ``min_windows`` same windows.
 
-    A self-join on the window would form a row per pair *and* window. Here symbols are hashed into blocks,
-    and each task computes one tile of the matrix from two blocks' series. Only wanted pairs leave it.
+    A self-join on the window would form a row per pair *and* window. Here symbols are hashed into blocks and
+    time is cut into periods. A tile of two blocks and one period gives each pair's moments, which Spark merges.
     """
-    returns = returns.dropna()
-    blocks = max(1, math.ceil(returns.select("symbol").distinct().count() / symbols_per_block))
+    returns = returns.dropna().withColumn("period", F.floor(F.col("window") / windows_per_tile))
+    symbols, periods = returns.agg(F.count_distinct("symbol"), F.count_distinct("period")).first()
+    blocks = max(1, math.ceil(symbols / symbols_per_block))
     copies = returns.withColumns(
         {
             "block": F.pmod(F.xxhash64("symbol"), F.lit(blocks)),
@@ -46,49 +50,56 @@ def return_correlations(
     )
     tiles = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     # Tiles are small but costly, so their number of tasks is fixed instead of derived from their size.
-    tasks = min(blocks * blocks, returns.sparkSession.sparkContext.defaultParallelism * 4)
-    return (
-        tiles.repartition(tasks, "low", "high")
-        .groupBy("low", "high")
-        .applyInPandas(lambda tile: _correlate_tile(tile, min_windows, min_correlation), _CORRELATIONS)
-    )
+    tasks = min(blocks * blocks * max(periods, 1), returns.sparkSession.sparkContext.defaultParallelism * 4)
+    tile = ["low", "high", "period"]
+    moments = tiles.repartition(tasks, *tile).groupBy(*tile).applyInPandas(_moments_of_tile, _MOMENTS)
+
+    spread = F.sqrt(_merged_products("a", "a") * _merged_products("b", "b"))
+    correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(_merged_products("a", "b") / spread, F.lit(1.0))))
+    pairs = moments.groupBy("symbol_a", "symbol_b")
+    pairs = pairs.agg(F.sum("windows").alias("windows"), correlation.alias("correlation"))
+    close_enough = F.lit(True) if min_correlation is None else F.col("correlation") >= min_correlation
+    return pairs.where((F.col("windows") >= min_windows) & close_enough)
+
 
+def _merged_products(x: str, y: str) -> Column:
+    """The sum of products of deviations over all periods: that within them, plus that between their means."""
+    windows = F.col("windows")
+    sum_x, sum_y, sum_xy = (F.sum(windows * value) for value in (F.col(x), F.col(y), F.col(x) * F.col(y)))
+    means_differ = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.sum(x + y) + F.when(means_differ, sum_xy - sum_x * sum_y / F.sum(windows)).otherwise(0.0)
 
-def _correlate_tile(tile: pd.DataFrame, min_windows: int, min_correlation: float | None) -> pd.DataFrame:
+
+def _moments_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
     series = tile.pivot(index="symbol", columns="window", values="log_return").sort_index()
     members = tile.drop_duplicates("symbol").set_index("symbol").loc[series.index]
     symbols, values = series.index.to_numpy(), series.to_numpy()
     blocks, partner_blocks = members["block"].to_numpy(), members["partner"].to_numpy()
     found = []
     for row in range(len(symbols)):
+        own_windows = ~np.isnan(values[row])
         partners = row + 1 + np.flatnonzero(blocks[row + 1 :] == partner_blocks[row])
-        windows, correlation = _correlate(values[row], values[partners])
-        wanted = windows >= min_windows
-        if min_correlation is not None:
-            wanted &= correlation >= min_correlation
-        found.append((np.full(wanted.sum(), row), partners[wanted], windows[wanted], correlation[wanted]))
-    first, second, windows, correlation = map(np.concatenate, zip(*found))
-    return pd.DataFrame(
-        {"symbol_a": symbols[first], "symbol_b": symbols[second], "windows": windows, "correlation": correlation}
-    )
+        partners = partners[~np.isnan(values[partners][:, own_windows]).all(axis=1)]
+        moments = _moments(values[row, own_windows], values[partners][:, own_windows])
+        found.append((symbols[np.full(len(partners), row)], symbols[partners], *moments))
+    return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
 
 
-def _correlate(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shared windows and correlation of one series with each of several; NaN where a side is constant."""
-    one, others = one[~np.isnan(one)], others[:, ~np.isnan(one)]
+def _moments(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The numbers of ``_MOMENTS`` for a complete series and each of several that may have gaps."""
     shared = ~np.isnan(others)
     windows = shared.sum(axis=1)
     first_shared = shared.argmax(axis=1, keepdims=True)
 
-    def deviations(series: np.ndarray) -> np.ndarray:
+    def centred(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Measured from a shared value first, a constant series becomes exactly zero.
-        shifted = np.where(shared, series - np.take_along_axis(series, first_shared, axis=1), 0.0)
-        return (shifted - shifted.sum(axis=1, keepdims=True) / windows[:, None]) * shared
+        origin = np.take_along_axis(series, first_shared, axis=1)
+        shifted = np.where(shared, series - origin, 0.0)
+        mean = shifted.sum(axis=1, keepdims=True) / windows[:, None]
+        return (origin + mean)[:, 0], (shifted - mean) * shared
 
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x, y = deviations(np.broadcast_to(one, others.shape)), deviations(others)
-        correlation = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-    return windows, np.clip(correlation, -1.0, 1.0)
+    (mean_a, a), (mean_b, b) = centred(np.broadcast_to(one, others.shape)), centred(others)
+    return windows, mean_a, mean_b, np.vecdot(a, a), np.vecdot(b, b), np.vecdot(a, b)
 
 
 def comoving_groups(returns: DataFrame, min_windows: int = 10, min_correlation: float = 0.7) -> DataFrame:
