@@ -6,22 +6,24 @@ The state thus depends on every earlier message, and a long feed need not have a
 
 It still runs in parallel and exactly. Each slice of the feed is first reduced to a few rules that map
 any state at its start to the state at its end. Chaining the rules gives every slice its true starting
-state, from which all slices are then replayed side by side.
+state, from which all slices are then replayed side by side. Python sees no messages, only *runs* of equal
+shape: after two messages of a run the state rests or alternates, so Spark can tell it for all the others.
 """
 
 import json
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import cache, reduce
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
 
 from ticklake.functions.names import name_array
 from ticklake.operators.drift import compare_names
 from ticklake.operators.slices import SLICE, Slicing
-from ticklake.schemas import ARRIVAL, BASELINE_FIELDS, MESSAGE_KEY, record
+from ticklake.schemas import ARRIVAL, BASELINE_FIELDS, MESSAGE_KEY
 from ticklake.sources.workspace import materialize
 
 Names = frozenset[str]
@@ -30,6 +32,9 @@ Shape = tuple[Names, bool]
 # The names that matter (None for all), which of them must be known (None for any), and the outcome.
 Rule = tuple[Names | None, Names | None, Names]
 
+# The state before a run's first four messages, how many of its messages change it, and how many before it did.
+_REPLAYED = f"{SLICE} int, run int, states array<array<string>>, changes bigint, changes_before bigint"
+
 
 def registering_messages(shapes: DataFrame, known: Collection[str] = BASELINE_FIELDS) -> DataFrame:
     """The messages that change the schema, numbered by ``change_no`` from 1 in arrival order.
@@ -37,38 +42,49 @@ def registering_messages(shapes: DataFrame, known: Collection[str] = BASELINE_FI
     ``shapes`` comes from ``payload_shapes``. Each result has its ``new_fields`` and ``removed_fields``.
     The baseline always counts as known, whatever else ``known`` holds at the start.
     """
-    compact = compare_names(shapes, name_array(BASELINE_FIELDS)).select(
-        F.unix_micros("kafka_timestamp").alias("kafka_timestamp"),
-        *MESSAGE_KEY,
-        "event_id",
-        F.col("new_fields").alias("extras"),
-        F.col("removed_fields").alias("lacking"),
-        F.to_json(F.array(F.sort_array("new_fields"), "removed_fields")).alias("shape"),
+    messages = compare_names(shapes, name_array(BASELINE_FIELDS)).select(
+        *ARRIVAL, "event_id", F.to_json(F.array(F.sort_array("new_fields"), "removed_fields")).alias("shape")
     )
-    compact = materialize(compact)
-    sliced = Slicing(compact, [], ARRIVAL).distribute(compact)
+    messages = materialize(_with_runs(materialize(messages)))
+    runs = messages.where("ends_run").select(SLICE, "run", "shape", (F.col("step") + 1).alias("length"))
     initial = frozenset(known) - frozenset(BASELINE_FIELDS)
     starts = (
-        sliced.groupBy(SLICE)
+        runs.groupBy(SLICE)
         .applyInArrow(_summarise_slice, f"{SLICE} int, rules string")
         .groupBy()
         .applyInArrow(lambda summaries: _chain(summaries, initial), f"{SLICE} int, known array<string>")
     )
-    replayed = record(sliced.schema, known=ArrayType(StringType()), no_in_slice=LongType())
-    slices_with_starts = sliced.groupBy(SLICE).cogroup(starts.groupBy(SLICE))
-    changes = materialize(slices_with_starts.applyInArrow(_replay_slice, replayed).drop("shape"))
-    earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
-    one_row_per_slice = changes.groupBy(SLICE).count().select(SLICE, earlier.alias("earlier"))
-    return changes.join(F.broadcast(one_row_per_slice), SLICE).select(
-        (F.col("earlier") + F.col("no_in_slice")).alias("change_no"),
-        F.timestamp_micros("kafka_timestamp").alias("kafka_timestamp"),
+    replayed = materialize(runs.groupBy(SLICE).cogroup(starts.groupBy(SLICE)).applyInArrow(_replay_slice, _REPLAYED))
+
+    step, changes = F.col("step"), F.sum("changes")
+    earlier = F.sum(changes).over(Window.orderBy(SLICE)) - changes
+    one_row_per_slice = replayed.groupBy(SLICE).agg(earlier.alias("earlier"))
+    changing = messages.join(replayed, [SLICE, "run"]).where(step < F.col("changes"))
+    changing = changing.withColumn("shape", F.from_json("shape", "array<array<string>>"))
+    state, extras, lacking = F.col("states")[F.least(step, 2 + step % 2)], F.col("shape")[0], F.col("shape")[1]
+    return changing.join(F.broadcast(one_row_per_slice), SLICE).select(
+        (F.col("earlier") + F.col("changes_before") + step + 1).alias("change_no"),
+        "kafka_timestamp",
         *MESSAGE_KEY,
         "event_id",
-        F.array_except("extras", "known").alias("new_fields"),
-        F.concat(F.array_except("known", "extras"), "lacking").alias("removed_fields"),
+        F.array_except(extras, state).alias("new_fields"),
+        F.concat(F.array_except(state, extras), lacking).alias("removed_fields"),
     )
 
 
+def _with_runs(messages: DataFrame) -> DataFrame:
+    """Add the slice, the ``run`` within it, the ``step`` within that, from 0, and whether a message ``ends_run``."""
+    in_order, shape = Window.partitionBy(SLICE).orderBy(*ARRIVAL), F.col("shape")
+    edges = {
+        "place": F.row_number().over(in_order),
+        "begins_run": ~shape.eqNullSafe(F.lag(shape).over(in_order)),
+        "ends_run": ~shape.eqNullSafe(F.lead(shape).over(in_order)),
+    }
+    run = F.max(F.when(F.col("begins_run"), F.col("place"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    marked = Slicing(messages, [], ARRIVAL).distribute(messages).withColumns(edges).withColumn("run", run)
+    return marked.withColumn("step", F.col("place") - F.col("run")).drop("place", "begins_run")
+
+
 def advance(known: Names, shape: Shape) -> Names:
     """The extra names that are known after one more message."""
     return known if shape == (known, True) else shape[0] - known
@@ -101,18 +117,22 @@ def apply_rules(known: Names, rules: Sequence[Rule]) -> Names:
     return from_nothing ^ (known & steady_to_end)
 
 
-def _in_arrival_order(messages: pa.Table) -> tuple[pa.Table, list[Shape]]:
-    """A slice's sorted messages and their shapes. Each distinct shape is decoded once."""
-    messages = messages.sort_by([(name, "ascending") for name in ARRIVAL])
-    encoded = messages["shape"].combine_chunks().dictionary_encode()
-    decoded = map(json.loads, encoded.dictionary.to_pylist())
-    distinct = [(frozenset(extras), not lacking) for extras, lacking in decoded]
-    return messages, [distinct[index] for index in encoded.indices.to_numpy().tolist()]
+def _decode(shape: str) -> Shape:
+    extras, lacking = json.loads(shape)
+    return frozenset(extras), not lacking
+
+
+def _in_order(runs: pa.Table) -> tuple[pa.Table, list[Shape], list[int]]:
+    """A slice's sorted runs, their shapes, and the number of up to three messages that has the effect of each."""
+    runs = runs.sort_by("run")
+    lengths = runs["length"].to_numpy()
+    return runs, list(map(cache(_decode), runs["shape"].to_pylist())), np.minimum(lengths, 2 + lengths % 2).tolist()
 
 
-def _summarise_slice(messages: pa.Table) -> pa.Table:
-    _, shapes = _in_arrival_order(messages)
-    return pa.table({SLICE: messages[SLICE][:1], "rules": [json.dumps(summarise(shapes), default=sorted)]})
+def _summarise_slice(runs: pa.Table) -> pa.Table:
+    _, shapes, lengths = _in_order(runs)
+    rules = summarise([shape for shape, length in zip(shapes, lengths) for _ in range(length)])
+    return pa.table({SLICE: runs[SLICE][:1], "rules": [json.dumps(rules, default=sorted)]})
 
 
 def _chain(summaries: pa.Table, known: Names) -> pa.Table:
@@ -125,14 +145,23 @@ def _chain(summaries: pa.Table, known: Names) -> pa.Table:
     return pa.table({SLICE: summaries[SLICE], "known": pa.array(starts, pa.list_(pa.string()))})
 
 
-def _replay_slice(messages: pa.Table, start: pa.Table) -> pa.Table:
-    """The slice's messages that change the schema, each with the extra names known before it."""
-    messages, shapes = _in_arrival_order(messages)
-    known, changes = frozenset(start["known"][0].as_py()), {}
-    for index, shape in enumerate(shapes):
-        if shape != (known, True):
-            changes[index] = list(known)
-            known = advance(known, shape)
-    changed = messages.take(pa.array(list(changes), pa.int64()))
-    changed = changed.append_column("known", pa.array(list(changes.values()), pa.list_(pa.string())))
-    return changed.append_column("no_in_slice", pa.array(range(1, len(changes) + 1), pa.int64()))
+def _replay_slice(runs: pa.Table, start: pa.Table) -> pa.Table:
+    """The slice's runs that change the schema. The course of each pair of state and shape is worked out once."""
+    runs, shapes, lengths = _in_order(runs)
+    known, numbers, courses, taken = frozenset(start["known"][0].as_py()), {}, [], []
+    for shape, length in zip(shapes, lengths):
+        number = numbers.setdefault((known, shape), len(courses))
+        if number == len(courses):
+            courses.append(list(accumulate([shape] * 3, advance, initial=known)))
+        taken.append(number)
+        known = courses[number][length]
+
+    # A run changes the schema at every message until one matches the state, and never after.
+    matches = [
+        course.index(extras) if complete and extras in course else np.iinfo(np.int64).max
+        for (_, (extras, complete)), course in zip(numbers, courses)
+    ]
+    changes = np.minimum(np.array(matches)[taken], runs["length"].to_numpy())
+    states = pa.array([list(map(sorted, course)) for course in courses], pa.list_(pa.list_(pa.string()))).take(taken)
+    columns = {"states": states, "changes": changes, "changes_before": np.cumsum(changes) - changes}
+    return pa.table({SLICE: runs[SLICE], "run": runs["run"], **columns}).filter(changes > 0)
