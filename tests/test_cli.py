@@ -7,6 +7,7 @@ import pytest
 from tests.builders import deliver, event, message
 from ticklake import cli
 from ticklake.plans.catalog import all_jobs
+from ticklake.registry import SchemaRegistry
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import KafkaTopic
 
@@ -49,7 +50,22 @@ def test_a_feed_that_moves_to_v2_is_ingested_monitored_and_maintained(spark, run
     run("compact", lake)
     assert Lake(spark, str(lake)).bronze.read().count() == 1_800
     shown = run("monitor", lake)
-    assert "1800.0" in shown and "NEW_FIELD" in shown and "market_cap_billions" in shown
+    assert "1800.0" in shown and "REMOVED_FIELD" in shown
+    assert "market_cap_billions" in SchemaRegistry(spark, str(lake / "registry")).current_fields()
+    glance = run("monitor", lake, "--preview")
+    assert "null or invalid symbol/price" in glance and "figures" not in glance
+
+
+def test_a_promoted_field_is_monitored_rebuilt_converted_and_exported(spark, run, tmp_path):
+    deliver(tmp_path, "raw_events", [message(event(route="R1", price="12.5"), 0)])
+    lake = tmp_path / "lake"
+    run("ingest", tmp_path / "raw_events.parquet", lake, "--trigger", "available-now", "--format", "orc")
+    assert "NEW_FIELD" in run("monitor", lake)
+    run("promote", lake, "route string")
+    run("rebuild", lake, "--gate", "contract")
+    run("convert", lake, "parquet")
+    run("export", lake, tmp_path / "copy")
+    assert spark.read.parquet(str(tmp_path / "copy" / "silver")).select("route", "price").collect() == [("R1", 12.5)]
 
 
 def test_layers_can_be_exported_in_another_format(spark, run, tmp_path):

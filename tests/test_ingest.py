@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import ABSENT, START, at, data_files, deliver, event, forget_last_commit, message, shuffled_parts
 from tests.compare import assert_matches_sql, assert_rows, tuples
@@ -11,6 +12,8 @@ from ticklake.functions.rules import FILTER_REASON
 from ticklake.operators.recovery import reconcile
 from ticklake.plans.ingest import jobs
 from ticklake.registry import SchemaRegistry
+from ticklake.schemas import as_schema
+from ticklake.sources import delta
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import raw_topic
 from ticklake.streaming.ingest import Ingest, batch_report, start_ingest
@@ -104,6 +107,7 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, ingest, lak
     ingest(MIXED[1:2])
     with pytest.raises(StreamingQueryException, match="disk gone"):
         ingest([MIXED[0], *MIXED[2:]], into=failing)
+    assert_rows(batch_report(lake).drop("batch_id"), [(1, 1, 0, 0)])
     ingest()
     layers = lake.bronze.read(), lake.silver.read(), lake.dead_letters.read()
     stored = reconcile(raw_topic(spark, str(tmp_path)).read(), *layers).drop("kafka_partition")
@@ -111,9 +115,66 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, ingest, lak
     assert_rows(batch_report(lake).drop("batch_id"), [(2, 1, 0, 1), (2, 1, 1, 0)])
 
 
-def test_the_ingest_goes_on_after_a_compaction(ingest, lake):
+def test_a_restart_opens_no_silver_file_of_other_batches(spark, ingest, lake, tmp_path):
+    ingest(MIXED[:1], MIXED[2:3])
+    for path in data_files(tmp_path / "lake" / "silver"):
+        path.write_bytes(b"made unreadable for the test")
+    ingest([message(event(1), 9, second=20)], into=Lake(spark, str(tmp_path / "lake")))
+    assert tuples(batch_report(lake), "silver_rows") == [(1,)] * 3
+
+
+def test_promoted_fields_last_in_every_layer(spark, ingest, lake, tmp_path):
+    ingest([message(event(1, route="R1"), 0), message(event(2, route="R2", price=None), 1), message(event(3), 2)])
+    maintenance.backfill_fields(lake, as_schema("route string"))
+    reopened = Lake(spark, str(tmp_path / "lake"))
+    ingest([message(event(4, route="R3"), 3), message(event(5, route="R4", symbol=None), 4)], into=reopened)
+    routes = {name: {row.route for row in table.read().collect()} for name, table in reopened.layers.items()}
+    assert routes["silver"] == {"R1", None, "R3"} and routes["dead_letters"] == {"R2", "R4"}
+    assert routes["bronze"] == routes["silver"] | routes["dead_letters"]
+
+
+def test_the_ingest_goes_on_in_another_format_even_after_an_interrupted_conversion(spark, ingest, lake, tmp_path):
+    ingest(MIXED[1:])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Lake, "remember", lambda _: 1 / 0)
+        maintenance.convert(lake, "orc")
+    assert Lake(spark, str(tmp_path / "lake")).table_format == "parquet"
+    with pytest.raises(ValueError, match="convert them"):
+        Lake(spark, str(tmp_path / "lake"), table_format="orc")
+
+    maintenance.convert(lake, "orc")
+    reopened = Lake(spark, str(tmp_path / "lake"))
+    for old, new in zip(lake.tables, reopened.tables):
+        assert_rows(new.read(), tuples(old.read()))
+    forget_last_commit(tmp_path / "checkpoint")
+    ingest(MIXED[:1], into=reopened)
+    assert spark.read.orc(reopened.bronze.location().path).count() == 4
+    assert tuples(reopened.silver.read(), "kafka_offset") == [(0,), (2,)]
+
+
+def test_delta_gets_each_load_as_a_transaction(spark, ingest, tmp_path, monkeypatch):
+    """The connector is not installed, so plain Parquet folders stand in for it."""
+    save, transactions = DataFrameWriter.save, []
+
+    def record_and_save(writer, path, *arguments, **options):
+        transactions.append((options.get("txnAppId"), options.get("txnVersion")))
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(delta, "CONNECTOR", "parquet")
+    monkeypatch.setattr(DataFrameWriter, "save", record_and_save)
+    Lake(spark, str(tmp_path / "lake"), table_format="delta")
+    reopened = Lake(spark, str(tmp_path / "lake"))
+    ingest(MIXED[1:], MIXED[:1], into=reopened)
+    for table in reopened.tables:
+        assert [load for app, load in transactions if app == f"ticklake:{table.folder.path}"] == ["0", "1"]
+    assert tuples(reopened.silver.read(), "kafka_offset") == [(0,), (2,)]
+    assert_rows(batch_report(reopened).drop("batch_id"), [(2, 1, 0, 1), (2, 1, 1, 0)])
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_the_ingest_goes_on_after_a_compaction(ingest, lake, whole):
     ingest(MIXED[1:3])
-    maintenance.compact(lake.silver)
+    maintenance.compact(lake.silver, whole=whole)
     ingest(MIXED[:1])
     assert tuples(lake.silver.read(), "kafka_offset") == [(0,), (2,)]
 
@@ -131,10 +192,11 @@ def test_a_running_query_picks_up_new_messages(spark, tmp_path, lake):
     assert lake.bronze.read().count() == 2
 
 
-def test_new_fields_are_registered_on_the_way(spark, ingest, tmp_path):
+def test_new_and_removed_fields_are_logged_on_the_way(spark, ingest, tmp_path):
     ingest(MIXED, registry_path=str(tmp_path / "registry"))
     registry = SchemaRegistry(spark, str(tmp_path / "registry"))
-    assert tuples(registry.recent_changes(), "field_name", "event_id") == [("note", "EVT-00000001")]
+    expected = [("NEW_FIELD", "note", "EVT-00000001"), ("REMOVED_FIELD", "exchange", "EVT-00000002")]
+    assert tuples(registry.recent_changes(), "change_type", "field_name", "event_id") == expected
     assert "note" in registry.current_fields()
 
 

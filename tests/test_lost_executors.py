@@ -22,13 +22,13 @@ def lose_shuffles_and_caches(spark):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_survives(spark, odd_dir, monkeypatch, name):
-    job, write = all_jobs()[name], ScratchFolder.write_parquet
+    job, write = all_jobs()[name], ScratchFolder.write
 
     def write_after_a_loss(*arguments):
         lose_shuffles_and_caches(spark)
         write(*arguments)
 
-    monkeypatch.setattr(ScratchFolder, "write_parquet", write_after_a_loss)
+    monkeypatch.setattr(ScratchFolder, "write", write_after_a_loss)
     result = job(spark, odd_dir)
     lose_shuffles_and_caches(spark)
     assert_matches_sql(result, job, odd_dir)

@@ -48,11 +48,18 @@ def test_a_rebuild_replaces_both_layers(spark, filled_lake, odd_dir):
     assert filled_lake.dead_letters.read().count() == bronze.where(~passes_filter()).count()
 
 
-def test_a_rebuild_from_the_ingests_own_bronze_gives_its_layers_back(filled_lake):
-    silver, dead_letters = tuples(filled_lake.silver.read()), tuples(filled_lake.dead_letters.read())
-    maintenance.rebuild_from_bronze(filled_lake.bronze.read(), filled_lake)
-    assert_rows(filled_lake.silver.read(), silver)
-    assert_rows(filled_lake.dead_letters.read(), dead_letters)
+@pytest.mark.parametrize("gate", GATES)
+def test_a_rebuild_from_the_ingests_own_bronze_gives_its_layers_back(spark, tmp_path, lake, gate):
+    payloads = [*PAYLOADS, event(5, volume="many"), event(6, price=True)]
+    deliver(tmp_path, "raw_events", [message(payload, offset) for offset, payload in enumerate(payloads)])
+    Ingest(lake, gate=GATES[gate]).catch_up(raw_topic(spark, str(tmp_path)).stream(), str(tmp_path / "checkpoint"))
+    prices = {"filter": [42.5, 42.5], "contract": [41.0, 43.0, -1.0, 1.0], "both": [42.5]}
+    assert [price for _, price in tuples(lake.silver.read(), "kafka_offset", "price")] == prices[gate]
+
+    silver, dead_letters = tuples(lake.silver.read()), tuples(lake.dead_letters.read())
+    maintenance.rebuild_from_bronze(lake.bronze.read(), lake, GATES[gate])
+    assert_rows(lake.silver.read(), silver)
+    assert_rows(lake.dead_letters.read(), dead_letters)
 
 
 def test_a_second_repair_removes_nothing(spark, lake, odd_dir):
@@ -67,11 +74,24 @@ def test_compaction_keeps_rows_and_columns_that_the_caller_does_not_know(spark,
         rows = frame(spark, "bronze_ticks", [bronze_row(1), bronze_row(1), bronze_row(2, exchange=None)])
         wider.append(rows.withColumn("route", F.lit("R1")), load)
     before = tuples(wider.read())
-    assert tuples(maintenance.compact(lake.bronze), "rows", "files") == [(3, 3), (6, 3)]
+    assert tuples(maintenance.compact(lake.bronze, whole=True), "rows", "files") == [(3, 3), (6, 3)]
     assert_rows(wider.read(), before)
     assert len(data_files(lake.bronze.location().path)) == 2
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_compaction_rewrites_only_what_has_come_since_the_last(spark, tmp_path, file_format):
+    table = Table(spark, str(tmp_path), "id bigint, symbol string", ["symbol"], file_format)
+    row = spark.range(1).withColumn("symbol", F.lit("A"))
+    for loads in [(0, 1, None), (None, 2), (), (3,)]:
+        for load in loads:
+            table.append(row, load)
+        assert tuples(maintenance.compact(table), "rows", "files") == [(len(loads), len(loads))] * bool(loads)
+    table.append(row, 3)
+    table.append(row, 4)
+    assert (table.read().count(), table.files().count(), table.last_load()) == (7, 4, 4)
+
+
 def test_compaction_splits_a_large_partition_even_if_all_rows_are_copies(spark, tmp_path):
     table = Table(spark, str(tmp_path), "value int")
     table.append(spark.range(0, 4_000, numPartitions=20).select(F.lit(1).alias("value")))
@@ -114,7 +134,8 @@ def test_an_interrupted_recovery_is_finished_by_the_next_run(filled_lake, monkey
 def test_a_backfill_adds_columns_and_keeps_the_rest(filled_lake):
     before = tuples(filled_lake.bronze.read())
     for fields in ("route string", "route string", "depth double"):
-        bronze = maintenance.backfill_fields(filled_lake.bronze, as_schema(fields)).read()
+        filled_lake = maintenance.backfill_fields(filled_lake, as_schema(fields))
+    bronze = filled_lake.bronze.read()
     assert_rows(bronze.select(*BRONZE.names), before)
     assert tuples(bronze.dropna(subset="route"), "kafka_offset", "route", "depth") == [(1, "R1", None), (2, "7", None)]
 
@@ -132,8 +153,8 @@ def test_proposed_columns_can_be_backfilled_unless_they_clash(spark, filled_lake
     assert_rows(proposed, expected)
     columns = [f"{name} {kind}" for name, _, kind, _, _ in expected]
     with pytest.raises(ValueError, match="Price"):
-        maintenance.backfill_fields(filled_lake.bronze, as_schema(", ".join(columns)))
-    assert "tags" in maintenance.backfill_fields(filled_lake.bronze, as_schema(", ".join(columns[1:]))).read().columns
+        maintenance.backfill_fields(filled_lake, as_schema(", ".join(columns)))
+    assert "tags" in maintenance.backfill_fields(filled_lake, as_schema(", ".join(columns[1:]))).bronze.read().columns
 
 
 def test_a_second_migration_gives_the_same_table(spark, odd_dir, tmp_path):

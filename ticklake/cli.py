@@ -14,9 +14,10 @@ from ticklake.operators.refine import GATES
 from ticklake.plans.catalog import all_jobs
 from ticklake.producer import publish
 from ticklake.registry import LOG_ORDER, SchemaRegistry
+from ticklake.schemas import as_schema
 from ticklake.session import build_session
 from ticklake.sources.datasets import read_dataset
-from ticklake.sources.lake import Lake
+from ticklake.sources.lake import FORMATS, Lake
 from ticklake.sources.topics import FileTopic, KafkaTopic, Topic
 from ticklake.streaming.ingest import start_ingest
 from ticklake.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER
@@ -34,6 +35,13 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options=dict(parse_qsl(parts.query)))
 
 
+def _file_lake(spark: SparkSession, root: str) -> Lake:
+    lake = Lake(spark, root)
+    if lake.table_format == "delta":
+        raise SystemExit("this command works on a table's files, which Delta manages itself")
+    return lake
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -67,7 +75,7 @@ def _ingest(args: argparse.Namespace) -> None:
     spark = build_session()
     start_ingest(
         open_topic(spark, args.topic),
-        Lake(spark, args.lake),
+        Lake(spark, args.lake, table_format=args.format),
         f"{args.lake}/checkpoint",
         args.trigger,
         gate=GATES[args.gate],
@@ -78,8 +86,12 @@ def _ingest(args: argparse.Namespace) -> None:
 def _monitor(args: argparse.Namespace) -> None:
     """Show a lake's figures and its newest rows, rejects and schema changes."""
     spark = build_session()
-    change_log = SchemaRegistry(spark, f"{args.lake}/registry").changes.read()
-    for name, panel in dashboard.refresh(Lake(spark, args.lake), change_log, LOG_ORDER).items():
+    if args.preview:
+        panels = dashboard.glance(_file_lake(spark, args.lake))
+    else:
+        change_log = SchemaRegistry(spark, f"{args.lake}/registry").change_log()
+        panels = dashboard.refresh(Lake(spark, args.lake), change_log, LOG_ORDER)
+    for name, panel in panels.items():
         print(name)
         panel.show(args.rows, truncate=False)
 
@@ -89,12 +101,28 @@ def _reprocess(args: argparse.Namespace) -> None:
     maintenance.reprocess_dead_letters(Lake(build_session(), args.lake)).groupBy("status").count().show()
 
 
-def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a lake's tables into few large files. Stop the ingest first."""
+def _rebuild(args: argparse.Namespace) -> None:
+    """Derive silver and the dead letters from bronze again. Stop the ingest first."""
+    lake = Lake(build_session(), args.lake)
+    maintenance.rebuild_from_bronze(lake.bronze.read(), lake, GATES[args.gate])
+
+
+def _promote(args: argparse.Namespace) -> None:
+    """Give payload fields a column in every layer, for stored and for future messages. Stop the ingest first."""
     lake = Lake(build_session(), args.lake)
-    for table in (*lake.layers.values(), lake.batch_counts):
-        maintenance.compact(table)
-        print(f"{table.location().path} is current; earlier versions can go once nothing reads them")
+    maintenance.backfill_fields(lake, as_schema(args.fields))
+
+
+def _convert(args: argparse.Namespace) -> None:
+    """Move a lake to another table format, in which the ingest then continues. Stop the ingest first."""
+    maintenance.convert(Lake(build_session(), args.lake), args.format)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge what a lake has gained since its last compaction into few large files. Stop the ingest first."""
+    for table in _file_lake(build_session(), args.lake).tables:
+        rewritten = maintenance.compact(table, whole=args.whole).groupBy().sum("files").first()[0]
+        print(f"{table.location().path}: compacted {rewritten or 0} files")
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -131,12 +159,21 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, topic=_TOPIC_HELP, lake=_LAKE_HELP)
     ingest.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW} to catch up once")
     ingest.add_argument("--gate", choices=GATES, default="filter", help="what a message must pass to reach silver")
+    ingest.add_argument("--format", choices=FORMATS, help="the table format of a new lake; parquet by default")
 
     monitor = command("monitor", _monitor, lake=_LAKE_HELP)
     monitor.add_argument("--rows", type=int, default=500, help="how many rows of each panel to show")
+    monitor.add_argument("--preview", action="store_true", help="show only the newest rows of the five newest files")
 
     command("reprocess", _reprocess, lake=_LAKE_HELP)
-    command("compact", _compact, lake=_LAKE_HELP)
+    command("promote", _promote, lake=_LAKE_HELP, fields="names and types, such as 'route_code string'")
+    command("convert", _convert, lake=_LAKE_HELP).add_argument("format", choices=FORMATS)
+
+    rebuild = command("rebuild", _rebuild, lake=_LAKE_HELP)
+    rebuild.add_argument("--gate", choices=GATES, default="filter", help="what a message must pass to reach silver")
+
+    compact = command("compact", _compact, lake=_LAKE_HELP)
+    compact.add_argument("--whole", action="store_true", help="rewrite all loads, so that older folders can go")
 
     export = command("export", _export, lake=_LAKE_HELP, target="a new folder for the copies")
     export.add_argument("--format", default="parquet", help="any that the session can write, such as delta or orc")

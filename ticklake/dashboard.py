@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import monitor
 from ticklake.operators.ranking import newest
+from ticklake.schemas import ARRIVAL
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
 
@@ -25,6 +26,14 @@ def refresh(lake: Lake, change_log: DataFrame, log_order: Sequence[str] = ("id",
     }
 
 
+def glance(lake: Lake, files: int = 5) -> dict[str, DataFrame]:
+    """The newest events and rejects from the newest ``files`` of each layer, however large the lake is."""
+    return {
+        "recent_events": monitor.recent_events(preview(lake.silver, ARRIVAL, files).drop("row_no")),
+        "recent_rejects": monitor.recent_rejects(preview(lake.dead_letters, ARRIVAL, files).drop("row_no")),
+    }
+
+
 def preview(table: Table, order: Sequence[str], files: int = 5, limit: int = 500) -> DataFrame:
     """The newest rows of a table's most recently modified files; no other file is opened.
 

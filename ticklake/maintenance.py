@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.operators import evolution, recovery, refine
-from ticklake.schemas import BRONZE
+from ticklake.operators.refine import GATES, Gate
+from ticklake.schemas import MESSAGE_KEY
 from ticklake.session import run_concurrently
 from ticklake.sources.lake import Lake
 from ticklake.sources.table import Table
@@ -20,9 +21,9 @@ from ticklake.sources.workspace import materialize
 ROWS_PER_FILE = 2_000_000
 
 
-def rebuild_from_bronze(bronze: DataFrame, lake: Lake) -> None:
-    """Replace silver and the dead letters by what follows from ``bronze``."""
-    silver, dead_letters = refine.silver_from_bronze(bronze), refine.dead_letters_from_bronze(bronze)
+def rebuild_from_bronze(bronze: DataFrame, lake: Lake, gate: Gate = GATES["filter"]) -> None:
+    """Replace silver and the dead letters by what follows from ``bronze`` under the ``gate``."""
+    silver, dead_letters = refine.silver_from_bronze(bronze, gate), refine.dead_letters_from_bronze(bronze, gate)
     writes = [partial(lake.silver.replace, silver), partial(lake.dead_letters.replace, dead_letters.hint("rebalance"))]
     run_concurrently(bronze.sparkSession, writes)
 
@@ -33,13 +34,15 @@ def repair_replays(bronze: DataFrame, target: Table) -> DataFrame:
     return recovery.replay_report(bronze)
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each partition into files of about ``rows_per_file``, and never into more than it had.
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, whole: bool = False) -> DataFrame:
+    """Merge the loads since the last compaction into files of about ``rows_per_file``, never more than they had.
 
-    Every new file has a task of its own. Returns each partition with the ``rows`` and ``files`` it had before.
+    With ``whole``, all loads become a new version instead, which needs none of the table's other folders.
+    Every new file has a task of its own. Returns each partition with the ``rows`` and ``files`` that were rewritten.
     """
-    table = table.with_stored_columns()
-    stored = table.read(extra=[F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")])
+    loads = None if whole else table.unmerged_loads()
+    table = table.with_stored_columns(loads)
+    stored = table.read(loads, [F.col("_metadata.file_path").alias("_file")])
     folders = stored.groupBy(*table.partition_by)
     sizes = folders.agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
     # One value that also matches null partitions, and that is constant if the table has no partitions.
@@ -49,25 +52,59 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     one_row_per_folder = materialize(sizes.withColumns({"_partition": partition, "_tasks": tasks, "_first": first}))
     (all_tasks,) = one_row_per_folder.agg(F.sum("_tasks")).first()
     if all_tasks:
-        # A row's place in its old file spreads even exact copies, and is the same when a task is retried.
-        task = F.col("_first") + F.pmod(F.xxhash64("_file", "_row"), F.col("_tasks"))
-        placed = stored.withColumn("_partition", partition).join(one_row_per_folder.drop(*sizes.columns), "_partition")
-        table.replace(placed.repartitionById(all_tasks, task.cast("int")), arrange=False)
+        # A row's place in the scan spreads even exact copies, and is the same when a task is retried.
+        numbered = table.read(loads, [F.monotonically_increasing_id().alias("_row")])
+        numbered = numbered.withColumn("_partition", partition)
+        placed = numbered.join(one_row_per_folder.drop(*sizes.columns), "_partition")
+        task = F.col("_first") + F.pmod(F.xxhash64("_row"), F.col("_tasks"))
+        write = partial(table.replace, arrange=False) if whole else table.merge
+        write(placed.repartitionById(all_tasks, task.cast("int")))
     return one_row_per_folder.select(*sizes.columns)
 
 
-def backfill_fields(bronze: Table, fields: StructType) -> Table:
-    """Give payload fields columns of their own, filled for all stored messages. Returns the wider table."""
-    stored = bronze.with_stored_columns()
+def backfill_fields(lake: Lake, fields: StructType) -> Lake:
+    """Give payload fields columns of their own in every layer, filled for all stored messages.
+
+    Returns the wider lake. It is remembered, so that the ingest fills the columns from its next start on.
+    """
+    stored = {name: table.with_stored_columns() for name, table in lake.layers.items()}
     # Spark ignores the case of column names, so a field such as Price would overwrite price.
-    others = {name.lower() for name in stored.schema.names if name in BRONZE.names or name not in fields.names}
-    if clashing := [name for name in fields.names if name.lower() in others]:
+    own = {name for table in lake.layers.values() for name in table.schema.names} - set(lake.promoted_fields.names)
+    others = [field for table in stored.values() for field in table.schema if field not in fields.toNullable().fields]
+    taken = {name.lower() for name in (*own, *[field.name for field in others])}
+    if clashing := [name for name in fields.names if name.lower() in taken]:
         raise ValueError(f"the fields {clashing} would overwrite other columns")
-    widened = stored.with_columns(fields)
-    widened.replace(evolution.promote_fields(widened.read(), fields), arrange=False)
+
+    bronze, silver, dead_letters = (table.with_columns(fields) for table in stored.values())
+    for table in (bronze, dead_letters):
+        if table.folder.exists():
+            table.replace(evolution.promote_fields(table.read(), fields), arrange=False)
+    if silver.folder.exists():
+        # Silver keeps no payloads, so it takes the values from bronze.
+        values = bronze.read().dropna("all", subset=fields.names).select(*MESSAGE_KEY, *fields.names).distinct()
+        silver.replace(silver.read().drop(*fields.names).join(materialize(values), list(MESSAGE_KEY), "left"))
+    widened = lake.changed(more_fields=fields)
+    widened.remember()
     return widened
 
 
+def convert(lake: Lake, table_format: str) -> Lake:
+    """Copy a lake's tables into another format, in which the ingest then continues from its checkpoint.
+
+    The lake changes over in one step once all copies are complete. The old tables stay.
+    """
+    converted = lake.changed(table_format)
+    if table_format != lake.table_format:
+        run_concurrently(lake.spark, [partial(_copy, *pair) for pair in zip(lake.tables, converted.tables)])
+        converted.remember()
+    return converted
+
+
+def _copy(source: Table, target: Table) -> None:
+    rows = source.with_stored_columns().read()
+    target.with_columns(rows.schema).start_version(rows, source.last_load())
+
+
 def reprocess_dead_letters(lake: Lake) -> DataFrame:
     """Move recoverable dead letters into silver and return every dead letter with its ``status``.
 

@@ -27,8 +27,8 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame)
 
 
 def latest_by_symbol(silver: DataFrame, columns: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """Per named symbol, its number of ``ticks`` and the given columns of its latest arrival."""
-    latest = F.max_by(F.struct(*columns), F.struct(*arrival)).alias("latest")
+    """Per named symbol, its number of ``ticks`` and the given columns of its latest arrival with a price."""
+    latest = F.max_by(F.struct(*columns), F.when(F.col("price").isNotNull(), F.struct(*arrival))).alias("latest")
     symbols = silver.where(F.col("symbol") != "").groupBy("symbol").agg(latest, F.count("*").alias("ticks"))
     return symbols.select("symbol", "latest.*", "ticks")
 

@@ -5,13 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ticklake.functions import ticks
-from ticklake.functions.rules import CONTRACT_REASON, FILTER_REASON, Contract, filter_errors, passes_filter
+from pyspark.sql.types import StructType
+
+from ticklake.functions import ticks, tokens
+from ticklake.functions.rules import (
+    CONTRACT_REASON,
+    FILTER_REASON,
+    NOT_NUMERIC,
+    Contract,
+    filter_errors,
+    passes_filter,
+)
 from ticklake.functions.times import parse_instant
-from ticklake.operators.decode import FIELDS, decode
+from ticklake.operators.decode import FIELDS, decode, parse_payloads
 from ticklake.operators.ranking import first_per_group
-from ticklake.schemas import ARRIVAL, STORED_ARRIVAL
+from ticklake.schemas import ARRIVAL, STORED_ARRIVAL, TICK
 
 # The lineage tag that bronze rows get by default.
 JOB_TAG = "spark-streaming-v1"
@@ -24,22 +32,35 @@ SILVER_KEY = ("batch_id", "event_id")
 class Gate:
     """What a message must pass to reach silver: the silver filter, a contract, or both.
 
-    ``allow_non_finite`` lets NaN and infinite prices through the filter.
+    ``allow_non_finite`` lets NaN and infinite prices through the filter. Without the filter, silver gets the price
+    that the contract converts, such as 12.5 for the text "12.5", and a message without any is rejected.
     """
 
     silver_filter: bool = True
     contract: Contract | None = None
     allow_non_finite: bool = False
 
+    @property
+    def names(self) -> list[str]:
+        """The payload fields whose tokens ``judge`` needs."""
+        return [*self.contract.names, "price"] if self.contract else []
+
     def judge(self, decoded: DataFrame) -> DataFrame:
-        """Add ``errors`` and ``reason``. The reason is null for the rows that pass."""
+        """Add ``errors``, ``reason``, which is null for the rows that pass, and their ``silver_price``."""
         errors = self.contract.errors(F.col(FIELDS)) if self.contract else F.array().cast("array<string>")
-        filtered_out = ~passes_filter(self.allow_non_finite) if self.silver_filter else F.lit(False)
+        price = F.col("price")
+        if self.contract and not self.silver_filter:
+            token = tokens.field(F.col(FIELDS), "price")
+            price = F.coalesce(price, tokens.decimal_value(token), tokens.as_boolean(token).cast("double"))
+            no_price = F.lit([NOT_NUMERIC.format("price")])
+            errors = F.when(price.isNull() & (F.size(errors) == 0), no_price).otherwise(errors)
+        filtered_out = ~_passes_filter(self)
         all_errors = F.concat(filter_errors(self.allow_non_finite), "errors")
         return decoded.withColumn("errors", errors).withColumns(
             {
                 "reason": F.when(filtered_out, FILTER_REASON).when(F.size("errors") > 0, CONTRACT_REASON),
                 "errors": F.when(filtered_out, all_errors).otherwise(F.col("errors")),
+                "silver_price": price,
             }
         )
 
@@ -51,15 +72,15 @@ GATES = {
 }
 
 
-def decode_and_judge(messages: DataFrame, gate: Gate = GATES["filter"]) -> DataFrame:
+def decode_and_judge(messages: DataFrame, gate: Gate = GATES["filter"], schema: StructType = TICK) -> DataFrame:
     """Every message with its typed tick, its payload and the gate's verdict, from a single parse."""
-    decoded = decode(messages, also_parse=gate.contract.names if gate.contract else ())
-    return gate.judge(decoded).drop(FIELDS, "msg_key")
+    return gate.judge(decode(messages, schema, gate.names)).drop(FIELDS, "msg_key")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows that passed the gate."""
-    return judged.where(F.col("reason").isNull()).drop("reason", "errors", "msg_value")
+    passed = judged.where(F.col("reason").isNull()).withColumn("price", F.col("silver_price"))
+    return passed.drop("reason", "errors", "silver_price", "msg_value")
 
 
 def bronze_rows(decoded: DataFrame, now: Column, job_tag: str = JOB_TAG) -> DataFrame:
@@ -93,12 +114,24 @@ def enrich(valid: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def silver_from_bronze(bronze: DataFrame) -> DataFrame:
+def silver_from_bronze(bronze: DataFrame, gate: Gate = GATES["filter"]) -> DataFrame:
     """The silver rows that follow from stored bronze rows, processed as of their ingest."""
-    return enrich(deduplicate(bronze.where(passes_filter()), STORED_ARRIVAL), F.col("ingested_at"))
+    passed = accepted(_judge_stored(bronze.where(_passes_filter(gate)), gate))
+    return enrich(deduplicate(passed, STORED_ARRIVAL), F.col("ingested_at"))
 
 
-def dead_letters_from_bronze(bronze: DataFrame) -> DataFrame:
+def dead_letters_from_bronze(bronze: DataFrame, gate: Gate = GATES["filter"]) -> DataFrame:
     """The dead letters that follow from stored bronze rows, with their payloads if bronze kept them."""
-    rejected = GATES["filter"].judge(bronze.where(~passes_filter()))
-    return rejected.withColumn("rejected_at", F.col("ingested_at"))
+    suspects = bronze if gate.contract else bronze.where(~_passes_filter(gate))
+    return dead_letter_rows(_judge_stored(suspects, gate), F.col("ingested_at")).drop("silver_price")
+
+
+def _passes_filter(gate: Gate) -> Column:
+    """As a plain condition on stored columns, which reaches the scan."""
+    return passes_filter(gate.allow_non_finite) if gate.silver_filter else F.lit(True)
+
+
+def _judge_stored(bronze: DataFrame, gate: Gate) -> DataFrame:
+    if gate.contract and "msg_value" not in bronze.columns:
+        raise ValueError("a contract needs the payloads, which this bronze table has not kept")
+    return gate.judge(parse_payloads(bronze, gate.names) if gate.contract else bronze).drop(FIELDS)

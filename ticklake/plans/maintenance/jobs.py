@@ -59,7 +59,7 @@ def propose_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_new_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the topic, then promote two payload fields to bronze columns and list those still without one."""
     lake = _ingested_lake(spark, data_dir, output_folder(spark, output_dir, "backfill"), ["bronze"])
-    bronze = maintenance.backfill_fields(lake.bronze, PROMOTED_FIELDS).read()
+    bronze = maintenance.backfill_fields(lake, PROMOTED_FIELDS).bronze.read()
     return evolution.with_unknown_fields(bronze, [*TICK_FIELDS, *PROMOTED_FIELDS.names]).select(
         *MESSAGE_KEY,
         "route_code",

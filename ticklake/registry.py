@@ -15,6 +15,7 @@ from ticklake.operators.versioning import registering_messages
 from ticklake.schemas import ARRIVAL, BASELINE_FIELDS, SCHEMA_CHANGE, SCHEMA_VERSION
 from ticklake.session import run_concurrently
 from ticklake.sources.table import Table
+from ticklake.sources.workspace import materialize
 
 BASELINE_VERSION = "v1"
 
@@ -39,6 +40,8 @@ class SchemaRegistry:
         self.spark = spark
         self.versions = Table(spark, f"{path}/versions", SCHEMA_VERSION)
         self.changes = Table(spark, f"{path}/changes", SCHEMA_CHANGE)
+        # Part of the log, kept apart because a stream only adds to it while it may rewrite the other.
+        self.removals = Table(spark, f"{path}/removals", SCHEMA_CHANGE)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
@@ -64,9 +67,13 @@ class SchemaRegistry:
         """All versions, numbered from the oldest, with what each changed."""
         return drift.version_history(self.versions.read())
 
+    def change_log(self) -> DataFrame:
+        """All entries of the change log."""
+        return self.changes.read().union(self.removals.read())
+
     def recent_changes(self, limit: int = 50) -> DataFrame:
         """The newest entries of the change log."""
-        return newest(self.changes.read(), LOG_ORDER, limit)
+        return newest(self.change_log(), LOG_ORDER, limit)
 
     def log_drift(self, messages: DataFrame) -> DataFrame:
         """Log how each message differs from the current version, which stays current. Returns the entries."""
@@ -81,7 +88,7 @@ class SchemaRegistry:
         messages with their changes and their version's row.
         """
         state = self._state()
-        changed = registering_messages(payload_shapes(messages), state.names)
+        changed = materialize(registering_messages(payload_shapes(messages), state.names))
         names = F.concat(name_array(BASELINE_FIELDS), "new_fields")
         number = F.col("change_no")
         entry = drift.version_entry(number + state.last_id, number + state.versions, names, F.current_timestamp())

@@ -68,7 +68,8 @@ DEAD_LETTER = record(
     errors=ArrayType(StringType()),
     rejected_at=TimestampType(),
 )
-BATCH_COUNTS = record(batch_id=LongType(), bronze_rows=LongType(), silver_rows=LongType(), dlq_rows=LongType())
+ROW_COUNTS = ("bronze_rows", "silver_rows", "dlq_rows", "duplicate_rows")
+BATCH_COUNTS = record(batch_id=LongType(), **dict.fromkeys(ROW_COUNTS, LongType()))
 
 # The registry. A version's ``fields`` is a JSON array of names and its ``registered_at`` is ISO text.
 SCHEMA_VERSION = record(id=LongType(), version=StringType(), fields=StringType(), registered_at=StringType())

@@ -73,9 +73,13 @@ class ScratchFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{name}-{uuid.uuid4().hex}")
         self.create()
 
-    def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()) -> None:
         """Write rows into the folder."""
-        rows.write.options(**_WRITE_OPTIONS).parquet(self.path, mode="append", partitionBy=list(partition_by))
+        rows.write.save(self.path, file_format, "append", list(partition_by), **_WRITE_OPTIONS)
+
+    def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write rows into the folder as Parquet."""
+        self.write(rows, "parquet", partition_by)
 
     def publish_as(self, target: Folder) -> None:
         """Give the folder its final name in one rename, so that readers see all of it or none."""

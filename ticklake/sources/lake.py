@@ -1,11 +1,19 @@
 """The tables that the ingest fills."""
 
+from collections.abc import Sequence
+from copy import copy
+from typing import Self
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, MESSAGE_KEY, SILVER
+from ticklake.schemas import BATCH_COUNTS, BRONZE, DEAD_LETTER, MESSAGE_KEY, SILVER, TICK, record
+from ticklake.sources.delta import DeltaTable
 from ticklake.sources.table import CorrectableTable, Table
 
 LAYERS = ("bronze", "silver", "dead_letters")
+FORMATS = ("parquet", "orc", "delta")
 
 # The partition columns of the layers. Dead letters have none.
 BRONZE_PARTITIONS = ("exchange", "schema_version")
@@ -19,6 +27,9 @@ class Lake:
     * ``silver`` has the valid ticks, deduplicated and enriched.
     * ``dead_letters`` has the rejected messages with their payload and the reason.
     * ``batch_counts`` records how many rows of each batch went where.
+
+    A lake remembers its ``table_format`` and the payload fields that were promoted to columns, so neither has to be
+    given again. In any format but Parquet, the folders have the format's name as a suffix.
     """
 
     def __init__(
@@ -28,13 +39,62 @@ class Lake:
         bronze: str | None = None,
         silver: str | None = None,
         dead_letters: str | None = None,
+        table_format: str | None = None,
     ):
-        self.bronze = Table(spark, bronze or f"{root}/bronze", BRONZE, BRONZE_PARTITIONS)
-        self.silver = CorrectableTable(spark, silver or f"{root}/silver", SILVER, MESSAGE_KEY, SILVER_PARTITIONS)
-        self.dead_letters = Table(spark, dead_letters or f"{root}/dead_letters", DEAD_LETTER)
-        self.batch_counts = Table(spark, f"{root}/batch_counts", BATCH_COUNTS)
+        self.spark = spark
+        own_folders = dict(zip(LAYERS, [bronze, silver, dead_letters]))
+        self._paths = {name: own_folders.get(name) or f"{root}/{name}" for name in (*LAYERS, "batch_counts")}
+        self._settings = Table(spark, f"{root}/settings", "table_format string, promoted_fields string")
+        stored_format, promoted = self._settings.read().first() if self._settings.loads() else ("parquet", "")
+        self._lay_out(stored_format, StructType.fromDDL(promoted) if promoted else record())
+        if table_format not in (None, stored_format):
+            if any(table.folder.exists() for table in self.layers.values()):
+                raise ValueError(f"{root} holds {stored_format} tables; convert them to use {table_format}")
+            self._lay_out(table_format, self.promoted_fields)
+            self.remember()
 
     @property
-    def layers(self) -> dict[str, Table]:
+    def layers(self) -> dict[str, Table | DeltaTable]:
         """The three tables of messages by name."""
         return dict(zip(LAYERS, [self.bronze, self.silver, self.dead_letters]))
+
+    @property
+    def tables(self) -> list[Table | DeltaTable]:
+        """The layers and the counts."""
+        return [*self.layers.values(), self.batch_counts]
+
+    @property
+    def tick_schema(self) -> StructType:
+        """The payload fields that have a column."""
+        return record(TICK, self.promoted_fields)
+
+    def changed(self, table_format: str | None = None, more_fields: StructType = record()) -> Self:
+        """The lake as it will be in another format or with further fields. Nothing is stored until ``remember``."""
+        kept = StructType([field for field in self.promoted_fields if field.name not in more_fields.names])
+        lake = copy(self)
+        lake._lay_out(table_format or self.table_format, record(kept, more_fields))
+        return lake
+
+    def remember(self) -> None:
+        """Make this format and these fields those of everyone who opens the lake from now on."""
+        settings = {"table_format": F.lit(self.table_format), "promoted_fields": F.lit(self.promoted_fields.toDDL())}
+        self._settings.replace(self.spark.range(1, numPartitions=1).withColumns(settings))
+
+    def _lay_out(self, table_format: str, promoted: StructType) -> None:
+        if table_format not in FORMATS:
+            raise ValueError(f"unknown table format {table_format}; choose from {FORMATS}")
+        self.table_format, self.promoted_fields = table_format, promoted
+        self.bronze = self._table("bronze", record(BRONZE, promoted), BRONZE_PARTITIONS)
+        self.silver = self._table("silver", record(SILVER, promoted), SILVER_PARTITIONS, MESSAGE_KEY)
+        self.dead_letters = self._table("dead_letters", record(DEAD_LETTER, promoted))
+        self.batch_counts = self._table("batch_counts", BATCH_COUNTS)
+
+    def _table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> Table | DeltaTable:
+        path = self._paths[name] if self.table_format == "parquet" else f"{self._paths[name]}.{self.table_format}"
+        if self.table_format == "delta":
+            return DeltaTable(self.spark, path, schema, partition_by, key)
+        if key:
+            return CorrectableTable(self.spark, path, schema, key, partition_by, self.table_format)
+        return Table(self.spark, path, schema, partition_by, self.table_format)

@@ -1,24 +1,27 @@
-"""Parquet tables with one folder per write::
+"""Parquet or ORC tables with one folder per write::
 
     <table>/version=<v>/load=<n>/<partition columns>/part-*.parquet
 
 A *load* is a micro-batch or a daily delivery. Spark writes it into a hidden folder that one rename then
 publishes, and a load that is already there is skipped, so a retry writes nothing twice. Replacing a table
 starts a new *version* and leaves the old files alone. The newest version is an ordinary partitioned dataset.
+Compacted copies of its loads lie beside it in ``merged_from_<v>`` and are read in their place.
 
 A table has one writer at a time, and its file system must rename folders atomically.
 """
 
+import math
 from collections import deque
 from collections.abc import Collection, Sequence
 from copy import copy
 from functools import reduce
+from itertools import groupby
 from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from ticklake.schemas import as_schema, record
 from ticklake.sources.files import Folder, ScratchFolder
@@ -29,8 +32,7 @@ LOAD = "load"
 KEPT_WRITES = 60
 
 _SCAN_COLUMNS = record(
-    load=StringType(),
-    _metadata=record(file_path=StringType(), file_modification_time=TimestampType(), row_index=LongType()),
+    load=StringType(), _metadata=record(file_path=StringType(), file_modification_time=TimestampType())
 )
 
 # Partition values come from payloads. One that is unfit for a folder name would stop the writer, so
@@ -56,15 +58,24 @@ class Table:
     Empty text in a partition column is stored as null, as always in Spark.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = as_schema(schema)
         self.partition_by = tuple(partition_by)
+        self.file_format = file_format
         self._spare_columns = {
             name: f"_real_{name}" for name in partition_by if self.schema[name].dataType == StringType()
         }
         self._own_versions: deque[ScratchFolder] = deque()
+        self._appended_up_to: int | None = None
 
     def version(self) -> int:
         """How often the table has been replaced."""
@@ -75,12 +86,22 @@ class Table:
         return self.folder / f"version={self.version()}"
 
     def loads(self) -> list[str]:
-        """The names of the loads: their numbers, or words for those that were written without one."""
-        return self.location().names(f"{LOAD}=")
+        """The names of the loads: their numbers, or words for merged ones and those written without a number."""
+        return self._merged_loads() + self.unmerged_loads()
+
+    def unmerged_loads(self) -> list[str]:
+        """The names of the loads that have come since the last ``merge``."""
+        last, added = self._reach(self._merged_loads(), -math.inf)
+
+        def is_new(name: str) -> bool:
+            own_last, own_added = self._reach([name])
+            return own_last > last or own_added > added
+
+        return list(filter(is_new, self.location().names(f"{LOAD}=")))
 
     def last_load(self) -> int:
         """The highest load number written so far, -1 if none. Loads come in rising order."""
-        return max((int(name) for name in self.loads() if name.isdigit()), default=-1)
+        return self._reach(self.loads())[0]
 
     def has_load(self, load: int) -> bool:
         """Whether this load, or a later one, has been written."""
@@ -99,23 +120,29 @@ class Table:
         if not paths:
             return no_rows(self.spark, record(self.schema, _SCAN_COLUMNS)).select(*columns)
         on_disk = record(self.schema, **dict.fromkeys([*self._spare_columns.values(), LOAD], StringType()))
-        version_path = paths[0].rpartition(f"/{LOAD}=")[0]
-        stored = self.spark.read.schema(on_disk).option("basePath", version_path).parquet(*paths)
+        scans = [
+            self.spark.read.load(list(below), self.file_format, on_disk, basePath=base)
+            for base, below in groupby(sorted(paths), lambda path: path.rpartition(f"/{LOAD}=")[0])
+        ]
+        # Hidden columns do not pass a union, so the extra ones are taken from each scan.
+        scans = [scan.select(*self._spare_columns.values(), *columns) for scan in scans]
+        stored = reduce(DataFrame.union, scans)
         if not self._spare_columns:
-            return stored.select(*columns)
+            return stored
         # Two branches instead of one coalesce, so that filters on partition columns still prune folders.
         is_other = reduce(or_, [F.col(name).eqNullSafe(_OTHER_VALUES) for name in self._spare_columns])
         real_values = {name: F.coalesce(spare, name) for name, spare in self._spare_columns.items()}
-        others = stored.where(is_other).withColumns(real_values).select(*columns)
-        return stored.where(~is_other).select(*columns).union(others)
+        others = stored.where(is_other).withColumns(real_values)
+        return stored.where(~is_other).union(others).drop(*self._spare_columns.values())
 
-    def files(self) -> DataFrame:
+    def files(self, loads: Collection[str] | None = None) -> DataFrame:
         """The ``path``, ``modificationTime`` and ``length`` of each data file, from the listing alone."""
-        paths = self._load_paths()
+        paths = self._load_paths(loads)
         if not paths:
             return no_rows(self.spark, as_schema("path string, modificationTime timestamp, length bigint"))
-        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return listing.load(paths).drop("content")
+        pattern = f"*.{self.file_format}"
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        return listing.drop("content")
 
     def with_columns(self, columns: StructType) -> Self:
         """This table with further columns, which are null in rows that were written without them."""
@@ -124,24 +151,24 @@ class Table:
         wider.schema = record(self.schema, as_schema(StructType([new for new in columns if new.name not in taken])))
         return wider
 
-    def with_stored_columns(self) -> Self:
-        """This table with every further column that its files have, for rewrites that must lose none."""
-        if self.files().isEmpty():
+    def with_stored_columns(self, loads: Collection[str] | None = None) -> Self:
+        """This table with every further column that these loads or all have, for rewrites that must lose none."""
+        if self.files(loads).isEmpty():
             return self
-        stored = self.spark.read.parquet(*self._load_paths(), mergeSchema=True, recursiveFileLookup=True)
-        return self.with_columns(stored.schema)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return self.with_columns(reader.load(self._load_paths(loads), self.file_format).schema)
 
     def create(self) -> None:
         """Unless the table has been written, store a file without rows, from which other tools learn its columns."""
         if not self.loads():
             staged = self.folder.scratch("_staged")
-            staged.write_parquet(no_rows(self.spark, self.schema), self.partition_by)
+            staged.write(no_rows(self.spark, self.schema), self.file_format, self.partition_by)
             staged.publish_as(self.location() / f"{LOAD}=base")
 
     def append(self, rows: DataFrame, load: int | None = None) -> str:
         """Add rows, unless their ``load`` is there already, and return its name. No rows leave no trace."""
-        name = f"added{len(self.loads())}" if load is None else str(load)
-        if load is None or not self.has_load(load):
+        name = f"added{self._reach(self.loads())[1] + 1}" if load is None else str(load)
+        if load is None or not self._is_appended(load):
             staged = self._write(rows, name)
             if staged.names(f"{LOAD}="):
                 staged.publish_part(f"{LOAD}={name}", self.location())
@@ -154,21 +181,54 @@ class Table:
         With ``arrange`` off, the caller's partitioning of ``rows`` decides which files are written.
         """
         last = self.last_load()
-        if load is not None and load <= last:
-            return
-        reached = last if load is None else load
-        name = str(reached) if reached >= 0 else "base"
+        if load is None or load > last:
+            self.start_version(rows, last if load is None else load, arrange)
+
+    def start_version(self, rows: DataFrame, last_load: int, arrange: bool = True) -> None:
+        """Make ``rows`` the whole table, as the outcome of all loads up to ``last_load``."""
+        name = str(last_load) if last_load >= 0 else "base"
         staged = self._write(rows, name, arrange)
         (staged / f"{LOAD}={name}").create()
         staged.publish_as(self.folder / f"version={self.version() + 1}")
+        self._appended_up_to = last_load
         self._own_versions.append(staged)
         if len(self._own_versions) > KEPT_WRITES:
             self._own_versions.popleft().discard()
 
+    def merge(self, rows: DataFrame) -> None:
+        """Store ``rows``, as the caller has partitioned them, to be read in place of the ``unmerged_loads``."""
+        name = "upto{}_added{}".format(*self._reach(self.loads()))
+        staged = self._write(rows, name, arrange=False)
+        staged.publish_part(f"{LOAD}={name}", self._merged_folder())
+        staged.discard()
+
+    def ranges(self, column: str) -> "LoadRanges":
+        """A way to read a range of an integer column without opening the whole table."""
+        return LoadRanges(self, column)
+
+    def _is_appended(self, load: int) -> bool:
+        """``has_load`` for the writer, which lists the loads once instead of for each new one."""
+        if self._appended_up_to is None:
+            self._appended_up_to = self.last_load()
+        return load <= self._appended_up_to or (self.location() / f"{LOAD}={load}").exists()
+
+    @staticmethod
+    def _reach(names: Collection[str], without: float = -1) -> tuple[int, int]:
+        """The highest number of a numbered load, and that of an added one, which these loads are or hold."""
+        parts = [name.removeprefix("upto").replace("_", "").partition("added") for name in names if name != "base"]
+        return tuple(max((int(part[side]) for part in parts if part[side]), default=without) for side in (0, 2))
+
+    def _merged_folder(self) -> Folder:
+        return self.folder / f"merged_from_{self.version()}"
+
+    def _merged_loads(self) -> list[str]:
+        return self._merged_folder().names(f"{LOAD}=")
+
     def _load_paths(self, loads: Collection[str] | None = None) -> list[str]:
-        location = self.location()
-        names = [name for name in location.names(f"{LOAD}=") if loads is None or name in loads]
-        return [f"{location.path}/{LOAD}={name}" for name in names]
+        merged, location = self._merged_folder(), self.location()
+        names = self.loads() if loads is None else loads
+        folders = [(merged if name.startswith("upto") else location) / f"{LOAD}={name}" for name in names]
+        return [folder.path for folder in folders if loads is None or folder.exists()]
 
     def _write(self, rows: DataFrame, load_name: str, arrange: bool = True) -> ScratchFolder:
         """A new hidden folder that holds the load's folder, if there is any row."""
@@ -181,7 +241,7 @@ class Table:
             unfit = (F.col(name) != "") & ~F.col(name).rlike(_FOLDER_SAFE)
             layout |= {name: F.when(unfit, _OTHER_VALUES).otherwise(F.col(name)), spare: F.when(unfit, F.col(name))}
         staged = self.folder.scratch("_staged")
-        staged.write_parquet(rows.withColumns(layout), [LOAD, *self.partition_by])
+        staged.write(rows.withColumns(layout), self.file_format, [LOAD, *self.partition_by])
         return staged
 
 
@@ -199,8 +259,9 @@ class CorrectableTable(Table):
         schema: StructType | str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, file_format)
         self.key = list(key)
 
     def retract(self, keys: DataFrame, load: int) -> None:
@@ -221,25 +282,46 @@ class CorrectableTable(Table):
 class LoadRanges:
     """Finds the few loads of a growing table that can hold a given range of an integer column.
 
-    A job notes the range of each load that it writes. Those that it finds on starting are measured once.
+    A job notes the range of each load before it writes it. A note is the name of an empty folder, so a restart
+    gets them all from one listing. Only loads without one, such as compacted ones, are ever measured.
     """
 
     def __init__(self, table: Table, column: str):
         self.table = table
         self.column = column
-        self._ranges: dict[str, tuple[int, int] | None] = {}
+        self._notes: Folder | None = None
+        self._ranges: dict[str, tuple[int, int]] = {}
 
-    def note(self, load: int, low: int, high: int) -> None:
-        """Remember that the values of a load lie from ``low`` to ``high``."""
-        self._ranges[str(load)] = low, high
+    def note(self, load: int | str, low: int, high: int) -> None:
+        """Remember that the values of a load lie from ``low`` to ``high``, unless its range is known."""
+        self._follow_version()
+        if str(load) not in self._ranges:
+            (self._notes / f"{load},{low},{high}").create()
+            self._ranges[str(load)] = low, high
 
-    def overlapping(self, low: float, high: float, except_load: int) -> list[str]:
+    def overlapping(self, low: float, high: float, except_load: int | None = None) -> list[str]:
         """The loads that may have values from ``low`` to ``high``, but for the one that is being written."""
-        names = [name for name in self.table.loads() if name != str(except_load)]
-        if unknown := set(names) - self._ranges.keys():
-            per_load = self.table.read(unknown, [LOAD]).groupBy(LOAD).agg(F.min(self.column), F.max(self.column))
-            self._ranges |= dict.fromkeys(unknown) | {name: (first, last) for name, first, last in per_load.collect()}
-        return [name for name in names if (ends := self._ranges[name]) and ends[0] <= high and low <= ends[1]]
+        self._follow_version()
+        names = [name for name, (first, last) in self._ranges.items() if first <= high and low <= last]
+        return sorted(name for name in names if name != str(except_load))
+
+    def read(self, low: int, high: int, except_load: int | None = None) -> DataFrame:
+        """All rows ever written with a value in the range, retracted ones included."""
+        table = self.table
+        written = Table(table.spark, table.folder.path, table.schema, table.partition_by, table.file_format)
+        return written.read(self.overlapping(low, high, except_load)).where(F.col(self.column).between(low, high))
+
+    def _follow_version(self) -> None:
+        notes = self.table.folder / f"{self.column}_ranges_of_{self.table.version()}"
+        if self._notes and self._notes.path == notes.path:
+            return
+        loads = set(self.table.loads())
+        noted = {name: (int(low), int(high)) for name, low, high in (note.split(",") for note in notes.names())}
+        self._notes, self._ranges = notes, {name: noted[name] for name in loads & noted.keys()}
+        if unknown := loads - noted.keys():
+            measured = self.table.read(unknown, [LOAD]).dropna(subset=self.column).groupBy(LOAD)
+            for name, low, high in measured.agg(F.min(self.column), F.max(self.column)).collect():
+                self.note(name, low, high)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import refine
 from ticklake.operators.decode import payload_shapes
+from ticklake.operators.evolution import union_evolved
 from ticklake.operators.refine import GATES, SILVER_KEY, Gate
-from ticklake.schemas import ARRIVAL
+from ticklake.schemas import ARRIVAL, ROW_COUNTS
 from ticklake.session import run_concurrently
 from ticklake.sources.lake import LAYERS, Lake
-from ticklake.sources.table import LoadRanges, Table
+from ticklake.sources.table import Table
 from ticklake.sources.topics import Topic
 from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
@@ -24,8 +25,6 @@ from ticklake.streaming.schema_drift import SchemaDrift
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("bronze_rows", "silver_rows", "dlq_rows")
-
 
 def _utc_now() -> datetime:
     return datetime.now(UTC)
@@ -35,8 +34,9 @@ class Ingest(StreamJob):
     """Parses each message once and writes it to the chosen ``layers`` of a lake.
 
     Silver keeps the first arrival per 10-second batch and event id even if a batch spans several
-    triggers, or if the first arrival is delivered last. Row counts are recorded if all layers are.
-    ``drift`` also registers new payload fields as they appear, which takes a second parse.
+    triggers, or if the first arrival is delivered last. If all layers are chosen, row counts are recorded
+    after them, and so mark a load as complete. ``drift`` also logs new and removed payload fields, which
+    takes a second parse.
     """
 
     def __init__(
@@ -56,14 +56,14 @@ class Ingest(StreamJob):
         self.drift = drift
         self.job_tag = job_tag
         self.clock = clock
-        self._silver_batches = LoadRanges(lake.silver, "batch_id")
+        self.silver_batches = lake.silver.ranges("batch_id")
 
     @property
     def tables(self) -> list[Table]:
         return [self.lake.layers[layer] for layer in self.layers] + (self.drift.tables if self.drift else [])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = refine.decode_and_judge(stream, self.gate)
+        judged = refine.decode_and_judge(stream, self.gate, self.lake.tick_schema)
         if "bronze" in self.layers or self.drift:
             return judged
         # Only the payloads of rejects are needed, so no others are cached.
@@ -84,8 +84,9 @@ class Ingest(StreamJob):
             if not messages:
                 return
             if "silver" in self.layers:
-                writes.append(partial(self._write_silver, batch, load, now, low, high))
-            run_concurrently(batch.sparkSession, writes)
+                self._write_with_silver(writes, batch, load, now, low, high)
+            else:
+                run_concurrently(batch.sparkSession, writes)
         log.info("load %d: stored %d messages of batches %d to %d", load, messages, low, high)
 
     def _write_bronze(self, batch: DataFrame, load: int, now: Column) -> None:
@@ -94,39 +95,38 @@ class Ingest(StreamJob):
     def _write_dead_letters(self, batch: DataFrame, load: int, now: Column) -> None:
         self.lake.dead_letters.append(refine.dead_letter_rows(batch, now).hint("rebalance"), load)
 
-    def _write_silver(self, batch: DataFrame, load: int, now: Column, low: int, high: int) -> None:
-        """Write the batches from ``low`` to ``high`` and their counts, given what earlier loads hold of them."""
+    def _write_with_silver(
+        self, writes: list[Callable[[], None]], batch: DataFrame, load: int, now: Column, low: int, high: int
+    ) -> None:
+        """Write the batches from ``low`` to ``high``, given what earlier loads hold of them, and then their counts."""
         silver, valid = self.lake.silver, refine.accepted(batch)
-        firsts = refine.deduplicate(valid)
-        self._silver_batches.note(load, low, high)
-        earlier = self._silver_batches.overlapping(low, high, except_load=load)
-        if not earlier:
-            count = partial(self._record_counts, batch, valid.select(*SILVER_KEY).distinct(), load)
-            run_concurrently(batch.sparkSession, [partial(silver.append, refine.enrich(firsts, now), load), count])
-            return
-        stored = silver.read(earlier).where(F.col("batch_id").between(low, high))
-        with cached(_ahead_of_stored(firsts, stored)) as winners:
-            self._record_counts(batch, winners.where(F.col("displaced").isNull()), load)
-            silver.append(refine.enrich(winners, now), load)
-            # Last, because it changes what a retry would find stored.
-            silver.retract(winners.where(F.col("displaced").isNotNull()).select("displaced.*"), load)
-
-    def _record_counts(self, batch: DataFrame, added_to_silver: DataFrame, load: int) -> None:
-        """Append what this load adds to each batch. The sum over all loads is the batch's total."""
-        if set(self.layers) != set(LAYERS):
-            return
-        one, zero, rejected = F.lit(1), F.lit(0), F.col("reason").isNotNull().cast("int")
-        marks = batch.select("batch_id", one, zero, rejected)
-        marks = marks.union(added_to_silver.select("batch_id", zero, one, zero)).toDF("batch_id", *_COUNTS)
-        self.lake.batch_counts.append(marks.groupBy("batch_id").agg(*summed(*_COUNTS)), load)
-
-
-def _ahead_of_stored(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose key silver lacks or holds from a later arrival, which they name as ``displaced``."""
-    key, arrival = F.struct(*SILVER_KEY), F.struct(*ARRIVAL)
-    holders = stored.select(key.alias("key"), arrival.alias("displaced"))
-    contested = arrivals.withColumn("key", key).join(holders, "key", "left")
-    return contested.where(F.col("displaced").isNull() | (arrival < F.col("displaced"))).drop("key")
+        self.silver_batches.note(load, low, high)
+        # Retracted rows are read too, so that a retry finds exactly what the first attempt did.
+        earlier = self.silver_batches.read(low, high, except_load=load)
+        holders = earlier.groupBy(_silver_key()).agg(F.min(F.struct(*ARRIVAL)).alias("_holder"))
+        contested = refine.deduplicate(valid).select("*", _silver_key()).join(holders, "_key", "left")
+        is_first = F.col("_holder").isNull() | (F.struct(*ARRIVAL) < F.col("_holder"))
+        with cached(contested.where(is_first)) as winners:
+            run_concurrently(batch.sparkSession, [partial(silver.append, refine.enrich(winners, now), load), *writes])
+            silver.retract(winners.where(F.col("_holder").isNotNull()).select("_holder.*"), load)
+            if set(self.layers) == set(LAYERS):
+                self.lake.batch_counts.append(_counts(batch, winners, holders), load)
+
+
+def _silver_key() -> Column:
+    return F.struct(*SILVER_KEY).alias("_key")
+
+
+def _counts(batch: DataFrame, winners: DataFrame, holders: DataFrame) -> DataFrame:
+    """What a load adds to each batch. Every figure is counted on its own, so their balance can be checked."""
+    is_new = F.col("_holder").isNull().cast("long")
+    copies = refine.accepted(batch).groupBy(_silver_key()).count().join(holders, "_key", "left")
+    parts = {
+        "messages": batch.selectExpr("batch_id", "1 AS bronze_rows", "int(reason IS NOT NULL) AS dlq_rows"),
+        "stored": winners.select("batch_id", is_new.alias("silver_rows")),
+        "dropped": copies.select("_key.batch_id", (F.col("count") - is_new).alias("duplicate_rows")),
+    }
+    return union_evolved(parts).groupBy("batch_id").agg(*summed(*ROW_COUNTS)).fillna(0)
 
 
 def start_ingest(
@@ -145,5 +145,4 @@ def start_ingest(
 
 def batch_report(lake: Lake) -> DataFrame:
     """How many rows of each batch the ingest stored in each layer, and how many it dropped as duplicates."""
-    counts = lake.batch_counts.read().groupBy("batch_id").agg(*summed(*_COUNTS))
-    return counts.withColumn("duplicate_rows", F.col("bronze_rows") - F.col("silver_rows") - F.col("dlq_rows"))
+    return lake.batch_counts.read().groupBy("batch_id").agg(*summed(*ROW_COUNTS))

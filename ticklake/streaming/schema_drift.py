@@ -26,6 +26,7 @@ _FIELD_STATE = f"field_name string, first struct<{_ARRIVAL_COLUMNS}, event_id st
 class SchemaDrift(StreamJob):
     """Registers a version for each message that is the first to carry some field; none is forgotten.
 
+    The log gets each new field once, and a removal for every baseline field that a message lacks.
     The state is one row per field. The coordinates of past messages are kept too, but are only read
     when a field turns up in a message that is older than some which were already counted.
     """
@@ -41,7 +42,7 @@ class SchemaDrift(StreamJob):
 
     @property
     def tables(self) -> list[Table]:
-        return [self.fields, self.arrivals]
+        return [self.fields, self.arrivals, self.registry.removals]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return payload_shapes(stream)
@@ -53,7 +54,8 @@ class SchemaDrift(StreamJob):
                 return
             self._arrival_batches.note(load, low, high)
             update = partial(self._update_fields, shapes, messages, low, load)
-            run_concurrently(batch.sparkSession, [update, partial(self.arrivals.append, shapes, load)])
+            log_removals = partial(self.registry.removals.append, _removals(shapes), load)
+            run_concurrently(batch.sparkSession, [update, log_removals, partial(self.arrivals.append, shapes, load)])
 
     def report(self) -> DataFrame:
         """Per field, the version and message that added it and how often it was present or lacking."""
@@ -100,12 +102,19 @@ class SchemaDrift(StreamJob):
         added = added.select("version_id", "field_name", "first.*")
         changes = added.withColumn("change_type", F.lit(drift.NEW_FIELD))
         self.registry.changes.replace(drift.log_entries(changes, F.col("kafka_timestamp")), load)
-        so_far = F.collect_list("field_name").over(Window.orderBy("version_id"))
-        versions = added.withColumn("names", F.concat(name_array(BASELINE_FIELDS), so_far))
+        per_version = added.groupBy("version_id", "kafka_timestamp").agg(F.collect_list("field_name").alias("names"))
+        so_far = F.flatten(F.collect_list("names").over(Window.orderBy("version_id")))
+        versions = per_version.withColumn("names", F.concat(name_array(BASELINE_FIELDS), so_far))
         number = F.col("version_id")
         entry = drift.version_entry(number, number, F.col("names"), F.col("kafka_timestamp"))
         baseline = self.registry.versions.read().where(F.col("version") == BASELINE_VERSION)
-        self.registry.versions.replace(baseline.union(versions.select(*entry).distinct()), load)
+        self.registry.versions.replace(baseline.union(versions.select(*entry)), load)
+
+
+def _removals(shapes: DataFrame) -> DataFrame:
+    lacking = drift.compare_names(shapes, name_array(BASELINE_FIELDS))
+    change = {"field_name": F.explode("removed_fields"), "change_type": F.lit(drift.REMOVED_FIELD)}
+    return drift.log_entries(lacking.withColumns(change), F.col("kafka_timestamp"))
 
 
 def _with_version_ids(fields: DataFrame) -> DataFrame:
