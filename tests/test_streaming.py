@@ -4,7 +4,18 @@ import json
 
 import pytest
 
-from tests.builders import at, deliver, event, forget_last_commit, frame, message, messages, shuffled_parts, tick
+from tests.builders import (
+    at,
+    data_files,
+    deliver,
+    event,
+    forget_last_commit,
+    frame,
+    message,
+    messages,
+    shuffled_parts,
+    tick,
+)
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_data import odd_datasets
 from ticklake.plans.live import jobs
@@ -84,25 +95,29 @@ def test_a_late_message_bridges_two_sessions_across_midnight(spark, tmp_path):
     assert_rows(sessions.select("started_at", "ended_at", "messages"), expected)
 
 
-def test_alerts_need_no_history_while_ticks_come_in_order(spark, tmp_path, feed):
-    for ticks in [[tick(1, 1, price=100.0), tick(2, 2, price=104.0)], [tick(3, 3, price=110.0)]]:
-        job = feed(PriceJumpAlerts(spark, str(tmp_path / "output"), history=pytest.fail), "tick_history", ticks)
-    assert tuples(job.alerts.read(), "tick_id", "previous_tick_id", "previous_price") == [(3, 2, 104.0)]
+def test_a_late_tick_revises_its_neighbours_without_reading_other_days(spark, tmp_path, feed):
+    def alerts_after(*ticks):
+        job = feed(PriceJumpAlerts(spark, str(tmp_path / "output")), "tick_history", ticks)
+        return tuples(job.alerts.read(), "tick_id", "previous_tick_id")
 
+    assert alerts_after(tick(1, price=100.0), tick(2, DAY, price=104.0)) == []
+    assert alerts_after(tick(4, 3 * DAY, price=110.0), tick(5, 4 * DAY, price=50.0)) == [(4, 2), (5, 4)]
+    for path in data_files(tmp_path / "output" / "prices"):
+        if path.parent.name != f"day_no={int(at(DAY).timestamp()) // DAY}":
+            path.write_bytes(b"made unreadable for the test")
+    assert alerts_after(tick(3, DAY + 1, price=107.0), tick(9, DAY - 1, price=90.0)) == [(2, 9), (5, 4), (9, 1)]
 
-def test_throughput_closes_a_minute_once_the_watermark_has_passed_it(spark, tmp_path, feed):
-    job = Throughput(spark, str(tmp_path / "minutes"), max_delay="1 hour")
-    feed(job, "raw_events", [message("{}", 0, second=0), message("{}", 1, second=DAY)])
-    feed(job, "raw_events", [message("{}", 2, second=1), message(None, 3, second=DAY + 1)])
-    assert_rows(job.minutes.read(), [(at(0), 0, 1, 2), (at(DAY), 0, 2, 2)])
 
-
-def test_the_retry_filter_forgets_a_message_after_its_horizon(spark, tmp_path, feed):
-    job = RetryFilter(FileTopic(spark, str(tmp_path / "filtered")), horizon="1 hour")
-    feed(job, "raw_events", [message(event(1), 0, second=0)])
-    feed(job, "raw_events", [message(event(1), 1, second=60), message(event(2), 2, second=DAY)])
-    feed(job, "raw_events", [message(event(1), 3, second=DAY)])
-    assert tuples(job.destination.read(), "kafka_offset") == [(0,), (2,), (3,)]
+def test_a_month_of_shuffled_files_loses_no_message(spark, tmp_path):
+    sent = [message(event(day), day, second=day * DAY) for day in range(30)]
+    for rows in [sent[20:], sent[:10], [message(event(0), 99, second=29 * DAY)], sent[10:20]]:
+        deliver(tmp_path, "raw_events", rows)
+    topic = FileTopic(spark, str(tmp_path / "raw_events.parquet"), max_files_per_trigger=1)
+    throughput, filtered = Throughput(spark, str(tmp_path / "minutes")), FileTopic(spark, str(tmp_path / "filtered"))
+    throughput.catch_up(topic.stream(), str(tmp_path / "counting"))
+    RetryFilter(filtered).catch_up(topic.stream(), str(tmp_path / "filtering"))
+    assert sum(row.messages for row in throughput.minutes.read().collect()) == 31
+    assert_rows(filtered.read(), [tuple(row.values()) for row in sent])
 
 
 def test_a_steady_stream_goes_on_counting_the_messages_that_lack_a_field(spark, tmp_path, feed):
@@ -143,3 +158,5 @@ def test_a_daily_load_corrects_earlier_days_and_counts_once(spark, tmp_path):
     expected = [(at(0).date(), 2, 15.0, 2), (at(DAY).date(), 1, 42.5, 1)]
     assert_rows(daily.table.read().select("trade_date", "ticks", "vwap", "loads"), expected)
     assert daily.table.days()["2025-03-04"] == at(DAY).toordinal()
+    with pytest.raises(ValueError, match="has grown"):
+        daily.merge(frame(spark, "tick_history", [*loads, tick(4, DAY)]))

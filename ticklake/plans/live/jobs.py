@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import sum_or_zero
-from ticklake.sources.datasets import read_dataset, stream_dataset
+from ticklake.sources.datasets import stream_dataset
 from ticklake.sources.topics import FileTopic, raw_topic
 from ticklake.sources.workspace import output_folder
 from ticklake.streaming.alerts import PriceJumpAlerts
@@ -48,7 +48,7 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str, output_dir:
 
 
 def stream_retry_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forward the topic without its exact copies, in bounded state, and report what remains of each key."""
+    """Forward the topic without its exact copies, and report what remains of each key."""
     root = output_folder(spark, output_dir, "retry-filter")
     filtered = FileTopic(spark, f"{root}/filtered")
     RetryFilter(filtered).catch_up(stream_dataset(spark, data_dir, "raw_events"), f"{root}/checkpoint")
@@ -107,6 +107,6 @@ def stream_sliding_average(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a symbol's price is more than 5% off the one received before it."""
     root = output_folder(spark, output_dir, "price-alerts")
-    job = PriceJumpAlerts(spark, root, history=lambda: read_dataset(spark, data_dir, "tick_history"))
+    job = PriceJumpAlerts(spark, root)
     job.catch_up(stream_dataset(spark, data_dir, "tick_history"), f"{root}/checkpoint")
     return job.alerts.read()

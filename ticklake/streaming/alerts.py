@@ -1,18 +1,22 @@
 """Alerts for sudden price moves."""
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions import ticks
-from ticklake.operators.ordered import previous, scan
+from ticklake.functions.times import DAY, period_number
+from ticklake.operators.ordered import Fold, previous, scan
+from ticklake.session import run_concurrently
 from ticklake.sources.table import CorrectableTable, Table
+from ticklake.sources.upserts import DailyTable
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import StreamJob
 
 _RECEIPT_ORDER = ("received_at", "tick_id")
 _TICK = (*_RECEIPT_ORDER, "price")
+_TICK_COLUMNS = "received_at timestamp, tick_id bigint, price double"
 _PAIR = ["tick_id", "previous_tick_id"]
 
 
@@ -20,17 +24,11 @@ class PriceJumpAlerts(StreamJob):
     """Raises an alert when a price leaves a band around the one received before it.
 
     The state is each symbol's last tick. It lives in a table, because a stateful function would get all
-    of a hot symbol's ticks in one task. Should a micro-batch bring a tick that was received *before* that
-    last tick, the alerts from there on are worked out again from ``history``, which reads all ticks as a batch.
+    of a hot symbol's ticks in one task. A *late* tick, received before that last one, needs other neighbours.
+    They come from the stored prices of its own day, or from the first and last tick of each other day.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        history: Callable[[], DataFrame],
-        band: tuple[float, float] = (0.95, 1.05),
-    ):
+    def __init__(self, spark: SparkSession, path: str, band: tuple[float, float] = (0.95, 1.05)):
         self.alerts = CorrectableTable(
             spark,
             f"{path}/alerts",
@@ -38,64 +36,73 @@ class PriceJumpAlerts(StreamJob):
             "previous_price double, price_ratio double",
             key=_PAIR,
         )
-        self.last_ticks = Table(
-            spark, f"{path}/last_ticks", "symbol string, received_at timestamp, tick_id bigint, price double"
+        self.last_ticks = Table(spark, f"{path}/last_ticks", f"symbol string, {_TICK_COLUMNS}")
+        self.prices = Table(spark, f"{path}/prices", f"symbol string, {_TICK_COLUMNS}, day_no bigint", ["day_no"])
+        self.day_edges = DailyTable(
+            spark,
+            f"{path}/day_edges",
+            f"symbol string, day_no bigint, first struct<{_TICK_COLUMNS}>, last struct<{_TICK_COLUMNS}>",
+            F.date_from_unix_date(F.col("day_no").cast("int")),
         )
-        self.history = history
         self.band = band
+        self._stored_days = self.prices.ranges("day_no")
 
     @property
-    def tables(self) -> list[Table]:
-        return [self.alerts, self.last_ticks]
+    def tables(self) -> list[Table | DailyTable]:
+        return [self.alerts, self.last_ticks, self.prices, self.day_edges]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(ticks.is_trade()).select("symbol", *_TICK)
+        day = period_number("received_at", DAY).alias("day_no")
+        return stream.where(ticks.is_trade()).select("symbol", *_TICK, day)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        if self.last_ticks.has_load(load):
-            return
-        remembered = self.last_ticks.read()
-        with cached(batch), cached(_advance(remembered, batch)) as symbols:
-            linked = batch.unionByName(remembered)
-            disordered = symbols.where("disordered")
-            if disordered.isEmpty():
-                self.alerts.append(self._jumps(linked), load)
-            else:
-                self._revise(linked, disordered, load)
-            self.last_ticks.replace(symbols.select("symbol", "last.*"), load)
-
-    def _jumps(self, trades: DataFrame) -> DataFrame:
-        linked = scan(trades, ["symbol"], _RECEIPT_ORDER, before=previous("tick_id", "price"))
-        compared = linked.withColumns(
-            {
-                "previous_tick_id": F.col("before.tick_id"),
-                "previous_price": F.col("before.price"),
-                "price_ratio": F.col("price") / F.col("before.price"),
-            }
-        )
-        return compared.where(~F.col("price_ratio").between(*self.band)).select(*self.alerts.schema.names)
-
-    def _revise(self, linked: DataFrame, disordered: DataFrame, load: int) -> None:
-        """Add the alerts that are missing and retract those that a tick in between has disproved."""
-        tick = F.struct(*_TICK)
-        history = self.prepare(self.history()).join(disordered, "symbol")
-        affected = history.where(tick.between(F.col("earliest"), F.col("last"))).select(*linked.columns)
-        lead_in = history.where(tick < F.col("earliest")).groupBy("symbol").agg(F.max(tick).alias("tick"))
-        replayed = affected.unionByName(lead_in.select("symbol", "tick.*"))
-        with cached(self._jumps(linked.join(disordered, "symbol", "left_anti").unionByName(replayed))) as due:
-            stored = self.alerts.read().join(disordered, "symbol").where(tick >= F.col("earliest")).select(*_PAIR)
-            self.alerts.append(due.join(stored, _PAIR, "left_anti"), load)
-            self.alerts.retract(stored.join(due, _PAIR, "left_anti"), load)
-
-
-def _advance(remembered: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each symbol's ``last`` tick after the batch, and whether its ``earliest`` new one precedes the old last."""
-    tick = F.struct(*_TICK)
-    both = batch.select("symbol", tick.alias("new")).unionByName(
-        remembered.select("symbol", tick.alias("old")), allowMissingColumns=True
-    )
-    return both.groupBy("symbol").agg(
-        F.max(F.coalesce("old", "new")).alias("last"),
-        F.min("new").alias("earliest"),
-        (F.min("new") < F.max("old")).alias("disordered"),
+        tick, key = F.struct(*_TICK), ["symbol", "day_no"]
+        edges = batch.groupBy(*key).agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
+        with cached(batch), cached(edges):
+            low, high = edges.agg(F.min("day_no"), F.max("day_no")).first()
+            if low is None:
+                return
+            # The alerts need the state from before this load, so they and the last ticks go first.
+            if not self.last_ticks.has_load(load):
+                remembered = self.last_ticks.read()
+                self._raise_alerts(batch, self._neighbours(edges, remembered, load), load)
+                last = remembered.unionByName(edges.select("symbol", "last.*")).groupBy("symbol").agg(F.max(tick))
+                self.last_ticks.replace(last.toDF("symbol", "last").select("symbol", "last.*"), load)
+            self._stored_days.note(load, low, high)
+            widest = [F.min("first").alias("first"), F.max("last").alias("last")]
+            merge_edges = partial(self.day_edges.upsert, edges, key, widest, load)
+            run_concurrently(batch.sparkSession, [partial(self.prices.append, batch, load), merge_edges])
+
+    def _neighbours(self, edges: DataFrame, remembered: DataFrame, load: int) -> DataFrame:
+        """Earlier loads' ticks, among which are those directly before and after each new one."""
+        late = edges.join(remembered, "symbol").where(F.col("first") < F.struct(*_TICK)).select("symbol", "day_no")
+        days = [day for (day,) in late.select("day_no").distinct().collect()]
+        if not days:
+            return remembered
+        stored = self._stored_days.read(min(days), max(days), except_load=load).where(F.col("day_no").isin(days))
+        same_days = stored.join(late, ["symbol", "day_no"], "left_semi").drop("day_no")
+        other_days = self.day_edges.read().join(late, "symbol", "left_semi")
+        other_days = other_days.select("symbol", F.inline(F.array("first", "last")))
+        return remembered.unionByName(same_days).unionByName(other_days).distinct()
+
+    def _raise_alerts(self, batch: DataFrame, neighbours: DataFrame, load: int) -> None:
+        """Add the jumps to and from new ticks, and retract those between old ticks that a new one now parts."""
+        timeline = batch.select("symbol", *_TICK, F.lit(True).alias("is_new"))
+        timeline = timeline.unionByName(neighbours.withColumn("is_new", F.lit(False)))
+        old_tick = F.when(~F.col("is_new"), F.struct("tick_id", "price"))
+        links = {"before": previous("tick_id", "price", "is_new"), "old_before": Fold(old_tick, exclusive=True)}
+        raises = (F.col("is_new") | F.col("before.is_new")) & self._is_jump("before")
+        retracts = ~F.col("is_new") & F.col("before.is_new") & self._is_jump("old_before")
+        with cached(scan(timeline, ["symbol"], _RECEIPT_ORDER, **links).where(raises | retracts)) as changes:
+            self.alerts.append(_as_alerts(changes.where(raises), "before"), load)
+            self.alerts.retract(_as_alerts(changes.where(retracts), "old_before"), load)
+
+    def _is_jump(self, neighbour: str) -> Column:
+        return ~(F.col("price") / F.col(neighbour)["price"]).between(*self.band)
+
+
+def _as_alerts(linked: DataFrame, neighbour: str) -> DataFrame:
+    tick_id, price = F.col(neighbour)["tick_id"], F.col(neighbour)["price"]
+    return linked.withColumns(
+        {"previous_tick_id": tick_id, "previous_price": price, "price_ratio": F.col("price") / price}
     )

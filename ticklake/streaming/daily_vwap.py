@@ -27,6 +27,7 @@ class DailyVwap:
         """Apply the complete loads in ``trades``, oldest first, skipping those up to the last one applied.
 
         The trades are read once for all loads, and each load rewrites only the trade dates that it has.
+        A skipped load with more trades than were applied is refused, as they would be lost.
         """
         by_load = trades.groupBy(
             "symbol", utc_date("event_ts").alias("trade_date"), utc_date("received_at").alias("last_load")
@@ -41,7 +42,12 @@ class DailyVwap:
             F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
             F.max("last_load").alias("last_load"),
         ]
-        calendar = sums.groupBy("last_load").agg(F.collect_set(F.col("trade_date").cast("string")))
-        for load_date, trade_dates in sorted(calendar.collect()):
-            changes = sums.where(F.col("last_load") == load_date)
-            self.table.upsert(changes, _KEY, merge, load_date.toordinal(), trade_dates)
+        calendar = sums.groupBy("last_load").agg(F.collect_set(F.col("trade_date").cast("string")), F.sum("ticks"))
+        sizes = self.table.folder / "_load_sizes"
+        for load_date, trade_dates, size in sorted(calendar.collect()):
+            if not self.table.has_load(load_date.toordinal()):
+                (sizes / f"{load_date},{size}").create()
+                changes = sums.where(F.col("last_load") == load_date)
+                self.table.upsert(changes, _KEY, merge, load_date.toordinal(), trade_dates)
+            elif size > max(map(int, sizes.names(f"{load_date},")), default=0):
+                raise ValueError(f"the load of {load_date} has grown since it, or a later one, was applied")

@@ -1,4 +1,4 @@
-"""Drop producer retries on a stream: exactly and for ever, or within a horizon that bounds the state."""
+"""Drop producer retries on a stream: by the tick that they carry, or by their bytes. No copy is too late."""
 
 import math
 
@@ -75,25 +75,23 @@ class TickDeduplication(StreamJob):
 class RetryFilter(StreamJob):
     """Forwards one of the messages that have the same key and payload, without parsing any of them.
 
-    A message is remembered until the topic's clock is twice the ``horizon`` past it, so the state stays
-    bounded. One that is delivered more than a ``horizon`` behind the newest is dropped as late.
+    The state is a digest per message, on disk. It has no watermark, which would drop a late first copy as well.
     """
 
     settings = STATE_ON_DISK
 
-    def __init__(self, destination: FileTopic, horizon: str = "7 days"):
+    def __init__(self, destination: FileTopic):
         self.destination = destination
-        self.horizon = horizon
 
     @property
     def tables(self) -> list[Table]:
         return [self.destination.table]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        marked = stream.withColumn("digest", payload_digest()).withWatermark("kafka_timestamp", self.horizon)
+        marked = stream.withColumn("digest", payload_digest())
         # Streams are not deduplicated before their shuffle, so a salted pass thins out a flood of copies first.
         content, salted = ["msg_key", "digest"], marked.withColumn("salt", F.xxhash64(*MESSAGE_KEY) % _SALTS)
-        return salted.dropDuplicatesWithinWatermark([*content, "salt"]).dropDuplicatesWithinWatermark(content)
+        return salted.dropDuplicates([*content, "salt"]).dropDuplicates(content)
 
     def process(self, batch: DataFrame, load: int) -> None:
         if self.destination.table.has_load(load):

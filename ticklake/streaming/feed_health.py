@@ -23,36 +23,25 @@ def _verdicts(messages: DataFrame, *fields: str) -> DataFrame:
 class Throughput(StreamJob):
     """Counts messages and payload bytes per partition and minute, without parsing a payload.
 
-    The counts are a streaming aggregate, and the table shows a minute while it is still filling. A minute
-    leaves the state, and takes no more messages, once the topic's clock is ``max_delay`` past it.
+    Each micro-batch is added to the days that it touches, so a message counts however late it comes.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, path: str, max_delay: str = "7 days"):
+    def __init__(self, spark: SparkSession, path: str):
         columns = "minute_start timestamp, kafka_partition bigint, messages bigint, payload_bytes bigint"
         self.minutes = DailyTable(spark, path, columns, utc_date("minute_start"))
-        self.max_delay = max_delay
 
     @property
     def tables(self) -> list[DailyTable]:
         return [self.minutes]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withWatermark("kafka_timestamp", self.max_delay)
-            .groupBy(F.window("kafka_timestamp", "1 minute"), "kafka_partition")
-            .agg(F.count("*").alias("messages"), sum_or_zero(F.octet_length("msg_value")).alias("payload_bytes"))
-            .select(F.col("window.start").alias("minute_start"), "kafka_partition", "messages", "payload_bytes")
-        )
+        minute = period_start("kafka_timestamp", MINUTE).alias("minute_start")
+        return stream.select(minute, "kafka_partition", F.octet_length("msg_value").alias("bytes"))
 
     def process(self, batch: DataFrame, load: int) -> None:
-        # The state hands over whole counts, which only grow.
-        newer = [F.max(name).alias(name) for name in ("messages", "payload_bytes")]
-        with cached(batch):
-            # Counting runs every partition, which a retry needs to do to save its state.
-            if batch.count():
-                self.minutes.upsert(batch, ["minute_start", "kafka_partition"], newer, load)
+        key = ["minute_start", "kafka_partition"]
+        counts = batch.groupBy(*key).agg(F.count("*").alias("messages"), sum_or_zero("bytes").alias("payload_bytes"))
+        self.minutes.upsert(counts, key, summed("messages", "payload_bytes"), load)
 
 
 class ErrorRate(StreamJob):
