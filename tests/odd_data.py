@@ -167,13 +167,21 @@ def _evolution_log(draw: random.Random) -> list[dict]:
     ]
 
 
+def _faulty_layers(draw: random.Random, sent: list[dict]) -> dict[str, list[dict]]:
+    """Layers that hold random messages any number of times, and a topic that has lost some and a whole partition."""
+    layers = {f"stored_{name}": draw.choices(sent, k=len(sent)) for name in ("bronze", "silver", "dead_letters")}
+    in_order = sorted(sent, key=lambda row: (row["kafka_partition"], row["kafka_offset"]))
+    retained = [row for row in in_order[20:] if row["kafka_partition"] != in_order[-1]["kafka_partition"]]
+    return {"retained_events": draw.sample(retained, len(retained) - 10), **layers}
+
+
 @cache
 def odd_datasets(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of each dataset."""
     draw = random.Random(seed)
     legacy = [_tick_fields(draw, _second(draw)) for _ in range(200)]
     listed = ["HOT", "ACME", "BOLT", "SILENT", "", "É", "hot"]
-    return {
+    datasets = {
         "raw_events": _raw_events(draw),
         "checkpoint_offsets": _checkpoint_offsets(draw),
         "bronze_ticks": _bronze_ticks(draw),
@@ -184,3 +192,4 @@ def odd_datasets(seed: int = 1) -> dict[str, list[dict]]:
         "schema_evolution_log": _evolution_log(draw),
         "listings": [{"symbol": name, "base_price": price} for name, price in zip(listed, [42.0, *ODD_NUMBERS])],
     }
+    return datasets | _faulty_layers(draw, datasets["raw_events"])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import tokens
 from ticklake.functions.numbers import is_positive
-from ticklake.functions.rules import UNUSABLE_PRICE
-from ticklake.operators.decode import FIELDS, parse_payloads
+from ticklake.functions.rules import UNUSABLE_PRICE, passes_filter
+from ticklake.operators.decode import FIELDS, decode, parse_payloads, tick_fields
 from ticklake.operators.evolution import union_evolved
 from ticklake.operators.ranking import first_per_group
 from ticklake.operators.refine import SILVER_KEY, deduplicate
@@ -21,6 +21,37 @@ def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_le
     return sightings.groupBy(*MESSAGE_KEY).agg(*[F.count_if(F.col("origin") == name).alias(name) for name in layers])
 
 
+def layer_findings(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Each ``layer`` and message whose ``stored_rows`` are not the ``expected_rows`` that follow from the topic.
+
+    The ``finding`` is unknown (not in the topic), misplaced, lost or doubled. Rows below the first offset that their
+    partition still holds have merely expired from the topic and are no finding.
+    """
+    decoded = decode(messages, tick_fields("event_id", "symbol", "price"))
+    sent = materialize(decoded.select(*ARRIVAL, *SILVER_KEY, passes_filter().alias("is_valid")))
+    layers = {"bronze": bronze, "silver": silver, "dlq": dead_letters}
+    others = {"first": deduplicate(sent.where("is_valid")), **layers}
+    sightings = union_evolved({"sent": sent} | {name: rows.select(*MESSAGE_KEY) for name, rows in others.items()})
+
+    origin = F.col("origin")
+    due = {"bronze": origin == "sent", "silver": origin == "first", "dlq": ~F.col("is_valid")}
+    tallies = [F.struct(F.lit(name), F.count_if(due[name]), F.count_if(origin == name)) for name in layers]
+    tallied = sightings.groupBy(*MESSAGE_KEY).agg(
+        F.array(*tallies).alias("tallies"), F.max("event_id").alias("event_id"), F.max(due["bronze"]).alias("is_sent")
+    )
+    one_row_per_partition = sent.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
+    expired = F.coalesce(F.col("kafka_offset") < F.col("first_offset"), F.lit(False))
+    retained = tallied.join(F.broadcast(one_row_per_partition), "kafka_partition", "left").where(~expired)
+
+    expected, stored = F.col("expected_rows"), F.col("stored_rows")
+    finding = F.when(~F.col("is_sent"), "unknown").when(expected == 0, "misplaced").when(stored == 0, "lost")
+    return (
+        retained.select("*", F.inline("tallies").alias("layer", "expected_rows", "stored_rows"))
+        .where(expected != stored)
+        .select("layer", *MESSAGE_KEY, finding.otherwise("doubled").alias("finding"), expected, stored, "event_id")
+    )
+
+
 def drop_replays(bronze: DataFrame) -> DataFrame:
     """One row per message: the one that was ingested first."""
     return first_per_group(bronze, ARRIVAL, ["ingested_at"])

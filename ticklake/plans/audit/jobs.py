@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import feed_audit, payload_audit, refine, sketches, topic_audit
+from ticklake.operators import feed_audit, payload_audit, recovery, refine, sketches, topic_audit
 from ticklake.schemas import MESSAGE_KEY
 from ticklake.sources.datasets import read_dataset
 from ticklake.sources.table import store
@@ -22,6 +22,12 @@ def sample_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored.select(*MESSAGE_KEY, "arrival_date", "cause", "population")
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that stored layers have lost, doubled or misplaced, judged by what the topic still holds."""
+    names = ("retained_events", "stored_bronze", "stored_silver", "stored_dead_letters")
+    return recovery.layer_findings(*[read_dataset(spark, data_dir, name) for name in names])
+
+
 def gate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the silver filter and the contract agree and disagree, to be read before changing the gate."""
     return payload_audit.compare_gates(raw_topic(spark, data_dir).read())

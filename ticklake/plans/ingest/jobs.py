@@ -13,6 +13,7 @@ from ticklake.sources.topics import raw_topic
 from ticklake.sources.workspace import output_folder
 from ticklake.streaming.ingest import batch_report, start_ingest
 from ticklake.streaming.job import AVAILABLE_NOW
+from ticklake.streaming.minute_averages import IngestThroughGold
 from ticklake.streaming.resume import resume_consumers
 
 
@@ -54,6 +55,14 @@ def ingest_under_contract(spark: SparkSession, data_dir: str, output_dir: str |
     return errors.groupBy("reason", "error").agg(F.count("*").alias("messages"))
 
 
+def ingest_through_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill the three layers and keep each symbol's VWAP and five-minute average per minute current from silver."""
+    root = output_folder(spark, output_dir, "ingest")
+    job = IngestThroughGold(Lake(spark, root), f"{root}/gold")
+    job.catch_up(raw_topic(spark, data_dir).stream(), f"{root}/checkpoint")
+    return job.minutes.read()
+
+
 def ingest_from_stored_offsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resume every consumer after its last finished batch, and report what it read from each partition."""
     root = output_folder(spark, output_dir, "consumers")

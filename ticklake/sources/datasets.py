@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
-from ticklake.schemas import DECODED, MESSAGE, SCHEMA_VERSION, TICK_V1, record
+from ticklake.schemas import COORDINATES, DECODED, MESSAGE, SCHEMA_VERSION, TICK, TICK_V1, record
 from ticklake.sources.files import Folder
 
 TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -29,6 +29,10 @@ SCHEMAS: dict[str, StructType | str] = {
         "market_cap_billions double"
     ),
     "listings": "symbol string, base_price double",
+    "retained_events": MESSAGE,
+    "stored_bronze": record(COORDINATES, TICK, ingested_at=TimestampType()),
+    "stored_silver": record(COORDINATES, TICK, processed_at=TimestampType()),
+    "stored_dead_letters": record(COORDINATES, TICK, rejected_at=TimestampType()),
 }
 
 
