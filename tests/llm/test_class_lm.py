@@ -79,7 +79,8 @@ def test_probabilities_sum_to_one_and_give_the_scores(spark, model):
     paths = [list(pairwise([None, *(text or "").split(), None])) for text in texts]
     scores = [sum(math.log10(probability(*step)) for step in path) for path in paths]
     expected = [(n, score, 10 ** (-score / len(path))) for n, (score, path) in enumerate(zip(scores, paths))]
-    assert_rows(score_texts(documents(spark, enumerate(texts)), model).select("doc_id", "score", "perplexity"), expected)
+    scored = score_texts(documents(spark, enumerate(texts)), model)
+    assert_rows(scored.select("doc_id", "score", "perplexity"), expected)
 
 
 def test_held_out_text_beats_the_unigram_model_and_its_own_reversal(spark, model):

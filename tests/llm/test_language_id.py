@@ -4,8 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import records, tuples
-from tests.llm.corpora import SYLLABLES, assert_clashing_columns_survive, documents, odd_rows, prose, table
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import (
+    SYLLABLES,
+    assert_clashing_columns_survive,
+    documents,
+    odd_rows,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from ticklake.llm import jobs
 from ticklake.llm.language_id import identify_languages, keep_identified, learn_languages
 
@@ -33,7 +40,9 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     assert held_out and {row["lang_pred"] for row in report(held_out)} == {"north"}
 
 
-@pytest.mark.parametrize("words", [{"east": 300}, {"north": 300, "south": 60}, {"south": 300, "north": 200, "east": 50}])
+@pytest.mark.parametrize(
+    "words", [{"east": 300}, {"north": 300, "south": 60}, {"south": 300, "north": 200, "east": 50}]
+)
 def test_the_set_and_its_proportions_are_recovered(spark, profiles, words):
     parts = {lang: prose(99, count, lang) for lang, count in words.items()}
     sizes = {lang: len(part.replace(" ", "").encode()) for lang, part in parts.items()}

@@ -69,10 +69,10 @@ def test_decoding_undoes_encoding_beside_columns_with_clashing_names(odd_documen
 
 
 def test_null_and_unknown_ids(spark, library):
-    word = library.encode("word")
-    rows = spark.createDataFrame([(1, None), (2, [None, *word]), (3, [-1]), (4, [10**6])], "n int, token_ids array<int>")
     unknown = library.decode([library.unk_id()])
-    assert tuples(decode(rows, jobs.vocabulary_file()), "n", "decoded") == [(1, ""), (2, "word"), (3, unknown), (4, unknown)]
+    cases = [(None, ""), ([None, *library.encode("word")], "word"), ([-1], unknown), ([10**6], unknown)]
+    rows = spark.createDataFrame([(ids,) for ids, _ in cases], "token_ids array<int>")
+    assert_rows(decode(rows, jobs.vocabulary_file()), cases)
 
 
 def test_broken_utf8_is_replaced(spark, library):

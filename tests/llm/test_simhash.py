@@ -55,7 +55,8 @@ def test_links_connect_what_all_pairs_would_even_in_crowded_cells(spark, distanc
     draw, values = random.Random(distance), set()
     for _ in range(60):
         centre = draw.getrandbits(64)
-        values |= {centre ^ sum(2**bit for bit in draw.sample(range(64), flips)) for flips in (0, distance, distance + 1)}
+        for flips in (0, distance, distance + 1):
+            values.add(centre ^ sum(2**bit for bit in draw.sample(range(64), flips)))
     # These agree in their upper half, up to one bit, so their cells need many blocks.
     values |= {draw.getrandbits(8 + 3 * distance) | draw.getrandbits(1) << 63 for _ in range(150)}
     values = [value - 2**64 * (value >> 63) for value in values]

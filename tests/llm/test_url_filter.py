@@ -98,7 +98,8 @@ def test_a_hot_host_with_a_long_history_equals_a_replay(spark, tiny_slices):
 def test_undated_and_repeated_captures_beside_columns_with_clashing_names(spark, entries, verdict):
     captures = spark.createDataFrame([("a.example", None), *[("a.example", at(0))] * 2], CAPTURES)
     intervals = validity_intervals(spark.createDataFrame(entries, ENTRIES))
-    rows = assert_clashing_columns_survive(judge_captures(with_clashing_columns(captures, "pattern", "kept"), intervals))
+    clashing = with_clashing_columns(captures, "pattern", "kept")
+    rows = assert_clashing_columns_survive(judge_captures(clashing, intervals))
     expected = [("undated", False), *[(verdict, verdict == "unlisted")] * 2]
     assert sorted((row["verdict"], row["kept"]) for row in rows) == sorted(expected)
     assert judge_captures(captures.limit(0), intervals).collect() == []

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT row_number() OVER () AS row_no, doc_id,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
            -- Each digit of the id, followed by seven steps without input: CRC-32 takes a byte in eight steps.
-           flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]) AS steps
+           flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0]
+                    FOR digit IN string_split(doc_id::VARCHAR, '')]) AS steps
     FROM documents
 ), checksummed AS (
     SELECT *, xor(4294967295, list_reduce(
