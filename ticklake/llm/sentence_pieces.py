@@ -33,6 +33,8 @@ _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # A task forgets the segments that it has encoded when they pass this number, which is about 100 megabytes.
 _REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_SEGMENT_BYTES = 64
+# The library takes about a hundred bytes for each character, so a text that is checked whole has at most this many.
+_WHOLE_CHECK_LENGTH = 262_144
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
@@ -129,7 +131,8 @@ class Tokenizer:
         by_segment = by_segment.take(segments.indices)
         ends = by_segment.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         ids = as_lists(by_segment.flatten(), np.diff(ends))
-        _check(strings[0], ids[0].values.to_numpy().tolist(), self._library.encode(strings[0]))
+        for row in _rows_to_check(strings):
+            _check(strings[row], ids[row].values.to_numpy().tolist(), self._library.encode(strings[row]))
         return ids
 
     def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
@@ -196,10 +199,15 @@ class Tokenizer:
         odd_rows = set(np.searchsorted(offsets, irregular, "right") - 1)
         decoded = [content.decode(errors="replace") for content in spelt]
         decoded = [by_library(row) if row in odd_rows or _BROKEN in own else own for row, own in enumerate(decoded)]
-        _check(decoded[0], decoded[0], by_library(0))
+        for row in _rows_to_check(decoded):
+            _check(decoded[row], decoded[row], by_library(row))
         return pa.array(decoded, pa.string())
 
 
+def _rows_to_check(texts: list[str]) -> list[int]:
+    return [row for row, content in enumerate(texts) if 0 < len(content) <= _WHOLE_CHECK_LENGTH][:1]
+
+
 def _check(subject: str, own: object, library: object) -> None:
     if own != library:
         raise LibraryMismatch(f"the sentencepiece library disagrees on {subject[:80]!r}")
