@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from ticklake.llm.documents import column
 
 # Bytes of text, or elements of lists, in one step. Working arrays take some tens of bytes for each.
 CHUNK_SIZE = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
@@ -29,6 +30,7 @@ def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callabl
         for chunk in chunks(batches):
             yield pa.StructArray.from_arrays(compute(chunk), names)
 
+    _prefer_small_batches(rows.sparkSession)
     others = [column(name) for name in rows.columns if name.lower() not in names]
     # Behind a generator the function runs once, however many of its fields later filters use.
     return rows.select(*others, F.inline(F.array(computed(source))))
@@ -44,9 +46,20 @@ def summarise_texts(
         for columns in summarise(chunks(batch.column(0) for batch in batches)):
             yield pa.record_batch(list(columns), names)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.select(source.alias("source")).mapInArrow(summaries, schema)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds a batch several times over outside its heap, and texts fill the default of 64 megabytes.
+
+    The plan runs later, so the setting has to stay. One that the session has chosen itself is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that passes the limit, and should still make no more than two chunks.
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_SIZE * 15 // 8)
+
+
 def chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Cut arrays of texts or lists into runs of about ``CHUNK_SIZE``. A longer value stays whole, on its own."""
     for values in filter(len, batches):
