@@ -53,8 +53,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, whole: bool = Fals
     (all_tasks,) = one_row_per_folder.agg(F.sum("_tasks")).first()
     if all_tasks:
         # A row's place in the scan spreads even exact copies, and is the same when a task is retried.
-        numbered = table.read(loads, [F.monotonically_increasing_id().alias("_row")])
-        numbered = numbered.withColumn("_partition", partition)
+        numbered = stored.withColumns({"_row": F.monotonically_increasing_id(), "_partition": partition})
         placed = numbered.join(one_row_per_folder.drop(*sizes.columns), "_partition")
         task = F.col("_first") + F.pmod(F.xxhash64("_row"), F.col("_tasks"))
         write = partial(table.replace, arrange=False) if whole else table.merge
