@@ -6,6 +6,7 @@ a share of the units against the same class counts. The moves are kept if the li
 tries fewer at once.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -73,12 +74,7 @@ def cluster(bigram_lanes: DataFrame, units: int, class_count: int, steps: int) -
     """Cluster units, which should be numbered from the most frequent down, into ``class_count`` classes."""
     if units > MAX_UNITS or class_count < 2:
         raise ValueError(f"cannot cluster more than {MAX_UNITS} units, or into fewer than 2 classes")
-
-    def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _contexts_of_lane(batches, units)
-
-    schema = "unit long, slots array<int>, counts array<long>"
-    contexts = materialize(bigram_lanes.groupBy("lane").applyInArrow(sum_lane, schema))
+    contexts = materialize(_contexts(bigram_lanes, units))
 
     def measured(classes: np.ndarray) -> Clustering:
         parts = contexts.mapInArrow(partial(_class_bigrams, classes, class_count), "cell long, count double").toArrow()
@@ -99,16 +95,37 @@ def cluster(bigram_lanes: DataFrame, units: int, class_count: int, steps: int) -
     return best
 
 
-def _contexts_of_lane(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
-    """Sum the counts that the tasks sent to one lane, as they stream by, into a row per unit."""
+def _contexts(bigram_lanes: DataFrame, units: int) -> DataFrame:
+    """A row for each ``unit`` with its ``slots`` and their ``counts``.
+
+    Every lane is first summed in parts, as many as it takes to give all shuffle partitions a share.
+    """
+
+    def sum_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane, cells, counts = _lane_totals(batches, units)
+        lengths = np.array([len(cells)])
+        yield pa.record_batch({"lane": [lane], "cells": as_lists(cells, lengths), "counts": as_lists(counts, lengths)})
+
+    def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane, cells, counts = _lane_totals(batches, units)
+        rows, lengths = np.unique(cells // (2 * units), return_counts=True)
+        slots = as_lists(cells % (2 * units), lengths)
+        yield pa.record_batch({"unit": rows * _LANES + lane, "slots": slots, "counts": as_lists(counts, lengths)})
+
+    parts = math.ceil(int(bigram_lanes.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LANES)
+    in_parts = bigram_lanes.withColumn("part", F.size("cells") % parts).groupBy("lane", "part")
+    lanes = in_parts.applyInArrow(sum_part, BIGRAM_LANES).groupBy("lane")
+    return lanes.applyInArrow(sum_lane, "unit int, slots array<int>, counts array<long>")
+
+
+def _lane_totals(batches: Iterator[pa.RecordBatch], units: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """A lane's number, cells and counts. Its rows are summed as they stream by."""
     totals = np.zeros((units // _LANES + 1) * 2 * units, np.int64)
     for batch in batches:
         lane = batch["lane"][0].as_py()
         np.add.at(totals, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
     cells = np.flatnonzero(totals > 0)
-    rows, lengths = np.unique(cells // (2 * units), return_counts=True)
-    slots, counts = as_lists((cells % (2 * units)).astype(np.int32), lengths), as_lists(totals[cells], lengths)
-    yield pa.record_batch({"unit": rows * _LANES + lane, "slots": slots, "counts": counts})
+    return lane, cells.astype(np.int32), totals[cells]
 
 
 def _profiles(
