@@ -32,7 +32,7 @@ def test_held_out_documents_are_classified(spark, data_root):
     rows = records(jobs.toxicity_scores(spark, data_dir))
     outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in truth]
     caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + missed) >= 0.8 and caught / (caught + wronged) >= 0.9
+    assert caught / (caught + missed) >= 0.85 and caught / (caught + wronged) >= 0.9
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
 
 
@@ -71,6 +71,21 @@ def test_copies_of_one_text_make_no_word_typical(spark):
     assert set(dictionaries.toxic.decode().replace("|", " ").split()) == set(RUDE)
 
 
+def test_rare_forms_are_learned_through_their_stem_but_not_through_one_common_word(spark):
+    forms = [f"zorbak{vowel}{ending}" for vowel in "aeiou" for ending in "lmnrst"]
+    toxic = [f"{rude_prose(n)} {word} {prose(n + 500, 5)}" for n, word in enumerate([*forms, "grumbled"])]
+    examples = [(text, True) for text in toxic] + [(prose(n), False) for n in range(200)]
+    dictionaries = train_dictionaries(spark.createDataFrame(examples, "text string, toxic boolean"))
+    assert set(dictionaries.toxic.decode().replace("|", " ").split()) == {*RUDE, *forms}
+
+
+def test_every_form_of_a_stem_gains_even_if_the_bare_stem_is_harmless():
+    forms = [f"zorbak{vowel}{ending}en" for vowel in "aeiou" for ending in "lmnrst"]
+    dictionaries = Dictionaries.of(forms, [], ["zorbak"])
+    harmless, *gains = dictionaries.gains([f"what a {word} day".encode() for word in ["zorbak", *forms]])
+    assert harmless <= 0 and min(gains) >= 3
+
+
 def test_windows_cover_the_whole_text_and_a_shared_word_gains_nothing(spark):
     dictionaries = Dictionaries.of(["grumblewug"], [], ["grumbly"])
     rows = documents(spark, [(1, f"{prose(1, 16)} Grumblewug!"), (2, "a grumbly one"), (3, None)])

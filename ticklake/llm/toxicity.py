@@ -5,8 +5,8 @@ number of bytes that the toxic one saves over the ordinary one. Labelled documen
 and how much evidence makes a text toxic.
 
 A toxic text is mostly ordinary words, so a trainer that keeps what is frequent would make two dictionaries that differ
-by chance alone. Here each holds, as raw content, the words that are typical of its class. Both also hold the ordinary
-words that merely resemble toxic ones, so that those gain nothing.
+by chance alone. Here each holds, as raw content, the words that are typical of its class, alone or together with the
+other forms of their stem. Both also hold the ordinary words that merely resemble toxic ones, which thus gain nothing.
 """
 
 import math
@@ -34,6 +34,8 @@ _WORD_BYTES = 40
 # A typical word is this many times as frequent in its class, with a log likelihood ratio that chance rarely reaches.
 _MIN_ODDS_RATIO = 8
 _MIN_SURPRISE = 8
+# Words that begin with the same letters, this many, count as forms of one stem.
+_STEM_LETTERS = range(4, 9)
 
 # Gains are counted from 0 or less up to this or more.
 _TOP_GAIN = 7
@@ -71,8 +73,10 @@ class Dictionaries:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # Matches of under six bytes are mostly chance.
-    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=6, window_log=20, hash_log=18, chain_log=17)
+    # Matches of under six bytes are mostly chance, and only a deep search finds the right one of a stem's many forms.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, min_match=6, search_log=6, window_log=20, hash_log=18, chain_log=17
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -130,15 +134,16 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
     support = materialize(_word_support(examples))
     toxic_total, ordinary_total = (1 + (total or 0) for total in support.agg(F.sum("toxic"), F.sum("ordinary")).first())
     share = toxic_total / (toxic_total + ordinary_total)
-    toxic = _typical_words(support, F.col("toxic"), F.col("ordinary"), share)
-    ordinary = _typical_words(support, F.col("ordinary"), F.col("toxic"), 1 - share)
+    toxic = _typical_words(support.select("word", "toxic", "ordinary"), share)
+    ordinary = _typical_words(support.select("word", "ordinary", "toxic"), 1 - share)
 
     def draft_gains(words: pa.Array) -> list[np.ndarray]:
         return [Dictionaries.of(toxic, ordinary, []).gains(words.to_pylist())]
 
     harmless = support.where((F.col("ordinary") > 0) & ~_stands_out(F.col("toxic"), F.col("ordinary"), share))
     tried = with_computed(harmless, F.col("word").cast("binary"), "gain long", draft_gains)
-    return Dictionaries.of(toxic, ordinary, _first_words(tried.where(F.col("gain") > 0), F.col("ordinary")))
+    resembling, chosen = _first_words(tried.where(F.col("gain") > 0), F.col("ordinary")), set(toxic)
+    return Dictionaries.of(toxic, ordinary, [word for word in resembling if word not in chosen])
 
 
 def _word_support(examples: DataFrame) -> DataFrame:
@@ -161,18 +166,30 @@ def _word_support(examples: DataFrame) -> DataFrame:
     )
 
 
-def _stands_out(own: Column, other: Column, share: float) -> Column:
-    return own / share > _MIN_ODDS_RATIO * other / (1 - share)
+def _stands_out(own: Column, other: Column, share: float, odds_ratio: float = _MIN_ODDS_RATIO) -> Column:
+    return own / share > odds_ratio * other / (1 - share)
+
 
+def _typical_words(support: DataFrame, share: float) -> list[str]:
+    """The words that a class with this ``share`` of all occurrences has far more than its share of.
 
-def _typical_words(support: DataFrame, own: Column, other: Column, share: float) -> list[str]:
-    """The words that a class with this ``share`` of all occurrences has far more than its share of."""
+    ``support`` has each word with its support in the class and outside it. In a language that inflects, each form may
+    be too rare to tell. So a form also counts if it leans towards the class and its stem is typical. The commonest
+    form adds only one to its stem, or it would bring in every word that happens to begin like it.
+    """
+    words, own, other = support.toDF("word", "own", "other"), F.col("own"), F.col("other")
 
     def term(count: Column, expected_share: float) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)) / ((own + other) * expected_share))
 
     surprise = term(own, share) + term(other, 1 - share)
-    return _first_words(support.where(_stands_out(own, other, share) & (surprise >= _MIN_SURPRISE)), surprise)
+    is_typical = _stands_out(own, other, share) & (surprise >= _MIN_SURPRISE)
+    beginnings = F.array_distinct(F.array(*[F.substring("word", 1, letters) for letters in _STEM_LETTERS]))
+    forms = words.withColumn("stem", F.explode(beginnings))
+    stems = forms.groupBy("stem").agg((F.sum(own) - F.max(own) + 1).alias("own"), F.sum(other).alias("other"))
+    leaning = forms.where(_stands_out(own, other, share, odds_ratio=1))
+    by_stem = leaning.join(stems.where(is_typical), "stem", "left_semi").drop("stem")
+    return _first_words(words.where(is_typical).unionByName(by_stem).distinct(), surprise)
 
 
 def _first_words(words: DataFrame, importance: Column) -> list[str]:
