@@ -4,8 +4,9 @@ Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The n
 with the logarithm of a component's size, not with the length of its chains.
 """
 
-from collections.abc import Hashable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +26,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def spanning_forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Reduce links that fit in one task to one from each node to the lowest of its component, as two rows."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    ends, parents = ends.reshape(2, len(left)), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[parents]])[:, parents != np.arange(len(nodes))]
+
+
 def _stars_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Contract what one partition's links connect, which saves most of the passes over all of them."""
-    parents = {}
-
-    def root(node: Hashable) -> Hashable:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for ends in batch.itertuples(index=False):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-    if parents:
-        yield pd.DataFrame({"high": list(parents), "low": [root(node) for node in parents]})
+    if links := [batch.to_numpy() for batch in batches]:
+        high, low = spanning_forest(*np.concatenate(links).T)
+        yield pd.DataFrame({"high": high, "low": low})
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
