@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ import xxhash
 from tests.compare import assert_rows, tuples
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from ticklake.llm import jobs
-from ticklake.llm.simhash import drop_near_copies, fingerprint_links, near_duplicate_groups
+from ticklake.llm.simhash import candidate_blocks, drop_near_copies, fingerprint_links, near_duplicate_groups
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -50,8 +50,8 @@ def test_the_report_equals_brute_force(spark, request, folder):
     assert_rows(jobs.simhash_components(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
-def test_links_connect_what_all_pairs_would_even_in_crowded_cells(spark, distance):
+@pytest.mark.parametrize(("distance", "block_size"), [(0, 16), (1, 16), (2, 1), (3, 1), (3, 16), (4, 16), (7, 16)])
+def test_links_connect_what_all_pairs_would_even_in_crowded_cells(spark, distance, block_size):
     draw, values = random.Random(distance), set()
     for _ in range(60):
         centre = draw.getrandbits(64)
@@ -60,10 +60,28 @@ def test_links_connect_what_all_pairs_would_even_in_crowded_cells(spark, distanc
     # These agree in their upper half, up to one bit, so their cells need many blocks.
     values |= {draw.getrandbits(8 + 3 * distance) | draw.getrandbits(1) << 63 for _ in range(150)}
     values = [value - 2**64 * (value >> 63) for value in values]
-    links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": values})), distance, block_size=16)
+    links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": values})), distance, block_size)
     assert components(values, links.collect()) == components_within(values, distance)
 
 
+def test_a_crowded_cell_loses_no_close_pair_and_compares_few_others(spark):
+    draw, values = random.Random(0), set()
+    for _ in range(700):
+        centre = draw.getrandbits(32)
+        values |= {centre, centre ^ sum(2**bit for bit in draw.sample(range(33), 3))}
+    blocks = candidate_blocks(spark.createDataFrame(pa.table({"fingerprint": list(values)})), 3, block_size=1)
+    compared = {(min(pair), max(pair)) for row in blocks.toArrow().to_pylist() for pair in product(*row.values())}
+    pairs = list(combinations(sorted(values), 2))
+    assert {(a, b) for a, b in pairs if (a ^ b).bit_count() <= 3} <= compared
+    assert len(compared) < len(pairs) / 5
+
+
+def test_a_block_that_is_compared_in_several_steps_loses_no_link(spark):
+    values = [value for n in range(1_000) for value in (n * 2_654_435_761 % 2**32, n * 2_654_435_761 % 2**32 ^ 7)]
+    links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": values})), 3, block_size=2_000)
+    assert components(values, links.collect()) == components_within(values, 3)
+
+
 def test_a_dense_group_yields_far_fewer_links_than_it_has(spark):
     values = list(range(512))
     links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": values})), 3).collect()

@@ -6,7 +6,9 @@ indexed under its variants with one bit made a wildcard, and an equality join of
 one bit apart. The fingerprints of such cells, and those within one cell, are then verified in full.
 
 Skew is met three times. Equal fingerprints are merged first. A variant belongs to at most two cells, so its join has
-no hot key. And a crowded cell is verified in blocks, each pair of which yields a spanning forest instead of its links.
+no hot key. And a crowded cell is cut into blocks by a *fold*, the exclusive or of a fingerprint's pieces. A changed bit
+changes one bit of the fold, so a block meets only those whose fold is within ``d`` bits of its own. A cell of ``n``
+fingerprints thus costs about ``n log^d n`` comparisons, and two blocks yield a spanning forest instead of their links.
 """
 
 from collections.abc import Iterator
@@ -16,19 +18,23 @@ from itertools import islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.batches import with_computed
 from ticklake.llm.bloom import may_be_among
 from ticklake.llm.documents import attach, row_key, text_bytes
-from ticklake.operators.components import connected_components
+from ticklake.operators.components import connected_components, spanning_forest
 from ticklake.operators.ranking import first_per_group
 from ticklake.sources.workspace import materialize
 
 SHINGLE_SEED = 42
 BLOCK_FINGERPRINTS = 1_024
 
+_COMPARISONS_AT_ONCE = 2**20
+# A probe compares one fingerprint with one block.
+_PROBES_PER_TASK = 65_536
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_size: int = BLOCK_FINGERPRINTS
@@ -85,6 +91,12 @@ def fingerprint(content: bytes, shingle_words: int) -> int:
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
     """Links that connect the distinct values of ``fingerprint`` exactly as all pairs within the distance do."""
+    tiles = candidate_blocks(fingerprints, max_distance, block_size)
+    return tiles.mapInArrow(partial(_verify, max_distance), "high long, low long")
+
+
+def candidate_blocks(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_FINGERPRINTS) -> DataFrame:
+    """Blocks ``lefts`` and ``rights``, such that any two fingerprints within the distance face each other in a row."""
     segments = max(2, max_distance // 2 + 1)
     edges = [64 * number // segments for number in range(segments + 1)]
     widths = [high - low for low, high in pairwise(edges)]
@@ -94,63 +106,83 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
         for number, (low, width) in enumerate(zip(edges, widths))
     ]
     members = fingerprints.select("fingerprint", F.explode(F.array(*own_cells)).alias("cell"))
-    cells = materialize(members.groupBy("cell").count().withColumn("blocks", F.ceil(F.col("count") / block_size)))
-
-    own_block = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("number"))
-    blocks = members.join(cells, "cell").groupBy(own_block.alias("block")).agg(F.collect_list("fingerprint"))
-    blocks = materialize(blocks.toDF("block", "fingerprints"))
-    tiles = _block_pairs(cells, widths).join(blocks.toDF("left", "lefts"), "left")
-    tiles = tiles.join(blocks.toDF("right", "rights"), "right").select("lefts", "rights")
-    return tiles.mapInArrow(partial(_verify, max_distance), "high long, low long")
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("larger.count") / block_size))).cast("int").alias("bits")
+    pairs = _cell_pairs(materialize(members.groupBy("cell").count()), widths).select(
+        F.col("smaller.cell").alias("smaller"), F.col("larger.cell").alias("larger"), bits, "smaller.count"
+    )
+    folds = F.sequence(F.lit(0), _highest_fold())
+    pairs = materialize(pairs.withColumn("flips", F.filter(folds, lambda flip: F.bit_count(flip) <= max_distance)))
+
+    # Both cells of a pair are cut as finely as the larger one needs. A cell in no pair is left out.
+    cuts = materialize(pairs.select(F.explode(F.array("smaller", "larger")).alias("cell"), "bits").distinct())
+    blocks = members.join(cuts, "cell").groupBy(_block("cell", _fold()).alias("block"))
+    blocks = materialize(blocks.agg(F.collect_list("fingerprint").alias("fingerprints")))
+
+    # Comparing costs far more than these bytes let Spark expect, so the number of tasks is set.
+    probes = pairs.agg(F.sum(F.col("count") * F.size("flips"))).first()[0] or 0
+    tasks = min(1 + probes // _PROBES_PER_TASK, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    fold, partner = F.col("fold"), F.col("fold").bitwiseXOR(F.col("flip"))
+    return (
+        pairs.withColumn("fold", F.explode(folds))
+        .withColumn("left", _block("smaller", fold))
+        .repartition(tasks, "left")
+        .join(blocks.toDF("left", "lefts"), "left")
+        .withColumn("flip", F.explode("flips"))
+        .where((F.col("smaller") != F.col("larger")) | (fold <= partner))
+        .select("lefts", _block("larger", partner).alias("right"))
+        .join(blocks.toDF("right", "rights"), "right")
+        .drop("right")
+    )
 
 
-def _block_pairs(cells: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``left`` and ``right`` blocks to compare: those of one cell, and those of cells one bit apart."""
+def _cell_pairs(cells: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``smaller`` and ``larger`` of the cells to compare: those one bit apart, and a shared cell with itself."""
     width = F.lit(widths)[F.shiftright("cell", 32).cast("int")]
-    variants = cells.select("cell", "blocks", F.explode(F.sequence(F.lit(0), width - 1)).alias("bit")).select(
+    variants = cells.select("cell", "count", F.explode(F.sequence(F.lit(0), width - 1)).alias("bit")).select(
         F.expr("shiftleft(bigint(bit), 40) | (cell & ~shiftleft(1L, bit))").alias("variant"),
         (F.getbit("cell", "bit") == 1).alias("hides_one"),
-        "blocks",
+        "count",
     )
-    hiding_zero = variants.where(~F.col("hides_one")).select("variant", F.col("blocks").alias("left_blocks"))
-    hiding_one = variants.where("hides_one").select("variant", F.col("blocks").alias("right_blocks"))
+    hiding_zero = variants.where(~F.col("hides_one")).select("variant", F.col("count").alias("left_count"))
+    hiding_one = variants.where("hides_one").select("variant", F.col("count").alias("right_count"))
     with_zero = F.col("variant").bitwiseAND(2**40 - 1)
     with_one = with_zero + F.expr("shiftleft(1L, int(shiftright(variant, 40)))")
-    adjacent = hiding_zero.join(hiding_one, "variant").select(with_zero, with_one, "left_blocks", "right_blocks")
-    within = cells.where(F.col("count") > 1).select("cell", "cell", "blocks", "blocks")
-
-    pairs = adjacent.union(within).toDF("left_cell", "right_cell", "left_blocks", "right_blocks")
-    pairs = pairs.withColumn("left_number", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)))
-    first_right = F.when(F.col("left_cell") == F.col("right_cell"), F.col("left_number")).otherwise(0)
-    pairs = pairs.withColumn("right_number", F.explode(F.sequence(first_right, F.col("right_blocks") - 1)))
-    return pairs.select(
-        *[
-            F.struct(F.col(f"{side}_cell").alias("cell"), F.col(f"{side}_number").alias("number")).alias(side)
-            for side in ("left", "right")
-        ]
-    )
+    adjacent = hiding_zero.join(hiding_one, "variant").select(with_zero, with_one, "left_count", "right_count")
+    within = cells.where(F.col("count") > 1).select("cell", "cell", "count", "count")
+
+    pairs = adjacent.union(within).toDF("left", "right", "left_count", "right_count")
+    sides = [F.struct(F.col(f"{side}_count").alias("count"), F.col(side).alias("cell")) for side in ("left", "right")]
+    return pairs.select(F.least(*sides).alias("smaller"), F.greatest(*sides).alias("larger"))
+
+
+def _highest_fold() -> Column:
+    return F.expr("shiftleft(1L, bits) - 1")
+
+
+def _fold() -> Column:
+    """The exclusive or of the fingerprint's pieces of ``bits`` bits."""
+    pieces = "aggregate(sequence(0, 63, bits), 0L, (folded, start) -> folded ^ shiftrightunsigned(fingerprint, start))"
+    return F.when(F.col("bits") > 0, F.expr(pieces).bitwiseAND(_highest_fold())).otherwise(0)
+
+
+def _block(cell: str, fold: Column) -> Column:
+    return F.struct(F.col(cell).alias("cell"), "bits", fold.alias("fold"))
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         forests = [np.zeros((2, 0), np.int64)]
-        for left_block, right_block in zip(batch["lefts"], batch["rights"]):
-            lefts, rights = left_block.values.to_numpy(), right_block.values.to_numpy()
-            left, right = np.nonzero(np.bitwise_count((lefts[:, None] ^ rights).view(np.uint64)) <= max_distance)
-            different = lefts[left] != rights[right]
-            if different.any():
-                forests.append(_spanning_forest(lefts[left[different]], rights[right[different]]))
-        yield pa.record_batch(list(_spanning_forest(*np.hstack(forests))), ["high", "low"])
-
-
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Reduce links to one from each node to the lowest of its component, as two rows."""
-    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    ends, parents = ends.reshape(2, len(left)), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while (parents[parents] != parents).any():
-            parents = parents[parents]
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[parents]])[:, parents != np.arange(len(nodes))]
+        for lefts, rights in zip(batch["lefts"], batch["rights"]):
+            forests += _forests_between(lefts.values.to_numpy(), rights.values.to_numpy(), max_distance)
+        yield pa.record_batch(list(spanning_forest(*np.hstack(forests))), ["high", "low"])
+
+
+def _forests_between(block: np.ndarray, rights: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Folds need not fill evenly, so two blocks are compared in steps of bounded memory."""
+    step = max(1, _COMPARISONS_AT_ONCE // len(rights))
+    for start in range(0, len(block), step):
+        lefts = block[start : start + step]
+        distances = np.bitwise_count((lefts[:, None] ^ rights).view(np.uint64))
+        left, right = np.nonzero((distances > 0) & (distances <= max_distance))
+        if len(left):
+            yield spanning_forest(lefts[left], rights[right])
