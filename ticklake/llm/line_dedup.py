@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.batches import as_lists, summarise_texts, with_computed
 from ticklake.llm.bloom import MAX_FILTER_BYTES, BloomFilter, may_be_among, seen_twice
-from ticklake.llm.documents import attach, row_key, text, text_bytes, unused_name
+from ticklake.llm.documents import row_key, text, text_bytes, unused_name
 from ticklake.sources.workspace import materialize
 
 
@@ -79,9 +79,13 @@ def _suspects(repeats: BloomFilter, min_length: int, texts: pa.Array) -> list[pa
 
 
 def _lines_to_drop(suspects: DataFrame) -> DataFrame:
-    """``row`` and its ``dropped`` line numbers. A minimum finds the owner, so a hot line shrinks in each task."""
-    owners = suspects.groupBy("key").agg(F.min("row.doc_id").alias("owner"))
-    foreign = attach(suspects, F.col("key"), owners).where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
+    """``row`` and its ``dropped`` line numbers. A minimum finds the owner, so a hot line shrinks in each task.
+
+    False alarms end with that aggregate: only keys that several lines hold are stored and looked up.
+    """
+    holders = suspects.groupBy("key").agg(F.min("row.doc_id").alias("owner"), F.count("*").alias("lines"))
+    owners = materialize(holders.where(F.col("lines") > 1).drop("lines"))
+    foreign = suspects.join(owners, "key").where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
     return foreign.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
 
 
