@@ -123,6 +123,19 @@ def test_a_restart_opens_no_silver_file_of_other_batches(spark, ingest, lake, tm
     assert tuples(batch_report(lake), "silver_rows") == [(1,)] * 3
 
 
+def test_a_restart_after_a_thousand_loads_opens_none_of_them(spark, lake, tmp_path):
+    ranges = lake.silver.ranges("batch_id")
+    for load in range(1_000):
+        ranges.note(load, low=load, high=load)
+        folder = tmp_path / "lake" / "silver" / "version=0" / f"load={load}" / "symbol=ACME"
+        folder.mkdir(parents=True)
+        (folder / "part-0.parquet").write_bytes(b"made unreadable for the test")
+    deliver(tmp_path, "raw_events", MIXED)
+    restarted = Ingest(Lake(spark, str(tmp_path / "lake")))
+    restarted.process(restarted.prepare(raw_topic(spark, str(tmp_path)).read()), load=1_000)
+    assert tuples(lake.silver.read(["1000"]), "kafka_offset") == [(0,), (2,)]
+
+
 def test_promoted_fields_last_in_every_layer(spark, ingest, lake, tmp_path):
     ingest([message(event(1, route="R1"), 0), message(event(2, route="R2", price=None), 1), message(event(3), 2)])
     maintenance.backfill_fields(lake, as_schema("route string"))
