@@ -21,7 +21,7 @@ SYLLABLES = {
 # The names of the operators' working columns, and some that need quoting.
 CLASHING = (
     *("row", "row_", "key", "lookup_key", "locator", "dropped", "lines", "document", "share", "copy", "own", "rare"),
-    *("count", "word", "words", "first", "digest", "capture", "labels", "vector", "leaf", "toxic"),
+    *("count", "word", "words", "first", "digest", "capture", "labels", "vector", "leaf", "toxic", "common"),
     *("_metadata", "_place", "a.b", "c`d e"),
 )
 

@@ -61,6 +61,17 @@ def test_false_alarms_drop_nothing(odd_documents, monkeypatch, flaw):
     assert_rows(drop_repeated_lines(odd_documents, max_filter_bytes=1), expected)
 
 
+@pytest.mark.parametrize("max_common_lines", [0, 2, 100])
+def test_a_line_goes_alike_whether_it_is_common_or_not(spark, max_common_lines):
+    long_line = "x" * 2_000
+    rows = [(n, f"accept all cookies\nown line {n:02}\nAccept all cookies\nshared by {n // 2}") for n in range(20)]
+    rows += [(None, f"only null ids have it\naccept all cookies\n{long_line}")] * 9 + [(30, long_line)]
+    expected = [(n, f"own line {n:02}" + f"\nshared by {n // 2}" * (1 - n % 2), 2 + n % 2) for n in range(1, 20)]
+    expected += [(*rows[0], 0), (30, long_line, 0), *[(None, "only null ids have it", 2)] * 9]
+    cleaned = drop_repeated_lines(documents(spark, rows), max_common_lines=max_common_lines)
+    assert_rows(cleaned.select("doc_id", "text", "n_dropped"), expected)
+
+
 def test_columns_with_clashing_names(odd_documents):
     cleaned = drop_repeated_lines(with_clashing_columns(odd_documents, "n_lines", "n_dropped"))
     rows = assert_clashing_columns_survive(cleaned)

@@ -3,6 +3,9 @@
 Most lines are unique, and shuffling them would cost as much as the corpus. So a once-seen and a twice-seen Bloom
 filter are built over the lines' hashes, and only lines that the second one suspects are shuffled. Those are
 compared by their text, so neither a false alarm nor a hash collision removes a line.
+
+A few *common* lines, the boilerplate, are in a large share of all documents. Their owners are sent to every task,
+which drops them in place. That keeps the hot keys out of the join, and most documents out of the shuffle.
 """
 
 from collections.abc import Iterator
@@ -10,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +23,17 @@ from ticklake.llm.bloom import MAX_FILTER_BYTES, BloomFilter, may_be_among, seen
 from ticklake.llm.documents import row_key, text, text_bytes, unused_name
 from ticklake.sources.workspace import materialize
 
+# A common line has at least one in this many of all suspected lines, so together they take at most 16 megabytes.
+MAX_COMMON_LINES = 16_384
+_COMMON_LINE_BYTES = 1_024
+_MIN_COMMON_COUNT = 8
+
 
 def drop_repeated_lines(
-    documents: DataFrame, min_length: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
+    documents: DataFrame,
+    min_length: int = 10,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+    max_common_lines: int = MAX_COMMON_LINES,
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that belong to another document, and add ``n_lines`` and ``n_dropped``.
 
@@ -33,11 +45,17 @@ def drop_repeated_lines(
     count as one document, so a repeated row costs no line. A null id ranks after all others.
     """
     row, dropped = unused_name(documents, "row"), unused_name(documents, "dropped")
-    drops = materialize(_lines_to_drop(_suspected_lines(documents, min_length, max_filter_bytes)).toDF(row, dropped))
-    # Only documents that may lose a line are shuffled to meet their list.
+    suspects = _suspected_lines(documents, min_length, max_filter_bytes)
+    owners = _confirmed_owners(suspects)
+    is_frequent = (F.col("lines") >= _MIN_COMMON_COUNT) & (F.col("lines") * max_common_lines >= suspects.count())
+    common = materialize(owners.where(is_frequent & (F.length("key") <= _COMMON_LINE_BYTES)))
+    rarer = suspects.join(F.broadcast(common), "key", "left_anti")
+    drops = materialize(_lines_to_drop(rarer, owners).toDF(row, dropped))
+    # Only documents that may lose a rarer line are shuffled to meet their list.
     affected = may_be_among(row_key(), drops.select(row))
     listed = documents.where(affected).join(drops, row_key() == F.col(row), "left").drop(row)
-    return _rewrite(listed.unionByName(documents.where(~affected), allowMissingColumns=True), dropped)
+    listed = listed.unionByName(documents.where(~affected), allowMissingColumns=True)
+    return _rewrite(_add_common_lines(listed, dropped, common, min_length), dropped)
 
 
 def _suspected_lines(documents: DataFrame, min_length: int, max_filter_bytes: int) -> DataFrame:
@@ -55,15 +73,15 @@ def _suspected_lines(documents: DataFrame, min_length: int, max_filter_bytes: in
 
 def _long_lines(texts: pa.Array, min_length: int) -> tuple[list[int], list[int], list[bytes]]:
     """The text number, line number and key of each line that is long enough to be dropped."""
-    owners, numbers, keys = [], [], []
-    for owner, content in enumerate(texts.to_pylist()):
+    holders, numbers, keys = [], [], []
+    for holder, content in enumerate(texts.to_pylist()):
         for number, key in enumerate(map(bytes.strip, content.lower().split(b"\n"))):
             # A code point has at most four bytes, so only short keys need decoding.
             if len(key) >= 4 * min_length or len(key.decode(errors="replace")) >= min_length:
-                owners.append(owner)
+                holders.append(holder)
                 numbers.append(number)
                 keys.append(key)
-    return owners, numbers, keys
+    return holders, numbers, keys
 
 
 def _hashes(keys: list[bytes]) -> np.ndarray:
@@ -71,31 +89,51 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
 
 
 def _suspects(repeats: BloomFilter, min_length: int, texts: pa.Array) -> list[pa.Array]:
-    owners, numbers, keys = _long_lines(texts, min_length)
+    holders, numbers, keys = _long_lines(texts, min_length)
     suspected = repeats.may_hold(_hashes(keys))
     lines = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), pa.array(keys, pa.binary())], ["line_no", "key"])
-    per_text = np.bincount(np.array(owners, np.int64)[suspected], minlength=len(texts))
-    return [as_lists(lines.filter(suspected), per_text)]
+    return [_per_text(lines, suspected, holders, len(texts))]
 
 
-def _lines_to_drop(suspects: DataFrame) -> DataFrame:
-    """``row`` and its ``dropped`` line numbers. A minimum finds the owner, so a hot line shrinks in each task.
+def _per_text(lines: pa.Array, chosen: np.ndarray, holders: list[int], texts: int) -> pa.ListArray:
+    return as_lists(lines.filter(chosen), np.bincount(np.array(holders, np.int64)[chosen], minlength=texts))
 
-    False alarms end with that aggregate: only keys that several lines hold are stored and looked up.
-    """
+
+def _confirmed_owners(suspects: DataFrame) -> DataFrame:
+    """The ``owner`` of each ``key`` that several ``lines`` hold. As a minimum, it shrinks a hot line in each task."""
     holders = suspects.groupBy("key").agg(F.min("row.doc_id").alias("owner"), F.count("*").alias("lines"))
-    owners = materialize(holders.where(F.col("lines") > 1).drop("lines"))
+    return materialize(holders.where(F.col("lines") > 1))
+
+
+def _lines_to_drop(suspects: DataFrame, owners: DataFrame) -> DataFrame:
+    """``row`` and its ``dropped`` line numbers."""
     foreign = suspects.join(owners, "key").where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
     return foreign.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
 
 
+def _add_common_lines(documents: DataFrame, dropped: str, common: DataFrame, min_length: int) -> DataFrame:
+    """Add to the list ``dropped``, which may be null, the numbers of the common lines that another document owns."""
+    table, found = common.toArrow(), unused_name(documents, "common")
+    common_keys, owners = table["key"].combine_chunks().cast(pa.binary()), table["owner"].combine_chunks()
+
+    def find(texts: pa.Array) -> list[pa.Array]:
+        holders, numbers, keys = _long_lines(texts, min_length)
+        places = pc.index_in(pa.array(keys, pa.binary()), common_keys)
+        lines = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), owners.take(places)], ["line_no", "owner"])
+        return [_per_text(lines, places.is_valid().to_numpy(zero_copy_only=False), holders, len(texts))]
+
+    schema = f"{found} array<struct<line_no: int, owner: {common.schema['owner'].dataType.simpleString()}>>"
+    foreign = F.filter(found, lambda line: ~line["owner"].eqNullSafe(F.col("doc_id")))["line_no"]
+    together = F.concat(F.coalesce(dropped, F.array().cast("array<int>")), foreign)
+    return with_computed(documents, text_bytes(), schema, find).withColumn(dropped, together).drop(found)
+
+
 def _rewrite(documents: DataFrame, dropped: str) -> DataFrame:
     lines = unused_name(documents, "lines")
-    gone = F.coalesce(dropped, F.array().cast("array<int>"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     results = {
         "text": F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n"),
         "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.size(gone).cast("long"),
+        "n_dropped": F.size(dropped).cast("long"),
     }
     return documents.withColumn(lines, F.split(text(), "\n")).withColumns(results).drop(lines, dropped)
