@@ -53,7 +53,7 @@ def drop_repeated_lines(
     drops = materialize(_lines_to_drop(rarer, owners).toDF(row, dropped))
     # Only documents that may lose a rarer line are shuffled to meet their list.
     affected = may_be_among(row_key(), drops.select(row))
-    listed = documents.where(affected).join(drops, row_key() == F.col(row), "left").drop(row)
+    listed = documents.where(affected).join(drops.hint("merge"), row_key() == F.col(row), "left").drop(row)
     listed = listed.unionByName(documents.where(~affected), allowMissingColumns=True)
     return _rewrite(_add_common_lines(listed, dropped, common, min_length), dropped)
 
@@ -106,8 +106,8 @@ def _confirmed_owners(suspects: DataFrame) -> DataFrame:
 
 
 def _lines_to_drop(suspects: DataFrame, owners: DataFrame) -> DataFrame:
-    """``row`` and its ``dropped`` line numbers."""
-    foreign = suspects.join(owners, "key").where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
+    """``row`` and its ``dropped`` line numbers. These and the owners grow with the corpus, so neither is broadcast."""
+    foreign = suspects.join(owners.hint("merge"), "key").where(~F.col("row.doc_id").eqNullSafe(F.col("owner")))
     return foreign.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
 
 
