@@ -5,6 +5,8 @@ rows of their input, unchanged and with all their columns. Each accepts nulls in
 repeated rows and further columns of any name, and gives no rows for none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ticklake.llm.language_id import keep_identified, learn_languages
 from ticklake.llm.mixing import with_size
 from ticklake.llm.sentence_pieces import encode
 from ticklake.llm.simhash import drop_near_copies
+from ticklake.session import build_session
+from ticklake.sources.files import Folder
 from ticklake.sources.workspace import materialize
 
 
@@ -60,3 +64,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but each stage's result stays in ``<output_dir>/<stage>`` and is returned under the stage's name.
+
+    A result appears whole or not at all, and a stage whose result is there is skipped. So a run that failed
+    continues where it stopped, and other documents need another ``output_dir``.
+    """
+    output, results = Folder(spark, output_dir), {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (output / name).exists():
+            staged = output.scratch("_staged")
+            staged.write_parquet(stage(spark, docs, sf_dir))
+            staged.publish_as(output / name)
+        results[name] = docs = spark.read.parquet((output / name).path)
+    return results
+
+
+def main() -> None:
+    """Run or continue the pipeline from the command line, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output_dir", help="gets one folder of Parquet files per stage")
+    arguments = parser.parse_args()
+    for name, result in run_into(build_session(), arguments.data_dir, arguments.output_dir).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

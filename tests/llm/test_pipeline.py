@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -48,5 +49,25 @@ def test_each_stage_takes_odd_rows_and_keeps_columns_with_clashing_names(spark,
         assert name == "tokenize" or (result.columns == docs.columns and set(tuples(result)) <= set(tuples(docs)))
 
 
+def test_a_failed_run_continues_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    def fails(*_):
+        raise OSError("disk gone")
+
+    def drops_the_first(spark, docs, sf_dir):
+        return docs.orderBy("doc_id").offset(1)
+
+    pq.write_table(table([(n, prose(n)) for n in range(5)]), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "output")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drops_the_first), ("second", fails)])
+    with pytest.raises(OSError, match="disk gone"):
+        corpus_pipeline.main()
+    assert not (tmp_path / "output" / "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fails), ("second", drops_the_first)])
+    corpus_pipeline.main()
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\n"
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).select("doc_id", "token_ids").collect() == []
