@@ -96,6 +96,21 @@ def test_neither_the_lexicon_size_nor_the_partitioning_changes_a_score(spark, mo
     assert_rows(score_texts(rows, other), tuples(score_texts(rows, model)))
 
 
+def test_frequent_words_of_one_ending_take_different_classes_however_many_there_are(spark):
+    phrases = [f"{n}ing ran the {n}ring" for n in range(4_500)]
+    model = train_class_model(documents(spark, enumerate(phrases * 20)), classes=8, steps=4)
+    first, last = (set(classes_of(model, [f"{n}{end}" for n in range(4_500)])) for end in ("ing", "ring"))
+    assert not first & last
+
+
+def test_frequent_words_outside_the_lexicon_are_clustered_and_scored_alike(spark):
+    rows = documents(spark, enumerate([*TRAINING, *[f"wet wet {'long' * 20} hen odd{n} fox" for n in range(20)]]))
+    small, large = (train_class_model(rows, classes=10, steps=4, lexicon_words=size) for size in (3, 100))
+    assert (small.word_classes.count(), large.word_classes.count()) == (11, 1)
+    assert np.array_equal(small.clustering.bigrams, large.clustering.bigrams)
+    assert_rows(score_texts(rows, small), tuples(score_texts(rows, large)))
+
+
 def test_an_untrained_model_scores_odd_rows_beside_columns_with_clashing_names(odd_documents):
     clashing = with_clashing_columns(odd_documents, "score", "n_tokens")
     rows = assert_clashing_columns_survive(score_texts(clashing, train_class_model(clashing.limit(0), steps=1)))

@@ -7,23 +7,24 @@ Exchange clustering moves each frequent word on its own. A rarer word has too fe
 together with the others of its ending, which also gives unseen words a class.
 
 Every word of the corpus is counted exactly, in a table that grows with it. Tasks get only a bounded lexicon of the
-most frequent ones, which are the hot keys; the counts of all others reach a text through a join.
+most frequent ones, which are the hot keys; the counts and classes of all others reach a text through a join.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import Words, as_lists, summarise_texts, unpack, with_computed
+from ticklake.llm.batches import Words, as_lists, offsets_of, summarise_texts, unpack, with_computed
 from ticklake.llm.documents import text_bytes, unused_name
-from ticklake.llm.word_classes import BIGRAM_LANES, BOUNDARY, Clustering, cluster, count_bigrams
+from ticklake.llm.word_classes import BIGRAM_LANES, BOUNDARY, Clustering, Layout, cluster, count_bigrams
 from ticklake.sources.workspace import materialize
 
 # With the longest word that it takes, this bounds the broadcast lexicon to 16 megabytes.
@@ -31,13 +32,18 @@ LEXICON_WORDS = 262_144
 _LEXICON_WORD_BYTES = 48
 _ENDING_BYTES = 3
 _ENDINGS = 4_093
+# Sizes a filter that spares most rare words a join. When it fills up, more of them are joined and no result changes.
+_FILTER_BITS = 22
+# A word that the lexicon lacks, with the classes that it and its neighbours have if all such words go by their ending.
+_RARE_WORD = "struct<word: binary, place: int, before: int, assumed: int, after: int>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """The most frequent ``words`` with their ``counts``, in that order. The first ``solo`` are clustered singly.
 
-    The units of the clustering are the boundary, those words, and the endings of all other words.
+    The hot units of the clustering are the boundary, those words, and the endings. Frequent words that the lexicon
+    has no room for take the units after them.
     """
 
     words: pa.BinaryArray
@@ -51,11 +57,11 @@ class Lexicon:
 
     @property
     def units(self) -> int:
-        """How many units there are."""
+        """How many hot units there are."""
         return self.first_ending + _ENDINGS
 
     def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is in the lexicon, else 0."""
+        """The hot unit of each word or else of its ending, and its count if it is in the lexicon, else 0."""
         places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         units = np.where(places < self.solo, 1 + places, self.first_ending + _endings(words))
         return units, np.append(self.counts, 0)[places]
@@ -63,9 +69,13 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` is the stored ``count`` of every ``word``."""
+    """A trained model. ``vocabulary`` is the stored ``count`` of every ``word``.
+
+    ``word_classes`` is the stored ``class`` of every ``word`` that was clustered singly and is not in the lexicon.
+    """
 
     vocabulary: DataFrame
+    word_classes: DataFrame
     lexicon: Lexicon
     clustering: Clustering
     words_per_class: np.ndarray
@@ -99,30 +109,41 @@ def train_class_model(
     documents: DataFrame,
     classes: int = 48,
     steps: int = 10,
-    solo_words: int = 8_192,
     min_solo_count: int = 20,
     lexicon_words: int = LEXICON_WORDS,
 ) -> ClassModel:
     """Learn from every token of every row; repeated rows count as often as they occur.
 
-    Up to ``solo_words`` words that occur ``min_solo_count`` times are clustered singly. One of the ``classes`` is the
-    end token's. ``lexicon_words``, if it is no less than ``solo_words``, changes no score.
+    Every word that occurs ``min_solo_count`` times is clustered singly. One of the ``classes`` is the end token's.
+    ``lexicon_words`` changes no score.
     """
     counted = summarise_texts(documents, text_bytes(), "word binary, ending long, count long", _count_words)
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     top = _most_frequent(vocabulary.where(F.length("word") <= _LEXICON_WORD_BYTES), lexicon_words)
     counts = top["count"].to_numpy()
-    solo = min(solo_words, int(np.count_nonzero(counts >= min_solo_count)))
+    solo = int(np.count_nonzero(counts >= min_solo_count))
     lexicon = Lexicon(top["word"].combine_chunks().cast(pa.binary()), counts, solo)
 
-    bigrams = summarise_texts(documents, text_bytes(), BIGRAM_LANES, partial(_count_unit_bigrams, lexicon))
-    clustering = cluster(bigrams, lexicon.units, classes, steps)
+    is_solo = F.col("count") >= min_solo_count
+    ranked = _ranked(vocabulary.where(is_solo))
+    further = ranked.where(F.col("rank") > solo).select("word", "ending", (F.col("rank") + _ENDINGS).alias("unit"))
+    further_words = further.count()
+    by_ending = vocabulary.groupBy("ending").agg(F.count_if(~is_solo).alias("words"), F.sum("count").alias("tokens"))
+    endings, sharing, tokens = (values.to_numpy() for values in by_ending.toArrow().columns)
 
-    by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("words")).toArrow()
-    sharing = np.bincount(by_ending["ending"].to_numpy(), by_ending["words"].to_numpy(), _ENDINGS)
-    sharing = sharing - np.bincount(top["ending"].to_numpy()[:solo], minlength=_ENDINGS)
-    words_per_class = np.bincount(clustering.classes, np.concatenate([[0], np.ones(solo), sharing]), classes)
-    return ClassModel(vocabulary, lexicon, clustering, words_per_class)
+    layout = Layout.of(documents.sparkSession, lexicon.units + further_words, lexicon.units, int(tokens.sum()))
+    lanes, pairs = _bigrams(documents, lexicon, further, layout)
+    # All words rank before the endings, so that the size of the lexicon changes no step of the clustering.
+    unit = F.col("unit")
+    rank = F.when(unit <= solo, unit).when(unit < lexicon.units, unit + further_words).otherwise(unit - _ENDINGS)
+    clustering, assigned = cluster(lanes, pairs, layout, rank, classes, steps)
+
+    word_classes = materialize(further.join(assigned.hint("merge"), "unit").select("word", "class"))
+    words_per_unit = np.concatenate([[0], np.ones(solo), np.bincount(endings, sharing, _ENDINGS)])
+    words_per_class = np.bincount(clustering.classes, words_per_unit, classes)
+    for number, words in word_classes.groupBy("class").count().collect():
+        words_per_class[number] += words
+    return ClassModel(vocabulary, word_classes, lexicon, clustering, words_per_class)
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -132,19 +153,21 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     and ``base_score`` that of an add-one unigram model of the same corpus. A null or empty text is the end token
     alone. A model of no documents knows no token, and all its scores are still finite.
     """
-    row, own, rare = (unused_name(documents, name) for name in ("row", "own", "rare"))
-    schema = f"{own} struct<tokens: long, known: long, counts: double, steps: double, rare_words: array<binary>>"
+    row, own, rare, change = (unused_name(documents, name) for name in ("row", "own", "rare", "change"))
+    schema = f"{own} struct<tokens: long, known: long, counts: double, steps: double, rare_words: array<{_RARE_WORD}>>"
     score = partial(_score_chunk, model.lexicon, model.clustering, model.log_steps())
     partly = with_computed(documents, text_bytes(), schema, score).drop("text")
     partly = materialize(partly.withColumn(row, F.monotonically_increasing_id()))
 
     rare_sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("counts"))
-    rare_words = partly.select(row, F.explode(f"{own}.rare_words").alias("word")).join(model.vocabulary, "word")
+    rare_words = partly.select(row, F.explode(f"{own}.rare_words.word").alias("word")).join(model.vocabulary, "word")
     whole = partly.join(rare_words.groupBy(row).agg(rare_sums.alias(rare)), row, "left")
+    changes = _step_changes(partly.select(F.col(row).alias("row"), F.inline(f"{own}.rare_words")), model)
+    whole = whole.join(changes.toDF(row, change), row, "left")
 
     tokens = F.col(f"{own}.tokens")
     known, counts = (F.col(f"{own}.{name}") + F.coalesce(f"{rare}.{name}", F.lit(0)) for name in ("known", "counts"))
-    total = counts + F.col(f"{own}.steps")
+    total = counts + F.col(f"{own}.steps") + F.coalesce(change, F.lit(0))
     results = {
         "n_tokens": tokens,
         "n_known": known,
@@ -152,7 +175,31 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         "score": total,
         "perplexity": F.pow(10.0, -total / tokens),
     }
-    return whole.withColumns(results).drop(row, own, rare)
+    return whole.withColumns(results).drop(row, own, rare, change)
+
+
+def _step_changes(rare_words: DataFrame, model: ClassModel) -> DataFrame:
+    """What the steps of each ``row`` gain when words outside the lexicon take their own class, not their ending's."""
+    log_steps = F.from_json(F.lit(json.dumps(model.log_steps().tolist())), "array<array<double>>")
+    place, before, assumed, after, own = map(F.col, ("place", "before", "assumed", "after", "class"))
+    in_text = Window.partitionBy("row").orderBy(place)
+    previous = F.when(F.lag(place).over(in_text) == place - 1, F.lag(own).over(in_text)).otherwise(before)
+    entering = log_steps[previous][own] - log_steps[before][assumed]
+    leaving = log_steps[own][after] - log_steps[assumed][after]
+    # A step between two such words counts with the second.
+    change = entering + F.when(F.lead(place).over(in_text) == place + 1, 0.0).otherwise(leaving)
+    changes = rare_words.join(model.word_classes, "word").select("row", change.alias("change"))
+    return changes.groupBy("row").agg(F.sum("change"))
+
+
+def _ranked(words: DataFrame) -> DataFrame:
+    """Add a ``rank`` from 1 in the order of the lexicon, with the words that are too long for it last."""
+    ordered = words.orderBy(F.length("word") > _LEXICON_WORD_BYTES, F.desc("count"), "word")
+    stored = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    parts = stored.groupBy("part").agg(F.min("id").alias("id"), F.count("*").alias("words")).toArrow().sort_by("part")
+    shifts = 1 + offsets_of(parts["words"].to_numpy())[:-1] - parts["id"].to_numpy()
+    by_part = words.sparkSession.createDataFrame(pa.table({"part": parts["part"], "shift": shifts}))
+    return stored.join(F.broadcast(by_part), "part").withColumn("rank", F.col("id") + F.col("shift"))
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -188,15 +235,54 @@ def _with_ends(units: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     return sequence
 
 
-def _count_unit_bigrams(lexicon: Lexicon, chunks: Iterator[pa.Array]) -> Iterator[list]:
-    solo_words = Lexicon(lexicon.words[: lexicon.solo], lexicon.counts[: lexicon.solo], lexicon.solo)
+def _filter_places(words: pa.BinaryArray) -> np.ndarray:
+    """A hash of each whole word."""
+    data, offsets = unpack(words)
+    places = (np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))).astype(np.uint32)
+    mixed = (places << 8 | data) * np.uint32(0x9E3779B1)
+    mixed = (mixed ^ mixed >> 15) * np.uint32(0x85EBCA6B)
+    return (np.add.reduceat(mixed, offsets[:-1], dtype=np.uint32) >> (32 - _FILTER_BITS)).astype(np.int32)
 
-    def sequence(texts: pa.Array) -> np.ndarray:
-        words = Words.of(texts)
-        units, _ = solo_words.look_up(words.distinct)
-        return _with_ends(units[words.codes], words.owners, len(texts))
 
-    return count_bigrams(map(sequence, chunks), lexicon.units)
+def _bigrams(documents: DataFrame, lexicon: Lexicon, further: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The bigrams that the lexicon settles, in lanes, and all others as counted pairs of units.
+
+    A word that it lacks may be among the ``further`` ones with a unit of their own, if it has the hash of one.
+    Such a word goes to a join with them, and keeps the unit of its ending if it finds none.
+    """
+    hashes = summarise_texts(further, F.col("word"), "place int", partial(map, lambda words: [_filter_places(words)]))
+    is_taken = np.zeros(2**_FILTER_BITS, bool)
+    is_taken[hashes.distinct().toArrow()["place"].to_numpy()] = True
+    solo_words = replace(lexicon, words=lexicon.words.take(np.arange(lexicon.solo)), counts=np.ones(lexicon.solo, bool))
+
+    def read(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        units, found = solo_words.look_up(words.distinct)
+        return words, units, (found == 0) & is_taken[_filter_places(words.distinct)]
+
+    def settled(texts: pa.Array) -> np.ndarray:
+        words, units, is_open = read(texts)
+        return _with_ends(np.where(is_open, -1, units)[words.codes], words.owners, len(texts))
+
+    def open_pairs(texts: pa.Array) -> list:
+        words, units, is_open = read(texts)
+        # The boundary becomes distinct word 0. Like all settled words, it is spelt as empty.
+        after = _with_ends(words.codes + 1, words.owners, len(texts))
+        before, units, is_open = np.roll(after, 1), np.append(BOUNDARY, units), np.append(False, is_open)
+        spellings = pc.if_else(is_open, pa.concat_arrays([pa.array([b""]), words.distinct]), b"")
+        wanted = is_open[before] | is_open[after]
+        before, after = before[wanted], after[wanted]
+        return [units[before], spellings.take(before), units[after], spellings.take(after)]
+
+    summarise = partial(summarise_texts, documents, text_bytes())
+    lanes = summarise(BIGRAM_LANES, lambda chunks: count_bigrams(map(settled, chunks), layout))
+    pairs = summarise("before long, before_word binary, after long, after_word binary", partial(map, open_pairs))
+    for side in ("before", "after"):
+        # With the unit in the key, the settled words do not all meet in one task.
+        key = [side, f"{side}_word"]
+        own_units = further.select(F.col("ending") + lexicon.first_ending, "word", "unit").toDF(*key, "own")
+        pairs = pairs.join(own_units, key, "left").withColumn(side, F.coalesce("own", side)).drop("own")
+    return lanes, pairs.groupBy("before", "after").count()
 
 
 def _score_chunk(lexicon: Lexicon, clustering: Clustering, log_steps: np.ndarray, texts: pa.Array) -> list[pa.Array]:
@@ -208,11 +294,16 @@ def _score_chunk(lexicon: Lexicon, clustering: Clustering, log_steps: np.ndarray
     is_rare = (counts == 0)[words.codes]
     rare_words = np.bincount(words.owners[is_rare], minlength=size)
     ends = clustering.bigrams[BOUNDARY].sum()
+    places = np.flatnonzero(is_rare) + words.owners[is_rare]
+    around = [values.astype(np.int32) for values in (places, classes[places - 1], classes[places], classes[places + 1])]
+    rare = pa.StructArray.from_arrays(
+        [words.distinct.take(words.codes[is_rare]), *around], ["word", "place", "before", "assumed", "after"]
+    )
     sums = {
         "tokens": tokens,
         "known": tokens - rare_words - (ends == 0),
         "counts": np.bincount(words.owners, np.log10(counts + 1)[words.codes], size) + np.log10(ends + 1),
         "steps": np.add.reduceat(log_steps[np.roll(classes, 1), classes], np.cumsum(tokens) - tokens),
-        "rare_words": as_lists(words.distinct.take(words.codes[is_rare]), rare_words),
+        "rare_words": as_lists(rare, rare_words),
     }
     return [pa.StructArray.from_arrays(list(sums.values()), list(sums))]

@@ -1,38 +1,70 @@
 """Exchange clustering: put words into the classes under which a class bigram model fits the corpus best.
 
 Kneser and Ney, Eurospeech 1993, distributed as in Uszkoreit and Brants, ACL 2008. The things to cluster are numbered
-*units*. Each has a stored row with its counts of successors and predecessors. In a step, tasks find the best class for
-a share of the units against the same class counts. The moves are kept if the likelihood rises; if not, the next step
-tries fewer at once.
+*units*. Each has stored counts of its successors and predecessors. In a step, tasks find the best class for a share
+of the units against the same class counts. The moves are kept if the likelihood rises; if not, the next step tries
+fewer at once.
+
+Counts and classes are tables, so there may be any number of units. Tasks get only the classes of the first, *hot*
+ones; those of the others reach their neighbours through a join.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.batches import as_lists
-from ticklake.sources.workspace import materialize
+from ticklake.llm.batches import as_lists, offsets_of
+from ticklake.sources.workspace import materialize, scratch_space
 
 # The unit that ends one text and precedes the next. It keeps the class of the same number to itself.
 BOUNDARY = 0
-BIGRAM_LANES = "lane long, cells array<int>, counts array<long>"
-# A pair of units must fit into 32 bits.
-MAX_UNITS = 65_536
+BIGRAM_LANES = "lane long, size long, cells binary"
 
-# Bigrams are summed in this many groups of units, each in a dense array of its own.
-_LANES = 256
-_BIGRAMS_PER_SUM = 2_000_000
+# Bigrams are summed in groups of units, which become more as the corpus grows, so that each fits into a task.
+_LEAST_LANES = 256
+_TOKENS_PER_LANE = 500_000
+_BIGRAMS_PER_SUM = 1_000_000
+_UNITS_PER_BLOCK = 32
+_LANE_COLUMNS = ["lane", "size", "cells"]
+_PROFILES = "unit long, slots array<int>, counts array<long>, loops long"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the bigram counts of ``units``, of which the first are ``hot``, are dealt over ``lanes``.
+
+    A unit has a *slot* for each hot successor and then one for each hot predecessor. A *cell* is a slot of one unit.
+    """
+
+    units: int
+    hot: int
+    lanes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, units: int, hot: int, tokens: int) -> "Layout":
+        """With enough lanes for a corpus of so many tokens, and to give all shuffle partitions a share."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(units, hot, max(_LEAST_LANES, partitions, tokens // _TOKENS_PER_LANE))
+
+    @property
+    def lane_size(self) -> int:
+        """How many cells a lane has, most of them empty."""
+        return (self.units // self.lanes + 1) * 2 * self.hot
+
+    def cells(self, owners: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The numbers of these units' slots. They run lane by lane."""
+        rows, lanes = np.divmod(owners.astype(np.int64), self.lanes)
+        return lanes * self.lane_size + rows * (2 * self.hot) + slots
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each unit, and how often each class is followed by each other one."""
+    """The class of each hot unit, and how often each class is followed by each other one."""
 
     classes: np.ndarray
     bigrams: np.ndarray
@@ -43,137 +75,230 @@ class Clustering:
         return float(_n_log_n(self.bigrams).sum() - 2 * _n_log_n(self.bigrams.sum(axis=1)).sum())
 
 
-def count_bigrams(sequences: Iterable[np.ndarray], units: int) -> Iterator[list[pa.Array]]:
-    """The columns of ``BIGRAM_LANES`` for sequences of units that each end with a ``BOUNDARY``.
+def count_bigrams(sequences: Iterable[np.ndarray], layout: Layout) -> Iterator[list[pa.Array]]:
+    """The columns of ``BIGRAM_LANES`` for sequences of hot units that each end with a ``BOUNDARY``.
 
-    A unit has a *slot* for each successor and then one for each predecessor. A cell is a slot of one unit in a lane.
+    A negative number stands for a word whose unit takes a join. Its bigrams go to ``cluster`` as ``pairs`` instead.
     """
-    for pairs, counts in _counted_pairs(sequences, units):
-        before, after = np.divmod(pairs, units)
-        for owners, slots in [(before, after), (after, before + units)]:
-            lanes = (owners % _LANES).astype(np.uint16)
-            order, lengths = np.argsort(lanes, kind="stable"), np.bincount(lanes)
-            cells, used = (owners // _LANES * 2 * units + slots).astype(np.int32), np.flatnonzero(lengths)
-            yield [pa.array(used), as_lists(cells[order], lengths[used]), as_lists(counts[order], lengths[used])]
+    for sequence in _gathered(sequences):
+        previous = np.roll(sequence, 1)
+        known = (previous >= 0) & (sequence >= 0)
+        before, after = previous[known], sequence[known]
+        for owners, slots in [(before, after), (after, before + layout.hot)]:
+            yield _packed(*np.unique(layout.cells(owners, slots), return_counts=True), layout)
 
 
-def _counted_pairs(sequences: Iterable[np.ndarray], units: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct bigrams as numbers, with their counts, for about ``_BIGRAMS_PER_SUM`` at a time."""
+def _gathered(sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The sequences end to end, about ``_BIGRAMS_PER_SUM`` units at a time."""
     waiting = []
     for sequence in sequences:
-        sequence = sequence.astype(np.uint32)
-        waiting.append(np.roll(sequence, 1) * units + sequence)
+        waiting.append(sequence)
         if sum(map(len, waiting)) >= _BIGRAMS_PER_SUM:
-            yield np.unique(np.concatenate(waiting), return_counts=True)
+            yield np.concatenate(waiting)
             waiting = []
     if waiting:
-        yield np.unique(np.concatenate(waiting), return_counts=True)
-
-
-def cluster(bigram_lanes: DataFrame, units: int, class_count: int, steps: int) -> Clustering:
-    """Cluster units, which should be numbered from the most frequent down, into ``class_count`` classes."""
-    if units > MAX_UNITS or class_count < 2:
-        raise ValueError(f"cannot cluster more than {MAX_UNITS} units, or into fewer than 2 classes")
-    contexts = materialize(_contexts(bigram_lanes, units))
-
-    def measured(classes: np.ndarray) -> Clustering:
-        parts = contexts.mapInArrow(partial(_class_bigrams, classes, class_count), "cell long, count double").toArrow()
-        bigrams = np.bincount(parts["cell"].to_numpy(), parts["count"].to_numpy(), class_count**2)
-        return Clustering(classes, bigrams.reshape(class_count, class_count).astype(np.float64))
-
-    # The most frequent units start in classes of their own, and all others together.
-    best, stride = measured(np.minimum(np.arange(units), class_count - 1)), 2
-    for step in range(steps):
-        chosen = contexts.where(F.pmod(F.xxhash64("unit", F.lit(step // stride)), F.lit(stride)) == step % stride)
-        moves = chosen.mapInArrow(partial(_moves, best), "unit long, target long").toArrow()
-        if not len(moves):
-            continue
-        classes = best.classes.copy()
-        classes[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        moved = measured(classes)
-        best, stride = (moved, stride) if moved.log_likelihood > best.log_likelihood else (best, 2 * stride)
-    return best
-
-
-def _contexts(bigram_lanes: DataFrame, units: int) -> DataFrame:
-    """A row for each ``unit`` with its ``slots`` and their ``counts``.
-
-    Every lane is first summed in parts, as many as it takes to give all shuffle partitions a share.
-    """
+        yield np.concatenate(waiting)
 
-    def sum_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, cells, counts = _lane_totals(batches, units)
-        lengths = np.array([len(cells)])
-        yield pa.record_batch({"lane": [lane], "cells": as_lists(cells, lengths), "counts": as_lists(counts, lengths)})
 
-    def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, cells, counts = _lane_totals(batches, units)
-        rows, lengths = np.unique(cells // (2 * units), return_counts=True)
-        slots = as_lists(cells % (2 * units), lengths)
-        yield pa.record_batch({"unit": rows * _LANES + lane, "slots": slots, "counts": as_lists(counts, lengths)})
+def _packed(cells: np.ndarray, counts: np.ndarray, layout: Layout) -> list[pa.Array]:
+    """The columns of ``BIGRAM_LANES`` for rising cells. The high bytes of their gaps and counts compress away."""
+    lanes, sizes = np.unique(cells // layout.lane_size, return_counts=True)
+    packed = []
+    for start, size in zip(offsets_of(sizes), sizes):
+        own = slice(start, start + size)
+        numbers = np.concatenate([np.diff(cells[own], prepend=0), counts[own]], dtype="<i8")
+        packed.append(pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), "zstd", asbytes=True))
+    return [pa.array(lanes), pa.array(sizes), pa.array(packed, pa.binary())]
 
-    parts = math.ceil(int(bigram_lanes.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LANES)
-    in_parts = bigram_lanes.withColumn("part", F.size("cells") % parts).groupBy("lane", "part")
-    lanes = in_parts.applyInArrow(sum_part, BIGRAM_LANES).groupBy("lane")
-    return lanes.applyInArrow(sum_lane, "unit int, slots array<int>, counts array<long>")
 
-
-def _lane_totals(batches: Iterator[pa.RecordBatch], units: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """A lane's number, cells and counts. Its rows are summed as they stream by."""
-    totals = np.zeros((units // _LANES + 1) * 2 * units, np.int64)
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells and counts in each row of ``BIGRAM_LANES``."""
     for batch in batches:
-        lane = batch["lane"][0].as_py()
-        np.add.at(totals, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-    cells = np.flatnonzero(totals > 0)
-    return lane, cells.astype(np.int32), totals[cells]
+        for size, packed in zip(batch["size"].to_pylist(), batch["cells"]):
+            planes = np.frombuffer(pa.decompress(packed.as_buffer(), 16 * size, "zstd"), np.uint8).reshape(8, -1)
+            gaps, counts = np.stack(list(planes), axis=1).view("<i8").reshape(2, -1)
+            yield np.cumsum(gaps), counts
 
 
-def _profiles(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, class_count: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """For each unit: its successors by class, its predecessors by class, and how often it follows itself."""
-    class_of_slot = np.concatenate([classes, classes + class_count])
-    for batch in batches:
-        for unit, slot_list, count_list in zip(batch["unit"].to_pylist(), batch["slots"], batch["counts"]):
-            slots, counts = slot_list.values.to_numpy(), count_list.values.to_numpy()
-            after, before = np.bincount(class_of_slot[slots], counts, 2 * class_count).reshape(2, -1)
-            yield unit, after, before, counts[slots == unit].sum()
+def cluster(
+    bigram_lanes: DataFrame, pairs: DataFrame, layout: Layout, rank: Column, class_count: int, steps: int
+) -> tuple[Clustering, DataFrame]:
+    """Cluster units into ``class_count`` classes. The table has the ``class`` of every ``unit``, hot or not.
+
+    Each bigram is either in the lanes or among the ``pairs``, which have a ``count`` for units ``before`` and
+    ``after``. ``rank`` numbers each ``unit`` from the most frequent down, and leaves the boundary first.
+    """
+    if class_count < 2:
+        raise ValueError("cannot cluster into fewer than 2 classes")
+    spark = pairs.sparkSession
+    with scratch_space(spark) as store:
+        neighbours = _neighbours(store(pairs))
+        is_hot = F.col("other") < layout.hot
+        contexts = store(_contexts(bigram_lanes, neighbours.where(is_hot), layout))
+
+        def measured(assigned: DataFrame) -> tuple[Clustering, DataFrame]:
+            classes = assigned.where(F.col("unit") < layout.hot).toArrow().sort_by("unit")["class"].to_numpy()
+            of_hot = contexts.mapInArrow(partial(_hot_profiles, layout, classes, class_count), _PROFILES)
+            of_others = _joined_profiles(neighbours.where(~is_hot), assigned, class_count)
+            profiles = store(_whole_profiles(of_hot, of_others, assigned))
+            parts = profiles.mapInArrow(partial(_class_bigrams, class_count), "cell long, count double").toArrow()
+            bigrams = np.bincount(parts["cell"].to_numpy(), parts["count"].to_numpy(), class_count**2)
+            return Clustering(classes, bigrams.reshape(class_count, class_count).astype(np.float64)), profiles
+
+        # The most frequent units start in classes of their own, and all others together.
+        units = spark.range(layout.units).toDF("unit")
+        assigned = units.withColumn("class", F.least(rank, F.lit(class_count - 1)).cast("int"))
+        (best, profiles), stride = measured(assigned), 2
+        for step in range(steps):
+            draw = F.xxhash64((rank % 2**31).cast("int"), F.lit(step // stride))
+            chosen = F.pmod(draw, F.lit(stride)) == step % stride
+            assigned = profiles.withColumn("chosen", chosen).mapInArrow(partial(_moved, best), "unit long, class int")
+            moved, moved_profiles = measured(store(assigned))
+            if moved.log_likelihood > best.log_likelihood:
+                best, profiles = moved, moved_profiles
+            elif not moved_profiles.join(profiles, ["unit", "class"], "left_anti").isEmpty():
+                stride *= 2
+        return best, materialize(profiles.select("unit", "class"))
+
+
+def _neighbours(pairs: DataFrame) -> DataFrame:
+    """Each pair as both of its units see it. The ``other`` follows the ``unit`` on ``side`` 0 and precedes it on 1."""
+    successors = pairs.selectExpr("before AS unit", "after AS other", "0 AS side", "count")
+    return successors.union(pairs.selectExpr("after", "before", "1", "count"))
+
+
+def _contexts(bigram_lanes: DataFrame, hot_neighbours: DataFrame, layout: Layout) -> DataFrame:
+    """The counts of both as ``BIGRAM_LANES`` with one row for each lane. Its parts are summed as they stream by."""
+
+    def as_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, others, sides, counts = (values.to_numpy() for values in batch.columns)
+            cells = layout.cells(units, others + sides * layout.hot)
+            yield pa.record_batch(_packed(*_summed([(cells, counts)]), layout), _LANE_COLUMNS)
+
+    def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for cells, counts in _unpacked(batches):
+            parts.append((cells, counts))
+            waiting += len(cells)
+            if waiting >= _BIGRAMS_PER_SUM:
+                parts, waiting = [_summed(parts)], 0
+        yield pa.record_batch(_packed(*_summed(parts), layout), _LANE_COLUMNS)
 
+    lanes = bigram_lanes.union(hot_neighbours.mapInArrow(as_lanes, BIGRAM_LANES))
+    return lanes.groupBy("lane").applyInArrow(sum_lane, BIGRAM_LANES)
 
-def _class_bigrams(
-    classes: np.ndarray, class_count: int, batches: Iterator[pa.RecordBatch]
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all parts in rising order, and their total counts."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _hot_profiles(
+    layout: Layout, classes: np.ndarray, class_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """For each unit: its hot successors and then predecessors by class, and how often it is among the former."""
+    class_of_slot, width = np.concatenate([classes, classes + class_count]), 2 * class_count
+    for cells, counts in _unpacked(batches):
+        lane = cells[0] // layout.lane_size
+        rows, slots = np.divmod(cells - lane * layout.lane_size, 2 * layout.hot)
+        units = np.arange(rows[-1] + 1) * layout.lanes + lane
+        is_loop = (slots == units[rows]) & (slots < layout.hot)
+        totals = np.bincount(rows * width + class_of_slot[slots], counts).astype(np.int64)
+        used = np.flatnonzero(totals)
+        lengths = np.bincount(used // width)
+        profiles = {
+            "unit": units,
+            "slots": as_lists((used % width).astype(np.int32), lengths),
+            "counts": as_lists(totals[used], lengths),
+            "loops": np.bincount(rows[is_loop], counts[is_loop], len(units)).astype(np.int64),
+        }
+        yield pa.record_batch(profiles)
+
+
+def _joined_profiles(neighbours: DataFrame, assigned: DataFrame, class_count: int) -> DataFrame:
+    """The same as ``_hot_profiles``, for neighbours whose class is only in the table."""
+    classed = neighbours.join(assigned.withColumnRenamed("unit", "other"), "other")
+    slot = (F.col("class") + F.col("side") * class_count).alias("slot")
+    loops = F.sum(F.when((F.col("unit") == F.col("other")) & (F.col("side") == 0), F.col("count"))).alias("loops")
+    by_slot = classed.groupBy("unit", slot).agg(F.sum("count").alias("count"), loops)
+    cells = F.collect_list(F.struct("slot", "count")).alias("cells")
+    by_unit = by_slot.groupBy("unit").agg(cells, F.sum("loops").alias("loops"))
+    return by_unit.selectExpr("unit", "cells.slot AS slots", "cells.count AS counts", "loops")
+
+
+def _whole_profiles(of_hot: DataFrame, of_others: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Every unit's ``class`` and both its profiles end to end, so that a slot may occur twice."""
+    of_others = of_others.toDF("unit", "more_slots", "more_counts", "more_loops")
+    both = assigned.join(of_hot.hint("merge"), "unit", "left").join(of_others.hint("merge"), "unit", "left")
+    return both.selectExpr(
+        "unit",
+        "class",
+        "concat(coalesce(slots, array()), coalesce(more_slots, array())) AS slots",
+        "concat(coalesce(counts, array()), coalesce(more_counts, array())) AS counts",
+        "coalesce(loops, 0) + coalesce(more_loops, 0) AS loops",
+    )
+
+
+def _by_class(profiles: pa.RecordBatch, class_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The successors and the predecessors, each with a row per unit and a column per class."""
+    width, rows = 2 * class_count, profiles["slots"].value_parent_indices().to_numpy()
+    cells = rows * width + profiles["slots"].flatten().to_numpy()
+    totals = np.bincount(cells, profiles["counts"].flatten().to_numpy(), len(profiles) * width).reshape(-1, width)
+    return totals[:, :class_count], totals[:, class_count:]
+
+
+def _class_bigrams(class_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bigrams = np.zeros((class_count, class_count))
-    for unit, after, _, _ in _profiles(batches, classes, class_count):
-        bigrams[classes[unit]] += after
+    for batch in batches:
+        np.add.at(bigrams, batch["class"].to_numpy(), _by_class(batch, class_count)[0])
     cells = np.flatnonzero(bigrams)
     yield pa.record_batch({"cell": cells, "count": bigrams.ravel()[cells]})
 
 
-def _moves(clustering: Clustering, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    units, targets = [], []
-    for unit, after, before, loops in _profiles(batches, clustering.classes, len(clustering.bigrams)):
-        gains = exchange_gains(clustering.bigrams, clustering.classes[unit], after, before, loops)
-        gains[BOUNDARY] = -np.inf
-        if unit != BOUNDARY and gains.max() > 1e-6:
-            units.append(unit)
-            targets.append(gains.argmax())
-    yield pa.record_batch({"unit": pa.array(units, pa.int64()), "target": pa.array(targets, pa.int64())})
-
-
-def exchange_gains(bigrams: np.ndarray, present: int, after: np.ndarray, before: np.ndarray, loops: int) -> np.ndarray:
-    """How much the log likelihood rises if one unit moves from its ``present`` class to each class."""
-    own = np.arange(len(bigrams)) == present
-    after, before, occurrences = after - loops * own, before - loops * own, after.sum()
-    rest, sizes = bigrams.copy(), bigrams.sum(axis=1) - occurrences * own
-    rest[present] -= after + loops * own
-    rest[:, present] -= before
-
-    terms, within = _n_log_n(rest), rest.diagonal()
-    across = _n_log_n(rest + after) - terms + _n_log_n(rest.T + before) - terms.T
-    np.fill_diagonal(across, _n_log_n(within + after + before + loops) - _n_log_n(within))
-    joining = across.sum(axis=1) - 2 * (_n_log_n(sizes + occurrences) - _n_log_n(sizes))
-    return joining - joining[present]
+def _moved(clustering: Clustering, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every unit with its class, which for the ``chosen`` ones is the best."""
+    for batch in batches:
+        units, classes, loops, chosen = (np.array(batch[name]) for name in ("unit", "class", "loops", "chosen"))
+        after, before = _by_class(batch, len(clustering.bigrams))
+        movable = np.flatnonzero(chosen & (units != BOUNDARY) & after.any(axis=1))
+        for start in range(0, len(movable), _UNITS_PER_BLOCK):
+            rows = movable[start : start + _UNITS_PER_BLOCK]
+            gains = exchange_gains(clustering.bigrams, classes[rows], after[rows], before[rows], loops[rows])
+            gains[:, BOUNDARY] = -np.inf
+            classes[rows] = np.where(gains.max(axis=1) > 1e-6, gains.argmax(axis=1), classes[rows])
+        yield pa.record_batch({"unit": units, "class": classes})
+
+
+def exchange_gains(
+    bigrams: np.ndarray, present: np.ndarray | int, after: np.ndarray, before: np.ndarray, loops: np.ndarray | int
+) -> np.ndarray:
+    """How much the log likelihood rises if one unit moves from its ``present`` class to each class.
+
+    Several units may be given, one per row. Each is judged as if it moved alone.
+    """
+    shape, present, loops = after.shape, np.atleast_1d(present), np.reshape(loops, (-1, 1))
+    own = np.arange(len(bigrams)) == present[:, None]
+    after, before, occurrences = after - loops * own, before - loops * own, after.sum(axis=-1, keepdims=True)
+    inner = after + before + loops
+    within, sizes = bigrams.diagonal() - inner * own, bigrams.sum(axis=1) - occurrences * own
+    joining = _n_log_n(within + inner) - _n_log_n(within) - 2 * (_n_log_n(sizes + occurrences) - _n_log_n(sizes))
+
+    # Between two classes, only the counts with a class that the unit has as a neighbour can change.
+    for by_neighbour, counts, opposite in [(bigrams.T, after, before), (bigrams, before, after)]:
+        units, neighbours = np.nonzero(counts)
+        rest, added, rows = by_neighbour[neighbours], counts[units, neighbours], np.arange(len(units))
+        is_own = neighbours == present[units]
+        rest[rows, present[units]] -= added
+        rest[is_own] -= opposite[units[is_own]]
+        across = _n_log_n(rest + added[:, None]) - _n_log_n(rest)
+        across[rows, neighbours] = 0
+        starts = np.flatnonzero(np.diff(units, prepend=-1))
+        joining[units[starts]] += np.add.reduceat(across, starts)
+    return (joining - joining[own][:, None]).reshape(shape)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
