@@ -51,6 +51,18 @@ def test_the_set_and_its_proportions_are_recovered(spark, profiles, words):
     assert dict(row.languages) == pytest.approx({lang: n / sum(sizes.values()) for lang, n in sizes.items()}, abs=0.02)
 
 
+def test_a_text_keeps_all_of_its_many_languages(spark):
+    # Twelve made-up languages, each with two letters of its own.
+    phrases = {a + b: f"{a}{b}{a}{a}{b} {b}{b}{a}{b}{a} " for a, b in zip("abcdefghijkl", "mnopqrstuvwx")}
+    many = learn_languages(documents(spark, [(1, phrase, lang) for lang, phrase in phrases.items()]))
+    repeats = dict.fromkeys(phrases, 60) | {"am": 340}
+    rows = documents(spark, [(1, "".join(phrases[lang] * n for lang, n in repeats.items())), (2, phrases["bn"])])
+    mixed, plain = identify_languages(rows, many).orderBy("doc_id").collect()
+    assert dict(mixed.languages) == pytest.approx({lang: n / 1_000 for lang, n in repeats.items()}, abs=0.01)
+    assert dict(plain.languages) == {"bn": 1.0}
+    assert tuples(keep_identified(rows, many), "doc_id") == [(2,)]
+
+
 def test_the_penalty_keeps_a_loan_word_from_adding_a_language(spark, profiles):
     rows = documents(spark, [(1, prose(99, 100) + " стовни")])
     sets = [dict(identify_languages(rows, profiles, penalty).first().languages).keys() for penalty in (4.0, 0.1)]

@@ -32,9 +32,10 @@ _SMOOTHING = 0.01
 _LEAST_LIKELIHOOD = 1e-3
 # A word counts by its length, as scripts without spaces have few and long ones. This many bytes count as one.
 _WORD_BYTES = 6
-_CANDIDATES = 5
 _ITERATIONS = 8
 _REFIT_ITERATIONS = 3
+# Texts are fitted in runs with about this many pairs of a word and a language. A longer text stays whole.
+_PAIRS_PER_RUN = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, penalty
 
     ``lang_pred`` is the language with the largest share; a tie goes to the first by name. ``score`` is that share,
     from 0 to 1, lowered for short texts by one word of doubt. Each further language must raise the log likelihood
-    by ``penalty`` times the logarithm of the text's length. A set is drawn from the five likeliest languages.
+    by ``penalty`` times the logarithm of the text's length. A set may hold every language that was learned.
 
     A text without a letter, or any text if no language was learned, is ``und`` with a score of 0 and no languages.
     """
@@ -156,37 +157,62 @@ class _Occurrences:
         """Of each text under its mixture."""
         return self.total(np.log((self.spread(shares) * likelihoods).sum(axis=0)))
 
+    def ceiling(self, likelihoods: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """For each text a log likelihood that no mixture exceeds, by Jensen's inequality. Good shares make it close."""
+        mixed, sizes = (self.spread(shares) * likelihoods).sum(axis=0), self.total(1.0)
+        return self.total(np.log(mixed)) + sizes * np.log(self.total(likelihoods / mixed).max(axis=0) / sizes)
+
+
+def _ranked(languages: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort([languages, -shares], axis=0)
+    return np.take_along_axis(languages, order, axis=0), np.take_along_axis(shares, order, axis=0)
+
 
 def _mixtures(words: Words, lengths: np.ndarray, profiles: LanguageProfiles, penalty: float) -> tuple[np.ndarray, ...]:
     """For texts with words: their languages and shares, one row per place from the largest down, and their sizes."""
     by_word = _word_likelihoods(words.distinct, profiles)
     weights = (pc.binary_length(words.distinct).to_numpy() / _WORD_BYTES).astype(np.float32)
-    texts = _Occurrences(lengths, weights[words.codes])
-    sizes = texts.total(1.0)
-
-    def ranked(languages: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort([languages, -shares], axis=0)[:_CANDIDATES]
-        return np.take_along_axis(languages, order, axis=0), np.take_along_axis(shares, order, axis=0)
-
-    # The first step, from equal shares, runs over all languages and leaves the candidates.
-    shares = np.stack([texts.total(row[words.codes]) / sizes for row in by_word / by_word.sum(axis=0)])
-    languages, shares = ranked(np.indices(shares.shape)[0], shares)
-    shares = texts.fit(by_word[texts.spread(languages), words.codes], shares, _ITERATIONS)
-    languages, shares = ranked(languages, shares)
-
-    likelihoods = by_word[texts.spread(languages), words.codes]
-    best_fit, best_shares = np.full(len(lengths), -np.inf), np.zeros_like(shares)
+    offsets = offsets_of(lengths)
+    cuts = 1 + np.flatnonzero(np.diff(offsets[:-1] * len(by_word) // _PAIRS_PER_RUN))
+    runs = []
+    for run_lengths, codes in zip(np.split(lengths, cuts), np.split(words.codes, offsets[cuts])):
+        texts, likelihoods = _Occurrences(run_lengths, weights[codes]), by_word.take(codes, axis=1)
+        sizes = texts.total(1.0)
+        # The first step is from equal shares.
+        shares = texts.fit(likelihoods, texts.total(likelihoods / likelihoods.sum(axis=0)) / sizes, _ITERATIONS)
+        ceilings = texts.ceiling(likelihoods, shares)
+        languages, shares = _ranked(np.indices(shares.shape)[0], shares)
+        likelihoods = by_word[texts.spread(languages), codes]
+        chosen = _best_sets(texts, likelihoods, shares, penalty * np.log(2 + sizes), ceilings)
+        runs.append((*_ranked(languages, chosen), sizes))
+    return tuple(np.concatenate(parts, axis=-1) for parts in zip(*runs))
+
+
+def _best_sets(
+    texts: _Occurrences, likelihoods: np.ndarray, shares: np.ndarray, costs: np.ndarray, ceilings: np.ndarray
+) -> np.ndarray:
+    """Add languages in the order of their shares, each at a cost, and return the shares of each text's best set.
+
+    A text is finished once not even the ceiling of its likelihood would pay for one more language.
+    """
+    best_fit, best_shares = np.full(len(costs), -np.inf), np.zeros_like(shares)
     for count in range(1, len(shares) + 1):
-        refitted = texts.fit(likelihoods[:count], shares[:count], _REFIT_ITERATIONS)
-        fit = texts.log_likelihood(likelihoods[:count], refitted) - count * penalty * np.log(2 + sizes)
-        best_shares[:count] = np.where(fit > best_fit, refitted, best_shares[:count])
-        best_fit = np.maximum(fit, best_fit)
-    return *ranked(languages, best_shares), sizes
+        is_open = ceilings - count * costs > best_fit
+        if not is_open.any():
+            break
+        of_open = texts.spread(is_open)
+        part = _Occurrences(texts.lengths[is_open], texts.weights[of_open])
+        candidates = likelihoods[:count].compress(of_open, axis=1)
+        refitted = part.fit(candidates, shares[:count, is_open], _REFIT_ITERATIONS)
+        fit = part.log_likelihood(candidates, refitted) - count * costs[is_open]
+        best_shares[:count, is_open] = np.where(fit > best_fit[is_open], refitted, best_shares[:count, is_open])
+        best_fit[is_open] = np.maximum(fit, best_fit[is_open])
+    return best_shares
 
 
 def _infer(profiles: LanguageProfiles, penalty: float, texts: pa.Array) -> list[pa.Array]:
     names = pa.array([*profiles.languages, UNDETERMINED])
-    places = max(1, min(_CANDIDATES, len(profiles.languages)))
+    places = max(1, len(profiles.languages))
     languages, shares = np.full((len(texts), places), len(names) - 1), np.zeros((len(texts), places))
     sizes = np.zeros(len(texts))
     words = Words.of(texts)
