@@ -10,6 +10,7 @@ from tests.odd_data import odd_datasets
 from ticklake.operators.slices import SLICE_ROWS_SETTING
 from ticklake.session import build_session, temporary_settings
 from ticklake.sources.datasets import SCHEMAS
+from ticklake.sources.files import ScratchFolder
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,14 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """A function that gives the physical plans of all that was written since it was last called."""
+    write = ScratchFolder.write
+    monkeypatch.setattr(ScratchFolder, "write", lambda to, rows, *args: rows.explain() or write(to, rows, *args))
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -13,6 +13,7 @@ from tests.compare import assert_rows, tuples
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from ticklake.llm import jobs
 from ticklake.llm.simhash import candidate_blocks, drop_near_copies, fingerprint_links, near_duplicate_groups
+from ticklake.sources.workspace import materialize
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -88,6 +89,13 @@ def test_a_dense_group_yields_far_fewer_links_than_it_has(spark):
     assert len(links) < 4 * len(values) and len(components(values, links)[0]) == len(values)
 
 
+def test_the_search_broadcasts_nothing_however_small_its_stored_tables_are(spark, stored_plans):
+    links = materialize(fingerprint_links(materialize(spark.range(64).toDF("fingerprint")), 3))
+    assert len(components(range(64), links.collect())[0]) == 64
+    plans = stored_plans()
+    assert "Join [variant" in plans and "Broadcast" not in plans
+
+
 def test_case_spacing_and_one_word_in_a_long_text_do_not_matter(spark):
     text = prose(1, 3_000)
     rows = [(4, text), (3, text.upper().replace(" ", "\n ")), (9, text + " more"), (1, prose(2, 3_000))]

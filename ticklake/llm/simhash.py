@@ -9,6 +9,9 @@ Skew is met three times. Equal fingerprints are merged first. A variant belongs
 no hot key. And a crowded cell is cut into blocks by a *fold*, the exclusive or of a fingerprint's pieces. A changed bit
 changes one bit of the fold, so a block meets only those whose fold is within ``d`` bits of its own. A cell of ``n``
 fingerprints thus costs about ``n log^d n`` comparisons, and two blocks yield a spanning forest instead of their links.
+
+The search joins by merge. Spark sizes a side by its stored bytes and overlooks that ``explode`` multiplies rows, so it
+would take millions of variants for a small table and try to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -32,8 +35,6 @@ SHINGLE_SEED = 42
 BLOCK_FINGERPRINTS = 1_024
 
 _COMPARISONS_AT_ONCE = 2**20
-# A probe compares one fingerprint with one block.
-_PROBES_PER_TASK = 65_536
 
 
 def near_duplicate_groups(
@@ -108,29 +109,28 @@ def candidate_blocks(fingerprints: DataFrame, max_distance: int, block_size: int
     members = fingerprints.select("fingerprint", F.explode(F.array(*own_cells)).alias("cell"))
     bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("larger.count") / block_size))).cast("int").alias("bits")
     pairs = _cell_pairs(materialize(members.groupBy("cell").count()), widths).select(
-        F.col("smaller.cell").alias("smaller"), F.col("larger.cell").alias("larger"), bits, "smaller.count"
+        F.col("smaller.cell").alias("smaller"), F.col("larger.cell").alias("larger"), bits
     )
     folds = F.sequence(F.lit(0), _highest_fold())
     pairs = materialize(pairs.withColumn("flips", F.filter(folds, lambda flip: F.bit_count(flip) <= max_distance)))
 
     # Both cells of a pair are cut as finely as the larger one needs. A cell in no pair is left out.
     cuts = materialize(pairs.select(F.explode(F.array("smaller", "larger")).alias("cell"), "bits").distinct())
-    blocks = members.join(cuts, "cell").groupBy(_block("cell", _fold()).alias("block"))
+    blocks = members.join(cuts.hint("merge"), "cell").groupBy(_block("cell", _fold()).alias("block"))
     blocks = materialize(blocks.agg(F.collect_list("fingerprint").alias("fingerprints")))
 
     # Comparing costs far more than these bytes let Spark expect, so the number of tasks is set.
-    probes = pairs.agg(F.sum(F.col("count") * F.size("flips"))).first()[0] or 0
-    tasks = min(1 + probes // _PROBES_PER_TASK, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fold, partner = F.col("fold"), F.col("fold").bitwiseXOR(F.col("flip"))
     return (
         pairs.withColumn("fold", F.explode(folds))
         .withColumn("left", _block("smaller", fold))
-        .repartition(tasks, "left")
-        .join(blocks.toDF("left", "lefts"), "left")
+        .join(blocks.toDF("left", "lefts").hint("merge"), "left")
         .withColumn("flip", F.explode("flips"))
         .where((F.col("smaller") != F.col("larger")) | (fold <= partner))
         .select("lefts", _block("larger", partner).alias("right"))
-        .join(blocks.toDF("right", "rights"), "right")
+        .repartition(tasks, "right")
+        .join(blocks.toDF("right", "rights").hint("merge"), "right")
         .drop("right")
     )
 
@@ -147,7 +147,8 @@ def _cell_pairs(cells: DataFrame, widths: list[int]) -> DataFrame:
     hiding_one = variants.where("hides_one").select("variant", F.col("count").alias("right_count"))
     with_zero = F.col("variant").bitwiseAND(2**40 - 1)
     with_one = with_zero + F.expr("shiftleft(1L, int(shiftright(variant, 40)))")
-    adjacent = hiding_zero.join(hiding_one, "variant").select(with_zero, with_one, "left_count", "right_count")
+    adjacent = hiding_zero.join(hiding_one.hint("merge"), "variant")
+    adjacent = adjacent.select(with_zero, with_one, "left_count", "right_count")
     within = cells.where(F.col("count") > 1).select("cell", "cell", "count", "count")
 
     pairs = adjacent.union(within).toDF("left", "right", "left_count", "right_count")
