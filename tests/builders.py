@@ -54,6 +54,13 @@ def message(payload: dict | str | bytes | None, offset: int, second: float = 0,
     }
 
 
+def bulky_messages(count: int) -> list[dict]:
+    """Valid messages, ten a second, each with 50 kB of made-up padding that does not compress."""
+    draw = random.Random(count)
+    more = [{"event_timestamp": at(n / 10).isoformat(), "padding": draw.randbytes(25_000).hex()} for n in range(count)]
+    return [message(event(n, **own), n, second=n / 10) for n, own in enumerate(more)]
+
+
 def tick(tick_id: int, second: float = 0, **changes) -> dict:
     """A row of the tick history."""
     fields = {"symbol": "ACME", "price": 42.5, "volume": 300, "bid": 42.48, "ask": 42.52, "exchange": "EAST"}

@@ -20,7 +20,7 @@ from ticklake.sources.table import Table
 from ticklake.sources.topics import Topic
 from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
-from ticklake.streaming.job import DEFAULT_TRIGGER, StreamJob
+from ticklake.streaming.job import DEFAULT_TRIGGER, SMALL_TASKS, StreamJob, spread_evenly
 from ticklake.streaming.schema_drift import SchemaDrift
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,8 @@ class Ingest(StreamJob):
     takes a second parse.
     """
 
+    settings = SMALL_TASKS
+
     def __init__(
         self,
         lake: Lake,
@@ -63,7 +65,8 @@ class Ingest(StreamJob):
         return [self.lake.layers[layer] for layer in self.layers] + (self.drift.tables if self.drift else [])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = refine.decode_and_judge(stream, self.gate, self.lake.tick_schema)
+        messages = stream if self._reads_once else spread_evenly(stream)
+        judged = refine.decode_and_judge(messages, self.gate, self.lake.tick_schema)
         if "bronze" in self.layers or self.drift:
             return judged
         # Only the payloads of rejects are needed, so no others are cached.
@@ -75,8 +78,7 @@ class Ingest(StreamJob):
         writes = [partial(write, batch, load, now) for layer, write in writers.items() if layer in self.layers]
         if self.drift:
             writes.append(partial(self.drift.process, payload_shapes(batch), load))
-        if len(writes) == 1 and "silver" not in self.layers:
-            # Read once, the batch needs no cache.
+        if self._reads_once:
             writes[0]()
             return
         with cached(batch):
@@ -89,6 +91,11 @@ class Ingest(StreamJob):
                 run_concurrently(batch.sparkSession, writes)
         log.info("load %d: stored %d messages of batches %d to %d", load, messages, low, high)
 
+    @property
+    def _reads_once(self) -> bool:
+        """Whether a micro-batch has a single reader, and so needs no cache."""
+        return len(set(self.layers)) + bool(self.drift) == 1 and "silver" not in self.layers
+
     def _write_bronze(self, batch: DataFrame, load: int, now: Column) -> None:
         self.lake.bronze.append(refine.bronze_rows(batch, now, self.job_tag), load)
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.session import temporary_settings
@@ -27,6 +28,10 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# For jobs that cache what ``spread_evenly`` deals out. Parsed, messages take about five times their shuffled size.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_MESSAGES_PER_RUN = 64
+
 # Rows are cached for one micro-batch, which repays neither compressing them nor keeping empty partitions.
 _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -36,6 +41,15 @@ _CACHE_SETTINGS = {
 _STARTING = Lock()
 
 
+def spread_evenly(messages: DataFrame) -> DataFrame:
+    """Deal messages out to tasks of the advisory size, however large the source's files or partitions are.
+
+    Short runs of offsets stay together, so that the rows still compress and aggregate well.
+    """
+    runs = messages.withColumn("_run", F.floor(F.col("kafka_offset") / _MESSAGES_PER_RUN))
+    return runs.hint("rebalance", "kafka_partition", "_run").drop("_run")
+
+
 class StreamJob(ABC):
     """A streaming query that writes its micro-batches into tables.
 
