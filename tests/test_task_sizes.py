@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bulky_messages, deliver
+from tests.builders import at, bulky_messages, deliver
 from tests.compare import assert_rows
 from ticklake.session import temporary_settings
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import raw_topic
 from ticklake.streaming.ingest import Ingest, batch_report
+from ticklake.streaming.minute_averages import IngestThroughGold
 
 MESSAGES = 1_200
 
@@ -45,3 +46,9 @@ def test_the_ingest_splits_a_large_file(spark, tmp_path, largest_task):
     lake = Lake(spark, str(tmp_path / "lake"))
     assert largest_task(Ingest(lake)) <= MESSAGES / 2
     assert_rows(batch_report(lake).select("bronze_rows", "silver_rows"), [(100, 100)] * 12)
+
+
+def test_gold_counts_each_tick_of_a_split_file_once(spark, tmp_path, largest_task):
+    job = IngestThroughGold(Lake(spark, str(tmp_path / "lake")), str(tmp_path / "gold"))
+    assert largest_task(job) <= MESSAGES / 2
+    assert_rows(job.minutes.read(), [("ACME", at(second), 600, 180_000, 42.5, 42.5) for second in (0, 60)])
