@@ -8,8 +8,10 @@ from tests.builders import ABSENT, START, at, data_files, deliver, event, forget
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_data import odd_datasets
 from ticklake import maintenance
+from ticklake.functions import tokens
 from ticklake.functions.rules import FILTER_REASON
 from ticklake.operators.recovery import reconcile
+from ticklake.operators.refine import FIELD_NAMES, GATES, decode_and_judge
 from ticklake.plans.ingest import jobs
 from ticklake.registry import SchemaRegistry
 from ticklake.schemas import as_schema
@@ -64,6 +66,22 @@ def test_each_layer_gets_its_rows_with_lineage(spark, tmp_path, lake):
     )
 
 
+def test_tracking_fields_takes_no_second_parse(spark, ingest, tmp_path, monkeypatch):
+    parse, shapes = tokens.parse, []
+    monkeypatch.setattr(tokens, "parse", lambda document, shape: shapes.append(shape) or parse(document, shape))
+    ingest(MIXED, registry_path=str(tmp_path / "registry"))
+    assert [shape for shape in shapes if shape != tokens.ELEMENTS] == [tokens.ALL_FIELDS]
+    log = SchemaRegistry(spark, str(tmp_path / "registry")).change_log()
+    assert_rows(log.select("change_type", "field_name"), [("NEW_FIELD", "note"), ("REMOVED_FIELD", "exchange")])
+
+
+@pytest.mark.parametrize("gate", GATES)
+def test_asking_for_the_names_changes_no_value_and_no_verdict(spark, odd_dir, gate):
+    messages = raw_topic(spark, odd_dir).read()
+    named = decode_and_judge(messages, GATES[gate], with_names=True)
+    assert_rows(named.drop(FIELD_NAMES), tuples(decode_and_judge(messages, GATES[gate])))
+
+
 def test_the_layers_are_partitioned_and_can_lie_anywhere(spark, ingest, tmp_path):
     ingest(MIXED, into=Lake(spark, str(tmp_path / "lake"), silver=str(tmp_path / "elsewhere")))
 

@@ -10,6 +10,7 @@ from ticklake.sources.lake import Lake
 from ticklake.sources.topics import raw_topic
 from ticklake.streaming.ingest import Ingest, batch_report
 from ticklake.streaming.minute_averages import IngestThroughGold
+from ticklake.streaming.schema_drift import SchemaDrift
 
 MESSAGES = 1_200
 
@@ -52,3 +53,9 @@ def test_gold_counts_each_tick_of_a_split_file_once(spark, tmp_path, largest_tas
     job = IngestThroughGold(Lake(spark, str(tmp_path / "lake")), str(tmp_path / "gold"))
     assert largest_task(job) <= MESSAGES / 2
     assert_rows(job.minutes.read(), [("ACME", at(second), 600, 180_000, 42.5, 42.5) for second in (0, 60)])
+
+
+def test_field_tracking_splits_a_large_file(spark, tmp_path, largest_task):
+    job = SchemaDrift(spark, str(tmp_path / "registry"))
+    assert largest_task(job) <= MESSAGES / 2
+    assert_rows(job.registry.change_log().select("field_name", "kafka_offset"), [("padding", 0)])

@@ -45,12 +45,12 @@ def tick_fields(*names: str) -> StructType:
     return StructType([TICK[name] for name in names])
 
 
-def decode(messages: DataFrame, schema: StructType = TICK, also_parse: Sequence[str] = ()) -> DataFrame:
+def decode(messages: DataFrame, schema: StructType = TICK, also_parse: Sequence[str] | None = ()) -> DataFrame:
     """Add the typed fields, their tokens and ``batch_id`` to every message, whatever its payload.
 
-    One schema covers a feed that mixes versions. ``also_parse`` names fields wanted as tokens only.
+    One schema covers a feed that mixes versions. ``also_parse`` names fields wanted as tokens only; None is all.
     """
-    parsed = parse_payloads(messages, [*schema.names, *also_parse])
+    parsed = parse_payloads(messages, None if also_parse is None else [*schema.names, *also_parse])
     batch_id = period_number("kafka_timestamp", BATCH_SECONDS)
     return with_typed_fields(parsed, schema).withColumn("batch_id", batch_id)
 

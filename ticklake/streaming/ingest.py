@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import refine
-from ticklake.operators.decode import payload_shapes
 from ticklake.operators.evolution import union_evolved
-from ticklake.operators.refine import GATES, SILVER_KEY, Gate
+from ticklake.operators.refine import FIELD_NAMES, GATES, SILVER_KEY, Gate
 from ticklake.schemas import ARRIVAL, ROW_COUNTS
 from ticklake.session import run_concurrently
 from ticklake.sources.lake import LAYERS, Lake
@@ -35,8 +34,8 @@ class Ingest(StreamJob):
 
     Silver keeps the first arrival per 10-second batch and event id even if a batch spans several
     triggers, or if the first arrival is delivered last. If all layers are chosen, row counts are recorded
-    after them, and so mark a load as complete. ``drift`` also logs new and removed payload fields, which
-    takes a second parse.
+    after them, and so mark a load as complete. ``drift`` also logs new and removed payload fields, from
+    the same parse.
     """
 
     settings = SMALL_TASKS
@@ -66,8 +65,8 @@ class Ingest(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = stream if self._reads_once else spread_evenly(stream)
-        judged = refine.decode_and_judge(messages, self.gate, self.lake.tick_schema)
-        if "bronze" in self.layers or self.drift:
+        judged = refine.decode_and_judge(messages, self.gate, self.lake.tick_schema, with_names=bool(self.drift))
+        if "bronze" in self.layers:
             return judged
         # Only the payloads of rejects are needed, so no others are cached.
         return judged.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
@@ -77,7 +76,7 @@ class Ingest(StreamJob):
         writers = {"bronze": self._write_bronze, "dead_letters": self._write_dead_letters}
         writes = [partial(write, batch, load, now) for layer, write in writers.items() if layer in self.layers]
         if self.drift:
-            writes.append(partial(self.drift.process, payload_shapes(batch), load))
+            writes.append(partial(self.drift.record, _shapes(batch), load))
         if self._reads_once:
             writes[0]()
             return
@@ -120,6 +119,11 @@ class Ingest(StreamJob):
                 self.lake.batch_counts.append(_counts(batch, winners, holders), load)
 
 
+def _shapes(batch: DataFrame) -> DataFrame:
+    names = F.col(FIELD_NAMES)
+    return batch.where(names.isNotNull()).select(*ARRIVAL, "event_id", names.alias("names"), "batch_id")
+
+
 def _silver_key() -> Column:
     return F.struct(*SILVER_KEY).alias("_key")
 

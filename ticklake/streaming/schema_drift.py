@@ -16,7 +16,7 @@ from ticklake.schemas import ARRIVAL, BASELINE_FIELDS
 from ticklake.session import run_concurrently
 from ticklake.sources.table import LoadRanges, Table
 from ticklake.sources.workspace import cached
-from ticklake.streaming.job import StreamJob
+from ticklake.streaming.job import SMALL_TASKS, StreamJob, spread_evenly
 
 _ARRIVAL_COLUMNS = "kafka_timestamp timestamp, kafka_partition bigint, kafka_offset bigint"
 # ``first`` is null for the baseline's fields. ``since`` counts the messages from ``first`` on.
@@ -31,6 +31,8 @@ class SchemaDrift(StreamJob):
     when a field turns up in a message that is older than some which were already counted.
     """
 
+    settings = SMALL_TASKS
+
     def __init__(self, spark: SparkSession, registry_path: str):
         versions = SchemaRegistry(spark, registry_path).versions
         if versions.loads() and not versions.has_load(0) and versions.read().count() > 1:
@@ -45,17 +47,21 @@ class SchemaDrift(StreamJob):
         return [self.fields, self.arrivals, self.registry.removals]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return payload_shapes(stream)
+        return payload_shapes(spread_evenly(stream))
 
     def process(self, batch: DataFrame, load: int) -> None:
         with cached(batch.withColumn("batch_id", period_number("kafka_timestamp", BATCH_SECONDS))) as shapes:
-            messages, low, high = shapes.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-            if not messages:
-                return
-            self._arrival_batches.note(load, low, high)
-            update = partial(self._update_fields, shapes, messages, low, load)
-            log_removals = partial(self.registry.removals.append, _removals(shapes), load)
-            run_concurrently(batch.sparkSession, [update, log_removals, partial(self.arrivals.append, shapes, load)])
+            self.record(shapes, load)
+
+    def record(self, shapes: DataFrame, load: int) -> None:
+        """``process`` for shapes that have their ``batch_id`` and are cached already."""
+        messages, low, high = shapes.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+        if not messages:
+            return
+        self._arrival_batches.note(load, low, high)
+        update = partial(self._update_fields, shapes, messages, low, load)
+        log_removals = partial(self.registry.removals.append, _removals(shapes), load)
+        run_concurrently(shapes.sparkSession, [update, log_removals, partial(self.arrivals.append, shapes, load)])
 
     def report(self) -> DataFrame:
         """Per field, the version and message that added it and how often it was present or lacking."""
