@@ -7,9 +7,10 @@ from tests.builders import at, bulky_messages, deliver
 from tests.compare import assert_rows
 from ticklake.session import temporary_settings
 from ticklake.sources.lake import Lake
-from ticklake.sources.topics import raw_topic
+from ticklake.sources.topics import FileTopic, KafkaTopic, raw_topic
 from ticklake.streaming.ingest import Ingest, batch_report
 from ticklake.streaming.minute_averages import IngestThroughGold
+from ticklake.streaming.relay import ValidatedRelay
 from ticklake.streaming.schema_drift import SchemaDrift
 
 MESSAGES = 1_200
@@ -59,3 +60,16 @@ def test_field_tracking_splits_a_large_file(spark, tmp_path, largest_task):
     job = SchemaDrift(spark, str(tmp_path / "registry"))
     assert largest_task(job) <= MESSAGES / 2
     assert_rows(job.registry.change_log().select("field_name", "kafka_offset"), [("padding", 0)])
+
+
+def test_the_relay_splits_a_large_file_and_changes_no_byte(spark, tmp_path, backlog, largest_task):
+    validated = FileTopic(spark, str(tmp_path / "validated"))
+    assert largest_task(ValidatedRelay(validated, str(tmp_path / "quarantine"))) <= MESSAGES / 2
+    forwarded, sent = (topic.read().select(F.xxhash64("*")) for topic in (validated, raw_topic(spark, backlog)))
+    assert sorted(forwarded.collect()) == sorted(sent.collect())
+
+
+def test_a_relay_to_kafka_leaves_the_messages_in_their_order(spark, tmp_path, backlog):
+    job = ValidatedRelay(KafkaTopic(spark, "broker.invalid:9092", "validated"), str(tmp_path / "quarantine"))
+    offsets = job.prepare(raw_topic(spark, backlog).read()).select("kafka_offset").collect()
+    assert [offset for (offset,) in offsets] == list(range(MESSAGES))

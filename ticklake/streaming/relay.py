@@ -10,7 +10,7 @@ from ticklake.schemas import MESSAGE, record
 from ticklake.sources.table import Table
 from ticklake.sources.topics import FileTopic, Topic
 from ticklake.sources.workspace import cached
-from ticklake.streaming.job import StreamJob
+from ticklake.streaming.job import SMALL_TASKS, StreamJob, spread_evenly
 
 _QUARANTINED = record(MESSAGE, errors=ArrayType(StringType()), got=StringType(), rejected_at=TimestampType())
 
@@ -18,6 +18,8 @@ _QUARANTINED = record(MESSAGE, errors=ArrayType(StringType()), got=StringType(),
 class ValidatedRelay(StreamJob):
     """Keys and payloads pass through byte for byte, so fields that the contract does not know survive."""
 
+    settings = SMALL_TASKS
+
     def __init__(self, validated: Topic, quarantine_path: str, contract: Contract = Contract()):
         self.validated = validated
         self.quarantine = Table(validated.spark, quarantine_path, _QUARANTINED)
@@ -28,7 +30,8 @@ class ValidatedRelay(StreamJob):
         return [self.quarantine] + ([self.validated.table] if isinstance(self.validated, FileTopic) else [])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return validate(stream, self.contract)
+        # Kafka keeps a key's order only if the messages stay in the task that read them. In files, offsets keep it.
+        return validate(spread_evenly(stream) if isinstance(self.validated, FileTopic) else stream, self.contract)
 
     def process(self, batch: DataFrame, load: int) -> None:
         with cached(batch):
