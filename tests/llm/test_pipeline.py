@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -71,3 +72,10 @@ def test_a_failed_run_continues_at_the_stage_that_failed(spark, tmp_path, monkey
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).select("doc_id", "token_ids").collect() == []
+
+
+def test_dropping_near_copies_broadcasts_neither_variants_nor_documents(spark, tmp_path, stored_plans):
+    pq.write_table(table([(1, prose(1, 50)), (2, prose(1, 50).upper()), (3, prose(3, 50))]), tmp_path / "docs.parquet")
+    kept = materialize(corpus_pipeline.near_dedup(spark, read_table(spark, str(tmp_path), "docs"), str(tmp_path)))
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+    assert set(re.findall(r"(\w+Join) \[(?:variant|row)#", stored_plans())) == {"SortMergeJoin"}

@@ -70,7 +70,7 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicate_groups(keyed, shingle_words, max_distance)
     members = materialize(groups.where(F.col("component_size") > 1).select("row", "root").distinct())
     keepers = first_per_group(members, ["root"], [F.asc_nulls_last("row.doc_id"), "row"])
-    copies = materialize(members.join(keepers, "row", "left_anti"))
+    copies = materialize(members.join(keepers.hint("merge"), "row", "left_anti")).hint("merge")
     # Documents that are alone in their group pass without a shuffle.
     suspected = may_be_among(row_key(), members.select("row"))
     suspects = documents.where(suspected).select(F.struct("*").alias("document"), row_key().alias("row"))
