@@ -111,6 +111,18 @@ def test_frequent_words_outside_the_lexicon_are_clustered_and_scored_alike(spark
     assert_rows(score_texts(rows, small), tuples(score_texts(rows, large)))
 
 
+def test_training_reads_each_text_once_for_its_words_and_once_for_its_bigrams(spark):
+    rows, read = documents(spark, enumerate(TRAINING)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    train_class_model(rows.mapInArrow(counting, rows.schema), classes=4, steps=0, lexicon_words=3)
+    assert read.value == 2 * len(TRAINING)
+
+
 def test_an_untrained_model_scores_odd_rows_beside_columns_with_clashing_names(odd_documents):
     clashing = with_clashing_columns(odd_documents, "score", "n_tokens")
     rows = assert_clashing_columns_survive(score_texts(clashing, train_class_model(clashing.limit(0), steps=1)))

@@ -12,9 +12,10 @@ most frequent ones, which are the hot keys; the counts and classes of all others
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ticklake.llm.batches import Words, as_lists, offsets_of, summarise_texts, unpack, with_computed
 from ticklake.llm.documents import text_bytes, unused_name
 from ticklake.llm.word_classes import BIGRAM_LANES, BOUNDARY, Clustering, Layout, cluster, count_bigrams
-from ticklake.sources.workspace import materialize
+from ticklake.sources.workspace import materialize, scratch_space
 
 # With the longest word that it takes, this bounds the broadcast lexicon to 16 megabytes.
 LEXICON_WORDS = 262_144
@@ -36,6 +37,7 @@ _ENDINGS = 4_093
 _FILTER_BITS = 22
 # A word that the lexicon lacks, with the classes that it and its neighbours have if all such words go by their ending.
 _RARE_WORD = "struct<word: binary, place: int, before: int, assumed: int, after: int>"
+_OPEN_PAIR = "before long, before_word binary, after long, after_word binary"
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,15 @@ class Lexicon:
         """How many hot units there are."""
         return self.first_ending + _ENDINGS
 
+    @cached_property
+    def _places(self) -> dict[bytes, int]:
+        """Built once in a task, as that costs far more than looking up the words of one chunk."""
+        return dict(zip(self.words.to_numpy(zero_copy_only=False), range(len(self.words))))
+
     def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The hot unit of each word or else of its ending, and its count if it is in the lexicon, else 0."""
-        places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        found = map(self._places.get, words.to_numpy(zero_copy_only=False), repeat(len(self.words)))
+        places = np.fromiter(found, np.int32, len(words))
         units = np.where(places < self.solo, 1 + places, self.first_ending + _endings(words))
         return units, np.append(self.counts, 0)[places]
 
@@ -132,11 +140,12 @@ def train_class_model(
     endings, sharing, tokens = (values.to_numpy() for values in by_ending.toArrow().columns)
 
     layout = Layout.of(documents.sparkSession, lexicon.units + further_words, lexicon.units, int(tokens.sum()))
-    lanes, pairs = _bigrams(documents, lexicon, further, layout)
     # All words rank before the endings, so that the size of the lexicon changes no step of the clustering.
     unit = F.col("unit")
     rank = F.when(unit <= solo, unit).when(unit < lexicon.units, unit + further_words).otherwise(unit - _ENDINGS)
-    clustering, assigned = cluster(lanes, pairs, layout, rank, classes, steps)
+    with scratch_space(documents.sparkSession) as store:
+        lanes, pairs = _bigrams(documents, lexicon, further, layout, store)
+        clustering, assigned = cluster(lanes, pairs, layout, rank, classes, steps)
 
     word_classes = materialize(further.join(assigned.hint("merge"), "unit").select("word", "class"))
     words_per_unit = np.concatenate([[0], np.ones(solo), np.bincount(endings, sharing, _ENDINGS)])
@@ -244,8 +253,10 @@ def _filter_places(words: pa.BinaryArray) -> np.ndarray:
     return (np.add.reduceat(mixed, offsets[:-1], dtype=np.uint32) >> (32 - _FILTER_BITS)).astype(np.int32)
 
 
-def _bigrams(documents: DataFrame, lexicon: Lexicon, further: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """The bigrams that the lexicon settles, in lanes, and all others as counted pairs of units.
+def _bigrams(
+    documents: DataFrame, lexicon: Lexicon, further: DataFrame, layout: Layout, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The bigrams that the lexicon settles, in lanes, and all others as counted pairs of units, from one reading.
 
     A word that it lacks may be among the ``further`` ones with a unit of their own, if it has the hash of one.
     Such a word goes to a join with them, and keeps the unit of its ending if it finds none.
@@ -255,28 +266,33 @@ def _bigrams(documents: DataFrame, lexicon: Lexicon, further: DataFrame, layout:
     is_taken[hashes.distinct().toArrow()["place"].to_numpy()] = True
     solo_words = replace(lexicon, words=lexicon.words.take(np.arange(lexicon.solo)), counts=np.ones(lexicon.solo, bool))
 
-    def read(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    def settled(open_pairs: list[list[pa.Array]], texts: pa.Array) -> np.ndarray:
+        """The texts' units, with -1 for each word that takes the join. Its bigrams are added to ``open_pairs``."""
         words = Words.of(texts)
         units, found = solo_words.look_up(words.distinct)
-        return words, units, (found == 0) & is_taken[_filter_places(words.distinct)]
-
-    def settled(texts: pa.Array) -> np.ndarray:
-        words, units, is_open = read(texts)
-        return _with_ends(np.where(is_open, -1, units)[words.codes], words.owners, len(texts))
-
-    def open_pairs(texts: pa.Array) -> list:
-        words, units, is_open = read(texts)
+        is_open = (found == 0) & is_taken[_filter_places(words.distinct)]
         # The boundary becomes distinct word 0. Like all settled words, it is spelt as empty.
-        after = _with_ends(words.codes + 1, words.owners, len(texts))
-        before, units, is_open = np.roll(after, 1), np.append(BOUNDARY, units), np.append(False, is_open)
+        codes = _with_ends(words.codes + 1, words.owners, len(texts))
+        units, is_open = np.append(BOUNDARY, units), np.append(False, is_open)
         spellings = pc.if_else(is_open, pa.concat_arrays([pa.array([b""]), words.distinct]), b"")
-        wanted = is_open[before] | is_open[after]
-        before, after = before[wanted], after[wanted]
-        return [units[before], spellings.take(before), units[after], spellings.take(after)]
-
-    summarise = partial(summarise_texts, documents, text_bytes())
-    lanes = summarise(BIGRAM_LANES, lambda chunks: count_bigrams(map(settled, chunks), layout))
-    pairs = summarise("before long, before_word binary, after long, after_word binary", partial(map, open_pairs))
+        sequence = np.where(is_open, -1, units).astype(np.int32)[codes]
+        wanted = np.flatnonzero((sequence < 0) | (np.roll(sequence, 1) < 0))
+        sides = codes[wanted - 1], codes[wanted]
+        open_pairs.append([values for side in sides for values in (pa.array(units[side]), spellings.take(side))])
+        return sequence
+
+    def count(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        """Rows that hold either a part of a lane or an open pair, and nulls in the other's columns."""
+        open_pairs = []
+        for lanes in count_bigrams(map(partial(settled, open_pairs), chunks), layout):
+            yield [*lanes, *(pa.nulls(len(lanes[0]), kind) for kind in [pa.int64(), pa.binary()] * 2)]
+            while open_pairs:
+                pairs = open_pairs.pop()
+                yield [*(pa.nulls(len(pairs[0]), values.type) for values in lanes), *pairs]
+
+    counted = store(summarise_texts(documents, text_bytes(), f"{BIGRAM_LANES}, {_OPEN_PAIR}", count))
+    lanes = counted.select("lane", "size", "cells").where(F.col("lane").isNotNull())
+    pairs = counted.drop(*lanes.columns).where(F.col("before").isNotNull())
     for side in ("before", "after"):
         # With the unit in the key, the settled words do not all meet in one task.
         key = [side, f"{side}_word"]

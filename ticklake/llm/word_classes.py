@@ -58,7 +58,7 @@ class Layout:
 
     def cells(self, owners: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The numbers of these units' slots. They run lane by lane."""
-        rows, lanes = np.divmod(owners.astype(np.int64), self.lanes)
+        rows, lanes = _divided(owners.astype(np.int64), self.lanes)
         return lanes * self.lane_size + rows * (2 * self.hot) + slots
 
 
@@ -204,7 +204,7 @@ def _hot_profiles(
     class_of_slot, width = np.concatenate([classes, classes + class_count]), 2 * class_count
     for cells, counts in _unpacked(batches):
         lane = cells[0] // layout.lane_size
-        rows, slots = np.divmod(cells - lane * layout.lane_size, 2 * layout.hot)
+        rows, slots = _divided(cells - lane * layout.lane_size, 2 * layout.hot)
         units = np.arange(rows[-1] + 1) * layout.lanes + lane
         is_loop = (slots == units[rows]) & (slots < layout.hot)
         totals = np.bincount(rows * width + class_of_slot[slots], counts).astype(np.int64)
@@ -301,5 +301,11 @@ def exchange_gains(
     return (joining - joining[own][:, None]).reshape(shape)
 
 
+def _divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.divmod``, which unlike ``//`` has no fast path for a single divisor."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
