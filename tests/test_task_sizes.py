@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bulky_messages, deliver
+from tests.builders import at, bulky_messages, deliver, event, message
 from tests.compare import assert_rows
+from ticklake import maintenance
 from ticklake.session import temporary_settings
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import FileTopic, KafkaTopic, raw_topic
@@ -28,7 +29,7 @@ def backlog(spark, tmp_path_factory) -> str:
 def largest_task(spark, backlog, tmp_path):
     """Let a job catch up with the backlog, and tell the most messages that one task held."""
 
-    def run(job) -> int:
+    def run(job, topic=raw_topic(spark, backlog)) -> int:
         process, sizes = job.process, []
 
         def counting(batch, load):
@@ -37,13 +38,24 @@ def largest_task(spark, backlog, tmp_path):
 
         job.process = counting
         with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
-            job.catch_up(raw_topic(spark, backlog).stream(), str(tmp_path / "checkpoint"))
+            job.catch_up(topic.stream(), str(tmp_path / "checkpoint"))
         assert sum(sizes) == MESSAGES
         return max(sizes)
 
     return run
 
 
+@pytest.fixture
+def stopped_topic(spark, tmp_path) -> FileTopic:
+    """A topic read file by file. The lake has its first message, and a backlog has come since."""
+    topic = raw_topic(spark, str(tmp_path))
+    topic.max_files_per_trigger = 1
+    deliver(tmp_path, "raw_events", [message(event(MESSAGES), 0, partition=1)])
+    Ingest(Lake(spark, str(tmp_path / "lake"))).catch_up(topic.stream(), str(tmp_path / "checkpoint"))
+    deliver(tmp_path, "raw_events", bulky_messages(MESSAGES))
+    return topic
+
+
 def test_the_ingest_splits_a_large_file(spark, tmp_path, largest_task):
     lake = Lake(spark, str(tmp_path / "lake"))
     assert largest_task(Ingest(lake)) <= MESSAGES / 2
@@ -73,3 +85,9 @@ def test_a_relay_to_kafka_leaves_the_messages_in_their_order(spark, tmp_path, ba
     job = ValidatedRelay(KafkaTopic(spark, "broker.invalid:9092", "validated"), str(tmp_path / "quarantine"))
     offsets = job.prepare(raw_topic(spark, backlog).read()).select("kafka_offset").collect()
     assert [offset for (offset,) in offsets] == list(range(MESSAGES))
+
+
+def test_a_converted_lake_catches_up_in_bounded_tasks(spark, tmp_path, stopped_topic, largest_task):
+    lake = maintenance.convert(Lake(spark, str(tmp_path / "lake")), "orc")
+    assert largest_task(Ingest(lake), stopped_topic) <= MESSAGES / 2
+    assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
