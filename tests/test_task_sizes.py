@@ -1,6 +1,9 @@
 """A task's share of a micro-batch is bounded, however large the backlog's files are."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import at, bulky_messages, deliver, event, message
@@ -91,3 +94,12 @@ def test_a_converted_lake_catches_up_in_bounded_tasks(spark, tmp_path, stopped_t
     lake = maintenance.convert(Lake(spark, str(tmp_path / "lake")), "orc")
     assert largest_task(Ingest(lake), stopped_topic) <= MESSAGES / 2
     assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
+
+
+def test_a_crashed_batch_is_redone_in_bounded_tasks_and_stored_once(spark, tmp_path, stopped_topic, largest_task):
+    failing, lake = (Lake(spark, str(tmp_path / "lake")) for _ in range(2))
+    failing.silver.append = Mock(side_effect=RuntimeError("no silver"))
+    with pytest.raises(StreamingQueryException, match="no silver"):
+        Ingest(failing).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
+    assert largest_task(Ingest(lake), stopped_topic) <= MESSAGES / 2
+    assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
