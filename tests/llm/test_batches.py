@@ -1,11 +1,15 @@
 """The helpers for Arrow batches."""
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ticklake.llm.batches import CHUNK_SIZE, Words, chunks, pack, unpack
+from ticklake.llm.batches import CHUNK_SIZE, Words, chunks, pack, unpack, with_computed
 
 TEXTS = st.lists(st.lists(st.sampled_from(b"aZ \t\n\x0b\x0c\r\x00\x1c\x85\xa0\xff")).map(bytes), min_size=2)
 
@@ -26,3 +30,16 @@ def test_chunks_are_bounded_but_cut_no_text():
     sizes = np.array([0, 3, 4, 4, 25, 0, 1]) * (CHUNK_SIZE // 10)
     cut = chunks([pa.array([bytes(int(size)) for size in sizes]), pa.array([], pa.binary())])
     assert [len(chunk) for chunk in cut] == [3, 1, 1, 2]
+
+
+def test_a_worker_gives_its_working_memory_back_after_a_task(spark):
+    def resident_megabytes(process):
+        return int(Path(f"/proc/{process}/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") // 2**20
+
+    def wasteful(texts):
+        working = [pa.repeat(1, 2**17) for _ in range(200)]
+        return [pa.array([value]) for value in (os.getpid(), resident_megabytes("self"), len(working))]
+
+    rows = with_computed(spark.range(1, numPartitions=1), F.lit(b"a"), "worker long, peak long, taken long", wasteful)
+    (row,) = rows.collect()
+    assert resident_megabytes(row["worker"]) < row["peak"] - 0.75 * row["taken"]

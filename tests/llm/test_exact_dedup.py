@@ -1,7 +1,10 @@
 """Streaming deduplication of identical texts."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -40,6 +43,15 @@ def test_the_state_outlasts_restarts_and_retries(land, tmp_path):
     assert_rows(job.groups().select("doc_id", "keep_id", "group_size", "kept"), expected)
 
 
+def test_no_state_store_stays_open_after_an_update(land):
+    def open_stores():
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+    of_other_jobs = open_stores()
+    land("first", [(number, str(number)) for number in range(50)])
+    assert open_stores() <= of_other_jobs
+
+
 def test_texts_that_share_only_a_digest_stay_apart(land):
     def length_only(content):
         return F.length(content).cast("string").cast("binary")

@@ -29,6 +29,7 @@ def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callabl
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks(batches):
             yield pa.StructArray.from_arrays(compute(chunk), names)
+        _release_memory()
 
     _prefer_small_batches(rows.sparkSession)
     others = [column(name) for name in rows.columns if name.lower() not in names]
@@ -50,6 +51,13 @@ def summarise_texts(
     return rows.select(source.alias("source")).mapInArrow(summaries, schema)
 
 
+def _release_memory() -> None:
+    """Give a task's freed working arrays back to the system. A reused worker would hold them through later stages."""
+    # Arrow has an allocator of its own, and NumPy uses the system's.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """A task holds a batch several times over outside its heap, and texts fill the default of 64 megabytes.
 

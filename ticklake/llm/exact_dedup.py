@@ -41,7 +41,9 @@ class ExactDedup(StreamJob):
     """
 
     output_mode = "update"
-    settings = STATE_ON_DISK
+    # Spark would keep a store open for every partition, even after the stream has ended. Micro-batches are few and
+    # large here, so each task opens and closes its own, and native memory follows the cores instead.
+    settings = STATE_ON_DISK | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
     def __init__(
         self,
