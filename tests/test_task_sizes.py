@@ -59,6 +59,27 @@ def stopped_topic(spark, tmp_path) -> FileTopic:
     return topic
 
 
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """A session with far too few shuffle partitions, for tasks that should take a twelfth of the messages."""
+    monkeypatch.setattr("ticklake.streaming.job.ROWS_PER_TASK", MESSAGES // 12)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        yield
+
+
+def task_shares(table, method: str, measure: str = "count(*)") -> list[int]:
+    """A list that gets the ``measure`` of each task's rows whenever they are written with the table's ``method``."""
+    write, shares = getattr(table, method), []
+
+    def measuring(rows, *arguments):
+        shares.extend(share for _, share in rows.groupBy(F.spark_partition_id()).agg(F.expr(measure)).collect())
+        return write(rows, *arguments)
+
+    setattr(table, method, measuring)
+    return shares
+
+
 def test_the_ingest_splits_a_large_file(spark, tmp_path, largest_task):
     lake = Lake(spark, str(tmp_path / "lake"))
     assert largest_task(Ingest(lake)) <= MESSAGES / 2
@@ -71,6 +92,16 @@ def test_gold_counts_each_tick_of_a_split_file_once(spark, tmp_path, largest_tas
     assert_rows(job.minutes.read(), [("ACME", at(second), 600, 180_000, 42.5, 42.5) for second in (0, 60)])
 
 
+def test_silver_and_gold_take_more_tasks_for_a_larger_batch(spark, tmp_path, backlog, one_partition):
+    job = IngestThroughGold(Lake(spark, str(tmp_path / "lake")), str(tmp_path / "gold"))
+    steps = [task_shares(job.lake.silver, "append"), task_shares(job.batch_sums, "rewrite", "sum(ticks)")]
+    job.catch_up(raw_topic(spark, backlog).stream(), str(tmp_path / "checkpoint"))
+    for shares in steps:
+        assert sum(shares) == MESSAGES and max(shares) <= MESSAGES / 2
+    assert_rows(job.minutes.read(), [("ACME", at(second), 600, 180_000, 42.5, 42.5) for second in (0, 60)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_field_tracking_splits_a_large_file(spark, tmp_path, largest_task):
     job = SchemaDrift(spark, str(tmp_path / "registry"))
     assert largest_task(job) <= MESSAGES / 2

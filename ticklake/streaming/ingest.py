@@ -19,7 +19,7 @@ from ticklake.sources.table import Table
 from ticklake.sources.topics import Topic
 from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
-from ticklake.streaming.job import DEFAULT_TRIGGER, SMALL_TASKS, StreamJob, spread_evenly
+from ticklake.streaming.job import DEFAULT_TRIGGER, SMALL_TASKS, StreamJob, shuffles_sized_for, spread_evenly
 from ticklake.streaming.schema_drift import SchemaDrift
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,8 @@ class Ingest(StreamJob):
             if not messages:
                 return
             if "silver" in self.layers:
-                self._write_with_silver(writes, batch, load, now, low, high)
+                with shuffles_sized_for(batch, messages):
+                    self._write_with_silver(writes, batch, load, now, low, high)
             else:
                 run_concurrently(batch.sparkSession, writes)
         log.info("load %d: stored %d messages of batches %d to %d", load, messages, low, high)

@@ -1,7 +1,9 @@
 """The life cycle that all streaming jobs share."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -31,6 +33,9 @@ STATE_ON_DISK = {
 # For jobs that cache what ``spread_evenly`` deals out. Parsed, messages take about five times their shuffled size.
 SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 _MESSAGES_PER_RUN = 64
+# So many ticks make about 15 megabytes in a shuffle and 40 in a cache.
+ROWS_PER_TASK = 200_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Rows are cached for one micro-batch, which repays neither compressing them nor keeping empty partitions.
 _CACHE_SETTINGS = {
@@ -50,6 +55,16 @@ def spread_evenly(messages: DataFrame) -> DataFrame:
     return runs.hint("rebalance", "kafka_partition", "_run").drop("_run")
 
 
+def shuffles_sized_for(batch: DataFrame, rows: int) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, the shuffles of a micro-batch's session have enough partitions for so many rows.
+
+    Spark merges the small partitions of a window or an aggregate, but never splits large ones.
+    """
+    spark = batch.sparkSession
+    partitions = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), math.ceil(rows / ROWS_PER_TASK))
+    return temporary_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
+
+
 class StreamJob(ABC):
     """A streaming query that writes its micro-batches into tables.
 

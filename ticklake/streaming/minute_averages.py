@@ -10,9 +10,10 @@ from ticklake.functions import ticks
 from ticklake.functions.times import MINUTE, period_number, period_start, utc_date
 from ticklake.operators.refine import deduplicate
 from ticklake.sources.lake import Lake
-from ticklake.sources.table import Table
+from ticklake.sources.table import Table, no_rows
 from ticklake.sources.upserts import DailyTable, summed
 from ticklake.streaming.ingest import Ingest
+from ticklake.streaming.job import shuffles_sized_for
 
 _KEY = ("symbol", "minute_start")
 _COUNTS = "symbol string, minute_start timestamp, ticks bigint, volume bigint"
@@ -46,9 +47,13 @@ class IngestThroughGold(Ingest):
         if low is None:
             return
         written = self.silver_batches.read(low, high)
-        days = {str(day) for (day,) in written.select(utc_date("event_ts")).distinct().collect() if day}
+        rows_by_day = dict(written.groupBy(utc_date("event_ts")).count().collect())
+        days = {str(day) for day in rows_by_day if day}
         unchanged = self.batch_sums.read(days).where(~F.col("batch_id").between(low, high))
-        self.batch_sums.rewrite(unchanged.unionByName(_batch_sums(deduplicate(written))), load, days)
+        with shuffles_sized_for(batch, sum(rows_by_day.values())):
+            # A union runs in the session of its first part, and only the stream's own session may be resized.
+            changed = no_rows(batch.sparkSession, written.schema).union(written)
+            self.batch_sums.rewrite(_batch_sums(deduplicate(changed)).unionByName(unchanged), load, days)
 
         # An average reaches back over midnight, so the day after a changed one changes too and needs the one before.
         revised = days | (_shifted(days, 1) & self.batch_sums.days().keys())
