@@ -134,3 +134,11 @@ def test_a_crashed_batch_is_redone_in_bounded_tasks_and_stored_once(spark, tmp_p
         Ingest(failing).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
     assert largest_task(Ingest(lake), stopped_topic) <= MESSAGES / 2
     assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
+
+
+def test_a_converted_lake_takes_more_tasks_for_a_larger_batch(spark, tmp_path, one_partition, stopped_topic):
+    lake = maintenance.convert(Lake(spark, str(tmp_path / "lake")), "orc")
+    shares = task_shares(lake.silver, "append")
+    Ingest(lake).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
+    assert sum(shares) == MESSAGES and max(shares) <= MESSAGES / 6
+    assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
