@@ -142,3 +142,14 @@ def test_a_converted_lake_takes_more_tasks_for_a_larger_batch(spark, tmp_path, o
     Ingest(lake).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
     assert sum(shares) == MESSAGES and max(shares) <= MESSAGES / 6
     assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
+
+
+def test_a_retry_takes_more_tasks_than_its_checkpoint_began_with(spark, tmp_path, one_partition, stopped_topic):
+    failing, lake = (Lake(spark, str(tmp_path / "lake")) for _ in range(2))
+    failing.silver.append = Mock(side_effect=RuntimeError("no silver"))
+    with pytest.raises(StreamingQueryException, match="no silver"):
+        Ingest(failing).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
+    shares = task_shares(lake.silver, "append")
+    Ingest(lake).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
+    assert sum(shares) == MESSAGES and max(shares) <= MESSAGES / 6
+    assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
