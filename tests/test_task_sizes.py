@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, bulky_messages, deliver, event, message
+from tests.builders import at, bronze_row, bulky_messages, deliver, event, frame, message
 from tests.compare import assert_rows
 from ticklake import maintenance
 from ticklake.session import temporary_settings
@@ -153,3 +153,28 @@ def test_a_retry_takes_more_tasks_than_its_checkpoint_began_with(spark, tmp_path
     Ingest(lake).catch_up(stopped_topic.stream(), str(tmp_path / "checkpoint"))
     assert sum(shares) == MESSAGES and max(shares) <= MESSAGES / 6
     assert lake.bronze.read().count() == lake.silver.read().count() == MESSAGES + 1
+
+
+def test_a_conversion_copies_a_hot_partition_split_by_split(spark, tmp_path, stored_plans):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for load in range(3):
+        rows = frame(spark, "bronze_ticks", [bronze_row(offset) for offset in range(load, MESSAGES, 3)])
+        lake.bronze.append(rows, load)
+        lake.silver.append(rows, load)
+    lake.silver.retract(frame(spark, "bronze_ticks", [bronze_row(0)]), 2)
+    stored_plans()
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        converted = maintenance.convert(lake, "orc")
+    for layer, shares in {"bronze": [400, 400, 400], "silver": [399, 400, 400]}.items():
+        files = converted.layers[layer].read(extra=["_metadata.file_path"]).groupBy("file_path").count()
+        assert sorted(share for _, share in files.collect()) == shares
+        before, after = (each.layers[layer].read().orderBy("kafka_offset").collect() for each in (lake, converted))
+        assert after == before
+    assert "Exchange hashpartitioning" not in stored_plans()
+
+
+def test_a_large_file_is_split_however_few_partitions_the_session_has(spark, tmp_path, largest_task):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert largest_task(Ingest(lake)) <= MESSAGES / 2
+    assert_rows(batch_report(lake).select("bronze_rows", "silver_rows"), [(100, 100)] * 12)

@@ -91,6 +91,7 @@ def convert(lake: Lake, table_format: str) -> Lake:
     """Copy a lake's tables into another format, in which the ingest then continues from its checkpoint.
 
     The lake changes over in one step once all copies are complete. The old tables stay.
+    Each task copies one split of the stored files; merging small files is left to ``compact``.
     """
     converted = lake.changed(table_format)
     if table_format != lake.table_format:
@@ -101,7 +102,8 @@ def convert(lake: Lake, table_format: str) -> Lake:
 
 def _copy(source: Table, target: Table) -> None:
     rows = source.with_stored_columns().read()
-    target.with_columns(rows.schema).start_version(rows, source.last_load())
+    # Stored rows lie by partition already. A shuffle would pass on whole splits, unpacked and too coarse to cut.
+    target.with_columns(rows.schema).start_version(rows, source.last_load(), arrange=False)
 
 
 def reprocess_dead_letters(lake: Lake) -> DataFrame:

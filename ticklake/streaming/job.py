@@ -33,6 +33,8 @@ STATE_ON_DISK = {
 # For jobs that cache what ``spread_evenly`` deals out. Parsed, messages take about five times their shuffled size.
 SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 _MESSAGES_PER_RUN = 64
+# Spark cannot cut what one input task sends to one partition. With so many, that is a few megabytes of a file split.
+_FEWEST_PARTITIONS = 64
 # So many ticks make about 15 megabytes in a shuffle and 40 in a cache.
 ROWS_PER_TASK = 200_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,7 +54,8 @@ def spread_evenly(messages: DataFrame) -> DataFrame:
     Short runs of offsets stay together, so that the rows still compress and aggregate well.
     """
     runs = messages.withColumn("_run", F.floor(F.col("kafka_offset") / _MESSAGES_PER_RUN))
-    return runs.hint("rebalance", "kafka_partition", "_run").drop("_run")
+    partitions = max(int(messages.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), _FEWEST_PARTITIONS)
+    return runs.hint("rebalance", partitions, "kafka_partition", "_run").drop("_run")
 
 
 def shuffles_sized_for(batch: DataFrame, rows: int) -> AbstractContextManager[None]:
