@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, bronze_row, bulky_messages, deliver, event, frame, message
 from tests.compare import assert_rows
 from ticklake import maintenance
+from ticklake.operators.recovery import reconcile
 from ticklake.session import temporary_settings
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import FileTopic, KafkaTopic, raw_topic
@@ -178,3 +179,15 @@ def test_a_large_file_is_split_however_few_partitions_the_session_has(spark, tmp
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert largest_task(Ingest(lake)) <= MESSAGES / 2
     assert_rows(batch_report(lake).select("bronze_rows", "silver_rows"), [(100, 100)] * 12)
+
+
+@pytest.mark.parametrize("retained", [MESSAGES, 0])
+def test_reconciling_takes_more_tasks_for_more_rows(spark, monkeypatch, one_partition, retained):
+    monkeypatch.setattr("ticklake.operators.recovery.KEYS_PER_TASK", 60, raising=False)
+    keys = spark.range(MESSAGES).select((F.col("id") % 2).alias("kafka_partition"), F.col("id").alias("kafka_offset"))
+    offset = F.col("kafka_offset")
+    bronze = keys.where(offset != 5).union(keys.where(offset == 7))
+    stored = reconcile(keys.where(offset < retained), bronze, keys.where(offset >= 100), keys.where(offset < 100))
+    assert max(share for _, share in stored.groupBy(F.spark_partition_id()).count().collect()) <= 60
+    expected = [(n % 2, n, {5: 0, 7: 2}.get(n, 1), int(n >= 100), int(n < 100)) for n in range(MESSAGES)]
+    assert sorted(map(tuple, stored.collect())) == sorted(expected)

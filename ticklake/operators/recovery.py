@@ -1,5 +1,7 @@
 """Find and undo what went wrong on the way into the layers."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,21 @@ from ticklake.operators.refine import SILVER_KEY, deduplicate
 from ticklake.schemas import ARRIVAL, MESSAGE_KEY
 from ticklake.sources.workspace import materialize
 
+# So many message keys make about 10 megabytes in a shuffle.
+KEYS_PER_TASK = 1_000_000
+
 
 def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """How many rows each message has in each layer. Any but one in bronze means a lost or doubled message."""
+    """How many rows each message has in each layer. Any but one in bronze means a lost or doubled message.
+
+    There are as many groups as messages, so the rows are counted first and get tasks in proportion.
+    """
     layers = {"bronze_rows": bronze, "silver_rows": silver, "dlq_rows": dead_letters}
     sightings = union_evolved({name: rows.select(*MESSAGE_KEY) for name, rows in {"sent": messages, **layers}.items()})
-    return sightings.groupBy(*MESSAGE_KEY).agg(*[F.count_if(F.col("origin") == name).alias(name) for name in layers])
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sightings.count() / KEYS_PER_TASK))
+    by_message = sightings.repartition(tasks, *MESSAGE_KEY).groupBy(*MESSAGE_KEY)
+    return by_message.agg(*[F.count_if(F.col("origin") == name).alias(name) for name in layers])
 
 
 def layer_findings(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
