@@ -133,6 +133,30 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, ingest, lak
     assert_rows(batch_report(lake).drop("batch_id"), [(2, 1, 0, 1), (2, 1, 1, 0)])
 
 
+def test_counting_a_load_does_not_read_silver_again(ingest, lake, tmp_path):
+    ingest(MIXED[1:2])
+    append = lake.batch_counts.append
+
+    def append_without_silver(rows, load):
+        for path in data_files(tmp_path / "lake" / "silver"):
+            path.write_bytes(b"made unreadable for the test")
+        append(rows, load)
+
+    lake.batch_counts.append = append_without_silver
+    ingest([MIXED[0], *MIXED[2:]])
+    assert_rows(batch_report(lake).drop("batch_id"), [(2, 1, 0, 1), (2, 1, 1, 0)])
+
+
+def test_null_ids_copies_and_unreadable_payloads_are_counted_across_loads(ingest, lake, tmp_path):
+    without_id = [message(event(event_id=None), offset, second=offset) for offset in range(4)]
+    # Made-up payloads that hold no object, alone in their load and batch.
+    unreadable = [message(payload, 10 + n, second=10) for n, payload in enumerate([None, "", "{broken"])]
+    loads = [without_id[2], without_id[2], MIXED[1]], unreadable, [without_id[0], without_id[3], MIXED[1]]
+    ingest(*loads, registry_path=str(tmp_path / "registry"))
+    assert tuples(lake.silver.read(), "kafka_offset") == [(0,), (1,)]
+    assert_rows(batch_report(lake).drop("batch_id"), [(6, 2, 0, 4), (3, 0, 3, 0)])
+
+
 def test_a_restart_opens_no_silver_file_of_other_batches(spark, ingest, lake, tmp_path):
     ingest(MIXED[:1], MIXED[2:3])
     for path in data_files(tmp_path / "lake" / "silver"):
@@ -231,6 +255,12 @@ def test_new_and_removed_fields_are_logged_on_the_way(spark, ingest, tmp_path):
     assert "note" in registry.current_fields()
 
 
+def test_fields_are_tracked_without_any_layer(spark, ingest, tmp_path):
+    ingest(MIXED[1:], layers=[], registry_path=str(tmp_path / "registry"))
+    log = SchemaRegistry(spark, str(tmp_path / "registry")).change_log()
+    assert_rows(log.select("change_type", "field_name"), [("REMOVED_FIELD", "exchange")])
+
+
 def test_a_new_checkpoint_is_refused_for_a_used_lake(ingest):
     ingest(MIXED, layers=["bronze"])
     with pytest.raises(ValueError, match="another checkpoint"):

@@ -18,6 +18,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_data import odd_datasets
+from ticklake.operators.ordered import scan
 from ticklake.plans.live import jobs
 from ticklake.registry import SchemaRegistry
 from ticklake.schemas import BASELINE_FIELDS
@@ -128,6 +129,25 @@ def test_a_steady_stream_goes_on_counting_the_messages_that_lack_a_field(spark,
     assert_rows(counts, [("a", 2, 2, 1), ("bid", 1, 4, 0)])
 
 
+@pytest.mark.parametrize("per_second", [2, 1_000])
+def test_messages_are_summed_before_they_are_ordered_around_new_fields(spark, tmp_path, feed, monkeypatch, per_second):
+    ordered = []
+
+    def counting_scan(rows, *arguments, **folds):
+        ordered.append(rows.count())
+        return scan(rows, *arguments, **folds)
+
+    monkeypatch.setattr("ticklake.streaming.schema_drift.scan", counting_scan)
+    extra = {245: {"a": None, "event_id": None}, 250: {"a": 1}, 255: {"b": 1}, 265: {"c": 1}}
+    sent = [message(event(n, **extra.get(n, {})), n, second=n / per_second, partition=n % 2) for n in range(400)]
+    job = SchemaDrift(spark, str(tmp_path / "registry"))
+    feed(job, "raw_events", sent[:245] + sent[246:300])
+    feed(job, "raw_events", [sent[245], sent[245], sent[254], *sent[300:], message(None, 400, second=200)])
+    counts = job.report().where("version_id > 1").select("field_name", "kafka_offset", "present", "removals")
+    assert_rows(counts, [("a", 245, 3, 154), ("b", 255, 1, 144), ("c", 265, 1, 134)])
+    assert len(ordered) == 2 and max(ordered) <= len(sent) / 10
+
+
 def test_each_new_field_is_registered_and_logged_once(spark, tmp_path, feed):
     path = str(tmp_path / "registry")
     feed(SchemaDrift(spark, path), "raw_events", [message(event(1, a=1, b=None), 0), message(event(2, a=1), 1)])

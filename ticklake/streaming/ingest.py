ingest_schema_evolution: stop rescanning a micro-batch to count it

Symptom: With field tracking on, the consumer scanned each parsed micro-batch 14 times and read the overlapping silver files twice, largely to count rows.
Evidence: The batch counts shuffled every valid key again and repeated the join with stored silver. Counting the messages since a new field took four scans and shuffled every message. The batch's size and range were measured twice.
Fix: Count once and reuse it. Duplicates are the valid messages that add no silver row, one aggregate gives both sizes and ranges, and messages are summed per batch and around each new field before they are ordered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2200 -> 2260 s, shuffle 8.90 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 141.23 -> 94.83 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 10812 -> 10164 s, shuffle 53.99 -> 51.94 GB, spill 0.00 -> 0.00 GB, read 471.11 -> 326.42 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2518 -> 2057 s, shuffle 8.96 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 141.46 -> 94.83 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -20,7 +20,7 @@ from ticklake.sources.topics import Topic
 from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import DEFAULT_TRIGGER, SMALL_TASKS, StreamJob, shuffles_sized_for, spread_evenly
-from ticklake.streaming.schema_drift import SchemaDrift
+from ticklake.streaming.schema_drift import SchemaDrift, batch_extent
 
 log = logging.getLogger(__name__)
 
@@ -75,15 +75,19 @@ class Ingest(StreamJob):
         now = F.lit(self.clock())
         writers = {"bronze": self._write_bronze, "dead_letters": self._write_dead_letters}
         writes = [partial(write, batch, load, now) for layer, write in writers.items() if layer in self.layers]
-        if self.drift:
-            writes.append(partial(self.drift.record, _shapes(batch), load))
         if self._reads_once:
-            writes[0]()
+            if self.drift:
+                self.drift.process(_shapes(batch), load)
+            else:
+                writes[0]()
             return
         with cached(batch):
-            messages, low, high = batch.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+            is_tracked = F.col(FIELD_NAMES).isNotNull() if self.drift else F.lit(False)
+            (messages, low, high), tracked = batch.agg(batch_extent(), batch_extent(is_tracked)).first()
             if not messages:
                 return
+            if self.drift:
+                writes.append(partial(self.drift.record, _shapes(batch), load, *tracked))
             if "silver" in self.layers:
                 with shuffles_sized_for(batch, messages):
                     self._write_with_silver(writes, batch, load, now, low, high)
@@ -117,7 +121,7 @@ class Ingest(StreamJob):
             run_concurrently(batch.sparkSession, [partial(silver.append, refine.enrich(winners, now), load), *writes])
             silver.retract(winners.where(F.col("_holder").isNotNull()).select("_holder.*"), load)
             if set(self.layers) == set(LAYERS):
-                self.lake.batch_counts.append(_counts(batch, winners, holders), load)
+                self.lake.batch_counts.append(_counts(batch, winners), load)
 
 
 def _shapes(batch: DataFrame) -> DataFrame:
@@ -129,16 +133,14 @@ def _silver_key() -> Column:
     return F.struct(*SILVER_KEY).alias("_key")
 
 
-def _counts(batch: DataFrame, winners: DataFrame, holders: DataFrame) -> DataFrame:
-    """What a load adds to each batch. Every figure is counted on its own, so their balance can be checked."""
-    is_new = F.col("_holder").isNull().cast("long")
-    copies = refine.accepted(batch).groupBy(_silver_key()).count().join(holders, "_key", "left")
+def _counts(batch: DataFrame, winners: DataFrame) -> DataFrame:
+    """What a load adds to each batch. A valid message that adds no row to silver is a duplicate, or displaces one."""
     parts = {
         "messages": batch.selectExpr("batch_id", "1 AS bronze_rows", "int(reason IS NOT NULL) AS dlq_rows"),
-        "stored": winners.select("batch_id", is_new.alias("silver_rows")),
-        "dropped": copies.select("_key.batch_id", (F.col("count") - is_new).alias("duplicate_rows")),
+        "stored": winners.selectExpr("batch_id", "int(_holder IS NULL) AS silver_rows"),
     }
-    return union_evolved(parts).groupBy("batch_id").agg(*summed(*ROW_COUNTS)).fillna(0)
+    added = union_evolved(parts).groupBy("batch_id").agg(*summed("bronze_rows", "silver_rows", "dlq_rows")).fillna(0)
+    return added.withColumn("duplicate_rows", F.col("bronze_rows") - F.col("dlq_rows") - F.col("silver_rows"))
 
 
 def start_ingest(

@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.names import name_array
@@ -15,6 +15,7 @@ from ticklake.registry import BASELINE_VERSION, SchemaRegistry
 from ticklake.schemas import ARRIVAL, BASELINE_FIELDS
 from ticklake.session import run_concurrently
 from ticklake.sources.table import LoadRanges, Table
+from ticklake.sources.upserts import summed
 from ticklake.sources.workspace import cached
 from ticklake.streaming.job import SMALL_TASKS, StreamJob, spread_evenly
 
@@ -51,11 +52,11 @@ class SchemaDrift(StreamJob):
 
     def process(self, batch: DataFrame, load: int) -> None:
         with cached(batch.withColumn("batch_id", period_number("kafka_timestamp", BATCH_SECONDS))) as shapes:
-            self.record(shapes, load)
+            (extent,) = shapes.agg(batch_extent()).first()
+            self.record(shapes, load, *extent)
 
-    def record(self, shapes: DataFrame, load: int) -> None:
-        """``process`` for shapes that have their ``batch_id`` and are cached already."""
-        messages, low, high = shapes.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+    def record(self, shapes: DataFrame, load: int, messages: int, low: int, high: int) -> None:
+        """``process`` for shapes that have their ``batch_id`` and are cached already, given their ``batch_extent``."""
         if not messages:
             return
         self._arrival_batches.note(load, low, high)
@@ -97,10 +98,10 @@ class SchemaDrift(StreamJob):
                 recount = self._arrival_batches.overlapping(moved_from, math.inf, except_load=load)
                 self._register(fields, load)
             if last_added_in is None or last_added_in < first_batch:
-                counted = fields.withColumn("since", F.col("since") + messages)
+                self.fields.replace(fields.withColumn("since", F.col("since") + messages).hint("rebalance"), load)
             else:
-                counted = _count_since(fields, shapes, self.arrivals.read(recount), messages)
-            self.fields.replace(counted.hint("rebalance"), load)
+                with cached(_timeline(fields, shapes, self.arrivals.read(recount))) as timeline:
+                    self.fields.replace(_count_since(fields, timeline, messages).hint("rebalance"), load)
 
     def _register(self, fields: DataFrame, load: int) -> None:
         """Rewrite the log and the versions, which are as small as the schema is wide."""
@@ -117,6 +118,12 @@ class SchemaDrift(StreamJob):
         self.registry.versions.replace(baseline.union(versions.select(*entry)), load)
 
 
+def batch_extent(where: Column | bool = True) -> Column:
+    """An aggregate: how many rows meet a condition, and their lowest and highest ``batch_id``."""
+    batch_id = F.when(F.lit(where), F.col("batch_id"))
+    return F.struct(F.count_if(F.lit(where)), F.min(batch_id), F.max(batch_id))
+
+
 def _removals(shapes: DataFrame) -> DataFrame:
     lacking = drift.compare_names(shapes, name_array(BASELINE_FIELDS))
     change = {"field_name": F.explode("removed_fields"), "change_type": F.lit(drift.REMOVED_FIELD)}
@@ -147,18 +154,37 @@ def _merge_sightings(known: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
-def _count_since(fields: DataFrame, shapes: DataFrame, past: DataFrame, messages: int) -> DataFrame:
-    """Add the batch to each field's ``since``; that of a moved field is counted anew from ``past``."""
-    baseline = fields.where(F.col("first").isNull()).withColumn("since", F.col("since") + messages)
+def _timeline(fields: DataFrame, shapes: DataFrame, past: DataFrame) -> DataFrame:
+    """The added fields at their first arrival, among the numbers of ``new`` and ``past`` messages.
+
+    One row stands for a batch's messages before it adds any field, and one for those from its last addition on.
+    Only the messages in between keep rows of their own.
+    """
     probes = fields.where(F.col("first").isNotNull()).select("*", *[f"first.{name}" for name in ARRIVAL])
-    arrivals = shapes.select(*ARRIVAL, F.lit(1).alias("is_new")).union(past.select(*ARRIVAL, F.lit(0)))
-    timeline = probes.unionByName(arrivals, allowMissingColumns=True)
+    arrival, added_in = F.struct(*ARRIVAL), period_number("kafka_timestamp", BATCH_SECONDS).alias("added_in")
+    additions = probes.groupBy(added_in).agg(F.min(arrival).alias("earliest"), F.max(arrival).alias("latest"))
+    place = F.when(arrival >= F.col("earliest"), F.least(arrival, "latest"))
+    counts = (
+        shapes.selectExpr(*ARRIVAL, "batch_id", "1 AS new", "0 AS past")
+        .union(past.selectExpr(*ARRIVAL, "batch_id", "0 AS new", "1 AS past"))
+        .join(additions, F.col("batch_id").eqNullSafe(F.col("added_in")), "left")
+        .groupBy("batch_id", place.alias("place"))
+        .agg(F.struct(*[F.min(name).alias(name) for name in ARRIVAL]).alias("start"), *summed("new", "past"))
+        .withColumn("place", F.coalesce("place", "start"))
+    )
+    timeline = probes.unionByName(counts.select("place.*", "new", "past"), allowMissingColumns=True)
+    return timeline.withColumn("is_message", F.col("new").isNotNull())
+
+
+def _count_since(fields: DataFrame, timeline: DataFrame, messages: int) -> DataFrame:
+    """Add the batch to each field's ``since``; that of a moved field is counted anew, with the past messages."""
+    baseline = fields.where(F.col("first").isNull()).withColumn("since", F.col("since") + messages)
     counted = scan(
-        timeline.withColumn("is_message", F.col("is_new").isNotNull()),
+        timeline,
         [],
         [*ARRIVAL, "is_message"],
-        new_after=from_end(total(F.col("is_new"))),
-        past_after=from_end(total(1 - F.col("is_new"))),
+        new_after=from_end(total(F.col("new"))),
+        past_after=from_end(total(F.col("past"))),
     ).where(~F.col("is_message"))
     before_batch = F.when(F.col("moved"), F.col("past_after")).otherwise(F.col("since"))
     added = counted.withColumn("since", before_batch + F.zeroifnull("new_after"))
