@@ -18,7 +18,7 @@ from ticklake.schemas import as_schema
 from ticklake.sources import delta
 from ticklake.sources.lake import Lake
 from ticklake.sources.topics import raw_topic
-from ticklake.streaming.ingest import Ingest, batch_report, start_ingest
+from ticklake.streaming.ingest import Ingest, batch_report, ingested_messages, start_ingest
 from ticklake.streaming.job import AVAILABLE_NOW
 
 MIXED = [
@@ -157,6 +157,15 @@ def test_null_ids_copies_and_unreadable_payloads_are_counted_across_loads(ingest
     assert_rows(batch_report(lake).drop("batch_id"), [(6, 2, 0, 4), (3, 0, 3, 0)])
 
 
+def test_the_number_of_ingested_messages_needs_no_layer(ingest, lake):
+    assert ingested_messages(lake) is None
+    ingest([*MIXED, MIXED[0], message(None, 4)])
+    for table in lake.layers.values():
+        for path in data_files(table.folder.path):
+            path.write_bytes(b"made unreadable for the test")
+    assert ingested_messages(lake) == 6
+
+
 def test_a_restart_opens_no_silver_file_of_other_batches(spark, ingest, lake, tmp_path):
     ingest(MIXED[:1], MIXED[2:3])
     for path in data_files(tmp_path / "lake" / "silver"):

@@ -191,3 +191,20 @@ def test_reconciling_takes_more_tasks_for_more_rows(spark, monkeypatch, one_part
     assert max(share for _, share in stored.groupBy(F.spark_partition_id()).count().collect()) <= 60
     expected = [(n % 2, n, {5: 0, 7: 2}.get(n, 1), int(n >= 100), int(n < 100)) for n in range(MESSAGES)]
     assert sorted(map(tuple, stored.collect())) == sorted(expected)
+
+
+def test_a_known_message_count_sizes_reconciling_without_reading_a_row(spark, monkeypatch, capsys):
+    monkeypatch.setattr("ticklake.operators.recovery.KEYS_PER_TASK", 6)
+    keys = spark.range(MESSAGES).select(F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"))
+    unreadable = keys.where(F.assert_true(F.col("kafka_offset") < 0).isNull())
+    reconcile(unreadable, unreadable, unreadable, unreadable, message_count=MESSAGES).explain()
+    assert f", {3 * MESSAGES // 6}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("message_count", [None, 0, 20_000_000])
+def test_the_message_count_never_changes_what_reconciling_finds(spark, message_count):
+    def keys(*offsets):
+        return frame(spark, "raw_events", [message(None, offset) for offset in offsets])
+
+    stored = reconcile(keys(0, 1, 1, None), keys(1, 1, 2, None), keys(1, None), keys(), message_count)
+    assert_rows(stored.drop("kafka_partition"), [(0, 0, 0, 0), (1, 2, 1, 0), (2, 1, 0, 0), (None, 1, 1, 0)])

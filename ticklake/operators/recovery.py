@@ -19,15 +19,20 @@ from ticklake.sources.workspace import materialize
 KEYS_PER_TASK = 1_000_000
 
 
-def reconcile(messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
+def reconcile(
+    messages: DataFrame, bronze: DataFrame, silver: DataFrame, dead_letters: DataFrame, message_count: int | None = None
+) -> DataFrame:
     """How many rows each message has in each layer. Any but one in bronze means a lost or doubled message.
 
-    There are as many groups as messages, so the rows are counted first and get tasks in proportion.
+    There are as many groups as messages, so the rows get tasks in proportion. A known ``message_count`` saves
+    reading all four tables just to count them. It only sizes the tasks and never changes the result.
     """
     layers = {"bronze_rows": bronze, "silver_rows": silver, "dlq_rows": dead_letters}
     sightings = union_evolved({name: rows.select(*MESSAGE_KEY) for name, rows in {"sent": messages, **layers}.items()})
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(sightings.count() / KEYS_PER_TASK))
+    # A message belongs in the topic, in bronze and in at most one other layer.
+    rows = sightings.count() if message_count is None else 3 * message_count
+    tasks = max(cores, math.ceil(rows / KEYS_PER_TASK))
     by_message = sightings.repartition(tasks, *MESSAGE_KEY).groupBy(*MESSAGE_KEY)
     return by_message.agg(*[F.count_if(F.col("origin") == name).alias(name) for name in layers])
 

@@ -160,3 +160,8 @@ def start_ingest(
 def batch_report(lake: Lake) -> DataFrame:
     """How many rows of each batch the ingest stored in each layer, and how many it dropped as duplicates."""
     return lake.batch_counts.read().groupBy("batch_id").agg(*summed(*ROW_COUNTS))
+
+
+def ingested_messages(lake: Lake) -> int | None:
+    """How many messages the completed loads hold, from their recorded counts alone; None if there are no counts."""
+    return lake.batch_counts.read().agg(F.sum("bronze_rows")).first()[0]
