@@ -1,10 +1,23 @@
 """The consumer stores each message exactly once, whatever the triggers, restarts and failures."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import ABSENT, START, at, data_files, deliver, event, forget_last_commit, message, shuffled_parts
+from tests.builders import (
+    ABSENT,
+    START,
+    at,
+    data_files,
+    deliver,
+    event,
+    forget_last_commit,
+    frame,
+    message,
+    shuffled_parts,
+)
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.odd_data import odd_datasets
 from ticklake import maintenance
@@ -216,6 +229,37 @@ def test_the_ingest_goes_on_in_another_format_even_after_an_interrupted_conversi
     assert tuples(reopened.silver.read(), "kafka_offset") == [(0,), (2,)]
 
 
+REWRITES = {
+    "convert": lambda lake: maintenance.convert(lake, "orc"),
+    "backfill": lambda lake: maintenance.backfill_fields(lake, as_schema("note string")),
+}
+
+
+@pytest.mark.parametrize("rewrite", REWRITES)
+def test_a_restart_after_a_rewrite_opens_no_silver_file_of_other_batches(ingest, lake, rewrite):
+    ingest(MIXED)
+    rewritten = REWRITES[rewrite](lake)
+    files = list(Path(rewritten.silver.location().path).rglob("part-*"))
+    for path in files:
+        path.write_bytes(b"made unreadable for the test")
+    ingest([message(event(1), 9, second=20)], into=rewritten)
+    assert files and tuples(batch_report(rewritten), "silver_rows") == [(1,)] * 3
+
+
+def test_a_conversion_keeps_every_batch_open_to_late_and_repeated_messages(spark, ingest, lake):
+    without_id = [message(event(event_id=None), offset, second=offset) for offset in range(2)]
+    ingest([without_id[1]])
+    # A load from outside the ingest, whose range nobody has noted.
+    lake.silver.append(decode_and_judge(frame(spark, "raw_events", [message(event(5), 5, second=50)])))
+    converted = maintenance.convert(lake, "orc")
+    ingest([*without_id, message(event(5), 6, second=51)], into=converted)
+    assert tuples(converted.silver.read(), "kafka_offset") == [(0,), (5,)]
+
+
+def test_a_conversion_of_an_empty_lake_notes_no_range(lake):
+    assert maintenance.convert(lake, "orc").silver.ranges("batch_id").span() is None
+
+
 def test_delta_gets_each_load_as_a_transaction(spark, ingest, tmp_path, monkeypatch):
     """The connector is not installed, so plain Parquet folders stand in for it."""
     save, transactions = DataFrameWriter.save, []

@@ -4,6 +4,8 @@ Each table changes in one step and its earlier files stay, so an interrupted job
 Running a job again leaves the same rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -81,7 +83,8 @@ def backfill_fields(lake: Lake, fields: StructType) -> Lake:
     if silver.folder.exists():
         # Silver keeps no payloads, so it takes the values from bronze.
         values = bronze.read().dropna("all", subset=fields.names).select(*MESSAGE_KEY, *fields.names).distinct()
-        silver.replace(silver.read().drop(*fields.names).join(materialize(values), list(MESSAGE_KEY), "left"))
+        with _keeping_batch_range(silver, silver):
+            silver.replace(silver.read().drop(*fields.names).join(materialize(values), list(MESSAGE_KEY), "left"))
     widened = lake.changed(more_fields=fields)
     widened.remember()
     return widened
@@ -95,7 +98,8 @@ def convert(lake: Lake, table_format: str) -> Lake:
     """
     converted = lake.changed(table_format)
     if table_format != lake.table_format:
-        run_concurrently(lake.spark, [partial(_copy, *pair) for pair in zip(lake.tables, converted.tables)])
+        with _keeping_batch_range(lake.silver, converted.silver):
+            run_concurrently(lake.spark, [partial(_copy, *pair) for pair in zip(lake.tables, converted.tables)])
         converted.remember()
     return converted
 
@@ -106,6 +110,16 @@ def _copy(source: Table, target: Table) -> None:
     target.with_columns(rows.schema).start_version(rows, source.last_load(), arrange=False)
 
 
+@contextmanager
+def _keeping_batch_range(source: Table, target: Table) -> Iterator[None]:
+    """Around a rewrite that adds no batch: hand the range of batches on, or the ingest reads all rows to find it."""
+    span = source.ranges("batch_id").span()
+    yield
+    # Noted last, so that an interrupted rewrite leaves no note that another one could take for its own.
+    if span:
+        target.ranges("batch_id").note_span(*span)
+
+
 def reprocess_dead_letters(lake: Lake) -> DataFrame:
     """Move recoverable dead letters into silver and return every dead letter with its ``status``.
 

@@ -117,6 +117,12 @@ class SkippingRanges:
     def note(self, load: int, low: int, high: int) -> None:
         """The connector notes ranges itself."""
 
+    def span(self) -> None:
+        """The connector keeps its ranges to itself."""
+
+    def note_span(self, low: int, high: int) -> None:
+        """The connector notes ranges itself."""
+
     def read(self, low: int, high: int, except_load: int | None = None) -> DataFrame:
         """All rows ever written with a value in the range, retracted ones included."""
         rows = self.table.written().where(F.col(self.column).between(low, high))

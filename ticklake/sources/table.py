@@ -299,6 +299,16 @@ class LoadRanges:
             (self._notes / f"{load},{low},{high}").create()
             self._ranges[str(load)] = low, high
 
+    def span(self) -> tuple[int, int] | None:
+        """A range that holds the values of all loads; None if there are none."""
+        ranges = [self._ranges[name] for name in self.overlapping(-math.inf, math.inf)]
+        return (min(low for low, _ in ranges), max(high for _, high in ranges)) if ranges else None
+
+    def note_span(self, low: int, high: int) -> None:
+        """Remember the range of a table that has just been rewritten, which then need not be measured."""
+        for load in self.table.loads():
+            (self.table.folder / f"{self.column}_ranges_of_{self.table.version()}" / f"{load},{low},{high}").create()
+
     def overlapping(self, low: float, high: float, except_load: int | None = None) -> list[str]:
         """The loads that may have values from ``low`` to ``high``, but for the one that is being written."""
         self._follow_version()
